@@ -1,0 +1,36 @@
+"""Join series to the pairs and baskets that name them, without a hot spot."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from quotemill.functions.expressions import derived, named
+
+LINKS_PER_SHARD = 32
+
+
+def fan_out(series: DataFrame, links: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join that gives every link its own copy of the rows of the series it names.
+
+    A benchmark such as gold can appear in a third of all pairs. A plain join would produce all
+    of those copies in one task, and adaptive execution would not notice, because the input of
+    that task is small. So the links of a popular series are dealt into shards of about
+    ``LINKS_PER_SHARD`` and the series is repeated once per shard. The join always shuffles,
+    since a broadcast would leave the shards where the series lies.
+    """
+    on = list(on)
+    popular = (
+        links.groupBy(*on)
+        .agg(*named(_shards=f"CAST(ceil(count(*) / {LINKS_PER_SHARD}) AS INT)"))
+        .where("_shards > 1")
+    )
+    shards = "coalesce(_shards, 1)"
+    dealt = links.join(popular, on, "left").withColumns(
+        derived(_shard=f"pmod(hash({', '.join(links.columns)}), {shards})")
+    )
+    repeated = series.join(popular, on, "left").withColumns(
+        derived(_shard=f"explode(sequence(0, {shards} - 1))")
+    )
+    return repeated.join(dealt.hint("shuffle_hash"), [*on, "_shard"]).drop("_shard", "_shards")
