@@ -2,7 +2,8 @@
 
 Spark's own casts are too generous for feed data: they take ``NaN``, ``1e5``, ``12.5d``,
 non-ASCII digits and a bare year. Each cast is therefore guarded by a pattern, which also spares
-the exception that a failed cast throws and catches.
+the exception that a failed cast throws and catches. Parsing is most of the cost of cleaning, so
+the usual spellings, which need no rounding, come first and avoid decimal arithmetic.
 """
 
 from __future__ import annotations
@@ -11,22 +12,24 @@ from collections.abc import Iterable, Sequence
 
 from quotemill.functions.expressions import is_one_of, literal
 
-_YEAR, _MONTH, _DAY = "((?!0000)[0-9]{4})", "(1[0-2]|0?[1-9])", "([0-9]{1,2})"
+_YEAR, _MONTH, _DAY = "(?!0000)[0-9]{4}", "(?:1[0-2]|0?[1-9])", "[0-9]{1,2}+"
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 
-# The spellings of a date: the pattern, and how its parts are put in year-month-day order.
+ISO_DATE = "year-month-day"
+
+# The spellings of a date: the pattern, and the places of year, month and day between slashes.
 DATE_STYLES = {
-    "year-month-day": (f"{_YEAR}-{_MONTH}-{_DAY}", None),
-    "day/month/year": (f"{_DAY}/{_MONTH}/{_YEAR}", "$3-$2-$1"),
-    "month/day/year": (f"{_MONTH}/{_DAY}/{_YEAR}", "$3-$1-$2"),
+    ISO_DATE: (f"{_YEAR}-{_MONTH}-{_DAY}", None),
+    "day/month/year": (f"{_DAY}/{_MONTH}/{_YEAR}", (3, 2, 1)),
+    "month/day/year": (f"{_MONTH}/{_DAY}/{_YEAR}", (3, 1, 2)),
 }
 
 # What the letter after an abbreviated volume stands for.
 VOLUME_SUFFIXES = {"K": 1_000, "M": 1_000_000, "B": 1_000_000_000}
 
 
-def _whole_text(pattern: str) -> str:
-    return literal(rf"^ *+{pattern} *+\z")
+def _matches(text: str, pattern: str) -> str:
+    return f"{text} RLIKE " + literal(rf"^{pattern}\z")
 
 
 def without_commas(text: str) -> str:
@@ -36,19 +39,25 @@ def without_commas(text: str) -> str:
 
 def parse_date(text: str, styles: Sequence[str] = tuple(DATE_STYLES)) -> str:
     """The date in the first of ``styles`` that fits, so 03/04/2020 is 3 April by default."""
-    branches = []
+    bare, branches = f"trim({text})", []
     for style in styles:
-        pattern, reordered = DATE_STYLES[style]
-        pattern = _whole_text(pattern)
-        iso = f"regexp_replace({text}, {pattern}, '{reordered}')" if reordered else text
-        branches.append(f"WHEN {text} RLIKE {pattern} THEN {iso}")
+        pattern, places = DATE_STYLES[style]
+        if places:
+            parts = (f"substring_index(substring_index({bare}, '/', {n}), '/', -1)" for n in places)
+            fits, iso = _matches(bare, pattern), f"concat_ws('-', {', '.join(parts)})"
+        else:
+            fits, iso = f"contains({text}, '-') AND {_matches(bare, pattern)}", bare
+        branches.append(f"WHEN {fits} THEN {iso}")
     return f"try_cast(CASE {' '.join(branches)} END AS DATE)"
 
 
 def parse_number(text: str) -> str:
     """A plain decimal number below 1e10, rounded to four decimals, as a double."""
-    number = f"CAST(try_cast({text} AS DECIMAL(14, 4)) AS DOUBLE)"
-    return f"if({text} RLIKE {_whole_text(_NUMBER)}, {number}, NULL)"
+    is_usual = _matches(text, r"[0-9]{1,10}+\.[0-9]{0,4}+")
+    return f"""CASE
+        WHEN {is_usual} THEN CAST({text} AS DOUBLE)
+        WHEN {_matches(f"trim({text})", _NUMBER)} THEN double(try_cast({text} AS DECIMAL(14, 4)))
+    END"""
 
 
 def parse_volume(text: str) -> str:
@@ -56,16 +65,18 @@ def parse_volume(text: str) -> str:
 
     The number before a suffix counts to two decimals; suffixes may be in either case.
     """
-    bare = without_commas(f"trim({text})")
-    plain = literal(rf"^{_NUMBER}\z")
-    abbreviated = literal(rf"^{_NUMBER}(?i)[{''.join(VOLUME_SUFFIXES)}]\z")
-    factors = " ".join(f"WHEN '{letter}' THEN {size}" for letter, size in VOLUME_SUFFIXES.items())
-    mantissa = f"try_cast(substring({bare}, 1, length({bare}) - 1) AS DECIMAL(17, 2))"
-    expanded = f"{mantissa} * CASE upper(substring({bare}, -1)) {factors} END"
-    return f"""CAST(CASE
-        WHEN {bare} RLIKE {plain} THEN try_cast({bare} AS DECIMAL(18, 0))
-        WHEN {bare} RLIKE {abbreviated} THEN try_cast({expanded} AS DECIMAL(18, 0))
-    END AS BIGINT)"""
+    bare, suffix = without_commas(f"trim({text})"), f"(?i)[{''.join(VOLUME_SUFFIXES)}]"
+    sizes = " ".join(f"WHEN '{letter}' THEN {size}" for letter, size in VOLUME_SUFFIXES.items())
+    factor = f"CASE upper(substring({bare}, -1)) {sizes} END"
+    mantissa = f"substring({bare}, 1, length({bare}) - 1)"
+    in_hundredths = _matches(bare, r"[0-9]{1,9}+\.[0-9]{2}" + suffix)
+    expanded = f"try_cast({mantissa} AS DECIMAL(17, 2)) * {factor}"
+    return f"""CASE
+        WHEN {_matches(bare, "[0-9]{1,18}+")} THEN bigint({bare})
+        WHEN {in_hundredths} THEN bigint(replace({mantissa}, '.', '')) * ({factor} DIV 100)
+        WHEN {_matches(bare, _NUMBER)} THEN bigint(try_cast({bare} AS DECIMAL(18, 0)))
+        WHEN {_matches(bare, _NUMBER + suffix)} THEN bigint(try_cast({expanded} AS DECIMAL(18, 0)))
+    END"""
 
 
 def null_if_token(text: str, tokens: Iterable[str]) -> str:

@@ -53,26 +53,38 @@ def _varies_beside(value: str, partner: str, noise: float) -> str:
     return varies(f"if({partner} IS NULL, NULL, {value})", noise)
 
 
-def _within_unit(coefficient: str) -> str:
-    return f"greatest(-1D, least(1D, {coefficient}))"
+def pearson(xy: str, xx: str, yy: str) -> str:
+    """Pearson's r from a covariance and the two variances; null if either of these is zero."""
+    r = f"try_divide({xy}, sqrt({xx} * {yy}))"
+    return f"if({xx} * {yy} > 0, greatest(-1D, least(1D, {r})), NULL)"
 
 
 def correlation(x: str, y: str, noise: float = 0.0) -> str:
     """Aggregate: Pearson's r over the rows with both values; null unless both vary."""
     both_vary = f"{_varies_beside(x, y, noise)} AND {_varies_beside(y, x, noise)}"
-    r = f"try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})))"
-    return f"if({both_vary}, {_within_unit(r)}, NULL)"
+    r = pearson(f"regr_sxy({y}, {x})", f"regr_sxx({y}, {x})", f"regr_syy({y}, {x})")
+    return f"if({both_vary}, {r}, NULL)"
 
 
 def rolling_correlation(x: str, y: str, window: str) -> str:
-    """Pearson's r over a window in which ``x`` and ``y`` are null together, if at all.
+    """Pearson's r over a short window in which ``x`` and ``y`` are null together, if at all.
 
     A frame is added up in one pass without merging, so a constant side has a variance of
     exactly zero and needs no further test.
     """
-    spread = f"sqrt(var_pop({x}) {window} * var_pop({y}) {window})"
-    r = f"try_divide(covar_pop({x}, {y}) {window}, {spread})"
-    return f"if({spread} > 0, {_within_unit(r)}, NULL)"
+    moments = (f"covar_pop({x}, {y})", f"var_pop({x})", f"var_pop({y})")
+    return pearson(*(f"{moment} {window}" for moment in moments))
+
+
+def correlation_swing(r: str) -> dict[str, str]:
+    """Aggregates: how far a series of rolling correlations ranges, and how often it is negative."""
+    return {
+        "windows": f"count({r})",
+        "mean_corr": f"avg({r})",
+        "min_corr": f"min({r})",
+        "max_corr": f"max({r})",
+        "negative_share": f"try_divide(count_if({settled(r)} < 0), count({r}))",
+    }
 
 
 def slope(y: str, x: str, noise: float = 0.0) -> str:

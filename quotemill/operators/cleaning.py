@@ -15,9 +15,16 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.exact import ticks
 from quotemill.functions.expressions import computed_once, derived, literal, named, whole
-from quotemill.functions.parsing import parse_date, parse_number, parse_volume, without_commas
+from quotemill.functions.parsing import (
+    ISO_DATE,
+    parse_date,
+    parse_number,
+    parse_volume,
+    without_commas,
+)
 from quotemill.functions.statistics import settled
 from quotemill.operators.ranking import latest_rows
+from quotemill.operators.spreading import spread_if_small
 from quotemill.schemas import BAR_VALUES, COMPANIONS, LINEAGE, PRICES
 
 # Which version of a bar wins: the greatest by these columns in turn.
@@ -82,7 +89,7 @@ OBSERVATION_RULES = CleaningRules(
     series="series",
     day="obs_date",
     parsers={
-        "obs_date": lambda text: parse_date(text, ["year-month-day"]),
+        "obs_date": lambda text: parse_date(text, [ISO_DATE]),
         "obs_value": parse_number,
     },
     checked=("obs_value",),
@@ -91,15 +98,26 @@ OBSERVATION_RULES = CleaningRules(
 )
 
 
+def _parse_and_keep(rows: DataFrame, typed: Mapping[str, str], condition: str) -> DataFrame:
+    others = [name for name in rows.columns if name not in typed]
+    return rows.select(*others, computed_once(**typed)).where(condition)
+
+
+def dated_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The raw rows with a readable day, which is the only column typed."""
+    return _parse_and_keep(raw, rules.typed([rules.day]), f"{rules.day} IS NOT NULL")
+
+
+def _validated(dated: DataFrame, rules: CleaningRules, columns: Sequence[str]) -> DataFrame:
+    valid = _parse_and_keep(dated, rules.typed(rules.checked), rules.valid)
+    unchecked = rules.typed([name for name in columns if name not in rules.checked])
+    values = {name: unchecked.get(name, name) for name in columns}
+    return valid.select(rules.series, rules.day, *named(**values))
+
+
 def valid_rows(raw: DataFrame, rules: CleaningRules, columns: Sequence[str]) -> DataFrame:
     """Every valid version: the series, the day and the typed ``columns``."""
-    checked = rules.typed([rules.day, *rules.checked])
-    others = rules.typed([name for name in columns if name not in checked])
-    return (
-        raw.select(rules.series, *others, computed_once(**checked))
-        .where(f"{rules.day} IS NOT NULL AND ({rules.valid})")
-        .select(rules.series, rules.day, *named(**{c: others.get(c, c) for c in columns}))
-    )
+    return _validated(dated_rows(raw, rules), rules, columns)
 
 
 def current_rows(raw: DataFrame, rules: CleaningRules, columns: Sequence[str]) -> DataFrame:
@@ -108,11 +126,11 @@ def current_rows(raw: DataFrame, rules: CleaningRules, columns: Sequence[str]) -
     Tie-breakers after the last wanted column cannot change the result, so they are neither
     read nor shuffled.
     """
-    if not columns:
-        return valid_rows(raw, rules, ()).distinct()
-    ranking = rules.ranking[: 1 + max(map(rules.ranking.index, columns))]
     # With the day first, the sort mostly compares fixed-width prefixes instead of names.
-    best = latest_rows(valid_rows(raw, rules, ranking), [rules.day, rules.series], ranking)
+    key = (rules.day, rules.series)
+    ranking = rules.ranking[: 1 + max(map(rules.ranking.index, columns), default=-1)]
+    versions = _validated(spread_if_small(dated_rows(raw, rules), *key), rules, ranking)
+    best = latest_rows(versions, key, ranking) if ranking else versions.distinct()
     return best.select(rules.series, rules.day, *columns)
 
 

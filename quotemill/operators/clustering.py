@@ -14,15 +14,12 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.exact import round_statistic
 from quotemill.functions.expressions import derived, literal, named
-from quotemill.operators.features import FEATURES, SCORES
+from quotemill.operators.features import FEATURES, POINT, SCORES, for_each_pair
 from quotemill.operators.kernels import cluster_months, cluster_totals, k_means
-from quotemill.operators.panel import PAIR_MONTH
 
 SEEDING_ROWS = 2048
 MAX_SCANS = 100
 
-_POINT = f"array({', '.join(SCORES)})"
-
 
 def _squared_distance(centre: Iterable[float]) -> str:
     offsets = (f"({score} - {literal(at)})" for score, at in zip(SCORES, centre, strict=True))
@@ -38,11 +35,12 @@ def _seeding_points(features: DataFrame, clusters: int, seed: int) -> tuple[np.n
     """
     luck = f"((pmod(xxhash64({seed}, pair_id, month_start), {2**52}) + 1) / {2**52})"
     ranked = features.withColumns(
-        derived(point=_POINT, appeal=f"1 + {_squared_distance([0.0] * len(SCORES))}")
+        derived(point=POINT, appeal=f"1 + {_squared_distance([0.0] * len(SCORES))}")
     ).withColumns(derived(priority=f"appeal / {luck}"))
 
     def draw(rows: DataFrame, count: int) -> list:
-        return rows.select("point", "appeal", "priority").sort("priority", ascending=False).take(count)
+        best_first = rows.sort("priority", ascending=False)
+        return best_first.select("point", "appeal", "priority").take(count)
 
     drawn = draw(ranked, SEEDING_ROWS)
     threshold = drawn[-1].priority if len(drawn) == SEEDING_ROWS else 0.0
@@ -71,7 +69,7 @@ def fit_centres(
     if not len(points):
         return np.zeros((1, len(SCORES)))
     centres, _, _ = k_means(points, weights, clusters, starts, seed)
-    rows = features.select(*named(point=_POINT))
+    rows = features.select(*named(point=POINT))
     best = centres[0]
     for _ in range(MAX_SCANS):
         totals = _lloyd_totals(rows, centres)
@@ -103,24 +101,25 @@ def assign_clusters(features: DataFrame, centres: np.ndarray) -> DataFrame:
         cluster_id="CAST(array_position(_distances, array_min(_distances)) - 1 AS INT)",
         distance_sq="array_min(_distances)",
     )
-    return features.withColumns(derived(_distances=distances)).withColumns(nearest).drop("_distances")
-
-
-def cluster_profiles(clustered: DataFrame) -> DataFrame:
-    """Each cluster's size and its mean features, in their original units and without filling."""
-    means = {raw: round_statistic(f"avg({raw})", 2) for raw in FEATURES.values()}
-    return clustered.groupBy("cluster_id").agg(*named(months="count(*)", **means))
+    measured = features.withColumns(derived(_distances=distances))
+    return measured.withColumns(nearest).drop("_distances")
 
 
 def cluster_each_pair(
     features: DataFrame, clusters: int = 3, starts: int = 10, seed: int = 42
 ) -> DataFrame:
-    """Cluster every pair's months with a model of its own. A pair has one row per month."""
-    return (
-        features.select(*PAIR_MONTH, *named(point=_POINT))
-        .groupBy("pair_id")
-        .applyInArrow(
-            lambda months: cluster_months(months, clusters, starts, seed),
-            "pair_id BIGINT, month_start DATE, cluster_id INT, distance_sq DOUBLE",
-        )
+    """Add ``cluster_id`` and ``distance_sq`` from a model of each pair's own.
+
+    A pair's clusters are numbered by their earliest month; it has fewer if it lacks the points.
+    """
+    return for_each_pair(
+        features,
+        lambda months: cluster_months(months, clusters, starts, seed),
+        "cluster_id INT, distance_sq DOUBLE",
     )
+
+
+def cluster_profiles(clustered: DataFrame, *within: str) -> DataFrame:
+    """Each cluster's size and its mean features, in their original units and without filling."""
+    means = {raw: round_statistic(f"avg({raw})", 2) for raw in FEATURES.values()}
+    return clustered.groupBy(*within, "cluster_id").agg(*named(months="count(*)", **means))

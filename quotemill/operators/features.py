@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from quotemill.functions.expressions import derived, literal, named, whole
 from quotemill.functions.statistics import ROUNDING_NOISE, varies
-from quotemill.operators.kernels import leading_variance_shares
+from quotemill.operators.kernels import principal_axes, project_months
 from quotemill.operators.panel import PAIR_MONTH
 
 # Each score, and the signal that it standardises.
@@ -19,6 +22,8 @@ FEATURES = {
     "z_inflation": "inflation_yoy_pct",
 }
 SCORES = tuple(FEATURES)
+POINT = f"array({', '.join(SCORES)})"
+COMPONENT_FIGURES = ("pc1", "pc2", "pc1_ratio", "pc2_ratio")
 
 # Both halves of the matrix name the same aggregates, so Spark computes each of them once.
 _COVARIANCE = "array({})".format(
@@ -59,26 +64,26 @@ def month_components(features: DataFrame) -> DataFrame:
     """
     means = ", ".join(f"avg({score})" for score in SCORES)
     centre, covariance = features.selectExpr(f"array({means})", _COVARIANCE).first()
-    coordinates = dict.fromkeys(("pc1", "pc2", "pc1_ratio", "pc2_ratio"), "double(NULL)")
+    figures = dict.fromkeys(COMPONENT_FIGURES, "double(NULL)")
     if any(covariance):
-        variances, axes = np.linalg.eigh(np.reshape(covariance, (len(SCORES), -1)))
-        shares = (variances.clip(min=0) / variances.sum()).round(14)
-        for name, share, axis in zip(("pc1", "pc2"), shares[::-1], axes.T[::-1], strict=False):
-            loadings = axis * np.sign(axis[np.abs(axis).round(12).argmax()])
+        axes, shares = principal_axes(np.reshape(covariance, (len(SCORES), -1)))
+        for name, axis, share in zip(("pc1", "pc2"), axes, shares, strict=True):
             projection = " + ".join(
                 f"({score} - {literal(mean)}) * {literal(loading)}"
-                for score, mean, loading in zip(SCORES, centre, loadings, strict=True)
+                for score, mean, loading in zip(SCORES, centre, axis, strict=True)
             )
-            coordinates[name] = _zero_if_tiny(projection)
-            coordinates[f"{name}_ratio"] = literal(share)
-    return features.select(*PAIR_MONTH, *named(**coordinates))
-
-
-def pair_variance_shares(features: DataFrame) -> DataFrame:
-    """Per pair: the shares of variance along its own first two principal components."""
-    size = len(SCORES)
-    covariances = features.groupBy("pair_id").agg(*named(covariance=_COVARIANCE))
-    return covariances.mapInArrow(
-        lambda batches: leading_variance_shares(batches, size),
-        "pair_id BIGINT, pc1_ratio DOUBLE, pc2_ratio DOUBLE",
-    )
+            figures[name] = _zero_if_tiny(projection)
+            figures[f"{name}_ratio"] = literal(share)
+    return features.select(*PAIR_MONTH, *named(**figures))
+
+
+def for_each_pair(features: DataFrame, fit: Callable, added: str) -> DataFrame:
+    """Let ``fit`` append the ``added`` columns to an Arrow table of each pair's months."""
+    schema = StructType([*features.schema, *StructType.fromDDL(added)])
+    return features.withColumns(derived(point=POINT)).groupBy("pair_id").applyInArrow(fit, schema)
+
+
+def project_each_pair(features: DataFrame) -> DataFrame:
+    """Add the figures of ``month_components``, from components of each pair's own."""
+    added = ", ".join(f"{name} DOUBLE" for name in COMPONENT_FIGURES)
+    return for_each_pair(features, project_months, added)

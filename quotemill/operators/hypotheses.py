@@ -10,13 +10,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.expressions import derived, label, literal, rows_of, struct, whole
 from quotemill.functions.statistics import ROUNDING_NOISE
-from quotemill.operators.inference import (
-    REJECTED,
-    link_test,
-    slope_test,
-    welch_student_test,
-    welch_test,
-)
+from quotemill.operators.inference import REJECTED, link_test, normal_tests, welch_student_test
 
 TEST_KEY = ("pair_id", "hypothesis_id")
 ADEQUATE = "ADEQUATE"
@@ -90,13 +84,14 @@ def _samples(
     pairs: DataFrame, hypotheses: Sequence[Hypothesis], grains: dict[str, DataFrame]
 ) -> DataFrame:
     """Rows of (pair, hypothesis, response, factor). A blank row each keeps pairs without data."""
-    blanks = (struct(hypothesis_id=literal(h.id), response="NULL", factor="NULL") for h in hypotheses)
+    nothing = {"response": "NULL", "factor": "NULL"}
+    blanks = (struct(hypothesis_id=literal(h.id), **nothing) for h in hypotheses)
     parts = [pairs.select("pair_id", rows_of(blanks))]
     for grain, response in dict.fromkeys((h.grain, h.response) for h in hypotheses):
         factors = {h.id: h.factor for h in hypotheses if (h.grain, h.response) == (grain, response)}
         observed = grains[grain].where(f"{response} IS NOT NULL").withColumns(derived(**factors))
         samples = (
-            struct(hypothesis_id=literal(name), response=response, factor=f"`{name}`")
+            struct(hypothesis_id=literal(name), response=response, factor=f"double(`{name}`)")
             for name in factors
         )
         parts.append(observed.select("pair_id", rows_of(samples)))
@@ -105,14 +100,9 @@ def _samples(
 
 def run_tests(pairs: DataFrame, hypotheses: Sequence[Hypothesis], **grains: DataFrame) -> DataFrame:
     """Test ``hypotheses`` for every pair, on the ``monthly`` and ``annual`` rows they need."""
-    splits = [h for h in hypotheses if h.groups]
-    slopes = [h for h in hypotheses if not h.groups]
-    results = [
-        test(_samples(pairs, chosen, grains), TEST_KEY, "response", "factor")
-        for test, chosen in ((welch_test, splits), (slope_test, slopes))
-        if chosen
-    ]
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), results)
+    two_groups = " OR ".join(f"hypothesis_id = {literal(h.id)}" for h in hypotheses if h.groups)
+    samples = _samples(pairs, hypotheses, grains)
+    return normal_tests(samples, TEST_KEY, "response", "factor", two_groups or "false")
 
 
 def run_small_sample_tests(
@@ -121,7 +111,8 @@ def run_small_sample_tests(
     **grains: DataFrame,
 ) -> DataFrame:
     """Test two-group ``hypotheses`` with Student's distribution in place of the normal one."""
-    return welch_student_test(_samples(pairs, hypotheses, grains), TEST_KEY, "response", "factor")
+    samples = _samples(pairs, hypotheses, grains)
+    return welch_student_test(samples, TEST_KEY, "response", "factor = 1")
 
 
 def return_link_test(pairs: DataFrame, signals: DataFrame) -> DataFrame:

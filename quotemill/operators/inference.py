@@ -27,9 +27,17 @@ NOT_REJECTED = "fail to reject H0"
 
 _IS_SIGNIFICANT = f"p < {SIGNIFICANCE}"
 _PERFECT_FIT = "1 - r * r < 1e-12"
+_WELCH = {
+    "effect": "mean_a - mean_b",
+    "t": "try_divide(mean_a - mean_b, sqrt(error_a + error_b))",
+}
+_WELCH_FREEDOM = """try_divide(
+    pow(error_a + error_b, 2),
+    try_divide(pow(error_a, 2), n_a - 1) + try_divide(pow(error_b, 2), n_b - 1))"""
+_SLOPE_T = f"if(n < 3 OR {_PERFECT_FIT}, NULL, r * sqrt(try_divide(n - 2, 1 - r * r)))"
 
 
-def _welch_statistics(samples: DataFrame, key: Sequence[str], value: str, in_a: str) -> DataFrame:
+def _group_moments(value: str, in_a: str) -> dict[str, str]:
     moments = {}
     for group, belongs in {"a": f"({in_a})", "b": f"NOT ({in_a})"}.items():
         values = f"if({belongs}, {value}, NULL)"
@@ -37,65 +45,60 @@ def _welch_statistics(samples: DataFrame, key: Sequence[str], value: str, in_a:
         moments[f"n_{group}"] = f"count({values})"
         moments[f"mean_{group}"] = f"avg({values})"
         moments[f"error_{group}"] = f"try_divide(pow({deviation}, 2), count({values}))"
-    shares = "try_divide(pow(error_a, 2), n_a - 1) + try_divide(pow(error_b, 2), n_b - 1)"
-    return (
-        samples.groupBy(*key)
-        .agg(*named(**moments))
-        .withColumns(
-            derived(
-                effect="mean_a - mean_b",
-                t="try_divide(mean_a - mean_b, sqrt(error_a + error_b))",
-                freedom=f"try_divide(pow(error_a + error_b, 2), {shares})",
-            )
-        )
-    )
+    return moments
+
+
+def _line_moments(y: str, x: str) -> dict[str, str]:
+    return {
+        "n": f"count({x}, {y})",
+        "slope": slope(y, x, ROUNDING_NOISE),
+        "r": correlation(x, y, ROUNDING_NOISE),
+    }
+
 
+def normal_tests(
+    samples: DataFrame, key: Sequence[str], response: str, factor: str, two_groups: str
+) -> DataFrame:
+    """Test the effect of ``factor`` on ``response``, with p-values from the normal distribution.
 
-def _line_statistics(samples: DataFrame, key: Sequence[str], y: str, x: str) -> DataFrame:
-    t = f"if(n < 3 OR {_PERFECT_FIT}, NULL, r * sqrt(try_divide(n - 2, 1 - r * r)))"
+    Where the condition ``two_groups`` holds for a key, this is Welch's test of the rows with
+    factor 1 (group a) against those with 0 (group b), and an empty group has a null size. For
+    other keys it tests the least-squares slope on ``n_a`` rows. Both kinds share one pass.
+    """
+    welch = {"n_a": "nullif(n_a, 0)", "n_b": "nullif(n_b, 0)", **_WELCH}
+    line = {"n_a": "n", "n_b": "NULL", "effect": "slope", "t": _SLOPE_T}
+    chosen = {name: f"if({two_groups}, {welch[name]}, {line[name]})" for name in welch}
     return (
         samples.groupBy(*key)
-        .agg(
+        .agg(*named(**_group_moments(response, f"{factor} = 1"), **_line_moments(response, factor)))
+        .select(*key, *named(**chosen))
+        .withColumns(derived(p=normal_p_value("t")))
+        .select(
+            *key,
+            "n_a",
+            "n_b",
             *named(
-                n=f"count({x}, {y})",
-                effect=slope(y, x, ROUNDING_NOISE),
-                r=correlation(x, y, ROUNDING_NOISE),
-            )
+                effect=round_statistic("effect", 4),
+                test_statistic=round_statistic("t", 4),
+                p_value=round_statistic("p", 4),
+                verdict_95=label((_IS_SIGNIFICANT, REJECTED), otherwise=NOT_REJECTED),
+            ),
         )
-        .withColumns(derived(t=t))
-    )
-
-
-def _normal_outcome(statistics: DataFrame, key: Sequence[str], **sizes: str) -> DataFrame:
-    return statistics.withColumns(derived(p=normal_p_value("t"))).select(
-        *key,
-        *named(
-            **sizes,
-            effect=round_statistic("effect", 4),
-            test_statistic=round_statistic("t", 4),
-            p_value=round_statistic("p", 4),
-            verdict_95=label((_IS_SIGNIFICANT, REJECTED), otherwise=NOT_REJECTED),
-        ),
     )
 
 
-def welch_test(samples: DataFrame, key: Sequence[str], value: str, in_a: str) -> DataFrame:
-    """Welch's test of a difference in means, with a p-value from the normal distribution.
+def welch_student_test(samples: DataFrame, key: Sequence[str], value: str, in_a: str) -> DataFrame:
+    """Welch's test with Student's distribution, which also holds for small groups.
 
-    The condition ``in_a`` is true for group a, false for group b and null for rows to leave
-    out. An empty group has a null size.
+    The condition ``in_a`` is true for group a, false for group b and null for rows to leave out.
     """
-    statistics = _welch_statistics(samples, key, value, in_a)
-    return _normal_outcome(statistics, key, n_a="nullif(n_a, 0)", n_b="nullif(n_b, 0)")
-
-
-def welch_student_test(samples: DataFrame, key: Sequence[str], value: str, in_a: str) -> DataFrame:
-    """``welch_test`` with Student's distribution, which also holds for small groups."""
     verdict = label(
         ("t IS NULL", "not defined"), (_IS_SIGNIFICANT, REJECTED), otherwise=NOT_REJECTED
     )
     return (
-        _welch_statistics(samples, key, value, in_a)
+        samples.groupBy(*key)
+        .agg(*named(**_group_moments(value, in_a)))
+        .withColumns(derived(**_WELCH, freedom=_WELCH_FREEDOM))
         .withColumns(derived(p=student_p_value("t", "freedom")))
         .select(
             *key,
@@ -112,23 +115,20 @@ def welch_student_test(samples: DataFrame, key: Sequence[str], value: str, in_a:
     )
 
 
-def slope_test(samples: DataFrame, key: Sequence[str], y: str, x: str) -> DataFrame:
-    """Test the least-squares slope of ``y`` on ``x``, with a p-value from the normal distribution."""
-    return _normal_outcome(_line_statistics(samples, key, y, x), key, n_a="n")
-
-
 def link_test(samples: DataFrame, key: Sequence[str], y: str, x: str) -> DataFrame:
     """Test Pearson's correlation with Student's distribution; a perfect fit has a p-value of 0."""
     p = f"if(n >= 3 AND {_PERFECT_FIT}, 0D, {student_p_value('t', 'n - 2')})"
     return (
-        _line_statistics(samples, key, y, x)
+        samples.groupBy(*key)
+        .agg(*named(**_line_moments(y, x)))
+        .withColumns(derived(t=_SLOPE_T))
         .withColumns(derived(p=p))
         .select(
             *key,
             "n",
             *named(
                 correlation=round_statistic("r", 3),
-                slope=round_statistic("effect", 4),
+                slope=round_statistic("slope", 4),
                 p_value=round_statistic("p", 4),
                 verdict=label((_IS_SIGNIFICANT, "linked"), otherwise="not linked"),
             ),

@@ -10,18 +10,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from quotemill.functions.exact import (
-    return_pct,
     round_mean_price,
     round_mean_volume,
     round_ratio,
     round_statistic,
     ticks,
 )
-from quotemill.functions.expressions import derived, label, named, ordered, trailing
-from quotemill.functions.statistics import correlation, rolling_correlation, settled
+from quotemill.functions.expressions import derived, label, named, ordered, rows_of, struct
+from quotemill.functions.statistics import (
+    TRADING_DAYS_PER_YEAR,
+    correlation,
+    correlation_swing,
+    settled,
+)
 from quotemill.operators.calendar import with_calendar
-from quotemill.operators.linking import fan_out
 from quotemill.operators.ranking import top_rows
+from quotemill.operators.rolling import correlate_returns
+from quotemill.operators.spreading import fan_out
 
 PAIR_DAY = ("pair_id", "trade_date")
 BY_PAIR_DAY = ordered(*PAIR_DAY)
@@ -41,18 +46,34 @@ def as_leg(rows: DataFrame, leg: str, **values: str) -> DataFrame:
 
 
 def join_legs(leg_a: DataFrame, leg_b: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
-    """One row per pair and day of leg a (``left``), or per day that both legs have (``inner``).
+    """Look up leg b for each pair and row of ``leg_a``, which should be the smaller side.
 
     Leg b is joined by symbol and date, which spreads a popular symbol over all its dates.
     """
     days = fan_out(leg_a, pairs.select("pair_id", "symbol_a", "symbol_b"), ["symbol_a"])
-    matched = days.join(leg_b.hint("shuffle_hash"), ["trade_date", "symbol_b"], how)
-    return matched.drop("symbol_a", "symbol_b")
+    return days.join(leg_b, ["trade_date", "symbol_b"], how).drop("symbol_a", "symbol_b")
 
 
 def pair_days(rows: DataFrame, pairs: DataFrame, how: str, **values: str) -> DataFrame:
-    """The same ``values`` of both legs, side by side; ``how`` is as in ``join_legs``."""
-    return join_legs(as_leg(rows, "a", **values), as_leg(rows, "b", **values), pairs, how)
+    """The ``values`` of both legs side by side, named ``a_<keyword>`` and ``b_<keyword>``.
+
+    There is one row per pair and day of leg a (``left``), or day of both legs (``inner``). The
+    rows are read once and end up partitioned by pair, so what follows needs no further shuffle.
+    """
+    legs = rows_of(struct(is_a=str(leg == "a"), symbol=f"symbol_{leg}") for leg in "ab")
+    sides = {
+        f"{leg}_{name}": f"max(if({side}, {value}, NULL))"
+        for name, value in values.items()
+        for leg, side in {"a": "is_a", "b": "NOT is_a"}.items()
+    }
+    return (
+        fan_out(rows, pairs.select("pair_id", legs), ["symbol"])
+        .repartition("pair_id")
+        .groupBy(*PAIR_DAY)
+        .agg(*named(has_a="bool_or(is_a)", has_b="bool_or(NOT is_a)", **sides))
+        .where({"left": "has_a", "inner": "has_a AND has_b"}[how])
+        .select(*PAIR_DAY, *sides)
+    )
 
 
 def daily_pair_view(fact: DataFrame, pairs: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -131,19 +152,17 @@ def era_correlation(
     )
 
 
-def rolling_return_correlation(bars: DataFrame, pairs: DataFrame, size: int = 126) -> DataFrame:
+def rolling_return_correlation(
+    bars: DataFrame, pairs: DataFrame, size: int = TRADING_DAYS_PER_YEAR // 2
+) -> DataFrame:
     """The correlation of the last ``size`` close-to-close returns, once there are that many.
 
     The legs are aligned first, so both returns always span the same days.
     """
-    previous = {f"{leg}_before": f"lag({leg}_close) {BY_PAIR_DAY}" for leg in "ab"}
-    returns = {f"{leg}_return": return_pct(f"{leg}_close", f"{leg}_before") for leg in "ab"}
-    rolling = rolling_correlation("a_return", "b_return", trailing(*PAIR_DAY, size))
-    return (
-        pair_days(bars, pairs, "inner", close="close_price")
-        .withColumns(derived(**previous, day_no=f"row_number() {BY_PAIR_DAY}"))
-        .withColumns(derived(**returns))
-        .withColumns(derived(correlation=rolling))
-        .where(f"day_no > {size}")
-        .select(*PAIR_DAY, "correlation")
-    )
+    closes = pair_days(bars, pairs, "inner", close="close_price")
+    return correlate_returns(closes, "pair_id", "a_close", "b_close", size)
+
+
+def rolling_correlation_summary(rolling: DataFrame) -> DataFrame:
+    """Per pair: how far its rolling correlation ranges, and how often it is negative."""
+    return rolling.groupBy("pair_id").agg(*named(**correlation_swing("correlation")))

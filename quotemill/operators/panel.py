@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.exact import TICKS_PER_UNIT, difference, return_pct, round_statistic, ticks
 from quotemill.functions.expressions import (
+    computed_once,
     derived,
     label,
     literal,
@@ -27,12 +28,13 @@ from quotemill.functions.statistics import (
     ROUNDING_NOISE,
     change_pct,
     correlation,
+    correlation_swing,
     rolling_correlation,
-    settled,
 )
-from quotemill.operators.linking import fan_out
+from quotemill.operators.baskets import return_histogram
 from quotemill.operators.pairs import pair_days
 from quotemill.operators.profiling import row_counts
+from quotemill.operators.spreading import fan_out
 from quotemill.operators.supply import ANNUAL_GRANULARITY
 
 PAIR_MONTH = ("pair_id", "month_start")
@@ -53,7 +55,8 @@ SIGNALS = (
 
 _BY_MONTH = ordered(*PAIR_MONTH)
 
-# The columns of a pair that name a series, by the kind of series they name.
+# For each kind of series: the column that holds its name, and the columns of a pair that give one.
+_NAMED_BY = {"price": "symbol", "macro": "series", "supply": "file_name"}
 _ROLES = {
     "price": ("symbol_a", "symbol_b"),
     "macro": ("dxy_series", "cpi_series", "vix_series"),
@@ -80,23 +83,24 @@ _PANEL_COLUMNS = {
 _BOTH_LEGS = "a_avg IS NOT NULL AND b_avg IS NOT NULL"
 
 
-def _pair_months(pairs: DataFrame, **series: DataFrame) -> DataFrame:
+def _pair_months(pairs: DataFrame, **series: DataFrame | None) -> DataFrame:
     """One row per pair and month in which any of its series, given by kind, has a figure."""
+    given = {kind: rows for kind, rows in series.items() if rows is not None}
     stacked = reduce(
         lambda above, below: above.unionByName(below, allowMissingColumns=True),
-        (rows.withColumns(derived(kind=literal(kind))) for kind, rows in series.items()),
-    )
-    roles = {role: kind for kind in series for role in _ROLES[kind]}
-    links = pairs.select(
-        "pair_id",
-        rows_of(struct(kind=literal(k), name=role, role=literal(role)) for role, k in roles.items()),
+        (
+            rows.withColumns(derived(kind=literal(kind), name=_NAMED_BY[kind]))
+            for kind, rows in given.items()
+        ),
     )
+    roles = {role: kind for kind in given for role in _ROLES[kind]}
+    names = (struct(kind=literal(roles[role]), name=role, role=literal(role)) for role in roles)
     columns = {
         column: f"max(if(role = '{role}', {figure}, NULL))" if role in roles else "double(NULL)"
         for column, (role, figure) in _PANEL_COLUMNS.items()
     }
-    linked = fan_out(stacked, links, ["kind", "name"]).repartition("pair_id")
-    return linked.groupBy(*PAIR_MONTH).agg(*named(**columns))
+    linked = fan_out(stacked, pairs.select("pair_id", rows_of(names)), ["kind", "name"])
+    return linked.repartition("pair_id").groupBy(*PAIR_MONTH).agg(*named(**columns))
 
 
 def monthly_panel(
@@ -110,17 +114,12 @@ def monthly_panel(
     Missing macro or supply figures are null and are not carried forward. A month is
     ``in_overlap_window`` when the dollar index and the stress index are both present.
     """
-    given = {"price": (prices, "symbol"), "macro": (macro, "series"), "supply": (supply, "file_name")}
-    series = {
-        kind: rows.withColumnRenamed(name, "name")
-        for kind, (rows, name) in given.items()
-        if rows is not None
-    }
     flags = derived(
         granularity=label(("production IS NOT NULL", ANNUAL_GRANULARITY)),
         in_overlap_window="dxy IS NOT NULL AND vix IS NOT NULL",
     )
-    return _pair_months(pairs, **series).where(_BOTH_LEGS).withColumns(flags)
+    months = _pair_months(pairs, price=prices, macro=macro, supply=supply)
+    return months.where(_BOTH_LEGS).withColumns(flags)
 
 
 def month_overlap(pairs: DataFrame, prices: DataFrame, macro: DataFrame) -> DataFrame:
@@ -128,11 +127,7 @@ def month_overlap(pairs: DataFrame, prices: DataFrame, macro: DataFrame) -> Data
 
     ``overlap_floor`` is the first month by which both legs and both indices have begun.
     """
-    months = _pair_months(
-        pairs,
-        price=prices.withColumnRenamed("symbol", "name"),
-        macro=macro.withColumnRenamed("series", "name"),
-    )
+    months = _pair_months(pairs, price=prices, macro=macro)
     starts = [f"min(if({c} IS NULL, NULL, month_start))" for c in ("a_avg", "b_avg", "dxy", "vix")]
     all_begun = " AND ".join(f"{start} IS NOT NULL" for start in starts)
     covered = months.groupBy("pair_id").agg(
@@ -171,7 +166,9 @@ def with_leg_returns(panel: DataFrame) -> DataFrame:
     return panel.withColumns(previous).withColumns(returns).drop(*previous)
 
 
-def market_signals(panel: DataFrame, calm_below: float = 17, stressed_from: float = 25) -> DataFrame:
+def market_signals(
+    panel: DataFrame, calm_below: float = 17, stressed_from: float = 25
+) -> DataFrame:
     """The panel with returns, macro changes, the stress regime and 12-month correlations.
 
     Offsets count a pair's rows, not calendar months. The correlations are of price levels and
@@ -194,8 +191,8 @@ def market_signals(panel: DataFrame, calm_below: float = 17, stressed_from: floa
     )
     year = trailing("pair_id, in_overlap_window", "month_start", MONTHS_PER_YEAR)
     correlations = {
-        f"corr_{name}_12m": f"if(in_overlap_window, {rolling_correlation('a_avg', other, year)}, NULL)"
-        for name, other in {"ab": "b_avg", "dxy": "dxy", "vix": "vix"}.items()
+        f"corr_{name}_12m": f"if(in_overlap_window, {rolling_correlation('a_avg', y, year)}, NULL)"
+        for name, y in {"ab": "b_avg", "dxy": "dxy", "vix": "vix"}.items()
     }
     return (
         with_leg_returns(panel.withColumns(previous))
@@ -224,24 +221,32 @@ def regime_profile(panel: DataFrame, low_below: float = 15, high_above: float =
     )
 
 
+def with_level_correlation(panel: DataFrame, size: int = MONTHS_PER_YEAR) -> DataFrame:
+    """Add the legs' ``correlation`` over the pair's last ``size`` rows, once it has that many."""
+    rolling = rolling_correlation("a_avg", "b_avg", trailing(*PAIR_MONTH, size))
+    return panel.withColumns(
+        derived(correlation=f"if(row_number() {_BY_MONTH} >= {size}, {rolling}, NULL)")
+    )
+
+
 def correlation_stability(signals: DataFrame, size: int = MONTHS_PER_YEAR) -> DataFrame:
     """How far the legs' correlation over ``size`` rows swings, beside the full-period figures."""
-    rolling = rolling_correlation("a_avg", "b_avg", trailing(*PAIR_MONTH, size))
-    return (
-        signals.withColumns(derived(r=f"if(row_number() {_BY_MONTH} >= {size}, {rolling}, NULL)"))
-        .groupBy("pair_id")
-        .agg(
-            *named(
-                windows="count(r)",
-                mean_corr="avg(r)",
-                min_corr="min(r)",
-                max_corr="max(r)",
-                negative_share=f"try_divide(count_if({settled('r')} < 0), count(r))",
-                level_corr=correlation("a_avg", "b_avg"),
-                return_corr=correlation("a_return_pct", "b_return_pct", ROUNDING_NOISE),
-            )
-        )
+    figures = named(
+        **correlation_swing("correlation"),
+        level_corr=correlation("a_avg", "b_avg"),
+        return_corr=correlation("a_return_pct", "b_return_pct", ROUNDING_NOISE),
     )
+    return with_level_correlation(signals, size).groupBy("pair_id").agg(*figures)
+
+
+def monthly_return_histogram(signals: DataFrame, pairs: DataFrame, bins: int = 25) -> DataFrame:
+    """Count each ``leg``'s monthly returns in bins that the two legs share, as a basket of two."""
+    basket = named(basket_id="pair_id")
+    legs = rows_of(struct(symbol=literal(leg)) for leg in "ab")
+    returns = rows_of(struct(symbol=literal(leg), return_pct=f"{leg}_return_pct") for leg in "ab")
+    counts = return_histogram(signals.select(*basket, returns), pairs.select(*basket, legs), bins)
+    names = {"basket_id": "pair_id", "symbol": "leg", "return_days": "months"}
+    return counts.withColumnsRenamed(names)
 
 
 def annual_supply_panel(pairs: DataFrame, prices: DataFrame, annual: DataFrame) -> DataFrame:
@@ -251,9 +256,9 @@ def annual_supply_panel(pairs: DataFrame, prices: DataFrame, annual: DataFrame)
     second pass over the days. Changes are against the pair's previous row, however old.
     """
     mean = f"sum({ticks('avg_close * trading_days')}) / (sum(trading_days) * {TICKS_PER_UNIT})"
-    yearly = prices.groupBy(*named(symbol_b="symbol", obs_year="year(month_start)")).agg(
-        *named(b_avg=mean)
-    )
+    # Computed once, so that the join's null filter stays here and ``prices`` can be shared.
+    dated = prices.select("*", computed_once(obs_year="year(month_start)"))
+    yearly = dated.groupBy(*named(symbol_b="symbol"), "obs_year").agg(*named(b_avg=mean))
     by_year = ordered("pair_id", "obs_year")
     return (
         fan_out(yearly, pairs.select("pair_id", "symbol_b", "supply_file"), ["symbol_b"])

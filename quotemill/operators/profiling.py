@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from quotemill.functions.dates import month_start
+from quotemill.functions.exact import round_ratio
 from quotemill.functions.expressions import literal, named
 from quotemill.functions.statistics import quartiles, standard_deviation
 from quotemill.operators.cleaning import CLOSE_RULES
@@ -26,6 +28,29 @@ def row_counts(rows: DataFrame, key: str, name: str) -> DataFrame:
     return rows.groupBy(key).agg(*named(**{name: "count(*)"}))
 
 
+def table_sizes(tables: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
+    """The row count of each table, given by layer and name. An empty table counts 0."""
+    counts = (
+        rows.select(*named(layer=literal(layer), table_name=literal(name), row_count="count(*)"))
+        for (layer, name), rows in tables.items()
+    )
+    return reduce(DataFrame.union, counts)
+
+
+def series_coverage(rows: DataFrame, key: Sequence[str], day: str, value: str) -> DataFrame:
+    """Per series: its rows, the span of those that have a value, and the share that have none."""
+    missing = f"count_if({value} IS NULL)"
+    return rows.groupBy(*key).agg(
+        *named(
+            days="count(*)",
+            first_date=f"min({day}) FILTER (WHERE {value} IS NOT NULL)",
+            last_date=f"max({day}) FILTER (WHERE {value} IS NOT NULL)",
+            missing_days=missing,
+            missing_pct=round_ratio(f"100 * {missing}", "count(*)", 2),
+        )
+    )
+
+
 def profile_raw_bars(raw: DataFrame) -> DataFrame:
     """Per symbol, before cleaning: size, distinct date texts, span, and closes that are unusable.
 
@@ -157,9 +182,8 @@ def cleaning_report(
     ``closes`` needs its outlier flags. ``export_files`` names the exports, since an empty one
     has no lines. Supply goes from lines to months, so it has no count of dropped rows.
     """
-    line_counts = export_files.select("file_name").distinct().join(
-        row_counts(export_lines, "file_name", "raw_rows"), "file_name", "left"
-    )
+    files = export_files.select("file_name").distinct()
+    line_counts = files.join(row_counts(export_lines, "file_name", "raw_rows"), "file_name", "left")
     bar_counts = row_counts(raw_bars, "symbol", "raw_rows")
     macro_counts = row_counts(raw_macro, "series", "raw_rows")
     prices = _cleaning_outcome("price", bar_counts, closes, "symbol", "trade_date", "is_outlier")

@@ -15,6 +15,7 @@ from quotemill.functions.exact import round_ratio
 from quotemill.functions.expressions import derived, label, literal, named, rows_of, struct
 from quotemill.functions.parsing import parse_number
 from quotemill.operators.indicators import BY_DAY
+from quotemill.operators.spreading import spread_if_small
 from quotemill.schemas import BAR_KEY
 
 
@@ -93,17 +94,23 @@ def tally_issues(raw: DataFrame, checks: Sequence[Check] = ALL_CHECKS) -> DataFr
     repeated = {check.repeats_of for check in checks if check.repeats_of}
     if len(repeated) > 1:
         raise ValueError(f"one scan can count the repeats of only one of {sorted(repeated)}")
+    if repeated:
+        raw = spread_if_small(raw, "symbol", *repeated)
     prices = {name: parse_number(f"{name}_price") for name in ("open", "high", "low", "close")}
     tallies = (
         raw.withColumns(derived(**prices)).groupBy("symbol", *repeated).agg(*named(**counters))
     )
-    return add_tallies(tallies.drop(*repeated)) if repeated else tallies
+    if not repeated:
+        return tallies
+    return tallies.groupBy("symbol").agg(*named(**{name: f"sum({name})" for name in counters}))
 
 
-def add_tallies(tallies: DataFrame) -> DataFrame:
-    """Add up several rows of counters per symbol."""
-    totals = {name: f"sum({name})" for name in tallies.columns if name != "symbol"}
-    return tallies.groupBy("symbol").agg(*named(**totals))
+def add_earlier_tallies(tallies: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The symbols of ``tallies``, with their ``earlier`` counters added."""
+    counters = (name for name in tallies.columns if name != "symbol")
+    totals = {name: f"added.{name} + coalesce(earlier.{name}, 0)" for name in counters}
+    both = tallies.alias("added").join(earlier.alias("earlier"), "symbol", "left")
+    return both.select("symbol", *named(**totals))
 
 
 def findings_of(tallies: DataFrame, checks: Sequence[Check] = ALL_CHECKS) -> DataFrame:

@@ -24,7 +24,6 @@ _BRIEF_FIELDS = (
     "theme",
     "confidence",
     "recommended_action",
-    "detail",
 )
 
 
@@ -53,9 +52,9 @@ def recommendations(scorecard: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _brief_line(section: str, rec_id: str, *kept: str, detail: str) -> str:
-    fields = {**dict.fromkeys(_BRIEF_FIELDS, "NULL"), **{name: name for name in kept}}
+    fields = {name: name if name in kept else "NULL" for name in _BRIEF_FIELDS}
     place = str(BRIEF_SECTIONS.index(section) + 1)
-    return struct(ord=place, rec_id=rec_id, section=literal(section), **{**fields, "detail": detail})
+    return struct(ord=place, rec_id=rec_id, section=literal(section), **fields, detail=detail)
 
 
 def _sentence(template: str, *values: str) -> str:

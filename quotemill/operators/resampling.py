@@ -16,8 +16,8 @@ def monthly_price_stats(closes: DataFrame) -> DataFrame:
     volume = "trade_volume" if "trade_volume" in closes.columns else "CAST(NULL AS BIGINT)"
     return closes.groupBy("symbol", *named(month_start=month_start("trade_date"))).agg(
         *named(
-            trading_days="count(*)",
             avg_close=mean,
+            trading_days="count(close_price)",
             volatility=f"{standard_deviation('close_price')} / {mean}",
             total_volume=f"try_sum({volume})",
         )

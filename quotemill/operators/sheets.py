@@ -10,9 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from quotemill.functions.exact import return_pct
-from quotemill.functions.expressions import computed_once, derived, named, ordered
+from quotemill.functions.expressions import (
+    computed_once,
+    derived,
+    literal,
+    named,
+    ordered,
+    rows_of,
+    struct,
+)
 from quotemill.functions.parsing import finite, parse_date
 from quotemill.functions.statistics import ROUNDING_NOISE, change_pct, correlation, settled
+from quotemill.operators.baskets import correlation_matrix
 from quotemill.operators.pairs import BY_PAIR_DAY, as_leg, join_legs
 from quotemill.operators.profiling import describe_values
 from quotemill.operators.ranking import latest_rows
@@ -121,6 +130,26 @@ def describe_quotes(bars: DataFrame, quotes: DataFrame) -> DataFrame:
     return describe_values(values, ["symbol", "series"], "quote_value")
 
 
+def sheet_correlation_matrix(days: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per sheet: how the daily returns of its symbol's close and of its quotes correlate.
+
+    Only the days on which all of these series are above zero count.
+    """
+    series = ["close_price", *QUOTE_COLUMNS]
+    closes = bars.select("symbol", *named(quote_date="trade_date"), "close_price")
+    changes = {name: change_pct(name, f"lag({name}) {_BY_DAY}") for name in series}
+    returns = (
+        days.join(closes, ["quote_date", "symbol"])
+        .where(" AND ".join(f"{name} > 0" for name in series))
+        .select(*named(basket_id="symbol", trade_date="quote_date", **changes))
+        .unpivot(["basket_id", "trade_date"], series, "symbol", "return_pct")
+    )
+    members = days.select(*named(basket_id="symbol")).distinct()
+    members = members.select("basket_id", rows_of(struct(symbol=literal(name)) for name in series))
+    names = {"basket_id": "symbol", "symbol_a": "series_a", "symbol_b": "series_b"}
+    return correlation_matrix(returns, members).withColumnsRenamed(names)
+
+
 def cross_source_agreement(
     sheets: DataFrame,
     days: DataFrame,

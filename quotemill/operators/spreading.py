@@ -1,4 +1,4 @@
-"""Join series to the pairs and baskets that name them, without a hot spot."""
+"""Spread work that Spark would leave to a few tasks."""
 
 from __future__ import annotations
 
@@ -9,6 +9,21 @@ from pyspark.sql import DataFrame
 from quotemill.functions.expressions import derived, named
 
 LINKS_PER_SHARD = 32
+SHARDED_SERIES = 20_000
+
+# The sizes in bytes at which an input is worth spreading, and fits one task however it is skewed.
+SMALL_INPUT = range(2**19, 2**24)
+
+
+def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
+    """Bring forward the shuffle by ``key`` of a small input, such as an hourly batch.
+
+    Spark gives a scan task at least 4 MB, which in Parquet can be 200,000 rows to parse while
+    the other cores wait. Larger inputs are left alone, to be reduced before they are shuffled.
+    """
+    if int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())) in SMALL_INPUT:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+    return rows
 
 
 def fan_out(series: DataFrame, links: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -19,12 +34,19 @@ def fan_out(series: DataFrame, links: DataFrame, on: Sequence[str]) -> DataFrame
     that task is small. So the links of a popular series are dealt into shards of about
     ``LINKS_PER_SHARD`` and the series is repeated once per shard. The join always shuffles,
     since a broadcast would leave the shards where the series lies.
+
+    Only the shard counts of the ``SHARDED_SERIES`` most popular series are broadcast. Any other
+    series is joined as one shard, which then has at most that fraction of the links.
     """
     on = list(on)
+    links = links.where(" AND ".join(f"{name} IS NOT NULL" for name in on))
     popular = (
         links.groupBy(*on)
         .agg(*named(_shards=f"CAST(ceil(count(*) / {LINKS_PER_SHARD}) AS INT)"))
         .where("_shards > 1")
+        .sort("_shards", *on, ascending=False)
+        .limit(SHARDED_SERIES)
+        .hint("broadcast")
     )
     shards = "coalesce(_shards, 1)"
     dealt = links.join(popular, on, "left").withColumns(

@@ -70,10 +70,11 @@ def load_files(
 ) -> None:
     """Append the files' records to the raw ``targets`` and their rejects to the quarantine."""
     records = split_records(files)
-    loads = [
-        partial(_append_new_files, run, table, raw_rows(records, feeds), files, feeds.key, "loaded_at")
-        for table, feeds in targets.items()
-    ]
+
+    def load(table: Table, feeds: PositionalFeeds) -> None:
+        _append_new_files(run, table, raw_rows(records, feeds), files, feeds.key, "loaded_at")
+
+    loads = (partial(load, table, feeds) for table, feeds in targets.items())
     run_together(run.warehouse.spark, *loads, partial(quarantine, run, files, records))
     if keep_history:
         history = load_history(files, records)

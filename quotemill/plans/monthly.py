@@ -69,8 +69,14 @@ def ingest(run: Run, contents: Mapping[Table, DataFrame]) -> list[Stored]:
         return run_together(run.warehouse.spark, *writes)
 
 
-def build_supply(run: Run, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Step 2: extract world production; returns the annual and the monthly table."""
+def build_supply(
+    run: Run, lines: DataFrame, log_rows_in: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Step 2: extract world production; returns the annual and the monthly table.
+
+    Years go in and months come out, so ``rows_in`` is logged only on request: beside the
+    cleaning steps it would read like a count of rows kept.
+    """
     warehouse = run.warehouse
     with run.step(2, "CLEAN", "reshape supply") as step:
         annual = step.store(tables.ANNUAL_SUPPLY, supply.annual_production(lines), logged=False)
@@ -79,6 +85,7 @@ def build_supply(run: Run, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             lambda: step.store(tables.MONTHLY_SUPPLY, supply.spread_over_months(annual.rows)),
             lambda: warehouse.replace(tables.SUPPLY_COVERAGE, supply.supply_coverage(annual.rows)),
         )
+        monthly.entry.rows_in = annual.count if log_rows_in else None
         monthly.entry.message = f"{annual.count} annual rows in, {monthly.count} monthly rows out"
     return annual.rows, monthly.rows
 
@@ -159,6 +166,20 @@ def advise(run: Run, scorecard: DataFrame, rules: DataFrame) -> DataFrame:
     return advice.rows
 
 
+def publish_monthly_reports(warehouse: Warehouse, pairs: DataFrame) -> dict[str, DataFrame]:
+    """Publish the executive views over a warehouse's monthly tables; returns them by name."""
+    read = warehouse.read
+    signals, events, log = read(tables.SIGNALS), read(tables.EVENTS), read(tables.RUN_LOG)
+    views = {
+        "event_impact": event_impact(read(tables.CLOSES), pairs, events),
+        "executive_dashboard": reports.executive_dashboard(signals, events),
+        "executive_brief": reports.executive_brief(pairs, signals, read(tables.RECOMMENDATIONS)),
+        "latest_run_steps": latest_run_steps(log),
+        "run_health": run_health(log),
+    }
+    return {name: publish(name, view) for name, view in views.items()}
+
+
 def run_monthly(run: Run, inputs: MonthlyInputs) -> DataFrame:
     """Run all steps and publish the executive views; returns this run's log.
 
@@ -186,7 +207,7 @@ def run_monthly(run: Run, inputs: MonthlyInputs) -> DataFrame:
             export_lines=lines.rows,
             supply=monthly_supply,
         )
-        prices, macro, events, _ = replace_all(
+        prices, macro, *_ = replace_all(
             warehouse,
             {
                 tables.MONTHLY_PRICES: resampling.monthly_price_stats(closes),
@@ -199,13 +220,7 @@ def run_monthly(run: Run, inputs: MonthlyInputs) -> DataFrame:
     signals = build_signals(run, monthly_panel)
     profile_regimes(run, monthly_panel)
     annual_panel = panel.annual_supply_panel(pairs, prices, annual_supply)
-    advice = advise(run, score_hypotheses(run, pairs, signals, annual_panel), inputs.rules)
+    advise(run, score_hypotheses(run, pairs, signals, annual_panel), inputs.rules)
     with run.step(9, "ANALYTICS", "publish"):
-        log = warehouse.read(tables.RUN_LOG)
-        publish("annual_supply_panel", annual_panel)
-        publish("event_impact", event_impact(closes, pairs, events))
-        publish("executive_dashboard", reports.executive_dashboard(signals, events))
-        publish("executive_brief", reports.executive_brief(pairs, signals, advice))
-        publish("latest_run_steps", latest_run_steps(log))
-        publish("run_health", run_health(log))
+        publish_monthly_reports(warehouse, pairs)
     return run.logged()

@@ -10,7 +10,7 @@ from quotemill.operators.quality import (
     ALL_CHECKS,
     RECHECKS,
     Check,
-    add_tallies,
+    add_earlier_tallies,
     findings_of,
     quality_findings,
     tally_issues,
@@ -44,8 +44,7 @@ def recheck_with_batch(run: Run, batch: DataFrame, tag: str) -> DataFrame:
     warehouse = run.warehouse
     tallies = tally_issues(batch, RECHECKS)
     if warehouse.exists(QUALITY_TALLIES):
-        earlier = warehouse.read(QUALITY_TALLIES, matching=tallies.select("symbol"))
-        tallies = add_tallies(tallies.unionByName(earlier))
+        tallies = add_earlier_tallies(tallies, warehouse.read(QUALITY_TALLIES))
     totals = warehouse.upsert(QUALITY_TALLIES, tallies, tag)
     return log_findings(run, findings_of(totals, RECHECKS), tag)
 

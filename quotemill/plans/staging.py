@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quotemill.functions.expressions import named
-from quotemill.operators.cleaning import stage_bars
+from quotemill.operators.cleaning import BAR_RULES, dated_rows, stage_bars
 from quotemill.operators.indicators import daily_fact
 from quotemill.operators.merging import merge_changes
 from quotemill.operators.profiling import row_counts
 from quotemill.plans import tables
+from quotemill.schemas import BAR_KEY
 from quotemill.sources.warehouse import Table, Warehouse
 
 
@@ -30,9 +31,13 @@ def copy_staging(warehouse: Warehouse, copy: Table = tables.STAGED_BARS_COPY) ->
 
 
 def merge_into_staging(warehouse: Warehouse, raw: DataFrame, tag: str | None = None) -> DataFrame:
-    """Merge new raw rows, however late, into staging; returns the bars inserted or updated."""
-    merged = merge_changes(warehouse.read(tables.STAGED_BARS), stage_bars(raw))
-    return warehouse.upsert(tables.STAGED_BARS, merged, tag)
+    """Merge new raw rows, however late, into staging; returns the bars inserted or updated.
+
+    Only the stored bars that the rows name take part, and only changed bars are written.
+    """
+    named_bars = dated_rows(raw, BAR_RULES).select(*BAR_KEY)
+    stored = warehouse.read(tables.STAGED_BARS, matching=named_bars.distinct())
+    return warehouse.upsert(tables.STAGED_BARS, merge_changes(stored, stage_bars(raw)), tag)
 
 
 def refresh_fact(

@@ -10,7 +10,7 @@ from quotemill.functions.expressions import named
 from quotemill.functions.statistics import change_pct
 from quotemill.operators import cleaning, panel, resampling, supply
 from quotemill.operators.clustering import cluster_each_pair
-from quotemill.operators.features import month_features, pair_variance_shares
+from quotemill.operators.features import month_features, project_each_pair
 from quotemill.operators.hypotheses import (
     INFLATION_LEVEL,
     SUPPLY_DIRECTION,
@@ -31,8 +31,7 @@ class Study:
     cleaning_report: DataFrame
     coverage: DataFrame
     signals: DataFrame
-    features: DataFrame
-    clusters: DataFrame
+    month_groups: DataFrame
     group_tests: DataFrame
     link_tests: DataFrame
 
@@ -46,19 +45,21 @@ class Study:
         }
         volatilities = {f"{leg}_mean_volatility": f"avg({leg}_volatility)" for leg in "ab"}
         trends = self.signals.groupBy("pair_id").agg(*named(**changes, **volatilities))
+        tested = {"inflation_p": INFLATION_LEVEL, "supply_p": SUPPLY_DIRECTION}
         p_values = {
-            name: f"max(p_value) FILTER (WHERE hypothesis_id = '{tested.id}')"
-            for name, tested in {"inflation_p": INFLATION_LEVEL, "supply_p": SUPPLY_DIRECTION}.items()
+            name: f"max(p_value) FILTER (WHERE hypothesis_id = '{hypothesis.id}')"
+            for name, hypothesis in tested.items()
         }
-        cluster_sizes = self.clusters.groupBy("pair_id", "cluster_id").agg(*named(size="count(*)"))
+        clusters = self.month_groups.groupBy("pair_id", "pc1_ratio", "pc2_ratio", "cluster_id")
+        groups = clusters.agg(*named(size="count(*)")).groupBy("pair_id", "pc1_ratio", "pc2_ratio")
+        correlations = panel.correlation_stability(self.signals)
         covered = self.coverage.select("pair_id", "price_months", "dxy_months", "vix_months")
         table = covered.join(trends, "pair_id")
         for figures in (
-            panel.correlation_stability(self.signals).select("pair_id", "level_corr", "return_corr"),
+            correlations.select("pair_id", "level_corr", "return_corr"),
             self.group_tests.groupBy("pair_id").agg(*named(**p_values)),
             self.link_tests.select("pair_id", *named(link_verdict="verdict")),
-            pair_variance_shares(self.features),
-            cluster_sizes.groupBy("pair_id").agg(*named(largest_cluster_months="max(size)")),
+            groups.agg(*named(largest_cluster_months="max(size)")),
         ):
             table = table.join(figures, "pair_id", "left")
         return table
@@ -83,6 +84,7 @@ def run_study(
     )
     prices = resampling.monthly_price_stats(closes)
     macro = resampling.monthly_macro_stats(observations)
+    production = supply.spread_over_months(annual)
     report = cleaning_report(
         raw_bars=raw_bars,
         closes=closes,
@@ -90,25 +92,18 @@ def run_study(
         observations=observations,
         export_files=exports,
         export_lines=lines,
-        supply=supply.spread_over_months(annual),
+        supply=production,
     )
+    signals = panel.market_signals(panel.monthly_panel(pairs, prices, macro, production))
     report, signals = replace_all(
-        warehouse,
-        {
-            tables.CLEANING_REPORT: report,
-            tables.SIGNALS: panel.market_signals(
-                panel.monthly_panel(pairs, prices, macro, supply.spread_over_months(annual))
-            ),
-        },
+        warehouse, {tables.CLEANING_REPORT: report, tables.SIGNALS: signals}
     )
-    features = month_features(signals)
     annual_panel = panel.annual_supply_panel(pairs, prices, annual)
     return Study(
         cleaning_report=report,
         coverage=panel.month_overlap(pairs, prices, macro),
         signals=signals,
-        features=features,
-        clusters=cluster_each_pair(features),
+        month_groups=project_each_pair(cluster_each_pair(month_features(signals))),
         group_tests=run_small_sample_tests(pairs, monthly=signals, annual=annual_panel),
         link_tests=return_link_test(pairs, signals),
     )

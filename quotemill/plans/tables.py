@@ -30,7 +30,6 @@ REGIME_PROFILE = Table("analytics", "volatility_regime_profile")
 SCORECARD = Table("analytics", "hypothesis_scorecard")
 RECOMMENDATIONS = Table("analytics", "recommendations")
 FEATURES = Table("analytics", "month_features")
-PAIR_CLUSTERS = Table("analytics", "pair_month_clusters")
 
 RUN_LOG = Table("audit", "run_log", schema=schemas.RUN_LOG)
 QUALITY_LOG = Table("audit", "quality_log")
@@ -46,3 +45,5 @@ BAR_FINDINGS = Table("audit", "bar_audit_findings")
 SHEET_AUDIT = Table("audit", "sheet_audit")
 STALE_QUOTES = Table("audit", "stale_quote_scan")
 SOURCE_AGREEMENT = Table("audit", "cross_source_agreement")
+
+BY_NAME = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}

@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import profiling, quality, runs, sheets
-from quotemill.operators.calendar import date_dimension
 from quotemill.operators.cleaning import flag_outliers
-from quotemill.operators.indicators import daily_fact
+from quotemill.operators.indicators import with_moving_averages
 from quotemill.plans import loading, tables
 from quotemill.plans.feed_audit import run_feed_audit
 from quotemill.plans.quality_log import audit_quality
 from quotemill.plans.run import Run
-from quotemill.plans.staging import rebuild_staging
 from quotemill.queries.market import Market
 from quotemill.sources.feeds import split_records
 from quotemill.sources.warehouse import Warehouse
@@ -43,10 +41,26 @@ def approx_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the raw layer with the stored staging table and the facts derived from it."""
-    raw = Market(spark, data_dir).raw_bars
-    staged = rebuild_staging(Warehouse(spark), raw)
-    return profiling.validate_layers(raw, staged, daily_fact(staged, date_dimension(spark)))
+    """Reconcile each symbol's row counts across the raw, staging and fact layers."""
+    market = Market(spark, data_dir)
+    staged = market.bars("close_price", "trade_volume")
+    return profiling.validate_layers(market.raw_bars, staged, with_moving_averages(staged))
+
+
+def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every table on the way from raw text to monthly series."""
+    market = Market(spark, data_dir)
+    return profiling.table_sizes(
+        {
+            ("raw", "raw_bars"): market.raw_bars,
+            ("raw", "raw_macro"): market.table("raw_macro"),
+            ("raw", "export_lines"): market.export_lines,
+            ("staging", "daily_bars"): market.bars(),
+            ("clean", "closes"): market.closes,
+            ("clean", "macro_observations"): market.observations,
+            ("clean", "monthly_supply"): market.monthly_supply,
+        }
+    )
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +89,12 @@ def sheet_quotes_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.quotes_long(Market(spark, data_dir).sheet_days)
 
 
+def quote_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The span of every quote series after repair, and the share of its days without a value."""
+    quotes = sheet_quotes_long(spark, data_dir)
+    return profiling.series_coverage(quotes, ["symbol", "series"], "quote_date", "quote_value")
+
+
 def sheet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's empty cells and repeated lines, and how often its trend flags are right."""
     market = Market(spark, data_dir)

@@ -88,7 +88,8 @@ def monthly_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean close, relative volatility and total volume per symbol and month."""
     raw = Market(spark, data_dir).raw_bars
     closes = cleaning.clean_closes(raw, ["close_price", "trade_volume"])
-    return resampling.monthly_price_stats(closes)
+    figures = ("trading_days", "avg_close", "volatility", "total_volume")
+    return resampling.monthly_price_stats(closes).select("symbol", "month_start", *figures)
 
 
 def monthly_macro_stats(spark: SparkSession, data_dir: str) -> DataFrame:

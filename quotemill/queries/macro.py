@@ -45,6 +45,18 @@ def correlation_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.correlation_stability(Market(spark, data_dir).leg_returns)
 
 
+def rolling_level_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of each pair's monthly mean prices over every full run of 12 months."""
+    months = panel.with_level_correlation(Market(spark, data_dir).leg_returns)
+    return months.where("correlation IS NOT NULL").select(*panel.PAIR_MONTH, "correlation")
+
+
+def monthly_return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each leg's monthly returns in 25 bins over a range that its pair shares."""
+    market = Market(spark, data_dir)
+    return panel.monthly_return_histogram(market.leg_returns, market.pairs)
+
+
 def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the advice that follows from each pair's test results."""
     market = Market(spark, data_dir)

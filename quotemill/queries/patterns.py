@@ -40,7 +40,14 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_month_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's months in three clusters of its own."""
-    return clustering.cluster_each_pair(month_features(spark, data_dir))
+    clustered = clustering.cluster_each_pair(month_features(spark, data_dir))
+    return clustered.drop(*features.SCORES)
+
+
+def pair_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and mean features of each pair's own clusters."""
+    months = features.month_features(Market(spark, data_dir).signals)
+    return clustering.cluster_profiles(clustering.cluster_each_pair(months), "pair_id")
 
 
 def month_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +55,11 @@ def month_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.month_components(_stored_features(Market(spark, data_dir)))
 
 
+def pair_month_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's months on two principal components of its own."""
+    return features.project_each_pair(month_features(spark, data_dir)).drop(*features.SCORES)
+
+
 def monthly_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole monthly study and give one row of findings per pair."""
     market = Market(spark, data_dir)

@@ -29,10 +29,16 @@ def supply_named_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store annual production from exports of any layout, and the same spread over months."""
-    _, monthly = build_supply(Run(Warehouse(spark)), Market(spark, data_dir).export_lines)
+    lines = Market(spark, data_dir).export_lines
+    _, monthly = build_supply(Run(Warehouse(spark)), lines, log_rows_in=True)
     return monthly
 
 
+def supply_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years that each export covers, and its mean production."""
+    return supply.supply_coverage(Market(spark, data_dir).annual_supply)
+
+
 def annual_supply_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly mean price of each pair's leg b beside production, with the changes in both."""
     return Market(spark, data_dir).annual_panel

@@ -42,7 +42,7 @@ def stress_regime_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def macro_slope_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether leg a's return follows changes in the stress index, and in the dollar."""
     market, slopes = Market(spark, data_dir), [hypotheses.STRESS_SLOPE, hypotheses.DOLLAR_SLOPE]
-    return hypotheses.run_tests(market.pairs, slopes, monthly=market.signals)
+    return hypotheses.run_tests(market.pairs, slopes, monthly=market.signals).drop("n_b")
 
 
 def hypothesis_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

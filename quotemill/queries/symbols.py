@@ -111,6 +111,11 @@ def dollar_level_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.level_correlation(Market(spark, data_dir).bars("close_price", "usd_index"))
 
 
+def dollar_link_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How steadily a symbol's daily returns oppose the dollar's, over rolling half years."""
+    return risk.link_stability(Market(spark, data_dir).bars("close_price", "usd_index"))
+
+
 def safe_haven_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a symbol rises on the equity market's worst five percent of days."""
     return risk.safe_haven_test(Market(spark, data_dir).moves("sp500_index"))

@@ -16,7 +16,7 @@ from quotemill.functions.delimited import has_open_quote, split_cells
 from quotemill.functions.expressions import computed_once, derived, is_one_of, label, literal, named
 from quotemill.functions.parsing import null_if_token
 from quotemill.operators.cleaning import BAR_RULES
-from quotemill.schemas import BAR_VALUES, PRICES
+from quotemill.schemas import BAR_VALUES, PRICES, QUOTE_COLUMNS, TREND_FLAGS
 from quotemill.sources.lines import numbered_lines
 
 
@@ -50,6 +50,7 @@ MACRO_FEEDS = PositionalFeeds(
 POSITIONAL_SCHEMAS = {**PRICE_FEEDS.schemas, **MACRO_FEEDS.schemas}
 
 VENDOR_FEED = "vendor"
+SHEET_FEED = "sheet"
 
 # Supply exports land under this feed, with their layout as the source key.
 EXPORT_FEED = "export"
@@ -63,10 +64,13 @@ VENDOR_HEADERS = {
     "close_price": ("Close", "Price"),
     "trade_volume": ("Volume", "Vol."),
 }
+SHEET_HEADERS = {name: (name,) for name in ("quote_date", *QUOTE_COLUMNS, *TREND_FLAGS)}
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """The records of landed files with their ``cells``, and a ``reason`` if they are malformed."""
+def split_records(
+    files: DataFrame, feeds: Sequence[str] = (*POSITIONAL_SCHEMAS, VENDOR_FEED)
+) -> DataFrame:
+    """The records of some feeds with their ``cells``, and a ``reason`` if they are malformed."""
     widths = (f"WHEN {literal(feed)} THEN {len(s)}" for feed, s in POSITIONAL_SCHEMAS.items())
     expected = f"CASE feed {' '.join(widths)} ELSE size(header) END"
     reason = label(
@@ -75,7 +79,7 @@ def split_records(files: DataFrame) -> DataFrame:
         (f"size(cells) > {expected}", "TOO_MANY_FIELDS"),
     )
     return (
-        numbered_lines(files.where(is_one_of("feed", [*POSITIONAL_SCHEMAS, VENDOR_FEED])))
+        numbered_lines(files.where(is_one_of("feed", feeds)))
         .where("line_no > 1 AND line_text <> ''")
         .select("*", computed_once(cells=split_cells("line_text")))
         .withColumns(derived(reason=reason))
@@ -102,18 +106,32 @@ def raw_rows(records: DataFrame, feeds: PositionalFeeds) -> DataFrame:
     )
 
 
-def vendor_bars(
-    records: DataFrame, headers: Mapping[str, Sequence[str]] = VENDOR_HEADERS
-) -> DataFrame:
-    """The well-formed vendor records as typed bars, each file bound by its own header."""
+def _by_header(records: DataFrame, feed: str, headers: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The well-formed records of a feed as named texts; an absent column is null."""
 
     def cell_under(names: Sequence[str]) -> str:
         places = ", ".join(f"nullif(array_position(header, {literal(name)}), 0)" for name in names)
         return f"get(cells, CAST(coalesce({places}) AS INT) - 1)"
 
     texts = {column: cell_under(names) for column, names in headers.items()}
-    return (
-        records.where(f"feed = {literal(VENDOR_FEED)} AND reason IS NULL")
-        .select("file_name", "source_key", computed_once(**texts))
-        .select("file_name", *named(symbol="source_key", **BAR_RULES.typed(list(texts))))
+    return records.where(f"feed = {literal(feed)} AND reason IS NULL").select(
+        "file_name", "line_no", *named(symbol="source_key"), computed_once(**texts)
     )
+
+
+def vendor_bars(
+    records: DataFrame, headers: Mapping[str, Sequence[str]] = VENDOR_HEADERS
+) -> DataFrame:
+    """The well-formed vendor records as typed bars, each file bound by its own header."""
+    typed = named(**BAR_RULES.typed(list(headers)))
+    return _by_header(records, VENDOR_FEED, headers).select("file_name", "symbol", *typed)
+
+
+def quote_sheets(
+    records: DataFrame, headers: Mapping[str, Sequence[str]] = SHEET_HEADERS
+) -> DataFrame:
+    """The well-formed records of research sheets, in the shape of the ``quote_sheets`` table."""
+    kinds = {**dict.fromkeys(QUOTE_COLUMNS, "DOUBLE"), **dict.fromkeys(TREND_FLAGS, "INT")}
+    typed = named(**{column: f"try_cast({column} AS {kind})" for column, kind in kinds.items()})
+    lines = _by_header(records, SHEET_FEED, {**SHEET_HEADERS, **headers})
+    return lines.select("symbol", "line_no", "quote_date", *typed)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from typing import Any
 
 import pyarrow as pa
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quotemill.schemas import INPUT_TABLES
+from quotemill.schemas import INPUT_TABLES, MARKET_EVENTS
+from quotemill.sources.filesystem import glob
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,8 +20,20 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def read_input_if_present(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """``read_input`` for a table that a job can do without."""
+    return read_input(spark, folder, name) if glob(spark, f"{folder}/{name}.parquet") else None
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A typed table from a few dictionaries. Going through Arrow starts no Python worker."""
     columns = StructType.fromDDL(schema)
     table = pa.Table.from_pylist(list(rows), to_arrow_schema(columns))
     return spark.createDataFrame(table, columns).coalesce(1)
+
+
+def event_calendar(spark: SparkSession, events: Iterable[tuple[date, str, str]]) -> DataFrame:
+    """The event calendar from ``(date, type, description)`` entries."""
+    columns = ("event_date", "event_type", "description")
+    rows = [dict(zip(columns, event, strict=True)) for event in events]
+    return literal_rows(spark, rows, MARKET_EVENTS)

@@ -62,8 +62,8 @@ def _scan(reader, folder: str, feeds: Iterable[str] | None) -> DataFrame:
 
 def _with_bodies(scan: DataFrame, whole_file_bytes: int) -> DataFrame:
     identity = named(**_identity(_SCANNED_NAME))
-    small = scan.where(f"length <= {whole_file_bytes}")
-    large = scan.where(f"length > {whole_file_bytes}")
+    small = scan.where(f"_metadata.file_size <= {whole_file_bytes}")
+    large = scan.where(f"_metadata.file_size > {whole_file_bytes}")
     return small.select(*identity, *named(body="string(content)", large_file="string(NULL)")).union(
         large.select(*identity, *named(body="string(NULL)", large_file="path"))
     )

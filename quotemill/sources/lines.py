@@ -22,7 +22,8 @@ def _header_cells(line: str) -> str:
 
 def _lines_of_bodies(files: DataFrame, carried: list[str]) -> DataFrame:
     return (
-        files.withColumns(derived(header=_header_cells(first_line("body"))))
+        files.where("body IS NOT NULL")
+        .withColumns(derived(header=_header_cells(first_line("body"))))
         .selectExpr(*carried, "header", f"posexplode({split_lines('body')}) AS (place, line_text)")
         .selectExpr(*carried, "header", "place + 1L AS line_no", "line_text")
     )

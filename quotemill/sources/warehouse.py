@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,24 +91,24 @@ class Warehouse:
         if not paths and not table.schema:
             raise FileNotFoundError(f"nothing has been written to {self.folder(table)}")
 
-        def scan(folders: list[str], **extra: str) -> DataFrame:
-            rows = self._scan(table, folders).select("*", *named(**extra))
+        def wanted(rows: DataFrame) -> DataFrame:
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
         if not table.key or len(paths) < 2:
-            return scan(paths)
+            return wanted(self._scan(table, paths))
         key = list(table.key)
-        later = scan(paths[1:], _written="_metadata.file_path")
-        newest = latest_rows(later, key, ["_written"]) if len(paths) > 2 else later
-        untouched = scan(paths[:1]).join(later.select(*key), key, "left_anti")
-        return newest.drop("_written").unionByName(untouched)
+        base, *upserts = (self._scan(table, [path]) for path in paths)
+        numbered = (rows.select("*", *named(_turn=str(turn))) for turn, rows in enumerate(upserts))
+        later = reduce(DataFrame.unionByName, numbered)
+        newest = latest_rows(wanted(later), key, ["_turn"]) if len(upserts) > 1 else wanted(later)
+        untouched = wanted(base).join(later.select(*key), key, "left_anti")
+        return untouched.unionByName(newest.drop("_turn"))
 
     def superseded(self, table: Table) -> list[str]:
         """The folders, finished or not, from before the table was last replaced."""
         current = self._current(table)
-        if not current:
-            return []
-        return [write.path for write in self._listed(table, "*") if write.number < current[0].number]
+        start = current[0].number if current else ""
+        return [write.path for write in self._listed(table, "*") if write.number < start]
 
     def _listed(self, table: Table, pattern: str) -> list[_Write]:
         matches = map(_FOLDER.fullmatch, glob(self.spark, f"{self.folder(table)}/{pattern}"))

@@ -44,8 +44,11 @@ def appended_bars(warehouse: Warehouse) -> DataFrame:
 
 def start_upsert(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Merge each batch into the staging table."""
-    sink = for_each_run(raw, warehouse, lambda run, rows: merge_into_staging(warehouse, rows, run.id))
-    return start(sink, warehouse, "upsert", every)
+
+    def merge(run: Run, batch: DataFrame) -> None:
+        merge_into_staging(warehouse, batch, run.id)
+
+    return start(for_each_run(raw, warehouse, merge), warehouse, "upsert", every)
 
 
 def start_recheck(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

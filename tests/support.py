@@ -104,7 +104,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ in their last digits."""
-    tables = [rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected)]
+    tables = [t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected)]
     got, wanted = ([(field.name, field.type) for field in table.schema] for table in tables)
     assert got == wanted
     assert tables[0].num_rows == tables[1].num_rows
