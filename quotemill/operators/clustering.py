@@ -11,6 +11,7 @@ from collections.abc import Iterable
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.functions.exact import round_statistic
 from quotemill.functions.expressions import derived, literal, named
@@ -42,7 +43,9 @@ def _seeding_points(features: DataFrame, clusters: int, seed: int) -> tuple[np.n
         best_first = rows.sort("priority", ascending=False)
         return best_first.select("point", "appeal", "priority").take(count)
 
-    drawn = draw(ranked, SEEDING_ROWS)
+    # Several times the wanted rows pass this bar, which keeps every task from sending its own top.
+    bar = features.selectExpr(f"count(*) / {4 * SEEDING_ROWS}").scalar()
+    drawn = draw(ranked.where(F.col("priority") >= bar), SEEDING_ROWS)
     threshold = drawn[-1].priority if len(drawn) == SEEDING_ROWS else 0.0
     while threshold and len(seen := {tuple(row.point) for row in drawn}) < clusters:
         unseen = ranked.where(" AND ".join(f"{_squared_distance(point)} > 0" for point in seen))

@@ -42,7 +42,7 @@ def _decoded(text: str) -> str:
 
 def _identity(name: str, modified: str = "modificationTime") -> dict[str, str]:
     feed, source_key, stamp, file_name = (f"regexp_extract({name}, {_NAME}, {n})" for n in "1234")
-    in_utc = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + ({modified} - timestamp_seconds(0))"
+    in_utc = f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({modified}) * INTERVAL 1 MICROSECOND"
     return {
         "file_name": _decoded(file_name),
         "feed": _decoded(feed),

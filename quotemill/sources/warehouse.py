@@ -62,9 +62,9 @@ class Warehouse:
         """The folder that holds all writes of a table."""
         return f"{self.root}/{table.layer}/{table.name}"
 
-    def exists(self, table: Table) -> bool:
-        """Whether any write of the table has finished."""
-        return bool(self._finished(table))
+    def exists(self, table: Table, tag: str | None = None) -> bool:
+        """Whether any write of the table has finished, or the one with ``tag``."""
+        return any(tag in (None, write.tag) for write in self._finished(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Create the table, or replace all of its rows."""

@@ -12,6 +12,7 @@ from quotemill.operators.quality import RECHECKS, findings_of, tally_issues
 from quotemill.plans.quality_log import log_findings, recheck_with_batch
 from quotemill.plans.run import Run
 from quotemill.plans.staging import merge_into_staging, refresh_fact
+from quotemill.plans.tables import QUALITY_LOG
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.triggers import for_each_run, start
 
@@ -43,7 +44,7 @@ def appended_bars(warehouse: Warehouse) -> DataFrame:
 
 
 def start_upsert(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Merge each batch into the staging table."""
+    """Merge each batch into the staging table. Use either this or ``start_refresh``."""
 
     def merge(run: Run, batch: DataFrame) -> None:
         merge_into_staging(warehouse, batch, run.id)
@@ -58,7 +59,11 @@ def start_recheck(raw: DataFrame, warehouse: Warehouse, every: str | None = None
     """
 
     def log(run: Run, totals: DataFrame) -> None:
-        log_findings(run, findings_of(totals, RECHECKS), run.id)
+        if warehouse.exists(QUALITY_LOG, run.id):
+            # A replayed batch is in the log already, but the state only advances if it is read.
+            totals.write.format("noop").mode("append").save()
+        else:
+            log_findings(run, findings_of(totals, RECHECKS), run.id)
 
     sink = for_each_run(tally_issues(raw, RECHECKS), warehouse, log).outputMode("update")
     return start(sink, warehouse, "recheck", every)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -118,3 +121,24 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             pairs = zip(left.to_pylist(), right.to_pylist(), strict=True)
             mine, theirs = next((a, b) for a, b in pairs if a[name] != b[name])
             raise AssertionError(f"{name} differs:\n{mine}\n{theirs}")
+
+
+@contextmanager
+def running_ahead(session, test: Callable, check: Callable[[str], None]) -> Iterator[Mapping]:
+    """Start ``check`` for every selected case of a test, a few at a time; yields the futures.
+
+    Small queries spend most of their time in planning, so running several at once saves time.
+    """
+    names = [item.callspec.params["name"] for item in session.items if item.function is test]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(check, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark starts from, as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
