@@ -64,9 +64,10 @@ def label(*rules: tuple[str, str], otherwise: str | None = None) -> str:
     return f"CASE {branches} ELSE {literal(otherwise)} END"
 
 
-def whole(key: str) -> str:
-    """A window over all rows of a key."""
-    return f"OVER (PARTITION BY {key})"
+def whole(key: str, order: str | None = None) -> str:
+    """A window over all rows of a key. Give ``order`` to share a pass with ordered windows."""
+    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return f"OVER (PARTITION BY {key}{f' ORDER BY {order} {frame}' if order else ''})"
 
 
 def ordered(key: str, order: str) -> str:

@@ -65,9 +65,11 @@ def parse_volume(text: str) -> str:
 
     The number before a suffix counts to two decimals; suffixes may be in either case.
     """
-    bare, suffix = without_commas(f"trim({text})"), f"(?i)[{''.join(VOLUME_SUFFIXES)}]"
-    sizes = " ".join(f"WHEN '{letter}' THEN {size}" for letter, size in VOLUME_SUFFIXES.items())
-    factor = f"CASE upper(substring({bare}, -1)) {sizes} END"
+    # Both cases are listed, because the first call of upper() spends seconds loading ICU tables.
+    sizes = {**VOLUME_SUFFIXES, **{letter.lower(): n for letter, n in VOLUME_SUFFIXES.items()}}
+    bare, suffix = without_commas(f"trim({text})"), f"[{''.join(sizes)}]"
+    factor = f"array({', '.join(map(str, sizes.values()))})"
+    factor += f"[instr('{''.join(sizes)}', substring({bare}, -1)) - 1]"
     mantissa = f"substring({bare}, 1, length({bare}) - 1)"
     in_hundredths = _matches(bare, r"[0-9]{1,9}+\.[0-9]{2}" + suffix)
     expanded = f"try_cast({mantissa} AS DECIMAL(17, 2)) * {factor}"

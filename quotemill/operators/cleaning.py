@@ -176,6 +176,6 @@ def flag_outliers(closes: DataFrame, deviations: float = 3.0) -> DataFrame:
     )
 
 
-def clean_observations(raw: DataFrame) -> DataFrame:
+def clean_observations(raw: DataFrame, columns: Sequence[str] = ("obs_value",)) -> DataFrame:
     """The latest readable revision of each macro series and date; zero and below are valid."""
-    return current_rows(raw, OBSERVATION_RULES, ["obs_value"])
+    return current_rows(raw, OBSERVATION_RULES, columns)

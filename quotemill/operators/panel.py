@@ -8,10 +8,12 @@ every later window and test reuses.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from quotemill.functions.dates import month_start
 from quotemill.functions.exact import TICKS_PER_UNIT, difference, return_pct, round_statistic, ticks
 from quotemill.functions.expressions import (
     computed_once,
@@ -80,10 +82,10 @@ _PANEL_COLUMNS = {
     "production": ("supply_file", "production"),
 }
 
-_BOTH_LEGS = "a_avg IS NOT NULL AND b_avg IS NOT NULL"
 
-
-def _pair_months(pairs: DataFrame, **series: DataFrame | None) -> DataFrame:
+def _pair_months(
+    pairs: DataFrame, figures: Mapping[str, tuple[str, str]], **series: DataFrame | None
+) -> DataFrame:
     """One row per pair and month in which any of its series, given by kind, has a figure."""
     given = {kind: rows for kind, rows in series.items() if rows is not None}
     stacked = reduce(
@@ -97,7 +99,7 @@ def _pair_months(pairs: DataFrame, **series: DataFrame | None) -> DataFrame:
     names = (struct(kind=literal(roles[role]), name=role, role=literal(role)) for role in roles)
     columns = {
         column: f"max(if(role = '{role}', {figure}, NULL))" if role in roles else "double(NULL)"
-        for column, (role, figure) in _PANEL_COLUMNS.items()
+        for column, (role, figure) in figures.items()
     }
     linked = fan_out(stacked, pairs.select("pair_id", rows_of(names)), ["kind", "name"])
     return linked.repartition("pair_id").groupBy(*PAIR_MONTH).agg(*named(**columns))
@@ -118,36 +120,44 @@ def monthly_panel(
         granularity=label(("production IS NOT NULL", ANNUAL_GRANULARITY)),
         in_overlap_window="dxy IS NOT NULL AND vix IS NOT NULL",
     )
-    months = _pair_months(pairs, price=prices, macro=macro, supply=supply)
-    return months.where(_BOTH_LEGS).withColumns(flags)
+    months = _pair_months(pairs, _PANEL_COLUMNS, price=prices, macro=macro, supply=supply)
+    return months.where("a_avg IS NOT NULL AND b_avg IS NOT NULL").withColumns(flags)
 
 
 def month_overlap(pairs: DataFrame, prices: DataFrame, macro: DataFrame) -> DataFrame:
     """For every pair: the months its legs share, and how many of them each index covers.
 
-    ``overlap_floor`` is the first month by which both legs and both indices have begun.
+    ``overlap_floor`` is the first month by which both legs and both indices have begun. Of
+    ``prices`` and ``macro`` only the names and months are read.
     """
-    months = _pair_months(pairs, price=prices, macro=macro)
-    starts = [f"min(if({c} IS NULL, NULL, month_start))" for c in ("a_avg", "b_avg", "dxy", "vix")]
-    all_begun = " AND ".join(f"{start} IS NOT NULL" for start in starts)
-    covered = months.groupBy("pair_id").agg(
-        *named(
-            price_months=f"count_if({_BOTH_LEGS})",
-            first_month=f"min(month_start) FILTER (WHERE {_BOTH_LEGS})",
-            last_month=f"max(month_start) FILTER (WHERE {_BOTH_LEGS})",
-            dxy_months=f"count(dxy) FILTER (WHERE {_BOTH_LEGS})",
-            vix_months=f"count(vix) FILTER (WHERE {_BOTH_LEGS})",
-            overlap_floor=f"if({all_begun}, greatest({', '.join(starts)}), NULL)",
+    roles = {"a": "symbol_a", "b": "symbol_b", "dxy": "dxy_series", "vix": "vix_series"}
+    present = {name: (role, "month_start") for name, role in roles.items()}
+    all_begun = " AND ".join(f"count({name}) > 0" for name in roles)
+    latest_start = f"greatest({', '.join(f'min({name})' for name in roles)})"
+    covered = (
+        _pair_months(pairs, present, price=prices, macro=macro)
+        .groupBy("pair_id")
+        .agg(
+            *named(
+                price_months="count(a, b)",
+                first_month="min(a) FILTER (WHERE a = b)",
+                last_month="max(a) FILTER (WHERE a = b)",
+                dxy_months="count(a, b, dxy)",
+                vix_months="count(a, b, vix)",
+                overlap_floor=f"if({all_begun}, {latest_start}, NULL)",
+            )
         )
     )
     return pairs.select("pair_id").join(covered, "pair_id", "left").fillna(0)
 
 
-def pair_overlap(
-    pairs: DataFrame, closes: DataFrame, prices: DataFrame, macro: DataFrame
-) -> DataFrame:
-    """``month_overlap`` with the number of days on which both legs have a close."""
-    months = month_overlap(pairs, prices, macro)
+def pair_overlap(pairs: DataFrame, closes: DataFrame, observations: DataFrame) -> DataFrame:
+    """``month_overlap`` from the dates of daily rows, with the number of days both legs have."""
+    months = month_overlap(
+        pairs,
+        closes.select("symbol", *named(month_start=month_start("trade_date"))).distinct(),
+        observations.select("series", *named(month_start=month_start("obs_date"))).distinct(),
+    )
     days = row_counts(pair_days(closes, pairs, "inner"), "pair_id", "shared_days")
     overlap = months.join(days, "pair_id", "left").fillna({"shared_days": 0})
     return overlap.select("pair_id", "shared_days", *months.columns[1:])

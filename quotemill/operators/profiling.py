@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.dates import month_start
 from quotemill.functions.exact import round_ratio
-from quotemill.functions.expressions import literal, named
-from quotemill.functions.statistics import quartiles, standard_deviation
+from quotemill.functions.expressions import derived, literal, named, ordered, whole
+from quotemill.functions.statistics import standard_deviation
 from quotemill.operators.cleaning import CLOSE_RULES
 
 # The fact columns whose nulls the layer validation counts.
@@ -99,9 +99,23 @@ def load_profile(raw: DataFrame, precision: int = 14) -> DataFrame:
 
 
 def describe_values(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """Count, mean, spread, extremes and exact quartiles of the non-null values of each series."""
+    """Count, mean, spread, extremes and exact quartiles of the non-null values of each series.
+
+    A quartile is a weighted sum of the two sorted values around its position. Sorting is
+    several times cheaper than ``percentile``, which keeps a map of every value.
+    """
+    series = ", ".join(key)
+    places = derived(
+        _place=f"row_number() {ordered(series, value)} - 1",
+        _last=f"count(*) {whole(series, value)} - 1",
+    )
+
+    def quantile(level: float) -> str:
+        return f"sum({value} * greatest(0D, 1 - abs(_place - {literal(level)} * _last)))"
+
     return (
         rows.where(f"{value} IS NOT NULL")
+        .withColumns(places)
         .groupBy(*key)
         .agg(
             *named(
@@ -109,9 +123,9 @@ def describe_values(rows: DataFrame, key: Sequence[str], value: str) -> DataFram
                 mean_value=f"avg({value})",
                 sd_value=standard_deviation(value),
                 min_value=f"min({value})",
-                q1=f"{quartiles(value)}[0]",
-                median=f"{quartiles(value)}[1]",
-                q3=f"{quartiles(value)}[2]",
+                q1=quantile(0.25),
+                median=quantile(0.5),
+                q3=quantile(0.75),
                 max_value=f"max({value})",
             )
         )

@@ -32,5 +32,5 @@ def flag_tail(rows: DataFrame, key: str, order: str, percent: int, flag: str) ->
     does not exceed the percentile's position, so ranks decide and no value is interpolated.
     """
     before = f"(rank() {ordered(key, order)} - 1L)"
-    last_position = f"(count(*) {whole(key)} - 1)"
+    last_position = f"(count(*) {whole(key, order)} - 1)"
     return rows.withColumns(derived(**{flag: f"100 * {before} <= {percent} * {last_position}"}))

@@ -121,12 +121,9 @@ def stale_quote_scan(days: DataFrame) -> DataFrame:
 
 
 def describe_quotes(bars: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Summary statistics of every close and quote series; an odd range betrays a wrong unit.
-
-    Exact quartiles cannot be pre-aggregated, so the plain values are brought together first.
-    """
+    """Summary statistics of every close and quote series; an odd range betrays a wrong unit."""
     closes = bars.select("symbol", *named(series="'close_price'", quote_value="close_price"))
-    values = closes.unionByName(quotes.drop("quote_date")).repartition("symbol", "series")
+    values = closes.unionByName(quotes.drop("quote_date"))
     return describe_values(values, ["symbol", "series"], "quote_value")
 
 

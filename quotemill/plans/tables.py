@@ -32,10 +32,10 @@ RECOMMENDATIONS = Table("analytics", "recommendations")
 FEATURES = Table("analytics", "month_features")
 
 RUN_LOG = Table("audit", "run_log", schema=schemas.RUN_LOG)
-QUALITY_LOG = Table("audit", "quality_log")
+QUALITY_LOG = Table("audit", "quality_log", schema=schemas.QUALITY_LOG)
 QUALITY_TALLIES = Table("audit", "quality_tallies", ("symbol",))
-QUARANTINE = Table("audit", "quarantine")
-LOAD_HISTORY = Table("audit", "load_history")
+QUARANTINE = Table("audit", "quarantine", schema=schemas.QUARANTINE)
+LOAD_HISTORY = Table("audit", "load_history", schema=schemas.LOAD_HISTORY)
 STAGING_COUNTS = Table("audit", "staging_counts")
 RAW_PROFILE = Table("audit", "profile_raw_bars")
 CLEANING_REPORT = Table("audit", "cleaning_report")

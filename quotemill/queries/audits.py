@@ -56,8 +56,8 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             ("raw", "raw_macro"): market.table("raw_macro"),
             ("raw", "export_lines"): market.export_lines,
             ("staging", "daily_bars"): market.bars(),
-            ("clean", "closes"): market.closes,
-            ("clean", "macro_observations"): market.observations,
+            ("clean", "closes"): market.close_dates,
+            ("clean", "macro_observations"): market.observation_dates,
             ("clean", "monthly_supply"): market.monthly_supply,
         }
     )
@@ -70,7 +70,7 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
         raw_bars=market.raw_bars,
         closes=flag_outliers(market.closes),
         raw_macro=market.table("raw_macro"),
-        observations=market.observations,
+        observations=market.observation_dates,
         export_files=market.table("supply_exports"),
         export_lines=market.export_lines,
         supply=market.monthly_supply,

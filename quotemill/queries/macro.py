@@ -15,9 +15,7 @@ from quotemill.sources.warehouse import Warehouse, publish
 def pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each pair's prices, dollar index and stress index cover the same months."""
     market = Market(spark, data_dir)
-    return panel.pair_overlap(
-        market.pairs, market.closes, market.monthly_prices, market.monthly_macro
-    )
+    return panel.pair_overlap(market.pairs, market.close_dates, market.observation_dates)
 
 
 def monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,15 @@ class Market:
     def observations(self) -> DataFrame:
         return cleaning.clean_observations(self.table("raw_macro"))
 
+    @cached_property
+    def close_dates(self) -> DataFrame:
+        """The keys of ``closes``, for which no versions have to be ranked."""
+        return cleaning.clean_closes(self.raw_bars, columns=())
+
+    @cached_property
+    def observation_dates(self) -> DataFrame:
+        return cleaning.clean_observations(self.table("raw_macro"), columns=())
+
     @cached_property
     def export_lines(self) -> DataFrame:
         return numbered_lines(self.table("supply_exports"))

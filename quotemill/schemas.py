@@ -31,6 +31,7 @@ def _all_of(kind: str, names: Iterable[str]) -> str:
 
 
 _LINEAGE = "loaded_at TIMESTAMP_NTZ, file_name STRING"
+_LANDED_FILE = "file_name STRING, landed_at TIMESTAMP_NTZ, feed STRING, source_key STRING"
 
 RAW_BARS = f"{_all_of('STRING', (*BAR_KEY, *BAR_VALUES))}, {_LINEAGE}, run_id STRING"
 
@@ -44,9 +45,7 @@ TYPED_BARS = (
 # The last two columns are set by merges, and are null after a rebuild.
 STAGED_BARS = f"{TYPED_BARS}, revised_by STRING, merge_action STRING"
 
-LANDED_FILES = (
-    "file_name STRING, landed_at TIMESTAMP_NTZ, feed STRING, source_key STRING, body STRING"
-)
+LANDED_FILES = f"{_LANDED_FILE}, body STRING"
 
 QUOTE_SHEETS = (
     f"symbol STRING, line_no BIGINT, quote_date STRING, {_all_of('DOUBLE', QUOTE_COLUMNS)}, "
@@ -68,6 +67,15 @@ RUN_LOG = (
     "message STRING, logged_at TIMESTAMP_NTZ"
 )
 
+QUALITY_LOG = (
+    "symbol STRING, check_name STRING, issue_count BIGINT, total_rows BIGINT, "
+    "pct_affected DOUBLE, severity STRING, note STRING, run_id STRING, run_at TIMESTAMP_NTZ"
+)
+
+QUARANTINE = f"{_LANDED_FILE}, line_no BIGINT, reason STRING, line_text STRING, run_id STRING"
+
+LOAD_HISTORY = f"{_LANDED_FILE}, rows_loaded BIGINT, lines_rejected BIGINT, run_id STRING"
+
 MARKET_EVENTS = "event_date DATE, event_type STRING, description STRING"
 
 ADVICE_RULES = (

@@ -45,6 +45,15 @@ class _Write(NamedTuple):
     tag: str
 
 
+def _write_options(rows: DataFrame) -> dict[str, bool]:
+    """Doubles seldom repeat, so building dictionaries for them only costs time."""
+    doubles = (name for name, kind in rows.dtypes if kind == "double")
+    return {
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+        **{f"parquet.enable.dictionary#{name}": False for name in doubles},
+    }
+
+
 class Warehouse:
     """The tables under one root folder. Only one job at a time may upsert into a table.
 
@@ -136,7 +145,7 @@ class Warehouse:
                 return self._scan(table, done)
         number = max((int(write.number) for write in self._listed(table, "*")), default=0) + 1
         path = f"{self.folder(table)}/{number:08d}-{kind}-{tag or uuid.uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        rows.write.options(**_write_options(rows)).parquet(path)
         return self._scan(table, [path])
 
 
