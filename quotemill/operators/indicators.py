@@ -27,6 +27,7 @@ BY_DAY = ordered(*BAR_KEY)
 PREVIOUS_CLOSE = f"lag(close_price) {BY_DAY}"
 RUNNING_PEAK = f"max(close_price) {trailing(*BAR_KEY)}"
 
+AVERAGE_SIZES = (7, 30, 90)
 FACT_INDICATORS = (
     "daily_range",
     "pct_change",
@@ -37,6 +38,7 @@ FACT_INDICATORS = (
     "dod_change",
     "volatility_7d",
 )
+FACT_COLUMNS = (*BAR_KEY, *FACT_CALENDAR_COLUMNS, *BAR_VALUES, *FACT_INDICATORS)
 
 
 def with_pct_change(bars: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ def with_rolling_volatility(bars: DataFrame, size: int = 7) -> DataFrame:
     return bars.withColumns(derived(**{f"volatility_{size}d": deviation}))
 
 
-def with_moving_averages(bars: DataFrame, sizes: Sequence[int] = (7, 30, 90)) -> DataFrame:
+def with_moving_averages(bars: DataFrame, sizes: Sequence[int] = AVERAGE_SIZES) -> DataFrame:
     """Add ``ma<size>_close`` for each size, over fewer bars at the start of a series.
 
     Spark adds up a sliding frame afresh for every row. The difference of two running totals
@@ -81,9 +83,8 @@ def with_moving_averages(bars: DataFrame, sizes: Sequence[int] = (7, 30, 90)) ->
     return bars.withColumns(totals).withColumns(derived(**averages)).drop(*totals)
 
 
-def daily_fact(bars: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Staged bars with their calendar columns and all indicators, without lineage."""
-    enriched = (
+def _enriched(bars: DataFrame, dimension: DataFrame) -> DataFrame:
+    return (
         bars.transform(with_rolling_volatility)
         .transform(with_day_over_day)
         .transform(with_moving_averages)
@@ -91,7 +92,22 @@ def daily_fact(bars: DataFrame, dimension: DataFrame) -> DataFrame:
         .transform(with_pct_change)
         .transform(with_calendar, dimension)
     )
-    return enriched.select(*BAR_KEY, *FACT_CALENDAR_COLUMNS, *BAR_VALUES, *FACT_INDICATORS)
+
+
+def daily_fact(bars: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Staged bars with their calendar columns and all indicators, without lineage."""
+    return _enriched(bars, dimension).select(*FACT_COLUMNS)
+
+
+def changed_facts(bars: DataFrame, changed: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The rows of ``daily_fact`` that have one of the ``changed`` bars in any of their windows."""
+    marks = changed.select(*BAR_KEY, *named(_changed="true"))
+    counted = bars.join(marks, list(BAR_KEY), "left").withColumns(
+        derived(_changes=f"count(_changed) {trailing(*BAR_KEY)}")
+    )
+    in_reach = f"_changes > lag(_changes, {max(AVERAGE_SIZES)}, 0) {BY_DAY}"
+    facts = _enriched(counted, dimension).withColumns(derived(_in_reach=in_reach))
+    return facts.where("_in_reach").select(*FACT_COLUMNS)
 
 
 def ma_crossovers(fact: DataFrame, fast: int = 7, slow: int = 30) -> DataFrame:

@@ -8,12 +8,13 @@ point, without a separate record of progress that could disagree with the data.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import named
+from quotemill.functions.expressions import literal, named
 from quotemill.plans import tables
 from quotemill.plans.run import Run
 from quotemill.session import run_together
@@ -32,24 +33,26 @@ RAW_TABLES = {tables.LOADED_BARS: PRICE_FEEDS, tables.LOADED_MACRO: MACRO_FEEDS}
 
 
 def _append_new_files(
-    run: Run, table: Table, rows: DataFrame, files: DataFrame, key: str, arrival: str
+    run: Run, table: Table, rows: DataFrame, key: str, arrival: str, since: datetime | None
 ) -> DataFrame:
-    """Append the rows of the files that ``table`` lacks, in well-sized output files."""
+    """Append the rows of the files that ``table`` lacks, in well-sized output files.
+
+    If none of them arrived before ``since``, older parts of the table need not be read.
+    """
     if run.warehouse.exists(table):
-        held = run.warehouse.read(table).select(
-            *named(_key=key, _name="file_name", _arrival=arrival)
-        )
-        earliest = files.selectExpr("min(landed_at)").scalar()
-        recent = held.where((F.col("_arrival") >= earliest) | F.isnull("_arrival")).distinct()
+        held = run.warehouse.read(table)
+        if since is not None:
+            held = held.where(f"{arrival} >= {literal(since)} OR {arrival} IS NULL")
+        files = held.select(*named(_key=key, _name="file_name", _arrival=arrival)).distinct()
         same_file = f"{key} = _key AND file_name = _name AND {arrival} <=> _arrival"
-        rows = rows.join(recent, F.expr(same_file), "left_anti")
+        rows = rows.join(files, F.expr(same_file), "left_anti")
     return run.warehouse.append(table, run.claim(rows).hint("rebalance"))
 
 
-def quarantine(run: Run, files: DataFrame, records: DataFrame) -> DataFrame:
-    """Set the malformed ``records`` of ``files`` aside; returns those that are new."""
+def quarantine(run: Run, records: DataFrame, since: datetime | None = None) -> DataFrame:
+    """Set the malformed ``records`` aside; returns those that are new."""
     rejects = rejected_records(records)
-    return _append_new_files(run, tables.QUARANTINE, rejects, files, "source_key", "landed_at")
+    return _append_new_files(run, tables.QUARANTINE, rejects, "source_key", "landed_at", since)
 
 
 def load_history(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -70,15 +73,16 @@ def load_files(
 ) -> None:
     """Append the files' records to the raw ``targets`` and their rejects to the quarantine."""
     records = split_records(files)
-
-    def load(table: Table, feeds: PositionalFeeds) -> None:
-        _append_new_files(run, table, raw_rows(records, feeds), files, feeds.key, "loaded_at")
-
-    loads = (partial(load, table, feeds) for table, feeds in targets.items())
-    run_together(run.warehouse.spark, *loads, partial(quarantine, run, files, records))
+    is_first_load = not any(map(run.warehouse.exists, targets))
+    since = None if is_first_load else files.selectExpr("min(landed_at)").first()[0]
+    append = partial(_append_new_files, run, since=since)
+    writes = [partial(quarantine, run, records, since)]
+    for table, feeds in targets.items():
+        writes.append(partial(append, table, raw_rows(records, feeds), feeds.key, "loaded_at"))
     if keep_history:
         history = load_history(files, records)
-        _append_new_files(run, tables.LOAD_HISTORY, history, files, "source_key", "landed_at")
+        writes.append(partial(append, tables.LOAD_HISTORY, history, "source_key", "landed_at"))
+    run_together(run.warehouse.spark, *writes)
 
 
 def load_prices(run: Run, landing: str) -> DataFrame:

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quotemill.functions.expressions import named
 from quotemill.operators.cleaning import BAR_RULES, dated_rows, stage_bars
-from quotemill.operators.indicators import daily_fact
+from quotemill.operators.indicators import changed_facts
 from quotemill.operators.merging import merge_changes
 from quotemill.operators.profiling import row_counts
 from quotemill.plans import tables
@@ -46,10 +45,7 @@ def refresh_fact(
     """Bring the fact table in line with the ``changed`` bars of staging.
 
     A changed close also moves the averages after it. So the touched symbols are recomputed, and
-    their rows from the first change on are written. Other symbols are left alone.
+    the rows within reach of a change are written. Other symbols are left alone.
     """
-    touched = changed.groupBy("symbol").agg(*named(first_change="min(trade_date)"))
-    history = warehouse.read(tables.STAGED_BARS, matching=touched.select("symbol"))
-    fact = daily_fact(history, dimension)
-    affected = fact.join(touched, "symbol").where("trade_date >= first_change")
-    return warehouse.upsert(tables.DAILY_FACT, affected.select(*fact.columns), tag)
+    history = warehouse.read(tables.STAGED_BARS, matching=changed.select("symbol").distinct())
+    return warehouse.upsert(tables.DAILY_FACT, changed_facts(history, changed, dimension), tag)

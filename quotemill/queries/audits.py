@@ -19,7 +19,7 @@ from quotemill.sources.warehouse import Warehouse
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines that file loads skip, with place and reason, for suppliers to resend."""
     files = Market(spark, data_dir).table("landed_files")
-    rejects = loading.quarantine(Run(Warehouse(spark)), files, split_records(files))
+    rejects = loading.quarantine(Run(Warehouse(spark)), split_records(files))
     return rejects.select("file_name", "line_no", "feed", "reason", "line_text")
 
 

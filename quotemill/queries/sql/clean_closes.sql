@@ -8,7 +8,10 @@ WITH kept AS (
         ORDER BY loaded_at DESC, file_name DESC, lenient_close_price DESC,
             trade_volume DESC NULLS LAST)
 ), spread AS (
-    SELECT symbol, avg(close_price) AS mean, stddev_samp(close_price) AS sd FROM kept GROUP BY symbol
+    SELECT symbol, avg(close_price) AS mean, stddev_samp(close_price) AS sd
+    FROM kept
+    GROUP BY symbol
 )
-SELECT kept.*, coalesce(sd > 0 AND abs(close_price - mean) > 3.000000000001 * sd, false) AS is_outlier
+SELECT kept.*,
+    coalesce(sd > 0 AND abs(close_price - mean) > 3.000000000001 * sd, false) AS is_outlier
 FROM kept JOIN spread USING (symbol)

@@ -11,7 +11,8 @@ SELECT symbol,
         THEN try_strptime(trim(trade_date, ' '), ['%Y-%m-%d', '%d/%m/%Y', '%m/%d/%Y'])::DATE
     END AS trade_date,
     CASE WHEN regexp_full_match(COLUMNS('^(.*_price|.*_index)$'), ' *[+-]?(\d+\.?\d*|\.\d+) *')
-        THEN try_cast(try_cast(COLUMNS('^(.*_price|.*_index)$') AS DECIMAL(18, 4)) AS DECIMAL(14, 4))
+        THEN try_cast(
+            try_cast(COLUMNS('^(.*_price|.*_index)$') AS DECIMAL(18, 4)) AS DECIMAL(14, 4))
     END AS '\1',
     try_cast(CASE
         WHEN regexp_full_match(lots, '[+-]?(\d+\.?\d*|\.\d+)') THEN try_cast(lots AS DECIMAL(20, 0))

@@ -10,7 +10,8 @@ WITH complete AS (
     QUALIFY count(*) OVER (PARTITION BY symbol, quote_date) = 11
 ), moves AS (
     SELECT *,
-        quote_value / lag(quote_value) OVER (PARTITION BY symbol, series ORDER BY quote_date) - 1 AS x
+        quote_value / lag(quote_value) OVER (PARTITION BY symbol, series ORDER BY quote_date) - 1
+            AS x
     FROM complete
 )
 SELECT symbol, a.series AS series_a, b.series AS series_b, count(*) AS return_days,

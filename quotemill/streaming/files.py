@@ -27,7 +27,7 @@ def start_file_load(
 
     def load(run: Run, batch: DataFrame) -> None:
         empty = empty_files(spark, landing, POSITIONAL_SCHEMAS)
-        files = batch.unionByName(empty, allowMissingColumns=True).hint("rebalance").persist()
+        files = batch.unionByName(empty, allowMissingColumns=True).persist()
         try:
             load_files(run, files, keep_history=True)
         finally:

@@ -24,13 +24,12 @@ LOAD_TIME = datetime(2015, 6, 1, 12)
 
 
 def start_session(work_folder: Path) -> SparkSession:
-    """A local session that keeps its work under ``work_folder``."""
+    """A local session that keeps its catalog under ``work_folder``."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         # Tests run many small plans once each, so the optimising compiler would never pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.checkpoint.dir": str(work_folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(work_folder / "catalog"),
     }
     session = build_session("local[*]", settings)

@@ -29,7 +29,8 @@ def test_returns_round_like_exact_fractions(spark):
     rows = [(price / 1e4, base / 1e4) for price, base in ticks]
     changes = [Fraction(100 * (price - base), base) for price, base in ticks]
     for digits in (1, 2, 4):
-        found = evaluate(spark, exact.round_return_pct("p", "b", digits), "p DOUBLE, b DOUBLE", rows)
+        rounded = exact.round_return_pct("p", "b", digits)
+        found = evaluate(spark, rounded, "p DOUBLE, b DOUBLE", rows)
         assert found == [half_away(change, digits) for change in changes]
     to_even = evaluate(spark, exact.round_return_pct("p", "b", 1, True), "p DOUBLE, b DOUBLE", rows)
     assert to_even == [float(round(change, 1)) for change in changes]

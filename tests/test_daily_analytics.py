@@ -3,7 +3,8 @@
 from datetime import date
 
 from quotemill.operators import calendar, indicators, risk, summaries, volume
-from tests.support import closes, day, frame, tuples
+from quotemill.operators.cleaning import stage_bars
+from tests.support import closes, day, frame, raw_bar, raw_bars, tuples
 
 MOVES = (
     "symbol STRING, trade_date DATE, close_price DOUBLE, trade_volume BIGINT, "
@@ -37,6 +38,14 @@ def test_equal_averages_do_not_cross(spark):
     ]
 
 
+def test_a_changed_bar_reaches_as_far_as_the_longest_average(spark):
+    bars = stage_bars(raw_bars(spark, [raw_bar(day(2 * n), 10 + n) for n in range(200)]))
+    keys = [("GOLD", day(20)), ("GOLD", day(396))]
+    changed = frame(spark, "symbol STRING, trade_date DATE", keys)
+    facts = indicators.changed_facts(bars, changed, calendar.date_dimension(spark))
+    assert column(facts, "close_price") == [10 + n for n in (*range(10, 100), 198, 199)]
+
+
 def test_drawdown_is_measured_from_the_peak_so_far(spark):
     drawdown = indicators.drawdown_series(closes(spark, A=[100, 120, 90, 130]))
     assert column(drawdown, "drawdown_pct") == [0, 0, -25, 0]

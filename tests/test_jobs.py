@@ -51,7 +51,8 @@ def command(spark, tmp_path, landing, warehouse):
 
     def run(name, *arguments):
         out = str(tmp_path / uuid.uuid4().hex)
-        main([name, *arguments, f"--data={tmp_path}", f"--warehouse={warehouse.root}", f"--out={out}"])
+        folders = [f"--data={tmp_path}", f"--warehouse={warehouse.root}", f"--out={out}"]
+        main([name, *arguments, *folders])
         return spark.read.parquet(out)
 
     return run

@@ -93,8 +93,8 @@ def test_each_pair_gets_a_settled_model_of_its_own(spark, data_dir, months):
     assert found.distance_sq.sum() <= 1.02 * yardstick
 
     profiles = patterns.pair_cluster_profiles(spark, data_dir)
-    sizes = found.groupby(["pair_id", "cluster_id"]).size()
-    assert tuples(profiles, "pair_id", "cluster_id", "months") == [(*k, n) for k, n in sizes.items()]
+    sizes = [(*key, size) for key, size in found.groupby(["pair_id", "cluster_id"]).size().items()]
+    assert tuples(profiles, "pair_id", "cluster_id", "months") == sizes
 
 
 def assert_projected(own):

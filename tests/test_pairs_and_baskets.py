@@ -57,7 +57,8 @@ def test_a_large_basket_is_correlated_tile_by_tile(spark):
     prices[4] = 55
     names = [f"S{number:02d}" for number in range(len(prices))]
     members = frame(spark, schemas.BASKET_MEMBERS, [(7, name) for name in names])
-    returns = baskets.basket_returns(closes(spark, **dict(zip(names, prices, strict=True))), members)
+    bars = closes(spark, **dict(zip(names, prices, strict=True)))
+    returns = baskets.basket_returns(bars, members)
     cells = tuples(baskets.correlation_matrix(returns, members, block_size=3))
 
     changes = prices[:, 1:] / prices[:, :-1]

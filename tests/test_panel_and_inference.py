@@ -145,7 +145,7 @@ def test_small_sample_tests_match_a_calculation_by_hand(spark):
     assert len(results) == 2 * run_sql("FROM asset_pairs", data_dir).num_rows
     assert any(row.p_value is not None for row in results)
     for row in results:
-        own = samples[(samples.pair_id == row.pair_id) & (samples.hypothesis_id == row.hypothesis_id)]
+        own = samples.query("pair_id == @row.pair_id and hypothesis_id == @row.hypothesis_id")
         a, b = own.y[own.in_a].to_numpy(), own.y[~own.in_a].to_numpy()
         assert (row.n_a, row.n_b) == (len(a), len(b))
         if min(len(a), len(b)) < 2 or np.ptp(a) + np.ptp(b) == 0:

@@ -36,8 +36,8 @@ def test_date_styles_can_be_chosen(spark):
 
 
 def test_numbers_are_plain_decimals(spark):
-    readable = {"12.5": 12.5, " 7 ": 7.0, "+.5": 0.5, "5.": 5.0, "-1.00005": -1.0001, "0.00004": 0.0}
-    readable |= {"9999999999.9999": 9999999999.9999, "0" * 50 + "3.25": 3.25}
+    readable = {"12.5": 12.5, " 7 ": 7.0, "+.5": 0.5, "5.": 5.0, "-1.00005": -1.0001}
+    readable |= {"0.00004": 0.0, "9999999999.9999": 9999999999.9999, "0" * 50 + "3.25": 3.25}
     unreadable = [None, "", ".", "NaN", "inf", "1d", "1e3", "1,234.5", "１２", "1.2.3", "5\n", "--5"]
     unreadable += ["10000000000", "9999999999.99995", "9" * 45]
     check(spark, parse_number("text"), {**readable, **dict.fromkeys(unreadable)})

@@ -38,7 +38,7 @@ def test_flags_are_checked_in_date_order(spark):
     days = [(8, 3.0, None), (7, None, 0), (6, 2.0, 1), (5, 1.0, 1), (5, 1.0, 1)]
     lines = sheet(
         spark,
-        *({"quote_date": f"{d}/1/2015", "euro_price": p, "euro_trend": flag} for d, p, flag in days),
+        *({"quote_date": f"{d}/1/2015", "euro_price": p, "euro_trend": up} for d, p, up in days),
     )
     audit = sheets.sheet_audit(lines, sheets.sheet_days(lines))
     assert tuples(audit) == [("GOLD", 5, 52, 1, 2 / 3, 0.0)]
@@ -46,7 +46,8 @@ def test_flags_are_checked_in_date_order(spark):
 
 def test_a_move_of_exactly_one_percent_is_not_opposite(spark):
     quotes = {5: 50.0, 6: 50.5, 7: 0.0, 8: 55.0}
-    lines = sheet(spark, *({"quote_date": f"{d}/1/2015", "oil_etf_close": quotes[d]} for d in quotes))
+    quoted = ({"quote_date": f"{d}/1/2015", "oil_etf_close": quotes[d]} for d in quotes)
+    lines = sheet(spark, *quoted)
     rows = [(1, "GOLD", "OIL"), (2, "GOLD", "UNKNOWN"), (3, "OIL", "OIL")]
     pairs = frame(spark, "pair_id BIGINT, symbol_a STRING, symbol_b STRING", rows)
     bars = closes(spark, OIL=[100, 90, 500, 80])

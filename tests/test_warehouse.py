@@ -67,7 +67,8 @@ def test_upserts_replace_by_key_and_are_folded_in(warehouse, rows, monkeypatch):
 def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = new_work_folder(spark), new_work_folder(spark)
     assert first != second
-    assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    assert first.startswith(named or spark.sparkContext.getCheckpointDir())
 
 
 def test_a_cluster_must_name_a_shared_folder():
