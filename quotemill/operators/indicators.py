@@ -21,23 +21,13 @@ from quotemill.functions.exact import (
 from quotemill.functions.expressions import derived, label, named, ordered, trailing
 from quotemill.operators.calendar import FACT_CALENDAR_COLUMNS, with_calendar
 from quotemill.operators.ranking import top_rows
-from quotemill.schemas import BAR_KEY, BAR_VALUES
+from quotemill.schemas import BAR_KEY, BAR_VALUES, FACT_INDICATORS
 
 BY_DAY = ordered(*BAR_KEY)
 PREVIOUS_CLOSE = f"lag(close_price) {BY_DAY}"
 RUNNING_PEAK = f"max(close_price) {trailing(*BAR_KEY)}"
 
 AVERAGE_SIZES = (7, 30, 90)
-FACT_INDICATORS = (
-    "daily_range",
-    "pct_change",
-    "ma7_close",
-    "ma30_close",
-    "ma90_close",
-    "prev_day_close",
-    "dod_change",
-    "volatility_7d",
-)
 FACT_COLUMNS = (*BAR_KEY, *FACT_CALENDAR_COLUMNS, *BAR_VALUES, *FACT_INDICATORS)
 
 

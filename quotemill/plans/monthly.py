@@ -29,7 +29,7 @@ from quotemill.sources.feeds import (
 )
 from quotemill.sources.landing import empty_files, read_landing
 from quotemill.sources.lines import numbered_lines
-from quotemill.sources.warehouse import Table, publish
+from quotemill.sources.warehouse import Table, Warehouse, publish
 
 MIN_OVERLAP_MONTHS = 24
 

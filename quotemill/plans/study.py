@@ -35,6 +35,10 @@ class Study:
     group_tests: DataFrame
     link_tests: DataFrame
 
+    def without_macro_overlap(self) -> DataFrame:
+        """The pairs whose months the dollar index or the stress index does not cover at all."""
+        return self.coverage.where("dxy_months = 0 OR vix_months = 0")
+
     def findings(self) -> DataFrame:
         """One row per pair whose legs share a month, with or without macro data."""
         changes = {

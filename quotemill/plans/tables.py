@@ -23,7 +23,9 @@ SHEET_DAYS = Table("clean", "sheet_days")
 QUOTES = Table("clean", "sheet_quotes_long")
 
 DATE_DIMENSION = Table("analytics", "date_dimension")
-DAILY_FACT = Table("analytics", "daily_fact", schemas.BAR_KEY)
+DAILY_FACT = Table(
+    "analytics", "daily_fact", schemas.BAR_KEY, schemas.DAILY_FACT, partition_by=("year",)
+)
 PANEL = Table("analytics", "monthly_panel")
 SIGNALS = Table("analytics", "market_signals")
 REGIME_PROFILE = Table("analytics", "volatility_regime_profile")

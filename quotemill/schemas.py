@@ -11,6 +11,17 @@ BAR_VALUES = (*PRICES, "trade_volume", *COMPANIONS)
 LINEAGE = ("loaded_at", "file_name")
 BAR_COLUMNS = (*BAR_KEY, *BAR_VALUES, *LINEAGE)
 
+FACT_INDICATORS = (
+    "daily_range",
+    "pct_change",
+    "ma7_close",
+    "ma30_close",
+    "ma90_close",
+    "prev_day_close",
+    "dod_change",
+    "volatility_7d",
+)
+
 QUOTE_COLUMNS = (
     "silver_price",
     "platinum_price",
@@ -37,14 +48,19 @@ RAW_BARS = f"{_all_of('STRING', (*BAR_KEY, *BAR_VALUES))}, {_LINEAGE}, run_id ST
 
 RAW_MACRO = f"series STRING, obs_date STRING, obs_value STRING, {_LINEAGE}, run_id STRING"
 
-TYPED_BARS = (
-    f"symbol STRING, trade_date DATE, {_all_of('DOUBLE', PRICES)}, trade_volume BIGINT, "
-    f"{_all_of('DOUBLE', COMPANIONS)}, {_LINEAGE}"
-)
+_TYPED_VALUES = f"{_all_of('DOUBLE', PRICES)}, trade_volume BIGINT, {_all_of('DOUBLE', COMPANIONS)}"
+
+TYPED_BARS = f"symbol STRING, trade_date DATE, {_TYPED_VALUES}, {_LINEAGE}"
 
 # The last two columns are set by merges, and are null after a rebuild.
 STAGED_BARS = f"{TYPED_BARS}, revised_by STRING, merge_action STRING"
 
+DAILY_FACT = (
+    "symbol STRING, trade_date DATE, year INT, quarter INT, month INT, month_name STRING, "
+    "year_quarter STRING, year_month STRING, is_weekday BOOLEAN, "
+    f"{_TYPED_VALUES}, {_all_of('DOUBLE', FACT_INDICATORS)}"
+)
+
 LANDED_FILES = f"{_LANDED_FILE}, body STRING"
 
 QUOTE_SHEETS = (

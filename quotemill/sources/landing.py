@@ -28,7 +28,9 @@ _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content
 def landed_name(feed: str, source_key: str, file_name: str, landed_at: str = "NULL") -> str:
     """A SQL expression for the name under which a file belongs in the landing folder."""
     stamp = f"translate(CAST({landed_at} AS STRING), ' -:', 'T')"
-    parts = (_encoded(feed), _encoded(source_key), stamp, _encoded(file_name))
+    # Spark hides files whose names begin with an underscore or a full stop.
+    visible = f"replace(replace({_encoded(feed)}, '_', '%5F'), '.', '%2E')"
+    parts = (visible, _encoded(source_key), stamp, _encoded(file_name))
     return f"concat_ws('~', {', '.join(parts)})"
 
 

@@ -30,12 +30,16 @@ _FOLDER = re.compile(r"(.*/([0-9]{8})-(full|part)-([\w.-]+?))(?:/_SUCCESS)?")
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a layer. ``key`` allows upserts; ``schema`` is inferred if it is not given."""
+    """A table of a layer. ``key`` allows upserts; ``schema`` is inferred if it is not given.
+
+    A table with a key and a schema can be partitioned. Upserts are small, so they are not.
+    """
 
     layer: str
     name: str
     key: tuple[str, ...] = ()
     schema: str | None = None
+    partition_by: tuple[str, ...] = ()
 
 
 class _Write(NamedTuple):
@@ -134,6 +138,8 @@ class Warehouse:
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         schema = table.schema or self._schemas.get(table)
         rows = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+        if table.partition_by:
+            rows = rows.select(*StructType.fromDDL(table.schema).names)
         return rows if paths else rows.limit(0)
 
     def _write(self, table: Table, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
@@ -145,7 +151,8 @@ class Warehouse:
                 return self._scan(table, done)
         number = max((int(write.number) for write in self._listed(table, "*")), default=0) + 1
         path = f"{self.folder(table)}/{number:08d}-{kind}-{tag or uuid.uuid4().hex}"
-        rows.write.options(**_write_options(rows)).parquet(path)
+        writer = rows.write.partitionBy(list(table.partition_by if kind == "full" else ()))
+        writer.options(**_write_options(rows)).parquet(path)
         return self._scan(table, [path])
 
 

@@ -70,7 +70,7 @@ def test_sheets_are_loaded_by_header(spark, landing):
 def test_any_name_and_time_survive_the_landing_folder(spark, landing):
     files = [
         ("plain", "GC=F /é", "_a b+c%41~[x]*:.csv", datetime(2020, 3, 8, 2, 30, 0, 120)),
-        ("other", "", "20200101T000000~empty", datetime(1999, 1, 2)),
+        ("_other", "", "20200101T000000~empty", datetime(1999, 1, 2)),
     ]
     columns = ("feed", "source_key", "file_name", "landed_at")
     schema = "feed STRING, source_key STRING, file_name STRING, landed_at TIMESTAMP_NTZ"

@@ -1,5 +1,6 @@
 """Clusters, principal components and estimates, against slow exact versions."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import numpy as np
@@ -26,6 +27,25 @@ def months(data_dir):
     return run_sql(plain_sql("month_features"), data_dir).to_pandas()
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    """The results of the queries under test, by query."""
+    queries = (
+        patterns.month_clusters,
+        patterns.cluster_profiles,
+        patterns.month_components,
+        patterns.pair_month_clusters,
+        patterns.pair_cluster_profiles,
+        patterns.pair_month_components,
+        patterns.monthly_study_run,
+        significance.welch_student_tests,
+        significance.return_link_test,
+    )
+    with ThreadPoolExecutor(4) as pool:
+        frames = pool.map(lambda query: as_pandas(query(spark, data_dir)), queries)
+    return dict(zip(queries, frames, strict=True))
+
+
 def as_pandas(rows):
     return rows.toArrow().to_pandas()
 
@@ -36,12 +56,12 @@ def scored(spark, points):
     return frame(spark, schema, rows)
 
 
-def test_market_clusters_are_as_good_as_ten_plain_starts(spark, data_dir, months):
-    found = as_pandas(patterns.month_clusters(spark, data_dir)).merge(months, on=KEY)
+def test_market_clusters_are_as_good_as_ten_plain_starts(results, data_dir, months):
+    found = results[patterns.month_clusters].merge(months, on=KEY)
     assert len(found) == len(months)
     assert found.distance_sq.sum() <= 1.02 * best_k_means_cost(months[SCORES].to_numpy())
 
-    profiles = as_pandas(patterns.cluster_profiles(spark, data_dir)).sort_values("cluster_id")
+    profiles = results[patterns.cluster_profiles].sort_values("cluster_id")
     signals = run_sql(plain_sql("market_signals"), data_dir).to_pandas()
     clusters = found.merge(signals, on=KEY).groupby("cluster_id")
     assert list(profiles.cluster_id) == [0, 1, 2]
@@ -79,8 +99,8 @@ def test_models_accept_no_rows_and_identical_rows(spark):
             assert tuples(projected, *features.COMPONENT_FIGURES) == [(None,) * 4] * count
 
 
-def test_each_pair_gets_a_settled_model_of_its_own(spark, data_dir, months):
-    found = as_pandas(patterns.pair_month_clusters(spark, data_dir)).merge(months, on=KEY)
+def test_each_pair_gets_a_settled_model_of_its_own(results, months):
+    found = results[patterns.pair_month_clusters].merge(months, on=KEY)
     assert len(found) == len(months)
     yardstick = 0.0
     for _, own in found.sort_values(KEY).groupby("pair_id"):
@@ -92,9 +112,8 @@ def test_each_pair_gets_a_settled_model_of_its_own(spark, data_dir, months):
         yardstick += best_k_means_cost(points)
     assert found.distance_sq.sum() <= 1.02 * yardstick
 
-    profiles = patterns.pair_cluster_profiles(spark, data_dir)
-    sizes = [(*key, size) for key, size in found.groupby(["pair_id", "cluster_id"]).size().items()]
-    assert tuples(profiles, "pair_id", "cluster_id", "months") == sizes
+    profiles = results[patterns.pair_cluster_profiles].set_index(["pair_id", "cluster_id"])
+    assert dict(profiles.months) == dict(found.groupby(["pair_id", "cluster_id"]).size())
 
 
 def assert_projected(own):
@@ -103,8 +122,8 @@ def assert_projected(own):
     np.testing.assert_allclose(own[["pc1_ratio", "pc2_ratio"]], [shares] * len(own), atol=1e-9)
 
 
-def test_market_components_match_a_singular_value_decomposition(spark, data_dir, months):
-    found = as_pandas(patterns.month_components(spark, data_dir)).merge(months, on=KEY)
+def test_market_components_match_a_singular_value_decomposition(results, months):
+    found = results[patterns.month_components].merge(months, on=KEY)
     assert len(found) == len(months)
     assert_projected(found)
 
@@ -114,19 +133,16 @@ def test_pair_components_match_a_singular_value_decomposition(spark):
     assert_projected(as_pandas(features.project_each_pair(scored(spark, points))))
 
 
-def test_the_study_agrees_with_the_separate_queries(spark, data_dir):
+def test_the_study_agrees_with_the_separate_queries(results, data_dir):
     def stated(name):
         return run_sql(plain_sql(name), data_dir).to_pandas()
 
-    def queried(query):
-        return as_pandas(query(spark, data_dir))
-
     panel = stated("monthly_panel").sort_values(KEY).groupby("pair_id")
-    p_values = queried(significance.welch_student_tests).pivot(
+    p_values = results[significance.welch_student_tests].pivot(
         index="pair_id", columns="hypothesis_id", values="p_value"
     )
-    components = queried(patterns.pair_month_components).groupby("pair_id")
-    clusters = queried(patterns.pair_month_clusters).groupby(["pair_id", "cluster_id"])
+    components = results[patterns.pair_month_components].groupby("pair_id")
+    clusters = results[patterns.pair_month_clusters].groupby(["pair_id", "cluster_id"])
     expected = {
         **stated("pair_overlap").set_index("pair_id")[["price_months", "dxy_months", "vix_months"]],
         "a_change_pct": 100 * (panel.a_avg.last() / panel.a_avg.first() - 1),
@@ -136,12 +152,12 @@ def test_the_study_agrees_with_the_separate_queries(spark, data_dir):
         **stated("correlation_stability").set_index("pair_id")[["level_corr", "return_corr"]],
         "inflation_p": p_values.H2,
         "supply_p": p_values.H3,
-        "link_verdict": queried(significance.return_link_test).set_index("pair_id").verdict,
+        "link_verdict": results[significance.return_link_test].set_index("pair_id").verdict,
         **components[["pc1_ratio", "pc2_ratio"]].first(),
         "largest_cluster_months": clusters.size().groupby("pair_id").max(),
     }
     pd.testing.assert_frame_equal(
-        queried(patterns.monthly_study_run).set_index("pair_id").sort_index(),
+        results[patterns.monthly_study_run].set_index("pair_id").sort_index(),
         pd.DataFrame(expected, index=panel.size().index),
         check_dtype=False,
         rtol=1e-9,

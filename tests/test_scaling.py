@@ -9,8 +9,9 @@ from quotemill.operators.calendar import date_dimension
 from quotemill.operators.cleaning import stage_bars
 from quotemill.operators.indicators import daily_fact
 from quotemill.operators.quality import quality_findings
+from quotemill.plans.tables import DAILY_FACT
 from quotemill.sources.inputs import read_input
-from tests.support import physical_plan, sample_folder, tuples
+from tests.support import assert_same_rows, physical_plan, raw_bar, raw_bars, sample_folder, tuples
 
 
 @pytest.fixture
@@ -41,6 +42,15 @@ def test_all_indicators_share_one_shuffle_and_one_sort(spark, large_raw):
     assert len(re.findall(r"Sort \[symbol", plan)) == 1
 
 
+def test_a_year_of_stored_facts_is_read_on_its_own(spark, warehouse):
+    raw = raw_bars(spark, [raw_bar(f"{year}-06-01", 1) for year in (2010, 2014, 2015)])
+    fact = daily_fact(stage_bars(raw), date_dimension(spark))
+    stored = warehouse.replace(DAILY_FACT, fact)
+    assert_same_rows(stored, fact)
+    assert len(stored.inputFiles()) == 3
+    assert re.search(r"PartitionFilters: \[[^]]*= 2015", physical_plan(stored.where("year = 2015")))
+
+
 def test_all_quality_checks_share_one_scan(large_raw):
     plan = physical_plan(quality_findings(large_raw))
     assert plan.count("FileScan") == 1
