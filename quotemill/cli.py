@@ -26,7 +26,7 @@ from quotemill.streaming.triggers import HOURLY
 Options = argparse.Namespace
 
 ARGUMENTS = {
-    "name": {"choices": sorted(available_queries()), "metavar": "NAME", "help": "%(choices)s"},
+    "name": {"choices": sorted(available_queries()), "metavar": "NAME", "help": "see below"},
     "statement": {"help": "a Spark SQL query"},
     "--data": {"required": True, "help": "folder of the Parquet input tables"},
     "--warehouse": {"required": True, "help": "folder in which the jobs keep their tables"},
@@ -144,12 +144,22 @@ COMMANDS: dict[Callable[[SparkSession, Options], DataFrame | None], tuple[str, .
 }
 
 
+def _query_list() -> str:
+    queries = available_queries()
+    return "\n".join(["queries:", *(f"  {name}\n    {queries[name].__doc__}" for name in queries)])
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a command, and show or store its result."""
     parser = argparse.ArgumentParser(prog="quotemill")
     subparsers = parser.add_subparsers(required=True)
     for command, names in COMMANDS.items():
-        subparser = subparsers.add_parser(command.__name__, help=command.__doc__)
+        subparser = subparsers.add_parser(
+            command.__name__,
+            help=command.__doc__,
+            epilog=_query_list() if command is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(command=command)
         for name in names:
             subparser.add_argument(name, **ARGUMENTS[name])

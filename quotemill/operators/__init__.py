@@ -1,4 +1,4 @@
-"""Functions from DataFrames to DataFrames. They read and write nothing themselves.
+"""Functions from DataFrames to DataFrames. They touch no files, and only model fits run jobs.
 
 Raw rows can pile up on one symbol or one day without limit, so every operator on raw rows
 reduces them before it shuffles. After cleaning, a series has at most one row per calendar day;

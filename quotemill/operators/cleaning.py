@@ -98,26 +98,16 @@ OBSERVATION_RULES = CleaningRules(
 )
 
 
-def _parse_and_keep(rows: DataFrame, typed: Mapping[str, str], condition: str) -> DataFrame:
-    others = [name for name in rows.columns if name not in typed]
-    return rows.select(*others, computed_once(**typed)).where(condition)
-
-
-def dated_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
-    """The raw rows with a readable day, which is the only column typed."""
-    return _parse_and_keep(raw, rules.typed([rules.day]), f"{rules.day} IS NOT NULL")
-
-
-def _validated(dated: DataFrame, rules: CleaningRules, columns: Sequence[str]) -> DataFrame:
-    valid = _parse_and_keep(dated, rules.typed(rules.checked), rules.valid)
-    unchecked = rules.typed([name for name in columns if name not in rules.checked])
-    values = {name: unchecked.get(name, name) for name in columns}
-    return valid.select(rules.series, rules.day, *named(**values))
-
-
 def valid_rows(raw: DataFrame, rules: CleaningRules, columns: Sequence[str]) -> DataFrame:
     """Every valid version: the series, the day and the typed ``columns``."""
-    return _validated(dated_rows(raw, rules), rules, columns)
+    checked = rules.typed([rules.day, *rules.checked])
+    others = rules.typed([name for name in columns if name not in checked])
+    values = {name: others.get(name, name) for name in columns}
+    return (
+        raw.select(rules.series, *others, computed_once(**checked))
+        .where(f"{rules.day} IS NOT NULL AND ({rules.valid})")
+        .select(rules.series, rules.day, *named(**values))
+    )
 
 
 def current_rows(raw: DataFrame, rules: CleaningRules, columns: Sequence[str]) -> DataFrame:
@@ -126,11 +116,12 @@ def current_rows(raw: DataFrame, rules: CleaningRules, columns: Sequence[str]) -
     Tie-breakers after the last wanted column cannot change the result, so they are neither
     read nor shuffled.
     """
-    # With the day first, the sort mostly compares fixed-width prefixes instead of names.
-    key = (rules.day, rules.series)
     ranking = rules.ranking[: 1 + max(map(rules.ranking.index, columns), default=-1)]
-    versions = _validated(spread_if_small(dated_rows(raw, rules), *key), rules, ranking)
-    best = latest_rows(versions, key, ranking) if ranking else versions.distinct()
+    versions = valid_rows(spread_if_small(raw), rules, ranking)
+    if not ranking:
+        return versions.distinct()
+    # With the day first, the sort mostly compares fixed-width prefixes instead of names.
+    best = latest_rows(versions, [rules.day, rules.series], ranking)
     return best.select(rules.series, rules.day, *columns)
 
 

@@ -94,8 +94,6 @@ def tally_issues(raw: DataFrame, checks: Sequence[Check] = ALL_CHECKS) -> DataFr
     repeated = {check.repeats_of for check in checks if check.repeats_of}
     if len(repeated) > 1:
         raise ValueError(f"one scan can count the repeats of only one of {sorted(repeated)}")
-    if repeated:
-        raw = spread_if_small(raw, "symbol", *repeated)
     prices = {name: parse_number(f"{name}_price") for name in ("open", "high", "low", "close")}
     tallies = (
         raw.withColumns(derived(**prices)).groupBy("symbol", *repeated).agg(*named(**counters))
@@ -131,7 +129,7 @@ def findings_of(tallies: DataFrame, checks: Sequence[Check] = ALL_CHECKS) -> Dat
 
 def quality_findings(raw: DataFrame, checks: Sequence[Check] = ALL_CHECKS) -> DataFrame:
     """Run ``checks`` over every symbol's raw rows, repeats included."""
-    return findings_of(tally_issues(raw, checks), checks)
+    return findings_of(tally_issues(spread_if_small(raw), checks), checks)
 
 
 def bar_audit_findings(bars: DataFrame, longest_gap_days: int = 5) -> DataFrame:

@@ -11,19 +11,19 @@ from quotemill.functions.expressions import derived, named
 LINKS_PER_SHARD = 32
 SHARDED_SERIES = 20_000
 
-# The sizes in bytes at which an input is worth spreading, and fits one task however it is skewed.
-SMALL_INPUT = range(2**19, 2**24)
+SMALL_INPUT_BYTES = 16 * 1024 * 1024
+SPREAD_TASK_BYTES = 128 * 1024
 
 
-def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
-    """Bring forward the shuffle by ``key`` of a small input, such as an hourly batch.
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal a small input, such as an hourly batch, evenly to more cores before it is parsed.
 
     Spark gives a scan task at least 4 MB, which in Parquet can be 200,000 rows to parse while
-    the other cores wait. Larger inputs are left alone, to be reduced before they are shuffled.
+    the other cores wait. Larger inputs have tasks enough and are returned as they are.
     """
-    if int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())) in SMALL_INPUT:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
-    return rows
+    size = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    tasks = min(size // SPREAD_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and size < SMALL_INPUT_BYTES else rows
 
 
 def fan_out(series: DataFrame, links: DataFrame, on: Sequence[str]) -> DataFrame:

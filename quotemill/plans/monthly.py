@@ -1,35 +1,26 @@
 """The monthly job: from price, macro and supply files to tests, advice and executive reports.
 
-Each numbered step is a function of its own, which stores its tables and logs them.
+Each numbered step is a function of its own, which stores its tables and logs them. Step 1 is in
+``quotemill.plans.ingestion``. Work between the steps is logged only if it fails.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from quotemill.functions.expressions import named
 from quotemill.operators import cleaning, hypotheses, panel, profiling, reports, resampling, supply
 from quotemill.operators.events import event_impact
 from quotemill.operators.inference import REJECTED
 from quotemill.operators.runs import latest_run_steps, run_health
 from quotemill.plans import tables
+from quotemill.plans.ingestion import ingest, landed_export_lines, landed_rows
 from quotemill.plans.run import OK, WARN, Run, Stored, replace_all
 from quotemill.session import run_together
-from quotemill.sources.feeds import (
-    EXPORT_FEED,
-    MACRO_FEEDS,
-    PRICE_FEEDS,
-    PositionalFeeds,
-    raw_rows,
-    split_records,
-)
-from quotemill.sources.landing import empty_files, read_landing
-from quotemill.sources.lines import numbered_lines
-from quotemill.sources.warehouse import Table, Warehouse, publish
+from quotemill.sources.feeds import EXPORT_FEED, MACRO_FEEDS, PRICE_FEEDS
+from quotemill.sources.landing import empty_files
+from quotemill.sources.warehouse import Warehouse, publish
 
 MIN_OVERLAP_MONTHS = 24
 
@@ -46,29 +37,6 @@ class MonthlyInputs:
     macro_history: DataFrame | None = None
 
 
-def landed_rows(
-    run: Run, landing: str, feeds: PositionalFeeds, history: DataFrame | None = None
-) -> DataFrame:
-    """The well-formed landed records after ``history``; rows without a run id get this run's."""
-    records = split_records(read_landing(run.warehouse.spark, landing, feeds.schemas))
-    rows = run.claim(raw_rows(records, feeds)).hint("rebalance")
-    return rows if history is None else run.claim(history).unionByName(rows)
-
-
-def landed_export_lines(run: Run, landing: str) -> DataFrame:
-    """The numbered lines of the landed supply exports."""
-    lines = numbered_lines(read_landing(run.warehouse.spark, landing, [EXPORT_FEED]))
-    columns = ("file_name", *named(layout="source_key"), "line_no", "line_text")
-    return supply.count_cells(lines.select(*columns).hint("rebalance"))
-
-
-def ingest(run: Run, contents: Mapping[Table, DataFrame]) -> list[Stored]:
-    """Step 1: store the raw tables."""
-    with run.step(1, "RAW", "ingest") as step:
-        writes = (partial(step.store, table, rows) for table, rows in contents.items())
-        return run_together(run.warehouse.spark, *writes)
-
-
 def build_supply(
     run: Run, lines: DataFrame, log_rows_in: bool = False
 ) -> tuple[DataFrame, DataFrame]:

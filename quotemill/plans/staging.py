@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quotemill.operators.cleaning import BAR_RULES, dated_rows, stage_bars
+from quotemill.operators.cleaning import stage_bars, type_bars
 from quotemill.operators.indicators import changed_facts
 from quotemill.operators.merging import merge_changes
 from quotemill.operators.profiling import row_counts
@@ -34,7 +34,7 @@ def merge_into_staging(warehouse: Warehouse, raw: DataFrame, tag: str | None = N
 
     Only the stored bars that the rows name take part, and only changed bars are written.
     """
-    named_bars = dated_rows(raw, BAR_RULES).select(*BAR_KEY)
+    named_bars = type_bars(raw).select(*BAR_KEY)
     stored = warehouse.read(tables.STAGED_BARS, matching=named_bars.distinct())
     return warehouse.upsert(tables.STAGED_BARS, merge_changes(stored, stage_bars(raw)), tag)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quotemill.functions.delimited import has_open_quote, split_cells
@@ -17,6 +17,7 @@ from quotemill.functions.expressions import computed_once, derived, is_one_of, l
 from quotemill.functions.parsing import null_if_token
 from quotemill.operators.cleaning import BAR_RULES
 from quotemill.schemas import BAR_VALUES, PRICES, QUOTE_COLUMNS, TREND_FLAGS
+from quotemill.sources.landing import read_landing
 from quotemill.sources.lines import numbered_lines
 
 
@@ -86,6 +87,11 @@ def split_records(
     )
 
 
+def read_records(spark: SparkSession, landing: str, *feeds: str) -> DataFrame:
+    """``split_records`` for the files of some feeds in a landing folder."""
+    return split_records(read_landing(spark, landing, feeds), feeds)
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """The malformed records, with their place and the reason, for the supplier to resend."""
     return records.where("reason IS NOT NULL").select(

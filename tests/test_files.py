@@ -5,6 +5,7 @@ import os
 from datetime import UTC, date, datetime
 
 from quotemill.plans import tables
+from quotemill.plans.ingestion import ingest_exports, ingest_macro
 from quotemill.plans.loading import load_prices
 from quotemill.plans.run import Run
 from quotemill.sources import feeds
@@ -24,7 +25,7 @@ PLAIN = (
 
 
 def records(spark, landing, *wanted):
-    return feeds.split_records(read_landing(spark, str(landing), wanted), wanted)
+    return feeds.read_records(spark, str(landing), *wanted)
 
 
 def test_bad_lines_are_set_aside_and_bad_values_are_kept(spark, landing):
@@ -123,3 +124,15 @@ def test_each_file_is_loaded_once_and_left_in_place(warehouse, landing):
     assert tuples(loaded, "symbol", "run_id") == [("GOLD", "first")] * 2 + [("OIL", "second")] * 2
     assert warehouse.read(tables.QUARANTINE).count() == 6
     assert len(list(landing.iterdir())) == 2
+
+
+def test_ingestion_numbers_export_lines_and_warns_of_an_empty_table(warehouse, landing):
+    (landing / "export~down~e.csv").write_bytes(b'a,"b,c"\r\n\n"open,quote\n')
+    run = Run(warehouse)
+    assert tuples(ingest_exports(run, str(landing))) == [
+        ("e.csv", "down", 1, 'a,"b,c"', 2),
+        ("e.csv", "down", 2, "", 1),
+        ("e.csv", "down", 3, '"open,quote', 0),
+    ]
+    assert ingest_macro(run, str(landing)).isEmpty()
+    assert tuples(run.logged(), "rows_out", "status") == [(0, "WARN"), (3, "OK")]

@@ -11,7 +11,8 @@ from quotemill.cli import main
 from quotemill.operators.runs import latest_run_steps, run_health
 from quotemill.plans import tables
 from quotemill.plans.run import Run
-from tests.support import MONDAY, frame, raw_bar, raw_bars, tuples
+from quotemill.plans.study import run_study
+from tests.support import MONDAY, frame, raw_bar, raw_bars, sample_folder, tuples
 
 MONTHS = [f"{2012 + n // 12}-{1 + n % 12:02d}-10" for n in range(30)]
 
@@ -42,6 +43,9 @@ def command(spark, tmp_path, landing, warehouse):
     inputs = {
         "raw_bars": raw_bars(spark, history),
         "asset_pairs": [(1, "GOLD", "OIL", "DXY", "VIX", None, "supply.csv")],
+        "raw_macro": [],
+        "supply_exports": [("supply.csv", "across", "")],
+        "quote_sheets": [("SHEET", 1, "5/1/2015", *[0.0] * 10, None, 1)],
         "market_events": [(MONDAY, "SUPPLY", "Quota cut")],
         "advice_rules": [(f"H{n}", "theme", "act", "wait") for n in range(1, 7)],
     }
@@ -111,6 +115,42 @@ def test_files_stream_through_to_the_fact_table(command, landing, warehouse):
     assert tuples(counts) == [("GOLD", 30), ("OIL", 30)]
 
 
+def test_the_audit_covers_symbols_of_either_source(command):
+    columns = ("symbol", "bar_days", "empty_cells", "non_positive_quotes", "rhodium_repairs")
+    assert tuples(command("audit"), *columns) == [
+        ("DUD", 0, None, None, None),
+        ("GOLD", 1, None, None, None),
+        ("SHEET", 0, 1, 10, 1),
+    ]
+    faults = command("recheck").where("severity = 'HIGH'")
+    assert tuples(faults, "symbol", "check_name") == [("DUD", "NULL_OR_BLANK_DATE")]
+
+
+def test_a_pair_with_one_month_and_no_macro_data_is_studied_and_reported(spark, warehouse):
+    pairs = [(1, "GOLD", "GOLD", None, "VIX", None, None), (2, "GOLD", "OIL", *[None] * 4)]
+    study = run_study(
+        warehouse,
+        raw_bars(spark, [raw_bar(MONDAY, 50)]),
+        frame(spark, schemas.RAW_MACRO, []),
+        frame(spark, schemas.SUPPLY_EXPORTS, []),
+        frame(spark, schemas.ASSET_PAIRS, pairs),
+    )
+    undefined = [None] * 6
+    assert tuples(study.findings()) == [(1, 1, 0, 0, 0, 0, *undefined, "not linked", *[None] * 3)]
+    assert tuples(study.without_macro_overlap(), "pair_id") == [(1,), (2,)]
+    assert tuples(study.cleaning_report, "dataset", "clean_rows") == [("GOLD", 1)]
+
+
+def test_a_query_and_the_superseded_folders_are_printed(spark, warehouse, capsys):
+    main(["query", "run_health", f"--data={sample_folder('sf0.001')}"])
+    assert "HEALTHY" in capsys.readouterr().out
+    for _ in range(2):
+        warehouse.replace(tables.EVENTS, spark.range(1))
+    main(["superseded", f"--warehouse={warehouse.root}"])
+    (printed,) = capsys.readouterr().out.splitlines()
+    assert "event_calendar/00000001-" in printed
+
+
 def test_a_failing_step_is_logged_and_raised(spark, warehouse):
     run = Run(warehouse)
     with pytest.raises(Exception, match="disk full"), run.step(4, "CLEAN", "clean") as step:

@@ -7,11 +7,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from quotemill.operators import clustering, features
+from quotemill.operators import clustering, features, profiling, risk
 from quotemill.queries import audits, patterns, significance, symbols
 from quotemill.queries.statements import plain_sql
 from tests.by_hand import best_k_means_cost, principal_components, squared_distances
-from tests.support import frame, run_sql, sample_folder, tuples
+from tests.support import frame, raw_bar, raw_bars, run_sql, sample_folder, tuples
 
 KEY = ["pair_id", "month_start"]
 SCORES = list(features.SCORES)
@@ -178,6 +178,16 @@ def test_distinct_counts_are_estimated_closely(spark, data_dir):
         assert estimate[2:] == pytest.approx(count[2:], rel=0.05, abs=2)
 
 
+def test_estimates_on_a_few_odd_rows(spark):
+    texts = [("", ""), ("", None), ("A", "B"), ("AB", ""), ("A", "B "), ("A", "B"), ("C", None)]
+    raw = raw_bars(spark, [raw_bar(text, 1, symbol=symbol) for symbol, text in texts])
+    assert tuples(profiling.load_profile(raw)) == [(date(2015, 6, 1), 7, 4, 1, 4)]
+
+    moves = [(date(1999, 1, 1), -2.5), (date(1999, 1, 2), None), (date(2000, 1, 1), None)]
+    quantiles = risk.move_quantiles(frame(spark, "trade_date DATE, pct_change DOUBLE", moves))
+    assert tuples(quantiles) == [(1999, 1, *[-2.5] * 5)]
+
+
 def test_move_quantiles_are_values_close_to_their_rank(spark):
     data_dir = sample_folder("sf0.1")
     moves = f"""

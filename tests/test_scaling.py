@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, physical_plan, raw_bar, raw_bars, sa
 @pytest.fixture
 def large_raw(spark, monkeypatch):
     """The raw bars, planned as if they were too large to be spread."""
-    monkeypatch.setattr(spreading, "SMALL_INPUT", range(0))
+    monkeypatch.setattr(spreading, "SMALL_INPUT_BYTES", 0)
     return read_input(spark, sample_folder("sf0.01"), "raw_bars")
 
 
@@ -59,7 +59,7 @@ def test_all_quality_checks_share_one_scan(large_raw):
 
 def test_only_small_inputs_are_spread(spark):
     def is_spread(rows):
-        return "Exchange" in physical_plan(spreading.spread_if_small(spark.range(rows), "id"))
+        return "Exchange" in physical_plan(spreading.spread_if_small(spark.range(rows)))
 
     assert [is_spread(rows) for rows in (10**3, 10**6, 10**9)] == [False, True, False]
 
