@@ -118,10 +118,9 @@ def current_rows(raw: DataFrame, rules: CleaningRules, columns: Sequence[str]) -
     """
     ranking = rules.ranking[: 1 + max(map(rules.ranking.index, columns), default=-1)]
     versions = valid_rows(spread_if_small(raw), rules, ranking)
-    if not ranking:
-        return versions.distinct()
     # With the day first, the sort mostly compares fixed-width prefixes instead of names.
-    best = latest_rows(versions, [rules.day, rules.series], ranking)
+    key = [rules.day, rules.series]
+    best = latest_rows(versions, key, ranking) if ranking else versions.select(*key).distinct()
     return best.select(rules.series, rules.day, *columns)
 
 

@@ -50,7 +50,8 @@ def join_legs(leg_a: DataFrame, leg_b: DataFrame, pairs: DataFrame, how: str) ->
 
     Leg b is joined by symbol and date, which spreads a popular symbol over all its dates.
     """
-    days = fan_out(leg_a, pairs.select("pair_id", "symbol_a", "symbol_b"), ["symbol_a"])
+    links = pairs.select("pair_id", "symbol_a", "symbol_b")
+    days = fan_out(leg_a, links, ["symbol_a"], "trade_date")
     return days.join(leg_b, ["trade_date", "symbol_b"], how).drop("symbol_a", "symbol_b")
 
 
@@ -67,7 +68,7 @@ def pair_days(rows: DataFrame, pairs: DataFrame, how: str, **values: str) -> Dat
         for leg, side in {"a": "is_a", "b": "NOT is_a"}.items()
     }
     return (
-        fan_out(rows, pairs.select("pair_id", legs), ["symbol"])
+        fan_out(rows, pairs.select("pair_id", legs), ["symbol"], "trade_date")
         .repartition("pair_id")
         .groupBy(*PAIR_DAY)
         .agg(*named(has_a="bool_or(is_a)", has_b="bool_or(NOT is_a)", **sides))

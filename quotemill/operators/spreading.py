@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.expressions import derived, named
 
+SMALL_INPUT_BYTES = 16 * 1024 * 1024
+SPREAD_TASK_BYTES = 128 * 1024
+
+# Far below Spark's own limit, as estimates go by compressed files and miss the rows of generators.
+BROADCAST_LINKS_BYTES = 512 * 1024
 LINKS_PER_SHARD = 32
 SHARDED_SERIES = 20_000
 
-SMALL_INPUT_BYTES = 16 * 1024 * 1024
-SPREAD_TASK_BYTES = 128 * 1024
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
@@ -21,24 +27,33 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     Spark gives a scan task at least 4 MB, which in Parquet can be 200,000 rows to parse while
     the other cores wait. Larger inputs have tasks enough and are returned as they are.
     """
-    size = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    size = _estimated_bytes(rows)
     tasks = min(size // SPREAD_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(tasks) if tasks > 1 and size < SMALL_INPUT_BYTES else rows
 
 
-def fan_out(series: DataFrame, links: DataFrame, on: Sequence[str]) -> DataFrame:
+def fan_out(
+    series: DataFrame, links: DataFrame, on: Sequence[str], day: str | None = None
+) -> DataFrame:
     """Inner join that gives every link its own copy of the rows of the series it names.
 
     A benchmark such as gold can appear in a third of all pairs. A plain join would produce all
     of those copies in one task, and adaptive execution would not notice, because the input of
-    that task is small. So the links of a popular series are dealt into shards of about
-    ``LINKS_PER_SHARD`` and the series is repeated once per shard. The join always shuffles,
-    since a broadcast would leave the shards where the series lies.
+    that task is small. A small table of links is broadcast, once a daily series has been spread
+    by its ``day`` column; that is free after cleaning. A larger one is joined in shards.
+    """
+    if _estimated_bytes(links) > BROADCAST_LINKS_BYTES:
+        return _join_in_shards(series, links, list(on))
+    spread = series.repartition(day, *on) if day else series
+    return spread.join(links.hint("broadcast"), list(on))
+
+
+def _join_in_shards(series: DataFrame, links: DataFrame, on: list[str]) -> DataFrame:
+    """Deal a series' links into shards of about ``LINKS_PER_SHARD``, and repeat it per shard.
 
     Only the shard counts of the ``SHARDED_SERIES`` most popular series are broadcast. Any other
-    series is joined as one shard, which then has at most that fraction of the links.
+    series is joined as one shard, which then has at most about that fraction of the links.
     """
-    on = list(on)
     links = links.where(" AND ".join(f"{name} IS NOT NULL" for name in on))
     popular = (
         links.groupBy(*on)

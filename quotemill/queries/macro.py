@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import hypotheses, panel, reports
-from quotemill.plans import monthly
+from quotemill.plans import monthly, tables
 from quotemill.plans.run import Run
 from quotemill.queries.layers import monthly_price_stats
 from quotemill.queries.market import Market
@@ -35,7 +35,8 @@ def market_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volatility_regime_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both legs' mean returns in months of low, medium and high market stress."""
-    return monthly.profile_regimes(Run(Warehouse(spark)), Market(spark, data_dir).macro_panel)
+    profile = panel.regime_profile(Market(spark, data_dir).macro_panel)
+    return Warehouse(spark).replace(tables.REGIME_PROFILE, profile)
 
 
 def correlation_stability(spark: SparkSession, data_dir: str) -> DataFrame:

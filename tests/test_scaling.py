@@ -10,8 +10,10 @@ from quotemill.operators.cleaning import stage_bars
 from quotemill.operators.indicators import daily_fact
 from quotemill.operators.quality import quality_findings
 from quotemill.plans.tables import DAILY_FACT
+from quotemill.queries import comparisons, macro, production
+from quotemill.queries.statements import plain_sql
 from quotemill.sources.inputs import read_input
-from tests.support import assert_same_rows, physical_plan, raw_bar, raw_bars, sample_folder, tuples
+from tests.support import assert_same_rows, physical_plan, raw_bar, raw_bars, run_sql, sample_folder
 
 
 @pytest.fixture
@@ -64,17 +66,36 @@ def test_only_small_inputs_are_spread(spark):
     assert [is_spread(rows) for rows in (10**3, 10**6, 10**9)] == [False, True, False]
 
 
-@pytest.mark.parametrize("sharded_series", [1, 100])
-def test_a_popular_series_is_fanned_out_evenly_and_completely(spark, monkeypatch, sharded_series):
-    monkeypatch.setattr(spreading, "SHARDED_SERIES", sharded_series)
+@pytest.mark.parametrize(("broadcast_bytes", "sharded"), [(10**9, 0), (0, 1), (0, 100)])
+def test_a_popular_series_is_fanned_out_evenly(spark, monkeypatch, broadcast_bytes, sharded):
+    monkeypatch.setattr(spreading, "BROADCAST_LINKS_BYTES", broadcast_bytes)
+    monkeypatch.setattr(spreading, "SHARDED_SERIES", sharded)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     session.conf.set("spark.sql.shuffle.partitions", 16)
-    series = session.range(300).selectExpr("id % 30 AS symbol", "id AS bar")
+    series = session.range(900, numPartitions=1).selectExpr("id % 30 AS symbol", "id AS bar")
     links = session.range(6000).selectExpr("if(id < 3000, 0, id % 31) AS symbol", "id AS link")
-    joined = spreading.fan_out(series, links, ["symbol"])
+    joined = spreading.fan_out(series, links, ["symbol"], "bar")
 
-    assert tuples(joined, "link", "bar") == tuples(series.join(links, "symbol"), "link", "bar")
+    assert_same_rows(joined, series.join(links, "symbol"))
     loads = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     sizes = [size for _, size in loads.collect()]
     assert max(sizes) < 0.2 * sum(sizes)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        comparisons.recent_pair_days,
+        comparisons.basket_returns,
+        macro.pair_overlap,
+        production.annual_supply_panel,
+    ],
+)
+def test_the_plans_for_large_inputs_give_the_same_results(spark, monkeypatch, query):
+    for limit in ("SMALL_INPUT_BYTES", "BROADCAST_LINKS_BYTES"):
+        monkeypatch.setattr(spreading, limit, 0)
+    monkeypatch.setattr(spreading, "LINKS_PER_SHARD", 2)
+    session, data_dir = spark.newSession(), sample_folder("sf0.01")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert_same_rows(query(session, data_dir), run_sql(plain_sql(query.__name__), data_dir))
