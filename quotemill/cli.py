@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.distributions import register_sql_functions
+from quotemill.operators.calendar import FIRST_DAY, LAST_DAY, date_dimension
 from quotemill.plans import tables
 from quotemill.plans.daily import publish_daily_reports, run_daily
 from quotemill.plans.feed_audit import run_feed_audit
@@ -37,6 +39,13 @@ ARGUMENTS = {
         "const": HOURLY,
         "help": f"keep running at an interval ({HOURLY} if none is given) instead of stopping",
     },
+    "--calendar": {
+        "nargs": 2,
+        "type": date.fromisoformat,
+        "default": (FIRST_DAY, LAST_DAY),
+        "metavar": ("FIRST", "LAST"),
+        "help": f"the days of the date dimension (default: {FIRST_DAY} {LAST_DAY})",
+    },
     "--files-per-batch": {"type": int, "help": "the most files to take into one batch"},
     "--out": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
@@ -54,6 +63,7 @@ def daily(spark: SparkSession, options: Options) -> DataFrame:
         options.landing,
         read_input(spark, options.data, "asset_pairs"),
         read_input_if_present(spark, options.data, "raw_bars"),
+        date_dimension(spark, *options.calendar),
     )
 
 
@@ -102,7 +112,8 @@ def refresh(spark: SparkSession, options: Options) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     folder = options.raw or warehouse.folder(tables.LOADED_BARS)
     raw = watch_raw_bars(spark, folder, options.files_per_batch)
-    start_refresh(raw, warehouse, options.every).awaitTermination()
+    calendar = date_dimension(spark, *options.calendar)
+    start_refresh(raw, warehouse, options.every, calendar).awaitTermination()
 
 
 def sql(spark: SparkSession, options: Options) -> DataFrame:
@@ -114,8 +125,9 @@ def sql(spark: SparkSession, options: Options) -> DataFrame:
         for name, table in tables.BY_NAME.items()
         if warehouse.exists(table)
     }
-    if tables.DAILY_FACT in stored and tables.DATE_DIMENSION in stored:
-        publish_daily_reports(stored[tables.DAILY_FACT], pairs, stored[tables.DATE_DIMENSION])
+    if tables.DAILY_FACT in stored:
+        dimension = stored.get(tables.DATE_DIMENSION, date_dimension(spark))
+        publish_daily_reports(stored[tables.DAILY_FACT], pairs, dimension)
     if tables.RECOMMENDATIONS in stored:
         publish_monthly_reports(warehouse, pairs)
     register_sql_functions(spark)
@@ -132,13 +144,13 @@ def superseded(spark: SparkSession, options: Options) -> None:
 
 COMMANDS: dict[Callable[[SparkSession, Options], DataFrame | None], tuple[str, ...]] = {
     query: ("name", "--data", "--out"),
-    daily: ("--data", "--landing", "--warehouse", "--out"),
+    daily: ("--data", "--landing", "--warehouse", "--calendar", "--out"),
     monthly: ("--data", "--landing", "--warehouse", "--out"),
     audit: ("--data", "--warehouse", "--out"),
     study: ("--data", "--warehouse", "--out"),
     recheck: ("--data", "--warehouse", "--out"),
     load: ("--landing", "--warehouse", "--every", "--files-per-batch"),
-    refresh: ("--warehouse", "--raw", "--every", "--files-per-batch"),
+    refresh: ("--warehouse", "--raw", "--calendar", "--every", "--files-per-batch"),
     sql: ("statement", "--data", "--warehouse", "--out"),
     superseded: ("--warehouse",),
 }

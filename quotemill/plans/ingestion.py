@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from quotemill.functions.expressions import named
+from quotemill.operators.spreading import spread_if_small
 from quotemill.operators.supply import count_cells
 from quotemill.plans import tables
 from quotemill.plans.run import Run, Stored
@@ -33,7 +34,7 @@ def landed_rows(
     """The well-formed landed records after ``history``; rows without a run id get this run's."""
     records = read_records(run.warehouse.spark, landing, *feeds.schemas)
     rows = run.claim(raw_rows(records, feeds)).hint("rebalance")
-    return rows if history is None else run.claim(history).unionByName(rows)
+    return rows if history is None else run.claim(spread_if_small(history)).unionByName(rows)
 
 
 def landed_export_lines(run: Run, landing: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def _java_class(spark: SparkSession, name: str):
@@ -29,3 +30,13 @@ def listed_files(scan: DataFrame) -> DataFrame:
     uris = _as_sequence(spark, scan._jdf.inputFiles())
     texts = _java_class(spark, "org.apache.spark.sql.Encoders").STRING()
     return DataFrame(spark._jsparkSession.createDataset(uris, texts).toDF(), spark).toDF("uri")
+
+
+def new_files_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A stream reader for every file not seen before, in any subfolder.
+
+    By default Spark silently skips a new file that is a week older than the newest it has seen,
+    as a file restored from an archive would be.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

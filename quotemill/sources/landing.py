@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.expressions import literal, named
-from quotemill.sources.filesystem import listed_files
+from quotemill.sources.filesystem import listed_files, new_files_reader
 
 # Larger files are not read by one task; see ``quotemill.sources.lines``.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -86,9 +86,7 @@ def watch_landing(
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """``read_landing`` as a stream of the files that have not been seen yet."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = new_files_reader(spark, files_per_batch)
     return _with_bodies(_scan(reader, folder, feeds), whole_file_bytes)
 
 

@@ -13,6 +13,7 @@ from quotemill.plans.quality_log import log_findings, recheck_with_batch
 from quotemill.plans.run import Run
 from quotemill.plans.staging import merge_into_staging, refresh_fact
 from quotemill.plans.tables import QUALITY_LOG
+from quotemill.sources.filesystem import new_files_reader
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.triggers import for_each_run, start
 
@@ -21,10 +22,7 @@ def watch_raw_bars(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows added to an append-only Parquet folder of raw bars, as a stream."""
-    reader = spark.readStream.schema(schemas.RAW_BARS).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return new_files_reader(spark, files_per_batch).schema(schemas.RAW_BARS).parquet(folder)
 
 
 def _versions_folder(warehouse: Warehouse) -> str:

@@ -110,9 +110,9 @@ def test_the_monthly_job_logs_every_step_and_publishes_reports(spark, command, l
 
 def test_files_stream_through_to_the_fact_table(command, landing, warehouse):
     main(["load", f"--landing={landing}", f"--warehouse={warehouse.root}"])
-    main(["refresh", f"--warehouse={warehouse.root}"])
-    counts = command("sql", "SELECT symbol, count(*) AS bars FROM daily_fact GROUP BY symbol")
-    assert tuples(counts) == [("GOLD", 30), ("OIL", 30)]
+    main(["refresh", f"--warehouse={warehouse.root}", "--calendar", "2013-01-01", "2013-12-31"])
+    counts = "SELECT symbol, count(*) AS bars, count(year) AS dated FROM daily_fact GROUP BY symbol"
+    assert tuples(command("sql", counts)) == [("GOLD", 30, 12), ("OIL", 30, 12)]
 
 
 def test_the_audit_covers_symbols_of_either_source(command):

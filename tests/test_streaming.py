@@ -1,5 +1,6 @@
 """The incremental jobs must end where a rebuild does, whatever the batches, stops and replays."""
 
+import os
 import random
 from datetime import timedelta
 
@@ -131,7 +132,9 @@ def test_files_are_loaded_once_across_stops(warehouse, landing, monkeypatch):
         start_file_load(str(landing), warehouse).awaitTermination()
     (landing / "wide~GOLD~empty.csv").touch()
     start_file_load(str(landing), warehouse).awaitTermination()
-    (landing / "plain~GOLD~copy.csv").write_text(body)
+    restored = landing / "plain~GOLD~copy.csv"
+    restored.write_text(body)
+    os.utime(restored, (LOAD_TIME.timestamp(), LOAD_TIME.timestamp()))
     start_file_load(str(landing), warehouse).awaitTermination()
 
     history = warehouse.read(tables.LOAD_HISTORY)
