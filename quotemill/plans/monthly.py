@@ -81,6 +81,32 @@ def clean(run: Run, raw_bars: Stored, raw_macro: Stored) -> tuple[DataFrame, Dat
     return closes.rows, observations.rows
 
 
+def resample_and_report(run: Run, inputs: MonthlyInputs) -> tuple[DataFrame, DataFrame]:
+    """After step 4: store the events and the cleaning report; returns monthly prices and macro."""
+    warehouse = run.warehouse
+    with run.step(4, "CLEAN", "resample and report"):
+        closes, observations = warehouse.read(tables.CLOSES), warehouse.read(tables.OBSERVATIONS)
+        lines = warehouse.read(tables.EXPORT_LINES)
+        empty_exports = empty_files(warehouse.spark, inputs.landing, [EXPORT_FEED])
+        report = profiling.cleaning_report(
+            raw_bars=warehouse.read(tables.RAW_BARS),
+            closes=closes,
+            raw_macro=warehouse.read(tables.RAW_MACRO),
+            observations=observations,
+            export_files=lines.select("file_name").union(empty_exports.select("file_name")),
+            export_lines=lines,
+            supply=warehouse.read(tables.MONTHLY_SUPPLY),
+        )
+        contents = {
+            tables.MONTHLY_PRICES: resampling.monthly_price_stats(closes),
+            tables.MONTHLY_MACRO: resampling.monthly_macro_stats(observations),
+            tables.EVENTS: inputs.events,
+            tables.CLEANING_REPORT: report,
+        }
+        prices, macro, *_ = replace_all(warehouse, contents)
+    return prices, macro
+
+
 def build_panel(
     run: Run, pairs: DataFrame, prices: DataFrame, macro: DataFrame, monthly_supply: DataFrame
 ) -> DataFrame:
@@ -160,30 +186,11 @@ def run_monthly(run: Run, inputs: MonthlyInputs) -> DataFrame:
             tables.RAW_MACRO: landed_rows(run, landing, MACRO_FEEDS, inputs.macro_history),
             tables.EXPORT_LINES: landed_export_lines(run, landing),
         }
-        empty_exports = empty_files(warehouse.spark, landing, [EXPORT_FEED]).select("file_name")
     raw_bars, raw_macro, lines = ingest(run, delivered)
     annual_supply, monthly_supply = build_supply(run, lines.rows)
     profile_raw(run, raw_bars.rows)
-    closes, observations = clean(run, raw_bars, raw_macro)
-    with run.step(4, "CLEAN", "resample and report"):
-        cleaning_report = profiling.cleaning_report(
-            raw_bars=raw_bars.rows,
-            closes=closes,
-            raw_macro=raw_macro.rows,
-            observations=observations,
-            export_files=lines.rows.select("file_name").union(empty_exports),
-            export_lines=lines.rows,
-            supply=monthly_supply,
-        )
-        prices, macro, *_ = replace_all(
-            warehouse,
-            {
-                tables.MONTHLY_PRICES: resampling.monthly_price_stats(closes),
-                tables.MONTHLY_MACRO: resampling.monthly_macro_stats(observations),
-                tables.EVENTS: inputs.events,
-                tables.CLEANING_REPORT: cleaning_report,
-            },
-        )
+    clean(run, raw_bars, raw_macro)
+    prices, macro = resample_and_report(run, inputs)
     monthly_panel = build_panel(run, pairs, prices, macro, monthly_supply)
     signals = build_signals(run, monthly_panel)
     profile_regimes(run, monthly_panel)

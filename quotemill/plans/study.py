@@ -18,6 +18,7 @@ from quotemill.operators.hypotheses import (
     run_small_sample_tests,
 )
 from quotemill.operators.profiling import cleaning_report
+from quotemill.operators.spreading import spread_if_small
 from quotemill.plans import tables
 from quotemill.plans.run import replace_all
 from quotemill.sources.lines import numbered_lines
@@ -77,7 +78,7 @@ def run_study(
     pairs: DataFrame,
 ) -> Study:
     """Clean the inputs once, build the signals, and set up every analysis on top of them."""
-    lines = numbered_lines(exports)
+    lines = numbered_lines(spread_if_small(exports))
     closes, observations, annual = replace_all(
         warehouse,
         {

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.operators import profiling, quality, runs, sheets
 from quotemill.operators.cleaning import flag_outliers
 from quotemill.operators.indicators import with_moving_averages
+from quotemill.operators.spreading import spread_if_small
 from quotemill.plans import loading, tables
 from quotemill.plans.feed_audit import run_feed_audit
 from quotemill.plans.quality_log import audit_quality
@@ -18,7 +19,7 @@ from quotemill.sources.warehouse import Warehouse
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines that file loads skip, with place and reason, for suppliers to resend."""
-    files = Market(spark, data_dir).table("landed_files")
+    files = spread_if_small(Market(spark, data_dir).table("landed_files"))
     rejects = loading.quarantine(Run(Warehouse(spark)), split_records(files))
     return rejects.select("file_name", "line_no", "feed", "reason", "line_text")
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.operators import cleaning, panel, resampling, supply
 from quotemill.operators.indicators import with_pct_change
 from quotemill.operators.sheets import sheet_days
+from quotemill.operators.spreading import spread_if_small
 from quotemill.sources.inputs import read_input
 from quotemill.sources.lines import numbered_lines
 
@@ -64,7 +65,7 @@ class Market:
 
     @cached_property
     def export_lines(self) -> DataFrame:
-        return numbered_lines(self.table("supply_exports"))
+        return numbered_lines(spread_if_small(self.table("supply_exports")))
 
     @cached_property
     def annual_supply(self) -> DataFrame:

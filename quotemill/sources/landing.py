@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from quotemill.functions.expressions import literal, named
 from quotemill.sources.filesystem import listed_files, new_files_reader
@@ -21,7 +22,7 @@ WHOLE_FILE_BYTES = 32 * 1024 * 1024
 FILE_IDENTITY = ("file_name", "feed", "source_key", "landed_at")
 
 _NAME = literal(r"^([^~]*)~([^~]*)~(?:([0-9]{8}T[0-9]{6}(?:\.[0-9]{1,6})?)~)?(.*)")
-_STAMP_FORMAT = literal("yyyyMMdd'T'HHmmss[.SSSSSS]")
+_SCANNED_NAME = "substring_index(path, '/', -1)"
 _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
@@ -44,19 +45,19 @@ def _decoded(text: str) -> str:
 
 def _identity(name: str, modified: str = "modificationTime") -> dict[str, str]:
     feed, source_key, stamp, file_name = (f"regexp_extract({name}, {_NAME}, {n})" for n in "1234")
+    spelled_out = f"regexp_replace({stamp}, '^(....)(..)(..)T(..)(..)', '$1-$2-$3 $4:$5:')"
     in_utc = f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({modified}) * INTERVAL 1 MICROSECOND"
     return {
         "file_name": _decoded(file_name),
         "feed": _decoded(feed),
         "source_key": _decoded(source_key),
-        "landed_at": f"coalesce(to_timestamp_ntz(nullif({stamp}, ''), {_STAMP_FORMAT}), {in_utc})",
+        "landed_at": f"coalesce(try_cast({spelled_out} AS TIMESTAMP_NTZ), {in_utc})",
     }
 
 
-_SCANNED_NAME = "substring_index(path, '/', -1)"
-
-
-def _scan(reader, folder: str, feeds: Iterable[str] | None) -> DataFrame:
+def _scan(
+    reader: DataFrameReader | DataStreamReader, folder: str, feeds: Iterable[str] | None
+) -> DataFrame:
     wanted = "*" if feeds is None else f"{{{','.join(feeds)}}}"
     options = {"recursiveFileLookup": True, "pathGlobFilter": f"{wanted}~*~*"}
     return reader.load(folder, format="binaryFile", schema=_BINARY_FILES, **options)

@@ -4,6 +4,8 @@ import hashlib
 import os
 from datetime import UTC, date, datetime
 
+import pytest
+
 from quotemill.plans import tables
 from quotemill.plans.ingestion import ingest_exports, ingest_macro
 from quotemill.plans.loading import load_prices
@@ -86,10 +88,11 @@ def test_any_name_and_time_survive_the_landing_folder(spark, landing):
     ]
 
 
-def test_a_file_without_a_stamp_arrived_when_it_was_last_modified(spark, landing):
+@pytest.mark.parametrize("name", ["plain~GOLD~a.csv", "plain~GOLD~20201399T000000~a.csv"])
+def test_a_file_without_a_real_stamp_arrived_when_it_was_last_modified(spark, landing, name):
     arrived = datetime(2020, 7, 1, 9, 30, tzinfo=UTC)
     (landing / "july").mkdir()
-    path = landing / "july" / "plain~GOLD~a.csv"
+    path = landing / "july" / name
     path.write_text("header\n")
     os.utime(path, (arrived.timestamp(), arrived.timestamp()))
     elsewhere = spark.newSession()

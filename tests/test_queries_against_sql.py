@@ -19,6 +19,7 @@ def comparisons(spark, request):
     def compare(name):
         result = QUERIES[name](spark, data_dir)
         plan = physical_plan(result)
+        assert "FileScan" in plan
         assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
         expected = run_sql(plain_sql(name), data_dir)
         assert expected.num_rows > 0
