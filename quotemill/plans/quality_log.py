@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from quotemill.functions.expressions import derived, literal
 from quotemill.operators.quality import (
     ALL_CHECKS,
     RECHECKS,
@@ -36,17 +37,20 @@ def recheck_quality(run: Run, raw: DataFrame) -> DataFrame:
     return audit_quality(run, raw, RECHECKS)
 
 
-def recheck_with_batch(run: Run, batch: DataFrame, tag: str) -> DataFrame:
-    """Log the rechecks over all rows so far for the symbols in a batch, reading only the batch.
+def recheck_with_batch(run: Run, batch: DataFrame, stream_id: str) -> DataFrame:
+    """Log the rechecks over a stream's rows so far for the symbols in a batch, once per run id.
 
-    The counts of earlier batches come from a table of running totals.
+    Only the batch is read. The counts of earlier ones come from a table of running totals, which
+    are kept per stream, so that a stream that starts over also counts from zero.
     """
     warehouse = run.warehouse
     tallies = tally_issues(batch, RECHECKS)
     if warehouse.exists(QUALITY_TALLIES):
-        tallies = add_earlier_tallies(tallies, warehouse.read(QUALITY_TALLIES))
-    totals = warehouse.upsert(QUALITY_TALLIES, tallies, tag)
-    return log_findings(run, findings_of(totals, RECHECKS), tag)
+        earlier = warehouse.read(QUALITY_TALLIES).where(f"stream_id = {literal(stream_id)}")
+        tallies = add_earlier_tallies(tallies, earlier)
+    tallies = tallies.withColumns(derived(stream_id=literal(stream_id)))
+    totals = warehouse.upsert(QUALITY_TALLIES, tallies, run.id)
+    return log_findings(run, findings_of(totals, RECHECKS), run.id)
 
 
 def current_findings(warehouse: Warehouse) -> DataFrame:

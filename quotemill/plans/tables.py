@@ -35,7 +35,7 @@ FEATURES = Table("analytics", "month_features")
 
 RUN_LOG = Table("audit", "run_log", schema=schemas.RUN_LOG)
 QUALITY_LOG = Table("audit", "quality_log", schema=schemas.QUALITY_LOG)
-QUALITY_TALLIES = Table("audit", "quality_tallies", ("symbol",))
+QUALITY_TALLIES = Table("audit", "quality_tallies", ("stream_id", "symbol"))
 QUARANTINE = Table("audit", "quarantine", schema=schemas.QUARANTINE)
 LOAD_HISTORY = Table("audit", "load_history", schema=schemas.LOAD_HISTORY)
 STAGING_COUNTS = Table("audit", "staging_counts")

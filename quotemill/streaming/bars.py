@@ -8,14 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from quotemill import schemas
 from quotemill.operators.calendar import date_dimension
 from quotemill.operators.cleaning import valid_bars
-from quotemill.operators.quality import RECHECKS, findings_of, tally_issues
-from quotemill.plans.quality_log import log_findings, recheck_with_batch
+from quotemill.plans.quality_log import recheck_with_batch
 from quotemill.plans.run import Run
 from quotemill.plans.staging import merge_into_staging, refresh_fact
-from quotemill.plans.tables import QUALITY_LOG
 from quotemill.sources.filesystem import new_files_reader
 from quotemill.sources.warehouse import Warehouse
-from quotemill.streaming.triggers import for_each_run, start
+from quotemill.streaming.triggers import current_stream_id, for_each_run, start
 
 
 def watch_raw_bars(
@@ -53,18 +51,13 @@ def start_upsert(raw: DataFrame, warehouse: Warehouse, every: str | None = None)
 def start_recheck(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """After each batch, log the rechecks over all rows so far of the symbols it touched.
 
-    The running counts are the state of a streaming aggregation: one row per symbol.
+    ``start_refresh`` does this too, so use one or the other.
     """
 
-    def log(run: Run, totals: DataFrame) -> None:
-        if warehouse.exists(QUALITY_LOG, run.id):
-            # A replayed batch is in the log already, but the state only advances if it is read.
-            totals.write.format("noop").mode("append").save()
-        else:
-            log_findings(run, findings_of(totals, RECHECKS), run.id)
+    def recheck(run: Run, batch: DataFrame) -> None:
+        recheck_with_batch(run, batch, current_stream_id(batch))
 
-    sink = for_each_run(tally_issues(raw, RECHECKS), warehouse, log).outputMode("update")
-    return start(sink, warehouse, "recheck", every)
+    return start(for_each_run(raw, warehouse, recheck), warehouse, "recheck", every)
 
 
 def start_refresh(
@@ -82,6 +75,6 @@ def start_refresh(
     def refresh(run: Run, batch: DataFrame) -> None:
         changed = merge_into_staging(warehouse, batch, run.id)
         refresh_fact(warehouse, changed, dimension, run.id)
-        recheck_with_batch(run, batch, run.id)
+        recheck_with_batch(run, batch, current_stream_id(batch))
 
     return start(for_each_run(raw, warehouse, refresh), warehouse, "refresh", every)

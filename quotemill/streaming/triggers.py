@@ -22,6 +22,14 @@ def start(
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def current_stream_id(batch: DataFrame) -> str:
+    """The id of the query that is handling ``batch``. It lasts as long as the checkpoint."""
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if query_id is None:
+        raise RuntimeError("streaming jobs need PySpark's pinned thread mode, its default")
+    return query_id
+
+
 def for_each_run(
     stream: DataFrame, warehouse: Warehouse, handle: Callable[[Run, DataFrame], object]
 ) -> DataStreamWriter:
@@ -32,9 +40,6 @@ def for_each_run(
     """
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if query_id is None:
-            raise RuntimeError("streaming jobs need PySpark's pinned thread mode, its default")
-        handle(Run(warehouse, f"{query_id}-{batch_id}"), batch)
+        handle(Run(warehouse, f"{current_stream_id(batch)}-{batch_id}"), batch)
 
     return stream.writeStream.foreachBatch(handle_batch)

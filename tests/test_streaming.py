@@ -12,11 +12,11 @@ from quotemill.operators.cleaning import stage_bars, valid_bars
 from quotemill.operators.indicators import daily_fact
 from quotemill.operators.merging import KEPT_ON_UPDATE
 from quotemill.operators.quality import RECHECKS, quality_findings
-from quotemill.plans import loading, tables
+from quotemill.plans import loading, quality_log, tables
 from quotemill.plans.quality_log import current_findings
 from quotemill.schemas import BAR_COLUMNS, BAR_KEY, COMPANIONS
 from quotemill.sources.warehouse import Warehouse
-from quotemill.streaming import bars
+from quotemill.streaming import bars, triggers
 from quotemill.streaming.files import start_file_load
 from tests.support import LOAD_TIME, assert_same_rows, day, raw_bar, raw_bars, tuples
 
@@ -96,7 +96,7 @@ def test_a_replayed_recheck_counts_no_row_twice(arrivals, warehouse, monkeypatch
     arrivals.deliver()
     arrivals.catch_up(bars.start_recheck, warehouse)
     arrivals.deliver()
-    stop_once_after(monkeypatch, bars, "log_findings")
+    stop_once_after(monkeypatch, quality_log, "findings_of")
     with pytest.raises(StreamingQueryException, match="stopped"):
         arrivals.catch_up(bars.start_recheck, warehouse)
     arrivals.deliver()
@@ -107,6 +107,20 @@ def test_a_replayed_recheck_counts_no_row_twice(arrivals, warehouse, monkeypatch
     assert warehouse.read(tables.QUALITY_LOG).count() == 3 * expected.count()
 
 
+def test_a_stream_with_a_new_checkpoint_counts_from_zero(arrivals, warehouse, monkeypatch):
+    def start_afresh(writer, warehouse, name, every):
+        return triggers.start(writer, warehouse, f"{name}_afresh", every)
+
+    arrivals.deliver()
+    arrivals.catch_up(bars.start_recheck, warehouse)
+    monkeypatch.setattr(bars, "start", start_afresh)
+    assert arrivals.catch_up(bars.start_recheck, warehouse) == 1
+
+    expected = quality_findings(arrivals.everything, RECHECKS)
+    assert_same_rows(current_findings(warehouse).select(*expected.columns), expected)
+    assert warehouse.read(tables.QUALITY_LOG).count() == 2 * expected.count()
+
+
 def test_the_refresh_recovers_from_a_stop_after_any_step(spark, arrivals, warehouse, monkeypatch):
     for step in ("recheck_with_batch", "merge_into_staging", "refresh_fact"):
         arrivals.deliver()
