@@ -15,12 +15,19 @@ from pyspark.sql import functions as F
 
 from quotemill.llm import language_id
 from quotemill.llm.bpe.codec import Vocabulary, decode_documents, encode_documents
+from quotemill.llm.decontamination.screening import flag_contaminated
+from quotemill.llm.jaccard.join import group_near_duplicates
+from quotemill.llm.jaccard.neighbourhoods import Similarity
+from quotemill.llm.language_model.katz import fit_katz, score_documents
+from quotemill.llm.pii.detection import find_personal_data, starter_model
 from quotemill.llm.quality.profiles import fit_profiles
 from quotemill.llm.quality.rules import judge_quality
 from quotemill.llm.support.arrays import from_lists
 from quotemill.llm.support.documents import read_corpus_table
+from quotemill.llm.support.scratch import Scratch
 from quotemill.llm.token_files.dataset import read_token_files, write_token_files
 from quotemill.llm.token_files.encoder import Encoder
+from quotemill.llm.toxicity.scoring import fit_toxicity, score_toxicity
 from quotemill.session import new_work_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -49,6 +56,22 @@ def _digest_of_ids(digest: Callable[[memoryview], object], kind: str) -> Column:
     return F.arrow_udf(per_row, kind)("token_ids")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data; counts and a digest cover those of fixed form."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    kinds = ("email", "ip", "card", "phone")
+    found = find_personal_data(read_corpus_table(spark, data_dir, "documents"), starter_model())
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(pattern_spans, s -> s.kind = '{k}'))) AS n_{k}" for k in kinds),
+        f"sha2({listed('pattern_spans')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again and give digests of the ids and of the bytes."""
     vocabulary = Vocabulary.from_rank_file(tokenizer_path(RANK_FILE))
@@ -62,6 +85,43 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that has seen the labels of four fifths of them."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(0, 5)
+    model = fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scores = score_toxicity(docs, model)
+    return scores.select("doc_id", held_out, *scores.columns[1:])
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it holds a benchmark item."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, items)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model of four fifths of them."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(1, 5)
+    with Scratch(spark) as scratch:
+        model = fit_katz(docs.where(~held_out), scratch.new_path("model"))
+        scores = score_documents(docs, model)
+    return scores.select(
+        "doc_id",
+        held_out,
+        "n_tokens",
+        "n_known",
+        F.lit(model.smoothing.train_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles are linked at a similarity of 0.9 or more."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return group_near_duplicates(docs, Similarity(shingle_words=3, percent=90))
+
+
 def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as bit-packed token files, and give what is read back from them."""
     folder, encoder = new_work_folder(spark), Encoder.from_file(tokenizer_path(TOKENIZER_FILE))
