@@ -1,16 +1,15 @@
-"""Exact arithmetic on four-decimal prices at the speed of doubles.
+"""Exact arithmetic on four-decimal prices, without decimal types.
 
-A price is stored as the double nearest to its decimal value. Scaled to *ticks* of 0.0001 it is
-a whole number, and whole numbers below 2**53 add and subtract without error in any order. A
-mean or a return is then one correctly rounded division, so equal fractions give equal doubles,
-a true half stays a half, and no result depends on how the rows were partitioned.
+A price is stored as the double nearest to its decimal value. Scaled to *ticks* of 0.0001 it is a
+whole number below 1e14. Sums and rounded quotients of ticks are taken in 64-bit integers, so a
+true half stays a half at any price, and no result depends on how the rows were partitioned.
 """
 
 from __future__ import annotations
 
 TICKS_PER_UNIT = "1e4"
 
-# The double after 1. It lifts an exact half, and only that, to the next whole number in rint.
+# The double after 1. It lifts an exact half of any size to the next whole number in rint.
 _JUST_OVER_ONE = "1.0000000000000002D"
 
 # How far below a half, in units of the last kept decimal, a statistic may fall by rounding error.
@@ -27,9 +26,16 @@ def difference(price: str, base: str) -> str:
     return f"(({ticks(price)} - {ticks(base)}) / {TICKS_PER_UNIT})"
 
 
+def checked_sum(whole_number: str) -> str:
+    """Aggregate: the sum of the non-null values. An overflow raises, in ANSI mode or not."""
+    value = f"CAST({whole_number} AS BIGINT)"
+    overflow = f"if(count({value}) > 0, raise_error('a total does not fit in 64 bits'), NULL)"
+    return f"coalesce(try_sum({value}), {overflow})"
+
+
 def mean_price(price: str) -> str:
     """Aggregate: the mean of the non-null prices."""
-    return f"try_divide(sum({ticks(price)}), count({price}) * {TICKS_PER_UNIT})"
+    return f"try_divide({checked_sum(ticks(price))}, count({price}) * {TICKS_PER_UNIT})"
 
 
 def return_pct(price: str, base: str) -> str:
@@ -37,15 +43,25 @@ def return_pct(price: str, base: str) -> str:
     return f"(try_divide(100 * ({ticks(price)} - {ticks(base)}), {ticks(base)}) + 0D)"
 
 
+def quote_return_pct(quote: str, base: str) -> str:
+    """``return_pct`` for positive quotes that may have more decimals; these count to 1e-12."""
+    in_ticks = " AND ".join(f"{ticks(x)} / {TICKS_PER_UNIT} = {x}" for x in (quote, base))
+    otherwise = f"rint(({quote} - {base}) / {base} * 1e14) / 1e12 + 0D"
+    return f"if({in_ticks}, {return_pct(quote, base)}, {otherwise})"
+
+
 def round_ratio(numerator: str, denominator: str, digits: int, half_even: bool = False) -> str:
     """The quotient of two whole numbers, rounded with halves away from zero or to even.
 
-    Adding zero at the end turns a negative zero into a plain one.
+    This is long division: only the remainder is scaled, so nothing overflows. Adding zero at the
+    end turns a negative zero into a plain one.
     """
-    scaled = f"try_divide(({numerator}) * 1e{digits}, {denominator})"
-    if not half_even:
-        scaled = f"{scaled} * {_JUST_OVER_ONE}"
-    return f"(rint({scaled}) / 1e{digits} + 0D)"
+    top, bottom = f"abs(CAST({numerator} AS BIGINT))", f"abs(CAST({denominator} AS BIGINT))"
+    whole, rest = f"{top} DIV {bottom} * 1e{digits}", f"{top} % {bottom} * {10**digits}"
+    tie = f" - CAST(({whole} + {rest} DIV {bottom}) % 2 = 0 AS INT)" if half_even else ""
+    units = f"{whole} + ({rest} * 2 + {bottom}{tie}) DIV ({bottom} * 2)"
+    signed = f"signum({numerator}) * signum({denominator}) * ({units})"
+    return f"if({bottom} = 0, NULL, {signed} / 1e{digits} + 0D)"
 
 
 def round_price(price: str, digits: int) -> str:
@@ -55,7 +71,7 @@ def round_price(price: str, digits: int) -> str:
 
 def round_mean_price(price: str, digits: int) -> str:
     """Aggregate: the rounded mean of the non-null prices."""
-    return round_ratio(f"sum({ticks(price)})", f"count({price}) * {TICKS_PER_UNIT}", digits)
+    return round_ratio(checked_sum(ticks(price)), f"count({price}) * {TICKS_PER_UNIT}", digits)
 
 
 def round_return_pct(price: str, base: str, digits: int, half_even: bool = False) -> str:
@@ -72,5 +88,5 @@ def round_mean_volume(volume: str) -> str:
 
 def round_statistic(value: str, digits: int) -> str:
     """Round a computed double, halves away from zero, even if the half is off by a few bits."""
-    magnitude = f"rint(abs({value}) * 1e{digits} + {_HALF_SLACK}) / 1e{digits}"
+    magnitude = f"rint(abs({value}) * 1e{digits} * {_JUST_OVER_ONE} + {_HALF_SLACK}) / 1e{digits}"
     return f"(signum({value}) * {magnitude} + 0D)"

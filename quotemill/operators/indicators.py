@@ -14,8 +14,8 @@ from quotemill.functions.exact import (
     TICKS_PER_UNIT,
     difference,
     round_price,
+    round_ratio,
     round_return_pct,
-    round_statistic,
     ticks,
 )
 from quotemill.functions.expressions import derived, label, named, ordered, trailing
@@ -55,8 +55,8 @@ def with_rolling_volatility(bars: DataFrame, size: int = 7) -> DataFrame:
     return bars.withColumns(derived(**{f"volatility_{size}d": deviation}))
 
 
-def with_moving_averages(bars: DataFrame, sizes: Sequence[int] = AVERAGE_SIZES) -> DataFrame:
-    """Add ``ma<size>_close`` for each size, over fewer bars at the start of a series.
+def _with_window_totals(bars: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Add ``_ticks<size>`` and ``_bars<size>``: the sum and the number of the last closes.
 
     Spark adds up a sliding frame afresh for every row. The difference of two running totals
     costs the same for any size, and in whole ticks it is exact.
@@ -65,12 +65,16 @@ def with_moving_averages(bars: DataFrame, sizes: Sequence[int] = AVERAGE_SIZES)
         _total=f"sum(CAST({ticks('close_price')} AS BIGINT)) {trailing(*BAR_KEY)}",
         _bars=f"row_number() {BY_DAY}",
     )
-    averages = {
-        f"ma{size}_close": f"(_total - lag(_total, {size}, 0) {BY_DAY})"
-        f" / (least(_bars, {size}) * {TICKS_PER_UNIT})"
-        for size in sizes
-    }
-    return bars.withColumns(totals).withColumns(derived(**averages)).drop(*totals)
+    sums = {f"_ticks{size}": f"_total - lag(_total, {size}, 0) {BY_DAY}" for size in sizes}
+    counts = {f"_bars{size}": f"least(_bars, {size})" for size in sizes}
+    return bars.withColumns(totals).withColumns(derived(**sums, **counts))
+
+
+def with_moving_averages(bars: DataFrame, sizes: Sequence[int] = AVERAGE_SIZES) -> DataFrame:
+    """Add ``ma<size>_close`` for each size, over fewer bars at the start of a series."""
+    averages = {f"ma{n}_close": f"_ticks{n} / (_bars{n} * {TICKS_PER_UNIT})" for n in sizes}
+    kept = [name for name in bars.columns if name not in averages]
+    return _with_window_totals(bars, sizes).select(*kept, *named(**averages))
 
 
 def _enriched(bars: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -100,16 +104,20 @@ def changed_facts(bars: DataFrame, changed: DataFrame, dimension: DataFrame) ->
     return facts.where("_in_reach").select(*FACT_COLUMNS)
 
 
-def ma_crossovers(fact: DataFrame, fast: int = 7, slow: int = 30) -> DataFrame:
-    """The bars on which the fast moving average gets above, or below, the slow one."""
-    side = f"signum(ma{fast}_close - ma{slow}_close)"
+def ma_crossovers(bars: DataFrame, fast: int = 7, slow: int = 30) -> DataFrame:
+    """The bars on which the fast moving average of the close gets above, or below, the slow one."""
+    side = f"signum(_ticks{fast} * _bars{slow} - _ticks{slow} * _bars{fast})"
     signal = label(
         ("side > 0 AND side_before <= 0", "GOLDEN_CROSS (bullish)"),
         ("side < 0 AND side_before >= 0", "DEATH_CROSS (bearish)"),
     )
-    averages = {f"ma{size}": round_statistic(f"ma{size}_close", 2) for size in (fast, slow)}
+    averages = {
+        f"ma{size}": round_ratio(f"_ticks{size}", f"_bars{size} * {TICKS_PER_UNIT}", 2)
+        for size in (fast, slow)
+    }
     return (
-        fact.withColumns(derived(side=side, side_before=f"lag({side}) {BY_DAY}"))
+        _with_window_totals(bars, (fast, slow))
+        .withColumns(derived(side=side, side_before=f"lag({side}) {BY_DAY}"))
         .select(*BAR_KEY, "close_price", *named(**averages, signal=signal))
         .where("signal IS NOT NULL")
     )

@@ -69,8 +69,8 @@ def executive_brief(pairs: DataFrame, signals: DataFrame, advice: DataFrame) ->
             first_month="min(month_start)",
             last_month="max(month_start)",
             months="count(*)",
-            a_price=round_statistic("max_by(a_avg, month_start)", 0),
-            b_price=round_statistic("max_by(b_avg, month_start)", 0),
+            a_price="round(max_by(a_avg, month_start))",
+            b_price="round(max_by(b_avg, month_start))",
             vix_regime="max_by(vix_regime, month_start)",
             inflation_yoy_pct=round_statistic("max_by(inflation_yoy_pct, month_start)", 1),
         )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quotemill.functions.dates import month_start
-from quotemill.functions.exact import mean_price
+from quotemill.functions.exact import checked_sum, mean_price
 from quotemill.functions.expressions import derived, named, whole
 from quotemill.functions.statistics import quartiles, standard_deviation
 
@@ -19,7 +19,7 @@ def monthly_price_stats(closes: DataFrame) -> DataFrame:
             avg_close=mean,
             trading_days="count(close_price)",
             volatility=f"{standard_deviation('close_price')} / {mean}",
-            total_volume=f"try_sum({volume})",
+            total_volume=checked_sum(volume),
         )
     )
 

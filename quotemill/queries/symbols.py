@@ -53,7 +53,7 @@ def largest_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 def ma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days when the 7-bar moving average crosses the 30-bar one."""
     bars = Market(spark, data_dir).bars("close_price")
-    return indicators.ma_crossovers(indicators.with_moving_averages(bars, (7, 30)))
+    return indicators.ma_crossovers(bars)
 
 
 def drawdown_series(spark: SparkSession, data_dir: str) -> DataFrame:

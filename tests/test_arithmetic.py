@@ -5,6 +5,7 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill.functions import exact, statistics
 from quotemill.functions.distributions import (
@@ -36,6 +37,27 @@ def test_returns_round_like_exact_fractions(spark):
     assert to_even == [float(round(change, 1)) for change in changes]
 
 
+def test_rounding_is_exact_over_the_whole_range_of_prices(spark):
+    chance = random.Random(2)
+    drawn = [chance.randrange(1, 10**digits) for digits in range(1, 15) for _ in range(200)]
+    near_halves = [ticks // 100 * 100 + offset for ticks in drawn for offset in (49, 50)]
+    ticks = [(price, chance.choice([price + 1, *drawn[-600:]])) for price in drawn + near_halves]
+    rows = [(price / 1e4, base / 1e4) for price, base in ticks]
+    expected = {
+        exact.round_price("p", 2): [half_away(Fraction(p, 10**4), 2) for p, _ in ticks],
+        exact.round_return_pct("p", "b", 4): [
+            half_away(Fraction(100 * (price - base), base), 4) for price, base in ticks
+        ],
+    }
+    for expression, values in expected.items():
+        assert evaluate(spark, expression, "p DOUBLE, b DOUBLE", rows) == values
+
+    prices = [(at, (mean + step) / 1e4) for at, mean in enumerate(near_halves) for step in (-1, 1)]
+    repeated = frame(spark, "at INT, p DOUBLE", prices).selectExpr("*", "explode(sequence(1, 100))")
+    means = repeated.groupBy("at").agg(F.expr(exact.round_mean_price("p", 2))).sort("at").collect()
+    assert [mean for _, mean in means] == [half_away(Fraction(t, 10**4), 2) for t in near_halves]
+
+
 def test_halves_round_away_from_zero_and_zero_has_no_sign(spark):
     rows = [(1.005,), (-1.005,), (2.675,), (1.0049,), (-0.001,), (None,)]
     for rounded in (exact.round_price("x", 2), exact.round_statistic("x", 2)):
