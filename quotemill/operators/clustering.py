@@ -8,6 +8,7 @@ together in each scan, and seeding depends only on the rows.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,10 +17,9 @@ from pyspark.sql import functions as F
 from quotemill.functions.exact import round_statistic
 from quotemill.functions.expressions import derived, literal, named
 from quotemill.operators.features import FEATURES, POINT, SCORES, for_each_pair
-from quotemill.operators.kernels import cluster_months, cluster_totals, k_means
+from quotemill.operators.kernels import cluster_months, cluster_totals, seed_candidates
 
-SEEDING_ROWS = 2048
-MAX_SCANS = 100
+MAX_SCANS = 300
 
 
 def _squared_distance(centre: Iterable[float]) -> str:
@@ -27,33 +27,19 @@ def _squared_distance(centre: Iterable[float]) -> str:
     return " + ".join(f"{offset} * {offset}" for offset in offsets)
 
 
-def _seeding_points(features: DataFrame, clusters: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``SEEDING_ROWS + clusters`` weighted points that stand in for all of them.
-
-    This is priority sampling (Duffield, Lund and Thorup, 2007). Unusual months decide the
-    clusters, so they are drawn more readily and weigh less. If the draw has too few distinct
-    points, it is topped up with any others that exist.
-    """
-    luck = f"((pmod(xxhash64({seed}, pair_id, month_start), {2**52}) + 1) / {2**52})"
-    ranked = features.withColumns(
-        derived(point=POINT, appeal=f"1 + {_squared_distance([0.0] * len(SCORES))}")
-    ).withColumns(derived(priority=f"appeal / {luck}"))
-
-    def draw(rows: DataFrame, count: int) -> list:
-        best_first = rows.sort("priority", ascending=False)
-        return best_first.select("point", "appeal", "priority").take(count)
-
-    # Several times the wanted rows pass this bar, which keeps every task from sending its own top.
-    bar = features.selectExpr(f"count(*) / {4 * SEEDING_ROWS}").scalar()
-    drawn = draw(ranked.where(F.col("priority") >= bar), SEEDING_ROWS)
-    threshold = drawn[-1].priority if len(drawn) == SEEDING_ROWS else 0.0
-    while threshold and len(seen := {tuple(row.point) for row in drawn}) < clusters:
-        unseen = ranked.where(" AND ".join(f"{_squared_distance(point)} > 0" for point in seen))
-        if not (more := draw(unseen, 1)):
+def _draw_seeds(rows: DataFrame, clusters: int, starts: int) -> np.ndarray:
+    """k-means++ over all rows, with one scan for each cluster; fewer if the points run out."""
+    centres = np.zeros((starts, 0, len(SCORES)))
+    for _ in range(clusters):
+        entries = rows.mapInArrow(
+            partial(seed_candidates, centres=centres),
+            "start BIGINT, pace DOUBLE, point ARRAY<DOUBLE>",
+        )
+        winners = entries.where("pace > 0").groupBy("start").agg(F.expr("max(struct(pace, point))"))
+        if len(drawn := sorted(winners.collect())) < starts:
             break
-        drawn += more
-    weights = [max(1.0, threshold / row.appeal) for row in drawn]
-    return np.round([row.point for row in drawn], 9), np.round(weights, 6)
+        centres = np.hstack([centres, [[winner.point] for _, winner in drawn]])
+    return centres
 
 
 def fit_centres(
@@ -63,37 +49,34 @@ def fit_centres(
     seed: int = 42,
     tolerance: float = 1e-4,
 ) -> np.ndarray:
-    """The centres of the best of ``starts`` k-means runs over all rows.
+    """The centres of the best of ``starts`` k-means runs, each seeded from and fitted to all rows.
 
-    Each scan is one Lloyd step for every start, and returns only sums per cluster. Scanning ends
-    once moving the best centres would lower their cost by less than the share ``tolerance``.
+    Each scan is one Lloyd step for every unsettled start, and returns only sums per cluster. A
+    start is settled once moving its centres would lower its cost by less than the share
+    ``tolerance``. If one is not after ``MAX_SCANS``, a ``RuntimeError`` is raised.
     """
-    points, weights = _seeding_points(features, clusters, seed)
-    if not len(points):
+    luck = f"xxhash64({seed}, pair_id, month_start)"
+    rows = features.select(*named(point=POINT, luck=luck))
+    centres = _draw_seeds(rows, clusters, starts)
+    if not centres.size:
         return np.zeros((1, len(SCORES)))
-    centres, _, _ = k_means(points, weights, clusters, starts, seed)
-    rows = features.select(*named(point=POINT))
-    best = centres[0]
+    costs, moving = np.zeros(starts), np.arange(starts)
     for _ in range(MAX_SCANS):
-        totals = _lloyd_totals(rows, centres)
-        sizes, sums = totals[:, :, :1], totals[:, :, 2:]
-        usable = sizes.all(axis=(1, 2))
-        if not usable.any():
-            break
-        costs = np.where(usable, totals[:, :, 1].sum(axis=1), np.inf)
-        leader = np.argmax(costs <= costs.min() * (1 + 1e-9))
-        best = centres[leader]
-        centres = np.where(sizes > 0, sums / sizes.clip(min=1), centres).round(9)
-        if (sizes[leader] * (centres[leader] - best) ** 2).sum() <= tolerance * costs[leader]:
-            break
-    return best
+        totals = _lloyd_totals(rows.select("point"), centres[moving])
+        sizes, cost, sums = totals[:, :, :1], totals[:, :, 1].sum(axis=1), totals[:, :, 2:]
+        means = np.where(sizes > 0, sums / sizes.clip(min=1), centres[moving]).round(9)
+        gain = (sizes * (means - centres[moving].round(9)) ** 2).sum(axis=(1, 2))
+        costs[moving] = np.where(sizes.all(axis=(1, 2)), cost, np.inf)
+        moving, means = moving[gain > tolerance * cost], means[gain > tolerance * cost]
+        if not len(moving):
+            return centres[np.argmax(costs <= costs.min() * (1 + 1e-9))]
+        centres[moving] = means
+    raise RuntimeError(f"k-means has not settled after {MAX_SCANS} scans")
 
 
 def _lloyd_totals(rows: DataFrame, centres: np.ndarray) -> np.ndarray:
-    partial = rows.mapInArrow(
-        lambda batches: cluster_totals(batches, centres), "place BIGINT, total DOUBLE"
-    )
-    totals = sorted(partial.groupBy("place").sum("total").collect())
+    parts = rows.mapInArrow(partial(cluster_totals, centres=centres), "place BIGINT, total DOUBLE")
+    totals = sorted(parts.groupBy("place").sum("total").collect())
     return np.reshape([total for _, total in totals], (*centres.shape[:2], -1))
 
 

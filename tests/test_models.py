@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from quotemill.operators import clustering, features, profiling, risk
+from quotemill.operators import clustering, features, kernels, profiling, risk
 from quotemill.queries import audits, patterns, significance, symbols
 from quotemill.queries.statements import plain_sql
 from tests.by_hand import best_k_means_cost, principal_components, squared_distances
@@ -82,8 +82,17 @@ def test_planted_clusters_are_found_whatever_the_partitioning(spark):
     np.testing.assert_allclose(found.distance_sq, squared_distances(points, centres).min(axis=1))
 
 
-def test_rare_points_that_the_seeding_misses_still_get_clusters(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "SEEDING_ROWS", 4)
+def test_k_means_that_has_not_settled_raises(spark, monkeypatch):
+    points = np.random.default_rng(1).normal(size=(300, 5))
+    monkeypatch.setattr(clustering, "MAX_SCANS", 1)
+    monkeypatch.setattr(kernels, "MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        clustering.fit_centres(scored(spark, points))
+    with pytest.raises(RuntimeError, match="not settled"):
+        kernels.k_means(points, clusters=3, starts=10, seed=42)
+
+
+def test_seeds_are_drawn_from_all_rows(spark):
     table = scored(spark, [[0] * 5] * 3000 + [[0.001] * 5, [0.002] * 5])
     found = clustering.assign_clusters(table, clustering.fit_centres(table))
     assert tuples(found.groupBy("cluster_id").count(), "count") == [(1,), (1,), (3000,)]
