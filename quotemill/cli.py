@@ -12,16 +12,23 @@ from quotemill.functions.distributions import register_sql_functions
 from quotemill.operators.calendar import FIRST_DAY, LAST_DAY, date_dimension
 from quotemill.plans import tables
 from quotemill.plans.daily import publish_daily_reports, run_daily
-from quotemill.plans.feed_audit import run_feed_audit
+from quotemill.plans.daily_study import run_daily_study
+from quotemill.plans.feed_audit import audit_stored_feeds
+from quotemill.plans.ingestion import ingest_source
+from quotemill.plans.loading import LOADED_FEEDS, import_history
 from quotemill.plans.monthly import MonthlyInputs, publish_monthly_reports, run_monthly
+from quotemill.plans.platform import run_platform
 from quotemill.plans.quality_log import recheck_quality
 from quotemill.plans.run import Run
-from quotemill.plans.study import run_study
+from quotemill.plans.sheet_intake import run_sheet_intake
+from quotemill.plans.study import study_stored_data
+from quotemill.plans.validation import audit_stored_layers, stored_table_sizes
 from quotemill.queries.catalog import available_queries
 from quotemill.session import build_session
 from quotemill.sources.inputs import read_input, read_input_if_present
+from quotemill.sources.landing import list_landing, take_inventory
 from quotemill.sources.warehouse import Warehouse, publish
-from quotemill.streaming.bars import start_refresh, watch_raw_bars
+from quotemill.streaming.bars import follow_raw_table, start_refresh, watch_raw_bars
 from quotemill.streaming.files import start_file_load
 from quotemill.streaming.triggers import HOURLY
 
@@ -30,10 +37,13 @@ Options = argparse.Namespace
 ARGUMENTS = {
     "name": {"choices": sorted(available_queries()), "metavar": "NAME", "help": "see below"},
     "statement": {"help": "a Spark SQL query"},
+    "path": {"help": "a CSV file, or a folder of them"},
+    "--feed": {"required": True, "choices": LOADED_FEEDS, "help": "the layout of the files"},
+    "--key": {"required": True, "help": "the symbol or series that the files are about"},
     "--data": {"required": True, "help": "folder of the Parquet input tables"},
     "--warehouse": {"required": True, "help": "folder in which the jobs keep their tables"},
     "--landing": {"required": True, "help": "folder in which CSV files arrive"},
-    "--raw": {"help": "append-only Parquet folder of raw bars (default: the loaded ones)"},
+    "--raw": {"help": "append-only Parquet folder of raw bars (default: the raw table)"},
     "--every": {
         "nargs": "?",
         "const": HOURLY,
@@ -56,52 +66,100 @@ def query(spark: SparkSession, options: Options) -> DataFrame:
     return available_queries()[options.name](spark, options.data)
 
 
+def _start(spark: SparkSession, options: Options) -> Run:
+    """Begin a run. Raw tables among the inputs are taken into the warehouse the first time."""
+    run = Run(Warehouse(spark, options.warehouse))
+    for table in (tables.RAW_BARS, tables.RAW_MACRO, tables.SHEET_LINES):
+        import_history(run, table, read_input_if_present(spark, options.data, table.name))
+    return run
+
+
 def daily(spark: SparkSession, options: Options) -> DataFrame:
     """Run the daily job."""
-    return run_daily(
-        Run(Warehouse(spark, options.warehouse)),
-        options.landing,
-        read_input(spark, options.data, "asset_pairs"),
-        read_input_if_present(spark, options.data, "raw_bars"),
-        date_dimension(spark, *options.calendar),
-    )
+    pairs = read_input(spark, options.data, "asset_pairs")
+    calendar = date_dimension(spark, *options.calendar)
+    return run_daily(_start(spark, options), options.landing, pairs, calendar=calendar)
 
 
-def monthly(spark: SparkSession, options: Options) -> DataFrame:
-    """Run the monthly job."""
-    inputs = MonthlyInputs(
+def _monthly_inputs(spark: SparkSession, options: Options) -> MonthlyInputs:
+    return MonthlyInputs(
         landing=options.landing,
         pairs=read_input(spark, options.data, "asset_pairs"),
         events=read_input(spark, options.data, "market_events"),
         rules=read_input(spark, options.data, "advice_rules"),
-        bar_history=read_input_if_present(spark, options.data, "raw_bars"),
-        macro_history=read_input_if_present(spark, options.data, "raw_macro"),
     )
-    return run_monthly(Run(Warehouse(spark, options.warehouse)), inputs).sort("logged_at")
+
+
+def monthly(spark: SparkSession, options: Options) -> DataFrame:
+    """Run the monthly job."""
+    return run_monthly(_start(spark, options), _monthly_inputs(spark, options)).sort("logged_at")
+
+
+def platform(spark: SparkSession, options: Options) -> DataFrame:
+    """Load once, then run the refresh, audit, monthly and study jobs."""
+    return run_platform(
+        _start(spark, options),
+        _monthly_inputs(spark, options),
+        read_input(spark, options.data, "supply_exports"),
+        calendar=date_dimension(spark, *options.calendar),
+    )
 
 
 def audit(spark: SparkSession, options: Options) -> DataFrame:
-    """Audit the delivered bars and quote sheets."""
-    names = ("raw_bars", "quote_sheets", "asset_pairs")
-    inputs = (read_input(spark, options.data, name) for name in names)
-    return run_feed_audit(Warehouse(spark, options.warehouse), *inputs).scorecard()
+    """Audit the stored bars and quote sheets."""
+    pairs = read_input(spark, options.data, "asset_pairs")
+    return audit_stored_feeds(_start(spark, options).warehouse, pairs).scorecard()
+
+
+def sheets(spark: SparkSession, options: Options) -> DataFrame:
+    """Load newly landed research sheets, then audit and repair all stored ones."""
+    pairs = read_input(spark, options.data, "asset_pairs")
+    return run_sheet_intake(_start(spark, options), options.landing, pairs)
 
 
 def study(spark: SparkSession, options: Options) -> DataFrame:
     """Run the monthly study of every pair."""
-    names = ("raw_bars", "raw_macro", "supply_exports", "asset_pairs")
-    inputs = (read_input(spark, options.data, name) for name in names)
-    return run_study(Warehouse(spark, options.warehouse), *inputs).findings()
+    inputs = (read_input(spark, options.data, name) for name in ("supply_exports", "asset_pairs"))
+    return study_stored_data(_start(spark, options).warehouse, *inputs).findings()
+
+
+def compare(spark: SparkSession, options: Options) -> DataFrame:
+    """Run the daily study of every pair against equities and the dollar."""
+    warehouse = _start(spark, options).warehouse
+    stored = map(warehouse.read, (tables.RAW_BARS, tables.SHEET_LINES))
+    pairs = read_input(spark, options.data, "asset_pairs")
+    return run_daily_study(warehouse, *stored, pairs).findings
 
 
 def recheck(spark: SparkSession, options: Options) -> DataFrame:
     """Check the raw bars for blank dates and non-positive closes, and log the result."""
-    raw = read_input(spark, options.data, "raw_bars")
-    return recheck_quality(Run(Warehouse(spark, options.warehouse)), raw)
+    run = _start(spark, options)
+    return recheck_quality(run, run.warehouse.read(tables.RAW_BARS))
+
+
+def validate(spark: SparkSession, options: Options) -> DataFrame:
+    """Show where the stored facts are out of step with staging. Changes nothing."""
+    return audit_stored_layers(Warehouse(spark, options.warehouse)).sort("status", "symbol")
+
+
+def sizes(spark: SparkSession, options: Options) -> DataFrame:
+    """Count the rows of every stored table."""
+    return stored_table_sizes(Warehouse(spark, options.warehouse))
+
+
+def inventory(spark: SparkSession, options: Options) -> DataFrame:
+    """List every file under a folder with its size, checksum and arrival time."""
+    return take_inventory(list_landing(spark, options.landing))
+
+
+def ingest(spark: SparkSession, options: Options) -> DataFrame:
+    """Load a file or folder under its own name, given its feed and its symbol or series."""
+    run = Run(Warehouse(spark, options.warehouse))
+    return ingest_source(run, options.path, options.feed, options.key)
 
 
 def load(spark: SparkSession, options: Options) -> None:
-    """Load newly landed price and macro files into the raw layer."""
+    """Load newly landed price, macro and sheet files into the raw layer."""
     warehouse = Warehouse(spark, options.warehouse)
     job = start_file_load(options.landing, warehouse, options.every, options.files_per_batch)
     job.awaitTermination()
@@ -110,10 +168,12 @@ def load(spark: SparkSession, options: Options) -> None:
 def refresh(spark: SparkSession, options: Options) -> None:
     """Bring staging, the fact table and the quality log up to date with new raw bars."""
     warehouse = Warehouse(spark, options.warehouse)
-    folder = options.raw or warehouse.folder(tables.LOADED_BARS)
-    raw = watch_raw_bars(spark, folder, options.files_per_batch)
     calendar = date_dimension(spark, *options.calendar)
-    start_refresh(raw, warehouse, options.every, calendar).awaitTermination()
+    if options.raw:
+        raw = watch_raw_bars(spark, options.raw, options.files_per_batch)
+        start_refresh(raw, warehouse, options.every, calendar).awaitTermination()
+    else:
+        follow_raw_table(warehouse, options.every, calendar).awaitTermination()
 
 
 def sql(spark: SparkSession, options: Options) -> DataFrame:
@@ -146,9 +206,16 @@ COMMANDS: dict[Callable[[SparkSession, Options], DataFrame | None], tuple[str, .
     query: ("name", "--data", "--out"),
     daily: ("--data", "--landing", "--warehouse", "--calendar", "--out"),
     monthly: ("--data", "--landing", "--warehouse", "--out"),
+    platform: ("--data", "--landing", "--warehouse", "--calendar", "--out"),
     audit: ("--data", "--warehouse", "--out"),
+    sheets: ("--data", "--landing", "--warehouse", "--out"),
     study: ("--data", "--warehouse", "--out"),
+    compare: ("--data", "--warehouse", "--out"),
     recheck: ("--data", "--warehouse", "--out"),
+    validate: ("--warehouse", "--out"),
+    sizes: ("--warehouse", "--out"),
+    inventory: ("--landing", "--out"),
+    ingest: ("path", "--feed", "--key", "--warehouse", "--out"),
     load: ("--landing", "--warehouse", "--every", "--files-per-batch"),
     refresh: ("--warehouse", "--raw", "--calendar", "--every", "--files-per-batch"),
     sql: ("statement", "--data", "--warehouse", "--out"),

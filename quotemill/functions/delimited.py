@@ -22,11 +22,6 @@ def split_lines(text: str) -> str:
     return f"if({text} = '', NULL, {lines})"
 
 
-def without_carriage_return(line: str) -> str:
-    """A line that was cut at LF, without the CR of a CRLF ending."""
-    return f"regexp_replace({line}, {_FINAL_CARRIAGE_RETURN}, '')"
-
-
 def without_byte_order_mark(line: str) -> str:
     """A first line without the mark that some editors put in front of it."""
     return f"regexp_replace({line}, {_BYTE_ORDER_MARK}, '')"
@@ -34,7 +29,7 @@ def without_byte_order_mark(line: str) -> str:
 
 def first_line(text: str) -> str:
     """The first line of a text."""
-    return without_carriage_return(f"substring_index({text}, char(10), 1)")
+    return f"regexp_replace(substring_index({text}, char(10), 1), {_FINAL_CARRIAGE_RETURN}, '')"
 
 
 def has_open_quote(line: str) -> str:

@@ -24,7 +24,6 @@ from quotemill.functions.parsing import (
 )
 from quotemill.functions.statistics import settled
 from quotemill.operators.ranking import latest_rows
-from quotemill.operators.spreading import spread_if_small
 from quotemill.schemas import BAR_VALUES, COMPANIONS, LINEAGE, PRICES
 
 # Which version of a bar wins: the greatest by these columns in turn.
@@ -117,7 +116,7 @@ def current_rows(raw: DataFrame, rules: CleaningRules, columns: Sequence[str]) -
     read nor shuffled.
     """
     ranking = rules.ranking[: 1 + max(map(rules.ranking.index, columns), default=-1)]
-    versions = valid_rows(spread_if_small(raw), rules, ranking)
+    versions = valid_rows(raw, rules, ranking)
     # With the day first, the sort mostly compares fixed-width prefixes instead of names.
     key = [rules.day, rules.series]
     best = latest_rows(versions, key, ranking) if ranking else versions.select(*key).distinct()

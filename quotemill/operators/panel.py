@@ -239,6 +239,13 @@ def with_level_correlation(panel: DataFrame, size: int = MONTHS_PER_YEAR) -> Dat
     )
 
 
+def rolling_level_correlation(panel: DataFrame, size: int = MONTHS_PER_YEAR) -> DataFrame:
+    """The legs' ``correlation`` over every full run of ``size`` rows; null if a leg is constant."""
+    numbered = derived(row=f"row_number() {_BY_MONTH}")
+    months = with_level_correlation(panel, size).withColumns(numbered)
+    return months.where(f"row >= {size}").select(*PAIR_MONTH, "correlation")
+
+
 def correlation_stability(signals: DataFrame, size: int = MONTHS_PER_YEAR) -> DataFrame:
     """How far the legs' correlation over ``size`` rows swings, beside the full-period figures."""
     figures = named(

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.dates import month_start
 from quotemill.functions.exact import round_ratio
-from quotemill.functions.expressions import derived, literal, named, ordered, whole
+from quotemill.functions.expressions import derived, label, literal, named, ordered, whole
 from quotemill.functions.statistics import standard_deviation
 from quotemill.operators.cleaning import CLOSE_RULES
+from quotemill.schemas import BAR_KEY, PRICES
 
 # The fact columns whose nulls the layer validation counts.
 CRITICAL_COLUMNS = {
@@ -146,6 +147,44 @@ def validate_layers(raw: DataFrame, staging: DataFrame, fact: DataFrame) -> Data
     )
 
 
+def audit_layers(raw: DataFrame, staging: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per symbol of any layer: its rows in each, and its missing, orphaned and stale facts.
+
+    A fact is stale if its prices or its volume are not those of the staged bar.
+    """
+    values = f"struct({', '.join(PRICES)}, trade_volume)"
+    incomplete = " OR ".join(f"{column} IS NULL" for column in CRITICAL_COLUMNS.values())
+    sides = staging.select(*BAR_KEY, *named(bar=values, is_fact="false", incomplete="false")).union(
+        fact.select(*BAR_KEY, *named(bar=values, is_fact="true", incomplete=incomplete))
+    )
+    days = sides.groupBy(*BAR_KEY).agg(
+        *named(
+            bars="count_if(NOT is_fact)",
+            facts="count_if(is_fact)",
+            incomplete="count_if(incomplete)",
+            differs="min(bar) <> max(bar)",
+        )
+    )
+    counts = {"staging_rows": "sum(bars)", "fact_rows": "sum(facts)"}
+    span = {
+        "earliest": "min(trade_date) FILTER (WHERE facts > 0)",
+        "latest": "max(trade_date) FILTER (WHERE facts > 0)",
+    }
+    faults = {
+        "missing_facts": "count_if(facts = 0)",
+        "orphan_facts": "count_if(bars = 0)",
+        "stale_facts": "count_if(bars > 0 AND facts > 0 AND differs)",
+    }
+    figures = named(**counts, **span, incomplete_facts="sum(incomplete)", **faults)
+    in_step = f"staging_rows = fact_rows AND {' + '.join(faults)} = 0"
+    return (
+        row_counts(raw, "symbol", "raw_rows")
+        .join(days.groupBy("symbol").agg(*figures), "symbol", "full")
+        .fillna(0)
+        .withColumns(derived(status=label((in_step, "OK"), otherwise="MISMATCH")))
+    )
+
+
 def _cleaning_outcome(
     kind: str,
     delivered: DataFrame,

@@ -25,7 +25,7 @@ from quotemill.operators.baskets import correlation_matrix
 from quotemill.operators.pairs import BY_PAIR_DAY, as_leg, join_legs
 from quotemill.operators.profiling import describe_values
 from quotemill.operators.ranking import latest_rows
-from quotemill.schemas import QUOTE_COLUMNS, TREND_FLAGS
+from quotemill.schemas import LINEAGE, QUOTE_COLUMNS, TREND_FLAGS
 
 # The quote columns in which suppliers write zero for "unknown".
 ZERO_MEANS_MISSING = ("rhodium_price",)
@@ -41,15 +41,19 @@ _FINITE_QUOTES = {column: finite(column) for column in QUOTE_COLUMNS}
 
 
 def sheet_days(sheets: DataFrame) -> DataFrame:
-    """One line per symbol and readable date, with null for NaN and the infinities."""
+    """One line per symbol and readable date, with null for NaN and the infinities.
+
+    Lines with a load time and a file name follow those without, in the order of both.
+    """
+    order = [*(column for column in LINEAGE if column in sheets.columns), "line_no"]
     dated = sheets.select(
         "symbol",
-        "line_no",
+        *order,
         *QUOTE_COLUMNS,
         *TREND_FLAGS,
         computed_once(quote_date=parse_date("quote_date")),
     ).where("quote_date IS NOT NULL")
-    days = latest_rows(dated, ["quote_date", "symbol"], ["line_no"])
+    days = latest_rows(dated, ["quote_date", "symbol"], order)
     return days.select("symbol", "quote_date", *named(**_FINITE_QUOTES), *TREND_FLAGS)
 
 
@@ -130,9 +134,10 @@ def describe_quotes(bars: DataFrame, quotes: DataFrame) -> DataFrame:
 def sheet_correlation_matrix(days: DataFrame, bars: DataFrame) -> DataFrame:
     """Per sheet: how the daily returns of its symbol's close and of its quotes correlate.
 
-    Only the days on which all of these series are above zero count.
+    Rhodium is left out: it is mostly stale and often unknown. Only the days on which all other
+    series are above zero count.
     """
-    series = ["close_price", *QUOTE_COLUMNS]
+    series = ["close_price", *(name for name in QUOTE_COLUMNS if name not in ZERO_MEANS_MISSING)]
     closes = bars.select("symbol", *named(quote_date="trade_date"), "close_price")
     changes = {name: change_pct(name, f"lag({name}) {_BY_DAY}") for name in series}
     returns = (

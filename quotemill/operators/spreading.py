@@ -8,9 +8,6 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.expressions import derived, named
 
-SMALL_INPUT_BYTES = 16 * 1024 * 1024
-SPREAD_TASK_BYTES = 128 * 1024
-
 # Far below Spark's own limit, as estimates go by compressed files and miss the rows of generators.
 BROADCAST_LINKS_BYTES = 512 * 1024
 LINKS_PER_SHARD = 32
@@ -21,17 +18,6 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal a small input, such as an hourly batch, evenly to more cores before it is parsed.
-
-    Spark gives a scan task at least 4 MB, which in Parquet can be 200,000 rows to parse while
-    the other cores wait. Larger inputs have tasks enough and are returned as they are.
-    """
-    size = _estimated_bytes(rows)
-    tasks = min(size // SPREAD_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 and size < SMALL_INPUT_BYTES else rows
-
-
 def fan_out(
     series: DataFrame, links: DataFrame, on: Sequence[str], day: str | None = None
 ) -> DataFrame:

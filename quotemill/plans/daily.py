@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame
 from quotemill.functions.expressions import named
 from quotemill.operators import pairs as pair_reports
 from quotemill.operators.calendar import date_dimension
-from quotemill.operators.indicators import daily_fact, drawdown_series, ma_crossovers
-from quotemill.operators.profiling import row_counts, validate_layers
+from quotemill.operators.indicators import drawdown_series, ma_crossovers
+from quotemill.operators.profiling import row_counts
 from quotemill.operators.risk import yearly_volatility
 from quotemill.operators.summaries import annual_summary
 from quotemill.operators.volume import volume_anomalies
 from quotemill.plans import tables
-from quotemill.plans.loading import load_prices
+from quotemill.plans.loading import import_history, load_landing, loaded_rows
 from quotemill.plans.quality_log import audit_quality
 from quotemill.plans.run import Run
-from quotemill.plans.staging import rebuild_staging
+from quotemill.plans.staging import rebuild_fact, rebuild_staging
+from quotemill.plans.validation import validate_stored_layers
 from quotemill.session import run_together
+from quotemill.sources.feeds import PRICE_FEEDS
 from quotemill.sources.warehouse import publish
 
 
@@ -47,25 +49,26 @@ def run_daily(
 ) -> DataFrame:
     """Load, audit, stage, enrich, publish and validate; returns what is stored per symbol.
 
-    The raw layer is every file loaded into the warehouse so far, plus ``history``: raw bars
-    kept elsewhere, which are read in place. ``calendar`` replaces the default date dimension.
-    Running the job again loads no file twice and gives the same result.
+    ``history`` is the raw bars that the raw table starts out with, and ``calendar`` replaces the
+    default date dimension. Running the job again loads no file twice and gives the same result.
     """
     warehouse = run.warehouse
-    loaded = load_prices(run, landing)
-    raw = loaded if history is None else history.unionByName(loaded)
+    import_history(run, tables.RAW_BARS, history)
+    load_landing(run, landing, PRICE_FEEDS.schemas)
+    raw = warehouse.read(tables.RAW_BARS)
     if calendar is None:
         calendar = date_dimension(warehouse.spark)
-    findings, staged, dimension = run_together(
+    findings, _, dimension = run_together(
         warehouse.spark,
         lambda: audit_quality(run, raw),
         lambda: rebuild_staging(warehouse, raw),
         lambda: warehouse.replace(tables.DATE_DIMENSION, calendar),
     )
-    fact = warehouse.replace(tables.DAILY_FACT, daily_fact(staged, dimension))
+    fact = rebuild_fact(warehouse, dimension)
     reports = publish_daily_reports(fact, pairs, dimension)
-    validation = publish("validate_layers", validate_layers(raw, staged, fact))
-    return _closing_summary(validation, loaded, findings, fact, reports["ma_crossovers"], pairs)
+    validation = publish("validate_layers", validate_stored_layers(warehouse))
+    loaded = loaded_rows(warehouse, tables.RAW_BARS)
+    return _closing_summary(validation, loaded, findings, fact, reports, pairs)
 
 
 def _closing_summary(
@@ -73,18 +76,18 @@ def _closing_summary(
     loaded: DataFrame,
     findings: DataFrame,
     fact: DataFrame,
-    crossovers: DataFrame,
+    reports: dict[str, DataFrame],
     pairs: DataFrame,
 ) -> DataFrame:
-    """The pair view has one row per pair and fact row of leg a, so it need not be run to count."""
+    leaders = pairs.select("pair_id", *named(symbol="symbol_a"))
     latest = named(
         last_close="max_by(close_price, trade_date)", last_ma90="max_by(ma90_close, trade_date)"
     )
     counted = {
         "loaded_rows": loaded,
         "high_checks": findings.where("severity = 'HIGH'"),
-        "crossovers": crossovers,
-        "pairs_led": pairs.select(*named(symbol="symbol_a")),
+        "crossovers": reports["ma_crossovers"],
+        "pair_days": reports["daily_pair_view"].join(leaders, "pair_id"),
     }
     summary = validation.join(fact.groupBy("symbol").agg(*latest), "symbol", "left")
     for name, rows in counted.items():
@@ -99,5 +102,5 @@ def _closing_summary(
         "last_close",
         "last_ma90",
         "crossovers",
-        *named(pair_days="pairs_led * fact_rows"),
+        "pair_days",
     )

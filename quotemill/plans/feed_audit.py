@@ -78,3 +78,9 @@ def run_feed_audit(
     )
     symbols = raw_bars.select("symbol").union(sheets.select("symbol")).distinct()
     return FeedAudit(symbols, bars, *results)
+
+
+def audit_stored_feeds(warehouse: Warehouse, pairs: DataFrame) -> FeedAudit:
+    """``run_feed_audit`` over the warehouse's raw bars and sheets."""
+    raw_bars, sheets = warehouse.read(tables.RAW_BARS), warehouse.read(tables.SHEET_LINES)
+    return run_feed_audit(warehouse, raw_bars, sheets, pairs)

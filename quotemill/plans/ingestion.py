@@ -1,63 +1,90 @@
-"""Rebuild raw tables from the whole landing folder, as the first step of the monthly job.
-
-``quotemill.plans.loading`` is the incremental counterpart, which appends only new files.
-"""
+"""Loading as a logged step: by source folder, by raw table, and the supply exports."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from quotemill.functions.expressions import named
-from quotemill.operators.spreading import spread_if_small
+from quotemill.functions.expressions import derived, is_one_of, label, named
 from quotemill.operators.supply import count_cells
 from quotemill.plans import tables
-from quotemill.plans.run import Run, Stored
-from quotemill.session import run_together
-from quotemill.sources.feeds import (
-    EXPORT_FEED,
-    MACRO_FEEDS,
-    PositionalFeeds,
-    raw_rows,
-    read_records,
+from quotemill.plans.loading import LOADED_FEEDS, import_history, load_files, load_landing
+from quotemill.plans.run import OK, WARN, Run, Stored
+from quotemill.sources.feeds import EXPORT_FEED, MACRO_FEEDS
+from quotemill.sources.inputs import literal_rows
+from quotemill.sources.landing import (
+    SOURCES,
+    inspect_files,
+    list_landing,
+    list_sources,
+    read_pieces,
 )
-from quotemill.sources.landing import read_landing
 from quotemill.sources.lines import numbered_lines
 from quotemill.sources.warehouse import Table
 
+_SOURCE = ["feed", "source_key"]
+
+
+def ingest_source(run: Run, path: str, feed: str, source_key: str) -> DataFrame:
+    """``ingest_sources`` for one file or folder."""
+    source = {"feed": feed, "source_key": source_key, "root": path}
+    return ingest_sources(run, literal_rows(run.warehouse.spark, [source], SOURCES))
 
-def landed_rows(
-    run: Run, landing: str, feeds: PositionalFeeds, history: DataFrame | None = None
-) -> DataFrame:
-    """The well-formed landed records after ``history``; rows without a run id get this run's."""
-    records = read_records(run.warehouse.spark, landing, *feeds.schemas)
-    rows = run.claim(raw_rows(records, feeds)).hint("rebalance")
-    return rows if history is None else run.claim(spread_if_small(history)).unionByName(rows)
 
+def ingest_sources(run: Run, sources: DataFrame, feeds: Iterable[str] = LOADED_FEEDS) -> DataFrame:
+    """Load the new files at each ``root``, whatever their names, under its feed and source key.
 
-def landed_export_lines(run: Run, landing: str) -> DataFrame:
-    """The numbered lines of the landed supply exports."""
-    lines = numbered_lines(read_landing(run.warehouse.spark, landing, [EXPORT_FEED]))
-    columns = ("file_name", *named(layout="source_key"), "line_no", "line_text")
-    return count_cells(lines.select(*columns).hint("rebalance"))
+    Returns, and logs, a row for each source that has files there: their number and size, and the
+    records loaded and rejected from that source so far. Without a loaded one its status is WARN.
+    Sources of other ``feeds`` are listed but not loaded.
+    """
+    warehouse, step = run.warehouse, (1, "RAW", "ingest sources")
+    with run.step(*step):
+        load_files(run, list_sources(sources.where(is_one_of("feed", feeds))))
+        totals = {name: f"sum({name})" for name in ("rows_loaded", "lines_rejected")}
+        loaded = warehouse.read(tables.LOAD_HISTORY).groupBy(*_SOURCE).agg(*named(**totals))
+        counted = (
+            list_sources(sources)
+            .groupBy(*_SOURCE)
+            .agg(*named(file_count="count(*)", size_bytes="sum(size_bytes)"))
+            .join(loaded, _SOURCE, "left")
+            .fillna(0, [*totals])
+            .withColumns(derived(status=label(("rows_loaded > 0", OK), otherwise=WARN)))
+        )
+        report = warehouse.replace(tables.SOURCE_COUNTS, counted)
+        entries = named(
+            object_name="concat(feed, '/', source_key)",
+            rows_in="rows_loaded + lines_rejected",
+            rows_out="rows_loaded",
+            rows_dropped="lines_rejected",
+            message="concat(file_count, ' files')",
+        )
+        run.log(*step, report.select(*entries, "status"))
+    return report
 
 
-def ingest(run: Run, contents: Mapping[Table, DataFrame]) -> list[Stored]:
-    """Store raw tables and log their row counts, with a warning for an empty one."""
+def ingest_landing(
+    run: Run, landing: str, feeds: Iterable[str], histories: Mapping[Table, DataFrame | None]
+) -> list[Stored]:
+    """Bring raw tables up to date and log their row counts, with a warning for an empty one."""
     with run.step(1, "RAW", "ingest") as step:
-        writes = (partial(step.store, table, rows) for table, rows in contents.items())
-        return run_together(run.warehouse.spark, *writes)
+        for table, history in histories.items():
+            import_history(run, table, history)
+        load_landing(run, landing, feeds)
+        return [step.count(table) for table in histories]
 
 
 def ingest_macro(run: Run, landing: str) -> DataFrame:
     """Ingest only the macro files; returns the raw table."""
-    (stored,) = ingest(run, {tables.RAW_MACRO: landed_rows(run, landing, MACRO_FEEDS)})
+    (stored,) = ingest_landing(run, landing, MACRO_FEEDS.schemas, {tables.RAW_MACRO: None})
     return stored.rows
 
 
 def ingest_exports(run: Run, landing: str) -> DataFrame:
-    """Ingest only the supply exports; returns the table of their lines."""
-    (stored,) = ingest(run, {tables.EXPORT_LINES: landed_export_lines(run, landing)})
-    return stored.rows
+    """Store the numbered lines of the supply exports, which restate all years and so replace."""
+    with run.step(1, "RAW", "ingest") as step:
+        files = inspect_files(list_landing(run.warehouse.spark, landing, [EXPORT_FEED]))
+        columns = ("file_name", *named(layout="source_key"), "line_no", "line_text")
+        lines = numbered_lines(read_pieces(files)).select(*columns).hint("rebalance")
+        return step.store(tables.EXPORT_LINES, count_cells(lines)).rows

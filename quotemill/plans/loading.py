@@ -1,61 +1,120 @@
-"""Load landed files into the raw layer, each exactly once.
+"""Load files into the raw layer, which all jobs share, each exactly once.
 
-A file is known by its source key, name and arrival time. Every target table takes only the
-files that it does not hold yet, so a load can be repeated, or resumed after a stop at any
-point, without a separate record of progress that could disagree with the data.
+A delivery is known by its feed, source key, name, stamp and content, so touching, copying or
+restoring a file does not load it again. A load first enters its files in a small ledger, then
+writes every table under one tag, the load history last. One that stopped halfway is finished from
+the ledger by the next. A file that the ledger has with its size and time is not even opened.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import datetime
+import uuid
+from collections.abc import Callable, Collection, Iterable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import literal, named
+from quotemill.functions.expressions import derived, is_one_of, named, ordered
 from quotemill.plans import tables
 from quotemill.plans.run import Run
-from quotemill.session import run_together
-from quotemill.sources.feeds import (
-    MACRO_FEEDS,
-    PRICE_FEEDS,
-    PositionalFeeds,
-    raw_rows,
-    rejected_records,
-    split_records,
-)
-from quotemill.sources.landing import FILE_IDENTITY, read_landing
-from quotemill.sources.warehouse import Table
+from quotemill.session import cached, run_together
+from quotemill.sources import feeds
+from quotemill.sources.feeds import MACRO_FEEDS, PRICE_FEEDS, SHEET_FEED, VENDOR_FEED
+from quotemill.sources.landing import FILE_IDENTITY, inspect_files, list_landing, read_pieces
+from quotemill.sources.warehouse import Table, Warehouse
+
+# The tag of the rows that a raw table starts out with.
+HISTORY = "history"
+
+_SIGHTING = ["feed", "source_key", "path", "size_bytes", "modified_at"]
+_DELIVERY = ["feed", "source_key", "file_name", "stamp", "checksum"]
 
-RAW_TABLES = {tables.LOADED_BARS: PRICE_FEEDS, tables.LOADED_MACRO: MACRO_FEEDS}
 
+class _Target(NamedTuple):
+    table: Table
+    feeds: Collection[str]
+    rows_of: Callable[[DataFrame], DataFrame]
+
+
+_TARGETS = (
+    _Target(tables.RAW_BARS, PRICE_FEEDS.schemas, partial(feeds.raw_rows, feeds=PRICE_FEEDS)),
+    _Target(tables.RAW_MACRO, MACRO_FEEDS.schemas, partial(feeds.raw_rows, feeds=MACRO_FEEDS)),
+    _Target(tables.VENDOR_BARS, [VENDOR_FEED], feeds.vendor_bars),
+    _Target(tables.SHEET_LINES, [SHEET_FEED], feeds.quote_sheets),
+)
+LOADED_FEEDS = tuple(feed for target in _TARGETS for feed in target.feeds)
 
-def _append_new_files(
-    run: Run, table: Table, rows: DataFrame, key: str, arrival: str, since: datetime | None
-) -> DataFrame:
-    """Append the rows of the files that ``table`` lacks, in well-sized output files.
 
-    If none of them arrived before ``since``, older parts of the table need not be read.
+def import_history(run: Run, table: Table, rows: DataFrame | None) -> None:
+    """Start a raw table with rows that were kept elsewhere. Only the first call copies anything.
+
+    Rows without a run id get this run's.
     """
-    if run.warehouse.exists(table):
-        held = run.warehouse.read(table)
-        if since is not None:
-            held = held.where(f"{arrival} >= {literal(since)} OR {arrival} IS NULL")
-        files = held.select(*named(_key=key, _name="file_name", _arrival=arrival)).distinct()
-        same_file = f"{key} = _key AND file_name = _name AND {arrival} <=> _arrival"
-        rows = rows.join(files, F.expr(same_file), "left_anti")
-    return run.warehouse.append(table, run.claim(rows).hint("rebalance"))
+    if rows is not None:
+        run.warehouse.append(table, run.claim(rows), HISTORY)
+
+
+def loaded_rows(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The rows of a raw table that came from files."""
+    return warehouse.read_tagged(table, {*warehouse.tags(table)} - {HISTORY})
+
+
+def quarantine(run: Run, records: DataFrame, tag: str | None = None) -> DataFrame:
+    """Set the malformed ``records`` aside, and return them."""
+    return _append(run, tables.QUARANTINE, feeds.rejected_records(records), tag)
 
 
-def quarantine(run: Run, records: DataFrame, since: datetime | None = None) -> DataFrame:
-    """Set the malformed ``records`` aside; returns those that are new."""
-    rejects = rejected_records(records)
-    return _append_new_files(run, tables.QUARANTINE, rejects, "source_key", "landed_at", since)
+def load_landing(run: Run, landing: str, wanted: Iterable[str] = LOADED_FEEDS) -> None:
+    """Load the new files of some feeds in a landing folder."""
+    load_files(run, list_landing(run.warehouse.spark, landing, wanted))
 
 
-def load_history(files: DataFrame, records: DataFrame) -> DataFrame:
+def load_files(run: Run, listed: DataFrame) -> None:
+    """Load those of the listed files that are new. Files of unknown feeds are passed over."""
+    warehouse = run.warehouse
+    unseen = listed.where(is_one_of("feed", LOADED_FEEDS))
+    if begun := warehouse.tags(tables.FILE_LEDGER):
+        if begun[-1] not in warehouse.tags(tables.LOAD_HISTORY):
+            _carry_out(run, warehouse.read_tagged(tables.FILE_LEDGER, begun[-1:]), begun[-1])
+        unseen = unseen.join(warehouse.read(tables.FILE_LEDGER), _SIGHTING, "left_anti")
+        if unseen.isEmpty():
+            return
+
+    known = warehouse.read(tables.FILE_LEDGER).where("is_new").selectExpr(*_DELIVERY, "1 AS known")
+    is_first = f"row_number() {ordered(', '.join(_DELIVERY), 'landed_at, path')} = 1"
+    entries = (
+        inspect_files(unseen)
+        .join(known, _DELIVERY, "left")
+        .withColumns(derived(is_new=f"known IS NULL AND {is_first}"))
+        .drop("known")
+    )
+    tag = f"load-{uuid.uuid4().hex}"
+    _carry_out(run, warehouse.append(tables.FILE_LEDGER, entries, tag), tag)
+
+
+def _append(run: Run, table: Table, rows: DataFrame, tag: str | None) -> DataFrame:
+    return run.warehouse.append(table, run.claim(rows).hint("rebalance"), tag)
+
+
+def _carry_out(run: Run, entries: DataFrame, tag: str) -> None:
+    """Split the new files' lines once, and write the tables that get any of them."""
+    files = entries.where("is_new")
+    with cached(feeds.split_records(read_pieces(files), LOADED_FEEDS)) as records:
+        accepted_feed = records.selectExpr("if(reason IS NULL, feed, NULL)")
+        outcomes = {feed for (feed,) in accepted_feed.distinct().collect()}
+        writes = [
+            partial(_append, run, table, rows_of(records), tag)
+            for table, own_feeds, rows_of in _TARGETS
+            if outcomes.intersection(own_feeds)
+        ]
+        if None in outcomes:
+            writes.append(partial(quarantine, run, records, tag))
+        run_together(run.warehouse.spark, *writes)
+        run.warehouse.append(tables.LOAD_HISTORY, run.claim(_history(files, records)), tag)
+
+
+def _history(files: DataFrame, records: DataFrame) -> DataFrame:
     """One row per file with the numbers of its loaded and rejected records."""
     outcomes = records.select(*FILE_IDENTITY, *named(loaded="reason IS NULL"))
     return (
@@ -63,30 +122,3 @@ def load_history(files: DataFrame, records: DataFrame) -> DataFrame:
         .groupBy(*FILE_IDENTITY)
         .agg(*named(rows_loaded="count_if(loaded)", lines_rejected="count_if(NOT loaded)"))
     )
-
-
-def load_files(
-    run: Run,
-    files: DataFrame,
-    targets: Mapping[Table, PositionalFeeds] = RAW_TABLES,
-    keep_history: bool = False,
-) -> None:
-    """Append the files' records to the raw ``targets`` and their rejects to the quarantine."""
-    records = split_records(files)
-    is_first_load = not any(map(run.warehouse.exists, targets))
-    since = None if is_first_load else files.selectExpr("min(landed_at)").first()[0]
-    append = partial(_append_new_files, run, since=since)
-    writes = [partial(quarantine, run, records, since)]
-    for table, feeds in targets.items():
-        writes.append(partial(append, table, raw_rows(records, feeds), feeds.key, "loaded_at"))
-    if keep_history:
-        history = load_history(files, records)
-        writes.append(partial(append, tables.LOAD_HISTORY, history, "source_key", "landed_at"))
-    run_together(run.warehouse.spark, *writes)
-
-
-def load_prices(run: Run, landing: str) -> DataFrame:
-    """Load the new price files of a landing folder; returns all rows loaded so far."""
-    files = read_landing(run.warehouse.spark, landing, PRICE_FEEDS.schemas)
-    load_files(run, files, {tables.LOADED_BARS: PRICE_FEEDS})
-    return run.warehouse.read(tables.LOADED_BARS)

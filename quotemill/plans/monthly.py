@@ -15,11 +15,11 @@ from quotemill.operators.events import event_impact
 from quotemill.operators.inference import REJECTED
 from quotemill.operators.runs import latest_run_steps, run_health
 from quotemill.plans import tables
-from quotemill.plans.ingestion import ingest, landed_export_lines, landed_rows
+from quotemill.plans.ingestion import ingest_exports, ingest_landing
 from quotemill.plans.run import OK, WARN, Run, Stored, replace_all
 from quotemill.session import run_together
-from quotemill.sources.feeds import EXPORT_FEED, MACRO_FEEDS, PRICE_FEEDS
-from quotemill.sources.landing import empty_files
+from quotemill.sources.feeds import EXPORT_FEED, POSITIONAL_SCHEMAS
+from quotemill.sources.landing import list_landing
 from quotemill.sources.warehouse import Warehouse, publish
 
 MIN_OVERLAP_MONTHS = 24
@@ -27,7 +27,7 @@ MIN_OVERLAP_MONTHS = 24
 
 @dataclass(frozen=True)
 class MonthlyInputs:
-    """What the job reads. The two histories are raw rows that the landed files extend."""
+    """What the job reads. The two histories are the rows that the raw tables start out with."""
 
     landing: str
     pairs: DataFrame
@@ -86,15 +86,13 @@ def resample_and_report(run: Run, inputs: MonthlyInputs) -> tuple[DataFrame, Dat
     warehouse = run.warehouse
     with run.step(4, "CLEAN", "resample and report"):
         closes, observations = warehouse.read(tables.CLOSES), warehouse.read(tables.OBSERVATIONS)
-        lines = warehouse.read(tables.EXPORT_LINES)
-        empty_exports = empty_files(warehouse.spark, inputs.landing, [EXPORT_FEED])
         report = profiling.cleaning_report(
             raw_bars=warehouse.read(tables.RAW_BARS),
             closes=closes,
             raw_macro=warehouse.read(tables.RAW_MACRO),
             observations=observations,
-            export_files=lines.select("file_name").union(empty_exports.select("file_name")),
-            export_lines=lines,
+            export_files=list_landing(warehouse.spark, inputs.landing, [EXPORT_FEED]),
+            export_lines=warehouse.read(tables.EXPORT_LINES),
             supply=warehouse.read(tables.MONTHLY_SUPPLY),
         )
         contents = {
@@ -177,17 +175,13 @@ def publish_monthly_reports(warehouse: Warehouse, pairs: DataFrame) -> dict[str,
 def run_monthly(run: Run, inputs: MonthlyInputs) -> DataFrame:
     """Run all steps and publish the executive views; returns this run's log.
 
-    Running the job again replaces every table but the run log, which only grows.
+    Running the job again adds only new files to the raw tables, replaces the tables derived from
+    them and extends the run log.
     """
     warehouse, landing, pairs = run.warehouse, inputs.landing, inputs.pairs
-    with run.step(1, "RAW", "read landing folder"):
-        delivered = {
-            tables.RAW_BARS: landed_rows(run, landing, PRICE_FEEDS, inputs.bar_history),
-            tables.RAW_MACRO: landed_rows(run, landing, MACRO_FEEDS, inputs.macro_history),
-            tables.EXPORT_LINES: landed_export_lines(run, landing),
-        }
-    raw_bars, raw_macro, lines = ingest(run, delivered)
-    annual_supply, monthly_supply = build_supply(run, lines.rows)
+    histories = {tables.RAW_BARS: inputs.bar_history, tables.RAW_MACRO: inputs.macro_history}
+    raw_bars, raw_macro = ingest_landing(run, landing, POSITIONAL_SCHEMAS, histories)
+    annual_supply, monthly_supply = build_supply(run, ingest_exports(run, landing))
     profile_raw(run, raw_bars.rows)
     clean(run, raw_bars, raw_macro)
     prices, macro = resample_and_report(run, inputs)

@@ -41,6 +41,10 @@ class Entry:
     rows_out: int | None = None
     rows_dropped: int | None = None
 
+    def record(self, rows: int) -> None:
+        """Note how many rows the object has, with a warning if there are none."""
+        self.rows_out, self.status, self.message = rows, OK if rows else WARN, f"{rows} rows stored"
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -74,9 +78,15 @@ class Step:
         counters = {name: f"count_if({condition})" for name, condition in counted.items()}
         observed = rows.observe(seen, *named(rows="count(*)", **counters))
         stored = Stored(self.warehouse.replace(table, observed), seen.get, entry)
-        entry.rows_out = stored.count
-        entry.status = OK if stored.count else WARN
-        entry.message = f"{stored.count} rows stored"
+        entry.record(stored.count)
+        return stored
+
+    def count(self, table: Table) -> Stored:
+        """Log a table that is stored already, just as ``store`` would."""
+        rows = self.warehouse.read(table)
+        stored = Stored(rows, {"rows": rows.count()}, Entry(table.name))
+        stored.entry.record(stored.count)
+        self.entries.append(stored.entry)
         return stored
 
 
@@ -112,19 +122,21 @@ class Run:
             raise
         finally:
             if step.entries:
-                self._log(number, layer, name, step.entries)
-
-    def _log(self, number: int, layer: str, name: str, entries: list[Entry]) -> None:
-        common = {
-            "run_id": self.id,
-            "run_started": self.started,
-            "step_no": number,
-            "layer": layer,
-            "step_name": name,
-            "logged_at": _now(),
-        }
-        rows = [{**common, **vars(entry)} for entry in entries]
-        self.warehouse.append(RUN_LOG, literal_rows(self.warehouse.spark, rows, RUN_LOG.schema))
+                entries = [*map(vars, step.entries)]
+                rows = literal_rows(self.warehouse.spark, entries, RUN_LOG.schema)
+                self.log(number, layer, name, rows)
+
+    def log(self, number: int, layer: str, name: str, entries: DataFrame) -> None:
+        """Append rows with the columns of ``Entry`` to the run log, as a step of this run."""
+        common = derived(
+            run_id=literal(self.id),
+            run_started=literal(self.started),
+            step_no=f"{number}L",
+            layer=literal(layer),
+            step_name=literal(name),
+            logged_at=literal(_now()),
+        )
+        self.warehouse.append(RUN_LOG, entries.withColumns(common))
 
     def logged(self) -> DataFrame:
         """This run's rows of the run log."""

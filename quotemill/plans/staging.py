@@ -1,16 +1,32 @@
-"""Maintain the staging and fact tables: rebuild them, or apply a batch of new raw rows."""
+"""Maintain the staging and fact tables: rebuild them, or apply a batch of new raw rows.
+
+Both are partitioned by trade month, so a batch opens only the months in and around its bars.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quotemill.operators.cleaning import stage_bars, type_bars
-from quotemill.operators.indicators import changed_facts
+from quotemill.functions.expressions import derived, named, trailing
+from quotemill.operators.cleaning import stage_bars
+from quotemill.operators.indicators import AVERAGE_SIZES, changed_facts, daily_fact
 from quotemill.operators.merging import merge_changes
 from quotemill.operators.profiling import row_counts
 from quotemill.plans import tables
+from quotemill.plans.run import replace_all
 from quotemill.schemas import BAR_KEY
-from quotemill.sources.warehouse import Table, Warehouse
+from quotemill.session import cached
+from quotemill.sources.warehouse import MONTH, Table, Warehouse, month_number
+
+_SYMBOL_MONTH = ["symbol", MONTH]
+
+
+def _with_month(bars: DataFrame) -> DataFrame:
+    return bars.withColumns(derived(**{MONTH: month_number("trade_date")}))
+
+
+def _bars_per_month(bars: DataFrame) -> DataFrame:
+    return _with_month(bars).groupBy(*_SYMBOL_MONTH).agg(*named(bars="count(*)"))
 
 
 def rebuild_staging(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -18,6 +34,16 @@ def rebuild_staging(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return warehouse.replace(tables.STAGED_BARS, stage_bars(raw))
 
 
+def rebuild_fact(warehouse: Warehouse, dimension: DataFrame) -> DataFrame:
+    """Create or replace the fact table from all of staging, with the counts that refreshes need."""
+    staged = warehouse.read(tables.STAGED_BARS)
+    contents = {
+        tables.DAILY_FACT: daily_fact(staged, dimension),
+        tables.MONTHLY_BAR_COUNTS: _bars_per_month(staged),
+    }
+    return replace_all(warehouse, contents)[0]
+
+
 def report_staging_counts(warehouse: Warehouse) -> DataFrame:
     """Store the number of staged bars per symbol."""
     counts = row_counts(warehouse.read(tables.STAGED_BARS), "symbol", "staging_rows")
@@ -32,11 +58,12 @@ def copy_staging(warehouse: Warehouse, copy: Table = tables.STAGED_BARS_COPY) ->
 def merge_into_staging(warehouse: Warehouse, raw: DataFrame, tag: str | None = None) -> DataFrame:
     """Merge new raw rows, however late, into staging; returns the bars inserted or updated.
 
-    Only the stored bars that the rows name take part, and only changed bars are written.
+    The rows are parsed once. Only their months are read, and only changed bars are written.
     """
-    named_bars = type_bars(raw).select(*BAR_KEY)
-    stored = warehouse.read(tables.STAGED_BARS, matching=named_bars.distinct())
-    return warehouse.upsert(tables.STAGED_BARS, merge_changes(stored, stage_bars(raw)), tag)
+    with cached(stage_bars(raw)) as bars:
+        named_bars = _with_month(bars).select(*BAR_KEY, MONTH)
+        stored = warehouse.read(tables.STAGED_BARS, matching=named_bars)
+        return warehouse.upsert(tables.STAGED_BARS, merge_changes(stored, bars), tag)
 
 
 def refresh_fact(
@@ -44,8 +71,31 @@ def refresh_fact(
 ) -> DataFrame:
     """Bring the fact table in line with the ``changed`` bars of staging.
 
-    A changed close also moves the averages after it. So the touched symbols are recomputed, and
-    the rows within reach of a change are written. Other symbols are left alone.
+    A changed close moves the averages of the 89 bars after it, and these need the 89 before it.
+    A table of each symbol's bars per month tells which months hold them, however sparse it is.
     """
-    history = warehouse.read(tables.STAGED_BARS, matching=changed.select("symbol").distinct())
-    return warehouse.upsert(tables.DAILY_FACT, changed_facts(history, changed, dimension), tag)
+    touched = _with_month(changed).select(*_SYMBOL_MONTH).distinct()
+    is_counted = warehouse.exists(tables.MONTHLY_BAR_COUNTS)
+    recounted = warehouse.read(tables.STAGED_BARS, matching=touched if is_counted else None)
+    warehouse.upsert(tables.MONTHLY_BAR_COUNTS, _bars_per_month(recounted), tag)
+
+    counts = warehouse.read(tables.MONTHLY_BAR_COUNTS, matching=changed.select("symbol").distinct())
+    with cached(_months_in_reach(counts, touched, max(AVERAGE_SIZES) - 1)) as months:
+        nearby = warehouse.read(tables.STAGED_BARS, matching=months)
+        return warehouse.upsert(tables.DAILY_FACT, changed_facts(nearby, changed, dimension), tag)
+
+
+def _months_in_reach(counts: DataFrame, touched: DataFrame, reach: int) -> DataFrame:
+    """The touched months, and those with fewer than ``reach`` bars between them and one."""
+    forwards, backwards = trailing("symbol", MONTH), trailing("symbol", f"{MONTH} DESC")
+    gaps = derived(
+        since=f"so_far - bars - max(if(is_touched, so_far, NULL)) {forwards}",
+        until=f"min(if(is_touched, so_far - bars, NULL)) {backwards} - so_far",
+    )
+    return (
+        counts.join(touched.withColumns(derived(is_touched="true")), _SYMBOL_MONTH, "left")
+        .withColumns(derived(so_far=f"sum(bars) {forwards}"))
+        .withColumns(gaps)
+        .where(f"least(since, until) < {reach}")
+        .select(*_SYMBOL_MONTH)
+    )

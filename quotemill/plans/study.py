@@ -18,7 +18,6 @@ from quotemill.operators.hypotheses import (
     run_small_sample_tests,
 )
 from quotemill.operators.profiling import cleaning_report
-from quotemill.operators.spreading import spread_if_small
 from quotemill.plans import tables
 from quotemill.plans.run import replace_all
 from quotemill.sources.lines import numbered_lines
@@ -40,6 +39,10 @@ class Study:
         """The pairs whose months the dollar index or the stress index does not cover at all."""
         return self.coverage.where("dxy_months = 0 OR vix_months = 0")
 
+    def correlations(self) -> DataFrame:
+        """Each pair's level and return correlations, and how far the rolling one swings."""
+        return panel.correlation_stability(self.signals)
+
     def findings(self) -> DataFrame:
         """One row per pair whose legs share a month, with or without macro data."""
         changes = {
@@ -57,11 +60,10 @@ class Study:
         }
         clusters = self.month_groups.groupBy("pair_id", "pc1_ratio", "pc2_ratio", "cluster_id")
         groups = clusters.agg(*named(size="count(*)")).groupBy("pair_id", "pc1_ratio", "pc2_ratio")
-        correlations = panel.correlation_stability(self.signals)
         covered = self.coverage.select("pair_id", "price_months", "dxy_months", "vix_months")
         table = covered.join(trends, "pair_id")
         for figures in (
-            correlations.select("pair_id", "level_corr", "return_corr"),
+            self.correlations().select("pair_id", "level_corr", "return_corr"),
             self.group_tests.groupBy("pair_id").agg(*named(**p_values)),
             self.link_tests.select("pair_id", *named(link_verdict="verdict")),
             groups.agg(*named(largest_cluster_months="max(size)")),
@@ -78,7 +80,7 @@ def run_study(
     pairs: DataFrame,
 ) -> Study:
     """Clean the inputs once, build the signals, and set up every analysis on top of them."""
-    lines = numbered_lines(spread_if_small(exports))
+    lines = numbered_lines(exports)
     closes, observations, annual = replace_all(
         warehouse,
         {
@@ -112,3 +114,9 @@ def run_study(
         group_tests=run_small_sample_tests(pairs, monthly=signals, annual=annual_panel),
         link_tests=return_link_test(pairs, signals),
     )
+
+
+def study_stored_data(warehouse: Warehouse, exports: DataFrame, pairs: DataFrame) -> Study:
+    """``run_study`` over the warehouse's raw bars and macro series."""
+    raw_bars, raw_macro = warehouse.read(tables.RAW_BARS), warehouse.read(tables.RAW_MACRO)
+    return run_study(warehouse, raw_bars, raw_macro, exports, pairs)

@@ -1,16 +1,19 @@
 """The tables that the jobs keep, by layer."""
 
+from dataclasses import replace
+
 from quotemill import schemas
-from quotemill.sources.warehouse import Table
+from quotemill.sources.warehouse import MONTH, Table
 
-LOADED_BARS = Table("raw", "loaded_bars", schema=schemas.RAW_BARS)
-LOADED_MACRO = Table("raw", "loaded_macro", schema=schemas.RAW_MACRO)
-RAW_BARS = Table("raw", "raw_bars", schema=schemas.RAW_BARS)
-RAW_MACRO = Table("raw", "raw_macro", schema=schemas.RAW_MACRO)
+RAW_BARS = Table("raw", "raw_bars", schema=schemas.RAW_BARS, followed=True)
+RAW_MACRO = Table("raw", "raw_macro", schema=schemas.RAW_MACRO, followed=True)
+VENDOR_BARS = Table("raw", "vendor_bars", schema=schemas.VENDOR_BARS, followed=True)
+SHEET_LINES = Table("raw", "quote_sheets", schema=schemas.SHEET_LINES, followed=True)
 EXPORT_LINES = Table("raw", "number_export_lines")
 
-STAGED_BARS = Table("staging", "daily_bars", schemas.BAR_KEY, schemas.STAGED_BARS)
-STAGED_BARS_COPY = Table("staging", "daily_bars_dev", schemas.BAR_KEY, schemas.STAGED_BARS)
+STAGED_BARS = Table("staging", "daily_bars", schemas.BAR_KEY, schemas.STAGED_BARS, "trade_date")
+STAGED_BARS_COPY = replace(STAGED_BARS, name="daily_bars_dev")
+MONTHLY_BAR_COUNTS = Table("staging", "monthly_bar_counts", ("symbol", MONTH))
 
 CLOSES = Table("clean", "clean_closes")
 OBSERVATIONS = Table("clean", "clean_macro_observations")
@@ -23,20 +26,22 @@ SHEET_DAYS = Table("clean", "sheet_days")
 QUOTES = Table("clean", "sheet_quotes_long")
 
 DATE_DIMENSION = Table("analytics", "date_dimension")
-DAILY_FACT = Table(
-    "analytics", "daily_fact", schemas.BAR_KEY, schemas.DAILY_FACT, partition_by=("year",)
-)
+DAILY_FACT = Table("analytics", "daily_fact", schemas.BAR_KEY, schemas.DAILY_FACT, "trade_date")
 PANEL = Table("analytics", "monthly_panel")
 SIGNALS = Table("analytics", "market_signals")
 REGIME_PROFILE = Table("analytics", "volatility_regime_profile")
 SCORECARD = Table("analytics", "hypothesis_scorecard")
 RECOMMENDATIONS = Table("analytics", "recommendations")
 FEATURES = Table("analytics", "month_features")
+STUDIED_CLOSES = Table("analytics", "studied_closes")
+ASSET_DAYS = Table("analytics", "asset_days")
 
 RUN_LOG = Table("audit", "run_log", schema=schemas.RUN_LOG)
 QUALITY_LOG = Table("audit", "quality_log", schema=schemas.QUALITY_LOG)
 QUALITY_TALLIES = Table("audit", "quality_tallies", ("stream_id", "symbol"))
 QUARANTINE = Table("audit", "quarantine", schema=schemas.QUARANTINE)
+FILE_LEDGER = Table("audit", "file_ledger", schema=schemas.FILE_LEDGER)
+SOURCE_COUNTS = Table("audit", "source_counts")
 LOAD_HISTORY = Table("audit", "load_history", schema=schemas.LOAD_HISTORY)
 STAGING_COUNTS = Table("audit", "staging_counts")
 RAW_PROFILE = Table("audit", "profile_raw_bars")

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators import profiling, quality, runs, sheets
+from quotemill.operators import profiling, quality, resampling, runs, sheets
+from quotemill.operators.calendar import date_dimension
 from quotemill.operators.cleaning import flag_outliers
-from quotemill.operators.indicators import with_moving_averages
-from quotemill.operators.spreading import spread_if_small
-from quotemill.plans import loading, tables
+from quotemill.operators.supply import spread_over_months
+from quotemill.plans import loading, staging, tables, validation
 from quotemill.plans.feed_audit import run_feed_audit
 from quotemill.plans.quality_log import audit_quality
-from quotemill.plans.run import Run
+from quotemill.plans.run import Run, replace_all
 from quotemill.queries.market import Market
 from quotemill.sources.feeds import split_records
 from quotemill.sources.warehouse import Warehouse
@@ -19,7 +19,7 @@ from quotemill.sources.warehouse import Warehouse
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines that file loads skip, with place and reason, for suppliers to resend."""
-    files = spread_if_small(Market(spark, data_dir).table("landed_files"))
+    files = Market(spark, data_dir).table("landed_files")
     rejects = loading.quarantine(Run(Warehouse(spark)), split_records(files))
     return rejects.select("file_name", "line_no", "feed", "reason", "line_text")
 
@@ -41,27 +41,43 @@ def approx_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.load_profile(Market(spark, data_dir).raw_bars)
 
 
+def _stored_bar_layers(market: Market) -> Run:
+    """A run on a new warehouse that holds the raw, staging and fact tables."""
+    run = Run(Warehouse(market.spark))
+    loading.import_history(run, tables.RAW_BARS, market.raw_bars)
+    staging.rebuild_staging(run.warehouse, run.warehouse.read(tables.RAW_BARS))
+    staging.rebuild_fact(run.warehouse, date_dimension(market.spark))
+    return run
+
+
 def validate_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile each symbol's row counts across the raw, staging and fact layers."""
-    market = Market(spark, data_dir)
-    staged = market.bars("close_price", "trade_volume")
-    return profiling.validate_layers(market.raw_bars, staged, with_moving_averages(staged))
+    """Store the raw, staging and fact layers, and reconcile each symbol's rows across them."""
+    return validation.validate_stored_layers(_stored_bar_layers(Market(spark, data_dir)).warehouse)
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of every table on the way from raw text to monthly series."""
+    """Store every raw, staging and clean table and the fact table, and count the rows of each."""
     market = Market(spark, data_dir)
-    return profiling.table_sizes(
-        {
-            ("raw", "raw_bars"): market.raw_bars,
-            ("raw", "raw_macro"): market.table("raw_macro"),
-            ("raw", "export_lines"): market.export_lines,
-            ("staging", "daily_bars"): market.bars(),
-            ("clean", "closes"): market.close_dates,
-            ("clean", "macro_observations"): market.observation_dates,
-            ("clean", "monthly_supply"): market.monthly_supply,
-        }
-    )
+    run = _stored_bar_layers(market)
+    loading.import_history(run, tables.RAW_MACRO, market.table("raw_macro"))
+    loading.import_history(run, tables.SHEET_LINES, market.table("quote_sheets"))
+    cleaned = {
+        tables.CLOSES: market.closes,
+        tables.OBSERVATIONS: market.observations,
+        tables.ANNUAL_SUPPLY: market.annual_supply,
+        tables.SHEET_DAYS: market.sheet_days,
+        tables.EXPORT_LINES: market.export_lines.drop("header"),
+        tables.EVENTS: market.table("market_events"),
+    }
+    closes, observations, annual, days, *_ = replace_all(run.warehouse, cleaned)
+    reshaped = {
+        tables.MONTHLY_PRICES: resampling.monthly_price_stats(closes),
+        tables.MONTHLY_MACRO: resampling.monthly_macro_stats(observations),
+        tables.MONTHLY_SUPPLY: spread_over_months(annual),
+        tables.QUOTES: sheets.quotes_long(days),
+    }
+    replace_all(run.warehouse, reshaped)
+    return validation.stored_table_sizes(run.warehouse)
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,8 +46,7 @@ def correlation_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_level_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each pair's monthly mean prices over every full run of 12 months."""
-    months = panel.with_level_correlation(Market(spark, data_dir).leg_returns)
-    return months.where("correlation IS NOT NULL").select(*panel.PAIR_MONTH, "correlation")
+    return panel.rolling_level_correlation(Market(spark, data_dir).leg_returns)
 
 
 def monthly_return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

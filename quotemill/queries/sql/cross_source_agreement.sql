@@ -12,5 +12,5 @@ SELECT pair_id, count(x) AS days_compared,
     if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS correlation,
     count(*) FILTER (greatest(x, y) > 0.01 AND least(x, y) < -0.01) AS opposite_days
 FROM asset_pairs LEFT JOIN moves USING (pair_id)
-WHERE symbol_a IN (SELECT symbol FROM quote_sheets)
+WHERE symbol_a IN (SELECT symbol FROM delivered_sheets)
 GROUP BY pair_id

@@ -20,7 +20,7 @@ SELECT symbol, coalesce(bar_days, 0) AS bar_days, coalesce(unknown_volumes, 0) A
     coalesce(found['WEEKEND'], 0)::BIGINT AS weekend_days,
     coalesce(found['GAP'], 0)::BIGINT AS calendar_gaps,
     empty_cells, duplicate_rows, non_positive_quotes, rhodium_repairs, opposite_days
-FROM (SELECT symbol FROM delivered_bars UNION SELECT symbol FROM quote_sheets)
+FROM (SELECT symbol FROM delivered_bars UNION SELECT symbol FROM delivered_sheets)
 LEFT JOIN bars USING (symbol)
 LEFT JOIN findings USING (symbol)
 LEFT JOIN sheet_audit USING (symbol)

@@ -2,4 +2,4 @@
 SELECT symbol, line_no, quote_date,
     if(isfinite(COLUMNS('^(.*_price|.*_close)$')), COLUMNS('^(.*_price|.*_close)$'), NULL) AS '\1',
     euro_trend, oil_future_trend
-FROM quote_sheets
+FROM delivered_sheets

@@ -6,8 +6,8 @@ WITH complete AS (
         UNION ALL
         SELECT symbol, trade_date, 'close_price', close_price FROM stage_daily_bars
     )
-    WHERE quote_value > 0
-    QUALIFY count(*) OVER (PARTITION BY symbol, quote_date) = 11
+    WHERE quote_value > 0 AND series <> 'rhodium_price'
+    QUALIFY count(*) OVER (PARTITION BY symbol, quote_date) = 10
 ), moves AS (
     SELECT *,
         quote_value / lag(quote_value) OVER (PARTITION BY symbol, series ORDER BY quote_date) - 1

@@ -68,6 +68,16 @@ QUOTE_SHEETS = (
     f"{_all_of('INT', TREND_FLAGS)}"
 )
 
+SHEET_FILES = "file_name STRING, symbol STRING, landed_at TIMESTAMP_NTZ, body STRING"
+
+# Lines that came before any file have null for their load time and file name.
+SHEET_LINES = f"{QUOTE_SHEETS}, {_LINEAGE}, run_id STRING"
+
+VENDOR_BARS = (
+    f"symbol STRING, trade_date DATE, {_all_of('DOUBLE', PRICES)}, trade_volume BIGINT, "
+    f"{_LINEAGE}, run_id STRING"
+)
+
 SUPPLY_EXPORTS = "file_name STRING, layout STRING, body STRING"
 
 ASSET_PAIRS = (
@@ -90,6 +100,13 @@ QUALITY_LOG = (
 
 QUARANTINE = f"{_LANDED_FILE}, line_no BIGINT, reason STRING, line_text STRING, run_id STRING"
 
+FILE_PIECES = "ARRAY<STRUCT<start: BIGINT, size: BIGINT, first_line: BIGINT, crc: BIGINT>>"
+
+FILE_LEDGER = (
+    f"{_LANDED_FILE}, stamp STRING, path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ, "
+    f"checksum STRING, pieces {FILE_PIECES}, is_new BOOLEAN"
+)
+
 LOAD_HISTORY = f"{_LANDED_FILE}, rows_loaded BIGINT, lines_rejected BIGINT, run_id STRING"
 
 MARKET_EVENTS = "event_date DATE, event_type STRING, description STRING"
@@ -103,6 +120,7 @@ INPUT_TABLES = {
     "raw_macro": RAW_MACRO,
     "landed_files": LANDED_FILES,
     "quote_sheets": QUOTE_SHEETS,
+    "sheet_files": SHEET_FILES,
     "supply_exports": SUPPLY_EXPORTS,
     "asset_pairs": ASSET_PAIRS,
     "basket_members": BASKET_MEMBERS,

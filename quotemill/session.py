@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Mapping
+import weakref
+import zipfile
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 from typing import Any
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,8 +29,13 @@ DEFAULT_SETTINGS = {
     # Spark describes the whole plan again after every stage, and records each call's origin.
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A table is read as a list of month folders, which takes less time to list than to send out.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
+_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_supplying = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -46,16 +57,45 @@ def new_work_folder(spark: SparkSession) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="quotemill-"))
-        shared = context.getCheckpointDir()
+        shared = _local_folder()
     return f"{shared.rstrip('/')}/quotemill-{uuid.uuid4().hex}"
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="quotemill-")
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Hand the executors a copy of this package, once, so that they need not have it installed."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _supplying:
+        # A package that is not a folder came as an archive, which Spark distributes by itself.
+        if context in _supplied or not package.is_dir():
+            return
+        archive = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex, "quotemill-tasks.zip")
+        archive.parent.mkdir()
+        with zipfile.ZipFile(archive, "w") as modules:
+            for module in sorted(package.rglob("*.py")):
+                modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        context.addPyFile(str(archive))
+        _supplied.add(context)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for several actions. Their lineage stays, so a lost executor costs only time."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that none leaves the cluster idle at its end.
 
     Returns their results in order. All of them finish before the first failure is raised.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -14,10 +14,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from quotemill.functions.delimited import has_open_quote, split_cells
 from quotemill.functions.expressions import computed_once, derived, is_one_of, label, literal, named
-from quotemill.functions.parsing import null_if_token
+from quotemill.functions.parsing import null_if_token, parse_number
 from quotemill.operators.cleaning import BAR_RULES
 from quotemill.schemas import BAR_VALUES, PRICES, QUOTE_COLUMNS, TREND_FLAGS
-from quotemill.sources.landing import read_landing
+from quotemill.sources.landing import inspect_files, list_landing, read_pieces
 from quotemill.sources.lines import numbered_lines
 
 
@@ -66,6 +66,7 @@ VENDOR_HEADERS = {
     "trade_volume": ("Volume", "Vol."),
 }
 SHEET_HEADERS = {name: (name,) for name in ("quote_date", *QUOTE_COLUMNS, *TREND_FLAGS)}
+SHEET_NULL_TOKENS = MACRO_FEEDS.null_tokens
 
 
 def split_records(
@@ -75,13 +76,14 @@ def split_records(
     widths = (f"WHEN {literal(feed)} THEN {len(s)}" for feed, s in POSITIONAL_SCHEMAS.items())
     expected = f"CASE feed {' '.join(widths)} ELSE size(header) END"
     reason = label(
+        ("line_text IS NULL", "FILE_CHANGED"),
         (has_open_quote("line_text"), "OPEN_QUOTE"),
         (f"size(cells) < {expected}", "TOO_FEW_FIELDS"),
         (f"size(cells) > {expected}", "TOO_MANY_FIELDS"),
     )
     return (
         numbered_lines(files.where(is_one_of("feed", feeds)))
-        .where("line_no > 1 AND line_text <> ''")
+        .where("line_no > 1 AND line_text <> '' OR line_text IS NULL")
         .select("*", computed_once(cells=split_cells("line_text")))
         .withColumns(derived(reason=reason))
     )
@@ -89,7 +91,7 @@ def split_records(
 
 def read_records(spark: SparkSession, landing: str, *feeds: str) -> DataFrame:
     """``split_records`` for the files of some feeds in a landing folder."""
-    return split_records(read_landing(spark, landing, feeds), feeds)
+    return split_records(read_pieces(inspect_files(list_landing(spark, landing, feeds))), feeds)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -120,8 +122,9 @@ def _by_header(records: DataFrame, feed: str, headers: Mapping[str, Sequence[str
         return f"get(cells, CAST(coalesce({places}) AS INT) - 1)"
 
     texts = {column: cell_under(names) for column, names in headers.items()}
+    lineage = named(symbol="source_key", loaded_at="landed_at")
     return records.where(f"feed = {literal(feed)} AND reason IS NULL").select(
-        "file_name", "line_no", *named(symbol="source_key"), computed_once(**texts)
+        "file_name", "line_no", *lineage, computed_once(**texts)
     )
 
 
@@ -130,14 +133,19 @@ def vendor_bars(
 ) -> DataFrame:
     """The well-formed vendor records as typed bars, each file bound by its own header."""
     typed = named(**BAR_RULES.typed(list(headers)))
-    return _by_header(records, VENDOR_FEED, headers).select("file_name", "symbol", *typed)
+    bars = _by_header(records, VENDOR_FEED, headers)
+    return bars.select("file_name", "symbol", *typed, "loaded_at")
 
 
 def quote_sheets(
     records: DataFrame, headers: Mapping[str, Sequence[str]] = SHEET_HEADERS
 ) -> DataFrame:
-    """The well-formed records of research sheets, in the shape of the ``quote_sheets`` table."""
-    kinds = {**dict.fromkeys(QUOTE_COLUMNS, "DOUBLE"), **dict.fromkeys(TREND_FLAGS, "INT")}
-    typed = named(**{column: f"try_cast({column} AS {kind})" for column, kind in kinds.items()})
+    """The well-formed records of research sheets, each file bound by its own header.
+
+    The date stays text. Quotes are plain numbers of any sign, and a flag is 0, 1 or null.
+    """
+    numbers = {column: parse_number(column) for column in (*QUOTE_COLUMNS, *TREND_FLAGS)}
+    flags = {flag: f"CASE {numbers[flag]} WHEN 0 THEN 0 WHEN 1 THEN 1 END" for flag in TREND_FLAGS}
+    typed = named(quote_date=null_if_token("quote_date", SHEET_NULL_TOKENS), **numbers | flags)
     lines = _by_header(records, SHEET_FEED, {**SHEET_HEADERS, **headers})
-    return lines.select("symbol", "line_no", "quote_date", *typed)
+    return lines.select("file_name", "line_no", "symbol", *typed, "loaded_at")

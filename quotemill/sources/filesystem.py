@@ -2,34 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 
-def _java_class(spark: SparkSession, name: str):
-    return getattr(spark._jvm, name)
-
-
-def _as_sequence(spark: SparkSession, java_array):
-    return _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(java_array)
-
-
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order. They leave the JVM as one text."""
-    path = _java_class(spark, "org.apache.hadoop.fs.Path")(pattern)
+    jvm = spark._jvm
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(pattern)
     matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     if not matches:
         return []
-    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-    return sorted(_as_sequence(spark, paths).mkString("\0").split("\0"))
-
-
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of every file behind a scan, with the empty files that the scan itself skips."""
-    spark = scan.sparkSession
-    uris = _as_sequence(spark, scan._jdf.inputFiles())
-    texts = _java_class(spark, "org.apache.spark.sql.Encoders").STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, texts).toDF(), spark).toDF("uri")
+    paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    listed = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return sorted(listed.mkString("\0").split("\0"))
 
 
 def new_files_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

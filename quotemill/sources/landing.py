@@ -1,35 +1,46 @@
-"""The landing folder, where suppliers' files arrive. Files are read and left in place.
+"""Suppliers' files: listing them, and reading them in pieces. Files are always left in place.
 
-A file's name says what it is: ``<feed>~<source key>~<file name>``, such as
-``plain~GOLD~march.csv``. Its arrival time is its modification time in UTC, unless a stamp
-precedes the file name, as in ``plain~GOLD~20200314T120000~march.csv``. Parts may be
-percent-encoded, and files may lie in subfolders.
+What a file holds is told in one of two ways. Either the caller gives the feed and source key of a
+file or folder, and names mean nothing. Or files lie anywhere in one *landing folder* under names
+like ``plain~GOLD~march.csv``: feed, source key and file name, each of which may be percent-encoded.
+
+A file's arrival time is its modification time in UTC, unless a stamp precedes the file name, as in
+``plain~GOLD~20200314T120000~march.csv``. Listing and reading both happen in tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import hashlib
+import io
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from quotemill.functions.expressions import literal, named
-from quotemill.sources.filesystem import listed_files, new_files_reader
+from quotemill.functions.expressions import derived, is_one_of, literal, named
+from quotemill.schemas import FILE_PIECES
+from quotemill.session import ship_library
+from quotemill.sources.inputs import literal_rows
+from quotemill.sources.streams import entries_at, open_file
 
-# Larger files are not read by one task; see ``quotemill.sources.lines``.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# A piece is this many bytes and the rest of the line that they end in.
+PIECE_BYTES = 4 << 20
 
 FILE_IDENTITY = ("file_name", "feed", "source_key", "landed_at")
+SOURCES = "feed STRING, source_key STRING, root STRING"
 
-_NAME = literal(r"^([^~]*)~([^~]*)~(?:([0-9]{8}T[0-9]{6}(?:\.[0-9]{1,6})?)~)?(.*)")
-_SCANNED_NAME = "substring_index(path, '/', -1)"
-_BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_ENTRY = "path STRING, is_file BOOLEAN, size_bytes BIGINT, modified_at TIMESTAMP_NTZ"
+_LISTED = (*FILE_IDENTITY, "stamp", "path", "size_bytes", "modified_at")
+_NAME = literal(r"(?s)^(?:([^~]*)~([^~]*)~(?:([0-9]{8}T[0-9]{6}(?:\.[0-9]{1,6})?)~)?)?(.*)")
 
 
 def landed_name(feed: str, source_key: str, file_name: str, landed_at: str = "NULL") -> str:
     """A SQL expression for the name under which a file belongs in the landing folder."""
     stamp = f"translate(CAST({landed_at} AS STRING), ' -:', 'T')"
-    # Spark hides files whose names begin with an underscore or a full stop.
+    # Spark's streams skip files whose names begin with an underscore or a full stop.
     visible = f"replace(replace({_encoded(feed)}, '_', '%5F'), '.', '%2E')"
     parts = (visible, _encoded(source_key), stamp, _encoded(file_name))
     return f"concat_ws('~', {', '.join(parts)})"
@@ -43,68 +54,117 @@ def _decoded(text: str) -> str:
     return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
 
 
-def _identity(name: str, modified: str = "modificationTime") -> dict[str, str]:
+def base_name(path: str) -> str:
+    """A SQL expression for the last part of a path."""
+    return f"substring_index({path}, '/', -1)"
+
+
+def _expand(rows: DataFrame, results: Callable[[dict], Iterable[tuple]], schema: str) -> DataFrame:
+    """Repeat each row for every tuple that ``results`` gives for it, in batches of bounded size."""
+    ship_library(rows.sparkSession)
+    added = StructType.fromDDL(schema)
+    kept = rows.drop(*added.names).schema
+    columns = StructType([*kept, *added])
+    fields = to_arrow_schema(columns)
+
+    def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = [], 0
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            for values in results(row):
+                waiting.append(row | dict(zip(added.names, values, strict=True)))
+                held += 1024 + sum(len(value) for value in values if isinstance(value, bytes))
+                if held >= PIECE_BYTES:
+                    yield pa.RecordBatch.from_pylist(waiting, fields)
+                    waiting, held = [], 0
+        yield pa.RecordBatch.from_pylist(waiting, fields)
+
+    return rows.mapInArrow(expand, columns)
+
+
+def _dealt(rows: DataFrame, *key: str) -> DataFrame:
+    """Spread rows that are small but stand for much work; Spark would merge their partitions."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
+def _entries(path: str, recursive: bool) -> Iterator[tuple]:
+    for found, info in entries_at(path, recursive):
+        yield found, info.is_file, info.size, info.mtime and info.mtime.replace(tzinfo=None)
+
+
+def _files_under(roots: DataFrame) -> DataFrame:
+    """List the top of each ``root`` in one task, and its subfolders in many."""
+
+    def below(entry: dict) -> Iterable[tuple]:
+        known = entry["path"], True, entry["size_bytes"], entry["modified_at"]
+        return [known] if entry["is_file"] else _entries(entry["path"], recursive=True)
+
+    tops = _expand(roots, lambda row: _entries(row["root"], recursive=False), _ENTRY)
+    return _expand(_dealt(tops, "path"), below, _ENTRY).where("is_file")
+
+
+def list_landing(spark: SparkSession, folder: str, feeds: Iterable[str] | None = None) -> DataFrame:
+    """The files of some feeds in a landing folder, or all; a plain name has a null feed and key."""
+    name = base_name("path")
     feed, source_key, stamp, file_name = (f"regexp_extract({name}, {_NAME}, {n})" for n in "1234")
     spelled_out = f"regexp_replace({stamp}, '^(....)(..)(..)T(..)(..)', '$1-$2-$3 $4:$5:')"
-    in_utc = f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({modified}) * INTERVAL 1 MICROSECOND"
-    return {
-        "file_name": _decoded(file_name),
-        "feed": _decoded(feed),
-        "source_key": _decoded(source_key),
-        "landed_at": f"coalesce(try_cast({spelled_out} AS TIMESTAMP_NTZ), {in_utc})",
-    }
-
-
-def _scan(
-    reader: DataFrameReader | DataStreamReader, folder: str, feeds: Iterable[str] | None
-) -> DataFrame:
-    wanted = "*" if feeds is None else f"{{{','.join(feeds)}}}"
-    options = {"recursiveFileLookup": True, "pathGlobFilter": f"{wanted}~*~*"}
-    return reader.load(folder, format="binaryFile", schema=_BINARY_FILES, **options)
-
-
-def _with_bodies(scan: DataFrame, whole_file_bytes: int) -> DataFrame:
-    identity = named(**_identity(_SCANNED_NAME))
-    small = scan.where(f"_metadata.file_size <= {whole_file_bytes}")
-    large = scan.where(f"_metadata.file_size > {whole_file_bytes}")
-    return small.select(*identity, *named(body="string(content)", large_file="string(NULL)")).union(
-        large.select(*identity, *named(body="string(NULL)", large_file="path"))
+    identity = derived(
+        file_name=f"if({name} LIKE '%~%~%', {_decoded(file_name)}, {name})",
+        feed=f"if({name} LIKE '%~%~%', {_decoded(feed)}, NULL)",
+        source_key=f"if({name} LIKE '%~%~%', {_decoded(source_key)}, NULL)",
+        landed_at=f"coalesce(try_cast({spelled_out} AS TIMESTAMP_NTZ), modified_at)",
+        stamp=stamp,
     )
+    files = _files_under(literal_rows(spark, [{"root": folder}], "root STRING"))
+    listed = files.withColumns(identity).select(*_LISTED)
+    return listed if feeds is None else listed.where(is_one_of("feed", feeds))
 
 
-def read_landing(
-    spark: SparkSession, folder: str, feeds: Iterable[str], whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The non-empty files of some feeds, each with its ``body`` or, if large, its path."""
-    return _with_bodies(_scan(spark.read, folder, feeds), whole_file_bytes)
+def list_sources(sources: DataFrame) -> DataFrame:
+    """Every file at or under each ``root``, with that row's ``feed`` and ``source_key``."""
+    identity = derived(file_name=base_name("path"), landed_at="modified_at", stamp="''")
+    return _files_under(_dealt(sources.distinct(), "root")).withColumns(identity).select(*_LISTED)
 
 
-def watch_landing(
-    spark: SparkSession,
-    folder: str,
-    feeds: Iterable[str],
-    files_per_batch: int | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """``read_landing`` as a stream of the files that have not been seen yet."""
-    reader = new_files_reader(spark, files_per_batch)
-    return _with_bodies(_scan(reader, folder, feeds), whole_file_bytes)
+def inspect_files(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Add each listed file's MD5 ``checksum`` and its ``pieces``, holding one piece at a time."""
 
+    def inspect(file: dict) -> Iterator[tuple]:
+        checksum, pieces, start, lines = hashlib.md5(usedforsecurity=False), [], 0, 0
+        with io.BufferedReader(open_file(file["path"])) as stream:
+            while piece := stream.read(piece_bytes) + stream.readline():
+                checksum.update(piece)
+                pieces.append((start, len(piece), lines + 1, zlib.crc32(piece)))
+                start, lines = start + len(piece), lines + piece.count(b"\n")
+        yield checksum.hexdigest(), pieces
 
-def empty_files(spark: SparkSession, folder: str, feeds: Iterable[str] | None = None) -> DataFrame:
-    """The files of length zero, which scans skip. Without a stamp their arrival time is null."""
-    scan = _scan(spark.read, folder, feeds)
-    names = listed_files(scan).select(*named(name=_decoded("substring_index(uri, '/', -1)")))
-    unscanned = names.join(scan.select(*named(name=_SCANNED_NAME)), "name", "left_anti")
-    return unscanned.select(*named(**_identity("name", modified="timestamp(NULL)")))
+    return _expand(_dealt(files, "path"), inspect, f"checksum STRING, pieces {FILE_PIECES}")
 
 
-def list_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landed file with its size in bytes, MD5 checksum and arrival time."""
-    filled = _scan(spark.read, folder, None).select(
-        *named(**_identity(_SCANNED_NAME), size_bytes="length", checksum="md5(content)")
-    )
-    empty = empty_files(spark, folder).select("*", *named(size_bytes="0L", checksum="md5('')"))
-    return filled.union(empty).select(
+def take_inventory(files: DataFrame) -> DataFrame:
+    """Every listed file with its size in bytes, MD5 checksum and arrival time."""
+    return inspect_files(files).select(
         "file_name", "feed", "source_key", "size_bytes", "checksum", "landed_at"
     )
+
+
+def _read_piece(piece: dict) -> Iterator[tuple]:
+    try:
+        with io.BufferedReader(open_file(piece["path"])) as stream:
+            top = stream.readline()
+            stream.seek(piece["start"])
+            body = stream.read(piece["size"])
+    except FileNotFoundError:
+        top = body = b""
+    yield top, body if zlib.crc32(body) == piece["crc"] else None
+
+
+def read_pieces(inspected: DataFrame) -> DataFrame:
+    """Each piece's ``body``, byte for byte, its ``first_line`` and the ``top`` line of its file.
+
+    Files of every size are read this way, and the pieces of a large one go to many tasks. The body
+    is null if the file has changed or gone since it was inspected.
+    """
+    pieces = _dealt(inspected.selectExpr(*FILE_IDENTITY, "path", "inline(pieces)"), "path", "start")
+    return _expand(pieces, _read_piece, "top BINARY, body BINARY").select(
+        *FILE_IDENTITY, "first_line", *named(top="string(top)", body="string(body)")
+    )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 
 from quotemill.functions.delimited import (
@@ -11,60 +9,22 @@ from quotemill.functions.delimited import (
     split_cells,
     split_lines,
     without_byte_order_mark,
-    without_carriage_return,
 )
-from quotemill.functions.expressions import derived, named, ordered, trailing
-
-
-def _header_cells(line: str) -> str:
-    return split_cells(without_byte_order_mark(line))
-
-
-def _lines_of_bodies(files: DataFrame, carried: list[str]) -> DataFrame:
-    return (
-        files.where("body IS NOT NULL")
-        .withColumns(derived(header=_header_cells(first_line("body"))))
-        .selectExpr(*carried, "header", f"posexplode({split_lines('body')}) AS (place, line_text)")
-        .selectExpr(*carried, "header", "place + 1L AS line_no", "line_text")
-    )
-
-
-def _lines_of_large_files(files: DataFrame, paths: list[str], carried: list[str]) -> DataFrame:
-    """Number the lines within each split of a file, then add the lengths of the splits before."""
-    verbatim = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-    text = files.sparkSession.read.text(verbatim, lineSep="\n").select(
-        *named(
-            large_file="url_decode(replace(_metadata.file_path, '+', '%2B'))",
-            split="_metadata.file_block_start",
-            place="monotonically_increasing_id()",
-            line_text=without_carriage_return("value"),
-        )
-    )
-    so_far = trailing("large_file", "split")
-    splits = (
-        text.groupBy("large_file", "split")
-        .agg(*named(lines="count(*)", opening="min_by(line_text, place)"))
-        .withColumns(derived(before=f"sum(lines) {so_far} - lines", top=f"first(opening) {so_far}"))
-        .withColumns(derived(header=_header_cells("top")))
-        .join(files.select("large_file", *carried), "large_file")
-    )
-    line_no = f"before + row_number() {ordered('large_file, split', 'place')}"
-    return text.join(splits, ["large_file", "split"]).select(
-        *carried, "header", *named(line_no=line_no), "line_text"
-    )
+from quotemill.functions.expressions import derived
 
 
 def numbered_lines(files: DataFrame) -> DataFrame:
     """One row per line: its file's columns, ``header``, ``line_no`` from 1 and ``line_text``.
 
-    ``header`` holds the cells of the file's first line. A file comes with its ``body``, or with
-    a path in ``large_file``, in which case many tasks share the reading. Only the paths of such
-    files are collected, to name them in the scan.
+    ``header`` holds the cells of the file's first line. A row of ``files`` is a whole file with its
+    ``body``, or a piece from ``read_pieces``. A null body gives one null line.
     """
-    carried = [name for name in files.columns if name not in ("body", "large_file")]
-    lines = _lines_of_bodies(files, carried)
-    if "large_file" in files.columns:
-        large = files.where("large_file IS NOT NULL")
-        if paths := [row.large_file for row in large.select("large_file").collect()]:
-            return lines.union(_lines_of_large_files(large, paths, carried))
-    return lines
+    if "first_line" not in files.columns:
+        files = files.withColumns(derived(first_line="1L", top="body"))
+    carried = files.drop("first_line", "top", "body").columns
+    lines = f"posexplode(nvl2(body, {split_lines('body')}, array(NULL))) AS (place, line_text)"
+    return (
+        files.withColumns(derived(header=split_cells(without_byte_order_mark(first_line("top")))))
+        .selectExpr(*carried, "header", "first_line", lines)
+        .selectExpr(*carried, "header", "first_line + place AS line_no", "line_text")
+    )

@@ -10,36 +10,49 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quotemill.functions.expressions import named
+from quotemill.functions.expressions import derived
 from quotemill.operators.ranking import latest_rows
 from quotemill.session import new_work_folder
 from quotemill.sources.filesystem import glob
+from quotemill.sources.streams import create_file, create_folder
 
-# After this many upserts a table is rewritten in one piece, which keeps reading it cheap.
-UPSERTS_BEFORE_REWRITE = 24
+# A month, or a table without months, is rewritten in one piece once it has more parts than this.
+PARTS_BEFORE_FOLDING = 24
 
-_FOLDER = re.compile(r"(.*/([0-9]{8})-(full|part)-([\w.-]+?))(?:/_SUCCESS)?")
+MONTH = "month_no"
+
+_FOLDER = re.compile(
+    rf"(.*/([0-9]{{8}})-(full|part|fold)-([\w.-]+?))(?:/_SUCCESS|/{MONTH}=([0-9]+))?"
+)
+
+
+def month_number(day: str) -> str:
+    """A SQL expression for the partition of a date, such as 201503 for March 2015."""
+    return f"(year({day}) * 100 + month({day}))"
 
 
 @dataclass(frozen=True)
 class Table:
     """A table of a layer. ``key`` allows upserts; ``schema`` is inferred if it is not given.
 
-    A table with a key and a schema can be partitioned. Upserts are small, so they are not.
+    ``by_month_of`` names a date in the key, never null, that partitions the table. A ``followed``
+    table feeds streams: its finished writes are announced, and never folded together.
     """
 
     layer: str
     name: str
     key: tuple[str, ...] = ()
     schema: str | None = None
-    partition_by: tuple[str, ...] = ()
+    by_month_of: str | None = None
+    followed: bool = False
 
 
 class _Write(NamedTuple):
@@ -47,6 +60,11 @@ class _Write(NamedTuple):
     number: str
     kind: str
     tag: str
+    month: str | None
+
+    @property
+    def folder(self) -> str:
+        return f"{self.path}/{MONTH}={self.month}" if self.month else self.path
 
 
 def _write_options(rows: DataFrame) -> dict[str, bool]:
@@ -59,7 +77,7 @@ def _write_options(rows: DataFrame) -> dict[str, bool]:
 
 
 class Warehouse:
-    """The tables under one root folder. Only one job at a time may upsert into a table.
+    """The tables under one root folder. Only one job at a time may write to a table.
 
     Each write returns the rows it stored, read back, so their lineage is cut. A write whose
     ``tag`` has been used before is skipped, which makes replaying a batch harmless.
@@ -79,49 +97,71 @@ class Warehouse:
         """Whether any write of the table has finished."""
         return bool(self._finished(table))
 
+    def tags(self, table: Table) -> list[str]:
+        """The tags of the table's finished appends, oldest first."""
+        return [write.tag for write in self._finished(table) if write.kind == "part"]
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Create the table, or replace all of its rows."""
         return self._write(table, rows, "full", None)
 
     def append(self, table: Table, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows to the table, creating it if need be."""
+        self._schemas[table] = rows.schema
+        if tag is not None and not re.fullmatch(r"[\w.-]+", tag):
+            raise ValueError(f"a tag must be fit for a folder name, unlike {tag!r}")
+        if tag in (tags := self.tags(table)):
+            return self.read_tagged(table, [tag])
+        if len(tags) >= PARTS_BEFORE_FOLDING and not table.followed:
+            self._fold(table)
         return self._write(table, rows, "part", tag)
 
     def upsert(self, table: Table, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows, each taking the place of the stored row with its key. Only they are written."""
         if not table.key:
             raise ValueError(f"{table.name} has no key to upsert by")
-        if len(self._current(table)) > UPSERTS_BEFORE_REWRITE:
-            self.replace(table, self.read(table))
         return self.append(table, rows, tag)
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or only the rows that agree with some row of ``matching``.
 
-        Later writes do not change the result. A table with a declared schema starts out empty.
+        If ``matching`` has a ``month_no``, no file of another month is opened. Later writes do not
+        change the result. A table with a declared schema starts out empty.
         """
-        paths = [write.path for write in self._current(table)]
-        if not paths and not table.schema:
+        parts = self._current(table)
+        if not parts and not table.schema:
             raise FileNotFoundError(f"nothing has been written to {self.folder(table)}")
+        if parts and table.by_month_of and matching is not None and MONTH in matching.columns:
+            months = {str(month) for (month,) in matching.select(MONTH).distinct().collect()}
+            parts = [folders for folders in parts if folders[0].month in months]
+        return self._merged(table, parts, matching)
 
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
-        if not table.key or len(paths) < 2:
-            return wanted(self._scan(table, paths))
-        key = list(table.key)
-        base, *upserts = (self._scan(table, [path]) for path in paths)
-        numbered = (rows.select("*", *named(_turn=str(turn))) for turn, rows in enumerate(upserts))
-        later = reduce(DataFrame.unionByName, numbered)
-        newest = latest_rows(wanted(later), key, ["_turn"]) if len(upserts) > 1 else wanted(later)
-        untouched = wanted(base).join(later.select(*key), key, "left_anti")
-        return untouched.unionByName(newest.drop("_turn"))
+    def read_tagged(self, table: Table, tags: Collection[str]) -> DataFrame:
+        """The rows that the finished appends with these tags added."""
+        return self._scan(table, [part.folder for part in self._parts(table) if part.tag in tags])
+
+    def announce(self, table: Table) -> str:
+        """Bring a folder up to date that has a file with the tag of each finished append.
+
+        A stream watches this folder, because the table's own also shows unfinished writes.
+        """
+        folder = f"{self.root}/announcements/{table.layer}/{table.name}"
+        create_folder(folder)
+        known = {path.rpartition("/")[2] for path in glob(self.spark, f"{folder}/*")}
+        for tag in self.tags(table):
+            if f"write-{tag}" not in known:
+                with create_file(f"{folder}/write-{tag}") as notice:
+                    notice.write(tag.encode())
+        return folder
 
     def superseded(self, table: Table) -> list[str]:
-        """The folders, finished or not, from before the table was last replaced."""
-        current = self._current(table)
-        start = current[0].number if current else ""
-        return [write.path for write in self._listed(table, "*") if write.number < start]
+        """The folders, finished or not, that were replaced or folded into a later one."""
+        current = {part for parts in self._current(table) for part in parts}
+        needed = {part.path for part in current}
+        rewritten = max((w.number for w in self._finished(table) if w.kind != "part"), default="")
+        writes = (w for w in self._listed(table, "*") if w.number < rewritten)
+        months = (p for p in self._parts(table) if p.path in needed and p not in current)
+        return sorted(old.folder for old in [*months, *(w for w in writes if w.path not in needed)])
 
     def _listed(self, table: Table, pattern: str) -> list[_Write]:
         matches = map(_FOLDER.fullmatch, glob(self.spark, f"{self.folder(table)}/{pattern}"))
@@ -130,29 +170,67 @@ class Warehouse:
     def _finished(self, table: Table) -> list[_Write]:
         return self._listed(table, "*/_SUCCESS")
 
-    def _current(self, table: Table) -> list[_Write]:
+    def _parts(self, table: Table) -> list[_Write]:
+        """The folders of Parquet files in finished writes, oldest first."""
         writes = self._finished(table)
-        start = max((at for at, write in enumerate(writes) if write.kind == "full"), default=0)
-        return writes[start:]
+        if not table.by_month_of:
+            return writes
+        finished = {write.path for write in writes}
+        return [part for part in self._listed(table, f"*/{MONTH}=*") if part.path in finished]
+
+    def _current(self, table: Table) -> list[list[_Write]]:
+        """The parts that count, oldest first, in a list for each month or in a single one."""
+        start = max((w.number for w in self._finished(table) if w.kind == "full"), default="")
+        by_month: dict[str | None, list[_Write]] = defaultdict(list)
+        for part in self._parts(table):
+            if part.number >= start:
+                earlier = by_month[part.month] if part.kind == "part" else []
+                by_month[part.month] = [*earlier, part]
+        return [*by_month.values()]
+
+    def _merged(
+        self, table: Table, parts: list[list[_Write]], matching: DataFrame | None = None
+    ) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            if matching is None:
+                return rows
+            month = {MONTH: month_number(table.by_month_of)} if table.by_month_of else {}
+            matched = rows.withColumns(derived(**month)).join(matching, matching.columns, "semi")
+            return matched.select(*rows.columns)
+
+        bases = [first.folder for first, *_ in parts]
+        upserts = [part.folder for _, *later in parts for part in later]
+        if not table.key or not upserts:
+            return wanted(self._scan(table, bases + upserts))
+        key, later = list(table.key), self._scan(table, upserts)
+        newest = wanted(later.selectExpr("*", "_metadata.file_path AS _turn"))
+        if any(len(folders) > 2 for folders in parts):
+            newest = latest_rows(newest, key, ["_turn"])
+        untouched = wanted(self._scan(table, bases)).join(later.select(*key), key, "left_anti")
+        return untouched.unionByName(newest.drop("_turn"))
+
+    def _fold(self, table: Table) -> None:
+        crowded = [parts for parts in self._current(table) if len(parts) > PARTS_BEFORE_FOLDING]
+        if crowded:
+            self._write(table, self._merged(table, crowded).hint("rebalance"), "fold", None)
 
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         schema = table.schema or self._schemas.get(table)
-        rows = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
-        if table.partition_by:
-            rows = rows.select(*StructType.fromDDL(table.schema).names)
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        rows = (reader.schema(schema) if schema else reader).parquet(*paths)
         return rows if paths else rows.limit(0)
 
     def _write(self, table: Table, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
         self._schemas[table] = rows.schema
-        if tag is not None:
-            if not re.fullmatch(r"[\w.-]+", tag):
-                raise ValueError(f"a tag must be fit for a folder name, unlike {tag!r}")
-            if done := [write.path for write in self._finished(table) if write.tag == tag]:
-                return self._scan(table, done)
         number = max((int(write.number) for write in self._listed(table, "*")), default=0) + 1
         path = f"{self.folder(table)}/{number:08d}-{kind}-{tag or uuid.uuid4().hex}"
-        writer = rows.write.partitionBy(list(table.partition_by if kind == "full" else ()))
+        writer = rows.write
+        if table.by_month_of:
+            dated = rows.withColumns(derived(**{MONTH: month_number(table.by_month_of)}))
+            writer = dated.hint("rebalance", MONTH).write.partitionBy(MONTH)
         writer.options(**_write_options(rows)).parquet(path)
+        if table.followed:
+            self.announce(table)
         return self._scan(table, [path])
 
 

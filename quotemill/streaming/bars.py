@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +13,8 @@ from quotemill.operators.cleaning import valid_bars
 from quotemill.plans.quality_log import recheck_with_batch
 from quotemill.plans.run import Run
 from quotemill.plans.staging import merge_into_staging, refresh_fact
+from quotemill.plans.tables import RAW_BARS
+from quotemill.session import cached
 from quotemill.sources.filesystem import new_files_reader
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.triggers import current_stream_id, for_each_run, start
@@ -70,11 +74,30 @@ def start_refresh(
 
     A batch that stopped halfway is replayed from its first unfinished write.
     """
-    dimension = date_dimension(warehouse.spark) if calendar is None else calendar
+    refresh = partial(_refresh, calendar=calendar)
+    return start(for_each_run(raw, warehouse, refresh), warehouse, "refresh", every)
+
 
-    def refresh(run: Run, batch: DataFrame) -> None:
+def follow_raw_table(
+    warehouse: Warehouse,
+    every: str | None = None,
+    calendar: DataFrame | None = None,
+    loads_per_batch: int | None = None,
+) -> StreamingQuery:
+    """``start_refresh`` on the warehouse's own raw bars. It sees only finished loads."""
+
+    def refresh(run: Run, announced: DataFrame) -> None:
+        tags = {tag for (tag,) in announced.collect()}
+        _refresh(run, warehouse.read_tagged(RAW_BARS, tags), calendar)
+
+    loads = new_files_reader(warehouse.spark, loads_per_batch).text(warehouse.announce(RAW_BARS))
+    return start(for_each_run(loads, warehouse, refresh), warehouse, "follow_raw", every)
+
+
+def _refresh(run: Run, batch: DataFrame, calendar: DataFrame | None) -> None:
+    warehouse = run.warehouse
+    dimension = date_dimension(warehouse.spark) if calendar is None else calendar
+    with cached(batch):
         changed = merge_into_staging(warehouse, batch, run.id)
         refresh_fact(warehouse, changed, dimension, run.id)
         recheck_with_batch(run, batch, current_stream_id(batch))
-
-    return start(for_each_run(raw, warehouse, refresh), warehouse, "refresh", every)

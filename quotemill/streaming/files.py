@@ -1,17 +1,20 @@
-"""Load price and macro files as they land."""
+"""Load files as they land."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemill.functions.expressions import derived, named
 from quotemill.plans.loading import load_files
 from quotemill.plans.run import Run
-from quotemill.sources.feeds import POSITIONAL_SCHEMAS
-from quotemill.sources.landing import empty_files, watch_landing
+from quotemill.sources.filesystem import new_files_reader
+from quotemill.sources.landing import base_name, list_landing
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.triggers import for_each_run, start
 
+_BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 def start_file_load(
     landing: str,
@@ -21,17 +24,17 @@ def start_file_load(
 ) -> StreamingQuery:
     """Append new files to the raw tables, set their bad lines aside and keep a load history.
 
-    An empty file starts a batch but brings no row into it, so each batch looks for those itself.
+    The stream only names the files of a batch. An empty file starts a batch but is not named in it,
+    so every batch offers all empty files, and the ledger knows which of them are new.
     """
-    spark = warehouse.spark
+    spark, name = warehouse.spark, base_name("path")
 
     def load(run: Run, batch: DataFrame) -> None:
-        empty = empty_files(spark, landing, POSITIONAL_SCHEMAS)
-        files = batch.unionByName(empty, allowMissingColumns=True).persist()
-        try:
-            load_files(run, files, keep_history=True)
-        finally:
-            files.unpersist()
-
-    arrivals = watch_landing(spark, landing, POSITIONAL_SCHEMAS, files_per_batch)
+        arrived = batch.select(*named(name=name, has_arrived="true")).distinct()
+        listed = list_landing(spark, landing).withColumns(derived(name=name))
+        offered = listed.join(arrived, "name", "left").where("has_arrived OR size_bytes = 0")
+        load_files(run, offered.drop(*arrived.columns))
+
+    reader = new_files_reader(spark, files_per_batch).option("pathGlobFilter", "*~*~*")
+    arrivals = reader.load(landing, "binaryFile", _BINARY_FILES).select("path")
     return start(for_each_run(arrivals, warehouse, load), warehouse, "file_load", every)

@@ -2,18 +2,26 @@
 
 import hashlib
 import os
+import re
+import shutil
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 
-from quotemill.plans import tables
-from quotemill.plans.ingestion import ingest_exports, ingest_macro
-from quotemill.plans.loading import load_prices
+from quotemill.plans import loading, tables
+from quotemill.plans.ingestion import ingest_exports, ingest_macro, ingest_source
 from quotemill.plans.run import Run
 from quotemill.sources import feeds
-from quotemill.sources.landing import landed_name, list_landing, read_landing
+from quotemill.sources.landing import (
+    inspect_files,
+    landed_name,
+    list_landing,
+    read_pieces,
+    take_inventory,
+)
 from quotemill.sources.lines import numbered_lines
-from tests.support import evaluate, tuples
+from tests.support import evaluate, stop_once_after, tuples
 
 PLAIN = (
     "\ufeffany,header\r\n"
@@ -62,11 +70,15 @@ def test_vendor_columns_bind_by_each_files_own_header(spark, landing):
 
 
 def test_sheets_are_loaded_by_header(spark, landing):
-    (landing / "sheet~GOLD~s.csv").write_text("euro_trend,Day,euro_price\n1,5/1/2015,1.1\n,x,?\n")
+    (landing / "sheet~GOLD~s.csv").write_text(
+        "euro_trend,Day,euro_price\n1,5/1/2015,1.1\n,x,?\n2,N/A,-1.00005\n0.0,y,1e3\n"
+    )
     lines = feeds.quote_sheets(records(spark, landing, "sheet"), {"quote_date": ["Day"]})
     assert tuples(lines, "line_no", "quote_date", "euro_price", "euro_trend", "silver_price") == [
         (2, "5/1/2015", 1.1, 1, None),
         (3, "x", None, None, None),
+        (4, None, -1.0001, None, None),
+        (5, "y", None, 0, None),
     ]
 
 
@@ -80,9 +92,12 @@ def test_any_name_and_time_survive_the_landing_folder(spark, landing):
     filled, empty = evaluate(spark, landed_name(*columns), schema, files)
     (landing / filled).write_bytes(PLAIN.encode())
     (landing / empty).touch()
-    (landing / "notes.txt").write_text("not a delivery")
+    (landing / "notes.txt").write_text("notes")
+    os.utime(landing / "notes.txt", (0, 0))
 
-    assert tuples(list_landing(spark, str(landing)), *columns, "size_bytes", "checksum") == [
+    inventory = take_inventory(list_landing(spark, str(landing)))
+    assert tuples(inventory, *columns, "size_bytes", "checksum") == [
+        (None, None, "notes.txt", datetime(1970, 1, 1), 5, hashlib.md5(b"notes").hexdigest()),
         (*files[1], 0, hashlib.md5(b"").hexdigest()),
         (*files[0], len(PLAIN.encode()), hashlib.md5(PLAIN.encode()).hexdigest()),
     ]
@@ -101,34 +116,93 @@ def test_a_file_without_a_real_stamp_arrived_when_it_was_last_modified(spark, la
         assert list_landing(session, str(landing)).first().landed_at == arrived.replace(tzinfo=None)
 
 
-def test_large_files_are_read_in_splits_with_the_same_line_numbers(spark, landing):
-    for symbol in ("A [1]", "B+"):
-        lines = (f"{symbol},{'é' * (n % 40)}" if n % 9 else "" for n in range(1, 3000))
-        (landing / f"plain~{symbol}~big.csv").write_bytes("\r\n".join(lines).encode())
-    (landing / "plain~C~small.csv").write_text("a,b\nc\n")
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+@pytest.mark.parametrize("piece_bytes", [1, 2, 5, 1 << 30])
+def test_lines_are_byte_exact_whatever_the_size_of_the_pieces(spark, landing, piece_bytes):
+    bodies = {
+        "A [1]": "\ufeffa,é\r\nlone\rinside\r\n\r\n\n\ufefflast ends in\r",
+        "B+": "top\r\n" + "x\r\n" * 9 + "no final line end",
+        "C": "\n\n",
+        "D": "",
+    }
+    for symbol, body in bodies.items():
+        (landing / f"plain~{symbol}~a.csv").write_bytes(body.encode())
+    files = inspect_files(list_landing(spark, str(landing)), piece_bytes)
+    lines = numbered_lines(read_pieces(files))
+    assert tuples(lines, "source_key", "line_no", "line_text") == [
+        (symbol, number, re.sub(r"\r?\n", "", line))
+        for symbol, body in bodies.items()
+        for number, line in enumerate(re.findall(r"[^\n]*\n|[^\n]+", body), start=1)
+    ]
+    assert tuples(lines.select("header").distinct()) == [([""],), (["a", "é"],), (["top"],)]
 
-    def lines_read(whole_file_bytes):
-        files = read_landing(session, str(landing), ["plain"], whole_file_bytes)
-        return tuples(numbered_lines(files))
 
-    in_splits = lines_read(1000)
-    assert len(in_splits) == 2 * 2999 + 2
-    assert in_splits == lines_read(10**9)
+def folders_in(warehouse):
+    return sorted(Path(warehouse.root).glob("*/*/*"))
 
 
 def test_each_file_is_loaded_once_and_left_in_place(warehouse, landing):
     (landing / "plain~GOLD~a.csv").write_bytes(PLAIN.encode())
-    load_prices(Run(warehouse, "first"), str(landing))
+    loading.load_landing(Run(warehouse, "first"), str(landing))
     (landing / "plain~OIL~a.csv").write_bytes(PLAIN.encode())
-    loaded = load_prices(Run(warehouse, "second"), str(landing))
+    loading.load_landing(Run(warehouse, "second"), str(landing))
 
+    loaded = warehouse.read(tables.RAW_BARS)
     assert tuples(loaded, "symbol", "run_id") == [("GOLD", "first")] * 2 + [("OIL", "second")] * 2
     assert warehouse.read(tables.QUARANTINE).count() == 6
     assert len(list(landing.iterdir())) == 2
 
 
+def test_only_new_content_is_loaded_and_nothing_new_costs_nothing(warehouse, landing, monkeypatch):
+    file = landing / "plain~GOLD~a.csv"
+    file.write_text("header\n2015-01-05,1,2,1,2,3\n")
+    loading.load_landing(Run(warehouse), str(landing))
+    before = folders_in(warehouse)
+    with monkeypatch.context() as patch:
+        patch.setattr(loading, "inspect_files", pytest.fail)
+        loading.load_landing(Run(warehouse), str(landing))
+    assert folders_in(warehouse) == before
+    assert not warehouse.exists(tables.QUARANTINE)
+
+    os.utime(file, (0, 0))
+    shutil.copytree(landing, landing / "copy")
+    loading.load_landing(Run(warehouse), str(landing))
+    assert tuples(warehouse.read(tables.RAW_BARS), "close_price") == [("2",)]
+    file.write_text("header\n2015-01-05,1,2,1,1,3\n")
+    loading.load_landing(Run(warehouse), str(landing))
+    assert tuples(warehouse.read(tables.RAW_BARS), "close_price") == [("1",), ("2",)]
+
+
+def test_a_file_that_goes_during_a_stopped_load_does_not_block_the_next(
+    warehouse, landing, monkeypatch
+):
+    for name in ("kept", "gone"):
+        (landing / f"macro~CPI~{name}.csv").write_text("header\n2015-01-01,1\n")
+    stop_once_after(monkeypatch, loading, "read_pieces")
+    with pytest.raises(RuntimeError, match="stopped"):
+        loading.load_landing(Run(warehouse), str(landing))
+    (landing / "macro~CPI~gone.csv").unlink()
+    loading.load_landing(Run(warehouse), str(landing))
+    assert tuples(warehouse.read(tables.RAW_MACRO), "file_name") == [("kept.csv",)]
+    rejects = warehouse.read(tables.QUARANTINE)
+    assert tuples(rejects, "file_name", "reason") == [("gone.csv", "FILE_CHANGED")]
+
+
+def test_files_and_folders_load_under_their_own_names(warehouse, landing):
+    (landing / "gold" / "2015").mkdir(parents=True)
+    for name in ("Gold Prices.csv", "_a~b~c.csv", "2015/.march"):
+        (landing / "gold" / name).write_bytes(PLAIN.encode())
+    (landing / "VIX.csv").touch()
+    run, size = Run(warehouse), len(PLAIN.encode())
+
+    one = ingest_source(run, f"{landing}/gold/2015/.march", "plain", "GOLD")
+    assert tuples(one) == [("plain", "GOLD", 1, size, 2, 3, "OK")]
+    whole = ingest_source(run, f"{landing}/gold/", "plain", "GOLD")
+    assert tuples(whole) == [("plain", "GOLD", 3, 3 * size, 6, 9, "OK")]
+    ingest_source(run, f"{landing}/VIX.csv", "macro", "VIX")
+    assert warehouse.read(tables.RAW_BARS).count() == 6
+    assert tuples(run.logged(), "rows_out", "status") == [(0, "WARN"), (2, "OK"), (6, "OK")]
+
+
 def test_ingestion_numbers_export_lines_and_warns_of_an_empty_table(warehouse, landing):
     (landing / "export~down~e.csv").write_bytes(b'a,"b,c"\r\n\n"open,quote\n')
     run = Run(warehouse)

@@ -8,11 +8,13 @@ import pytest
 
 from quotemill import schemas
 from quotemill.cli import main
+from quotemill.functions.expressions import derived
 from quotemill.operators.runs import latest_run_steps, run_health
 from quotemill.plans import tables
 from quotemill.plans.run import Run
 from quotemill.plans.study import run_study
-from tests.support import MONDAY, frame, raw_bar, raw_bars, sample_folder, tuples
+from quotemill.plans.validation import validate_stored_layers
+from tests.support import MONDAY, assert_same_rows, frame, raw_bar, raw_bars, sample_folder, tuples
 
 MONTHS = [f"{2012 + n // 12}-{1 + n % 12:02d}-10" for n in range(30)]
 
@@ -55,8 +57,8 @@ def command(spark, tmp_path, landing, warehouse):
 
     def run(name, *arguments):
         out = str(tmp_path / uuid.uuid4().hex)
-        folders = [f"--data={tmp_path}", f"--warehouse={warehouse.root}", f"--out={out}"]
-        main([name, *arguments, *folders])
+        data = [] if name in ("ingest", "validate", "sizes") else [f"--data={tmp_path}"]
+        main([name, *arguments, *data, f"--warehouse={warehouse.root}", f"--out={out}"])
         return spark.read.parquet(out)
 
     return run
@@ -100,10 +102,16 @@ def test_the_monthly_job_logs_every_step_and_publishes_reports(spark, command, l
     assert tuples(report, "dataset", "raw_rows") == [("empty.csv", 0), ("supply.csv", 2)]
     assert spark.table("executive_brief").count() == 14
 
-    (landing / "macro~VIX~vix.csv").write_text("header\n")
+    raw_files = sorted(warehouse.read(tables.RAW_BARS).inputFiles())
+    without_vix = [(1, "GOLD", "OIL", "DXY", None, None, "supply.csv")]
+    pq.write_table(
+        frame(spark, schemas.ASSET_PAIRS, without_vix).toArrow(),
+        landing.parent / "asset_pairs.parquet",
+    )
     again = command("monthly", f"--landing={landing}")
     warned = tuples(again.where("status = 'WARN'"), "object_name")
     assert warned == [("monthly_panel",), ("volatility_regime_profile",)]
+    assert sorted(warehouse.read(tables.RAW_BARS).inputFiles()) == raw_files
     health = tuples(spark.table("run_health"), "is_latest", "stages_logged", "run_status")
     assert health == [(False, 12, "HEALTHY"), (True, 12, "WARN")]
 
@@ -115,6 +123,62 @@ def test_files_stream_through_to_the_fact_table(command, landing, warehouse):
     assert tuples(command("sql", counts)) == [("GOLD", 30, 12), ("OIL", 30, 12)]
 
 
+def test_every_job_sees_what_was_ingested(command, tmp_path):
+    (tmp_path / "Tin prices.csv").write_text(price_file(1))
+    command("ingest", str(tmp_path / "Tin prices.csv"), "--feed=plain", "--key=TIN")
+    assert ("TIN", 30) in tuples(command("audit"), "symbol", "bar_days")
+    assert ("TIN", 30) in tuples(command("recheck"), "symbol", "total_rows")
+
+
+def test_the_platform_runs_every_job_on_one_raw_layer(command, landing, warehouse):
+    first = command("platform", f"--landing={landing}")
+    counts = ("dataset", "raw_rows", "loaded_rows", "clean_rows", "blank_dates", "fact_rows")
+    assert tuples(first, *counts, "calendar_gaps") == [
+        ("DUD", 1, 0, 0, 1, 0, 0),
+        ("DXY", 30, 30, 30, None, None, None),
+        ("GOLD", 31, 30, 31, 0, 31, 30),
+        ("OIL", 30, 30, 30, 0, 30, 29),
+        ("VIX", 30, 30, 30, None, None, None),
+    ]
+    loads = warehouse.tags(tables.RAW_BARS)
+    assert_same_rows(command("platform", f"--landing={landing}"), first)
+    assert warehouse.tags(tables.RAW_BARS) == loads
+
+
+def test_landed_sheets_restate_the_stored_ones(command, landing, warehouse):
+    body = "rhodium_price,quote_date\n{},5/1/2015\nshort\n"
+    (landing / "sheet~SHEET~20200102T000000~a.csv").write_text(body.format(8))
+    (landing / "sheet~SHEET~20200101T000000~b.csv").write_text(body.format(7))
+    (landing / "sheet~NEW~empty.csv").touch()
+    counts = ("symbol", "file_count", "loaded_rows", "lines_rejected", "sheet_days", "total_rows")
+    assert tuples(command("sheets", f"--landing={landing}"), *counts, "rhodium_repairs") == [
+        ("NEW", 1, 0, 0, 0, None, None),
+        ("SHEET", 2, 2, 2, 1, 3, 0),
+    ]
+    assert tuples(warehouse.read(tables.QUOTES).dropna(), "quote_value") == [(8.0,)]
+
+
+def test_validation_shows_a_damaged_fact_table(command, landing, warehouse):
+    command("daily", f"--landing={landing}")
+    assert tuples(command("validate"), "status") == [("OK",)] * 3
+    # The damage is made for the test: one of gold's facts each goes, moves and changes.
+    damage = derived(
+        trade_volume="if(symbol = 'GOLD' AND year_month = '2012-02', NULL, trade_volume)",
+        trade_date="if(year = 2015, trade_date + 1, trade_date)",
+    )
+    fact = warehouse.read(tables.DAILY_FACT).where("symbol <> 'GOLD' OR year_month <> '2012-01'")
+    warehouse.replace(tables.DAILY_FACT, fact.withColumns(damage))
+    assert tuples(command("validate").drop("earliest", "latest")) == [
+        ("DUD", 1, 0, 0, 0, 0, 0, 0, "OK"),
+        ("GOLD", 31, 31, 30, 1, 2, 1, 1, "MISMATCH"),
+        ("OIL", 30, 30, 30, 0, 0, 0, 0, "OK"),
+    ]
+    counted = validate_stored_layers(warehouse).where("symbol = 'GOLD'")
+    assert tuples(counted, "staging_rows", "fact_rows", "null_volume") == [(31, 30, 1)]
+    sizes = dict(tuples(command("sizes"), "table_name", "row_count"))
+    assert [sizes[name] for name in ("raw_bars", "daily_bars", "daily_fact")] == [62, 61, 60]
+
+
 def test_the_audit_covers_symbols_of_either_source(command):
     columns = ("symbol", "bar_days", "empty_cells", "non_positive_quotes", "rhodium_repairs")
     assert tuples(command("audit"), *columns) == [

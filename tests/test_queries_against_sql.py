@@ -5,6 +5,7 @@ import pytest
 
 from quotemill.queries.catalog import available_queries
 from quotemill.queries.statements import SQL_FOLDER, plain_sql
+from quotemill.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, physical_plan, run_sql, running_ahead, sample_folder
 
 QUERIES = available_queries()
@@ -12,21 +13,32 @@ STATED = [name for name in QUERIES if (SQL_FOLDER / f"{name}.sql").exists()]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def scalable_plan(rows):
+    """The plan of a result, or of a table about to be stored, once it has been checked."""
+    plan = physical_plan(rows)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    return plan
+
+
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
-    data_dir = sample_folder("sf0.01")
+    data_dir, write = sample_folder("sf0.01"), Warehouse._write
+
+    def checked_write(warehouse, table, rows, *others):
+        scalable_plan(rows)
+        return write(warehouse, table, rows, *others)
 
     def compare(name):
         result = QUERIES[name](spark, data_dir)
-        plan = physical_plan(result)
-        assert "FileScan" in plan
-        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+        assert "FileScan" in scalable_plan(result)
         expected = run_sql(plain_sql(name), data_dir)
         assert expected.num_rows > 0
         assert_same_rows(result, expected)
 
-    with running_ahead(request.session, test_query_matches_its_sql, compare) as futures:
-        yield futures
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Warehouse, "_write", checked_write)
+        with running_ahead(request.session, test_query_matches_its_sql, compare) as futures:
+            yield futures
 
 
 @pytest.mark.parametrize("name", STATED)

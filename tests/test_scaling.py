@@ -10,16 +10,22 @@ from quotemill.operators.cleaning import stage_bars
 from quotemill.operators.indicators import daily_fact
 from quotemill.operators.quality import quality_findings
 from quotemill.plans.tables import DAILY_FACT
-from quotemill.queries import comparisons, macro, production
-from quotemill.queries.statements import plain_sql
+from quotemill.queries.catalog import available_queries
+from quotemill.queries.statements import SQL_FOLDER, plain_sql
 from quotemill.sources.inputs import read_input
 from tests.support import assert_same_rows, physical_plan, raw_bar, raw_bars, run_sql, sample_folder
 
+# Every query that joins series to pairs or baskets.
+LINKED = {
+    name: query
+    for name, query in available_queries().items()
+    if query.__module__.endswith(("comparisons", "macro", "significance", "patterns"))
+    or name in ("annual_supply_panel", "cross_source_agreement", "feed_audit_run")
+}
+
 
 @pytest.fixture
-def large_raw(spark, monkeypatch):
-    """The raw bars, planned as if they were too large to be spread."""
-    monkeypatch.setattr(spreading, "SMALL_INPUT_BYTES", 0)
+def raw_sample(spark):
     return read_input(spark, sample_folder("sf0.01"), "raw_bars")
 
 
@@ -27,45 +33,39 @@ def below_first_shuffle(plan):
     return plan.rsplit("Exchange hashpartitioning", 1)[1]
 
 
-def test_versions_are_reduced_before_they_are_shuffled(large_raw):
-    map_side = below_first_shuffle(physical_plan(stage_bars(large_raw)))
+def test_versions_are_reduced_before_they_are_shuffled(raw_sample):
+    map_side = below_first_shuffle(physical_plan(stage_bars(raw_sample)))
     assert re.search(r"WindowGroupLimit .* Partial", map_side)
 
 
-def test_staging_reads_and_parses_only_what_it_needs(large_raw):
-    plan = physical_plan(stage_bars(large_raw, ["close_price"]))
+def test_staging_reads_and_parses_only_what_it_needs(raw_sample):
+    plan = physical_plan(stage_bars(raw_sample, ["close_price"]))
     assert not [name for name in ("open_price", "trade_volume", "usd_index") if name in plan]
     assert len(re.findall(r"try_cast\(close_price#\d+ as decimal", plan)) == 1
 
 
-def test_all_indicators_share_one_shuffle_and_one_sort(spark, large_raw):
-    plan = physical_plan(daily_fact(stage_bars(large_raw), date_dimension(spark)))
+def test_all_indicators_share_one_shuffle_and_one_sort(spark, raw_sample):
+    plan = physical_plan(daily_fact(stage_bars(raw_sample), date_dimension(spark)))
     assert len(re.findall(r"Exchange hashpartitioning\(symbol", plan)) == 1
     assert len(re.findall(r"Sort \[symbol", plan)) == 1
 
 
-def test_a_year_of_stored_facts_is_read_on_its_own(spark, warehouse):
-    raw = raw_bars(spark, [raw_bar(f"{year}-06-01", 1) for year in (2010, 2014, 2015)])
+def test_facts_beyond_the_calendar_are_still_stored_by_month(spark, warehouse):
+    raw = raw_bars(spark, [raw_bar(f"{year}-06-01", 1) for year in (2015, 2024, 2025)])
     fact = daily_fact(stage_bars(raw), date_dimension(spark))
     stored = warehouse.replace(DAILY_FACT, fact)
     assert_same_rows(stored, fact)
     assert len(stored.inputFiles()) == 3
-    assert re.search(r"PartitionFilters: \[[^]]*= 2015", physical_plan(stored.where("year = 2015")))
+    june = warehouse.read(DAILY_FACT, matching=spark.sql("SELECT 202406 AS month_no"))
+    assert (len(june.inputFiles()), june.count()) == (1, 1)
 
 
-def test_all_quality_checks_share_one_scan(large_raw):
-    plan = physical_plan(quality_findings(large_raw))
+def test_all_quality_checks_share_one_scan(raw_sample):
+    plan = physical_plan(quality_findings(raw_sample))
     assert plan.count("FileScan") == 1
     assert "partial_count" in below_first_shuffle(plan)
 
 
-def test_only_small_inputs_are_spread(spark):
-    def is_spread(rows):
-        return "Exchange" in physical_plan(spreading.spread_if_small(spark.range(rows)))
-
-    assert [is_spread(rows) for rows in (10**3, 10**6, 10**9)] == [False, True, False]
-
-
 @pytest.mark.parametrize(("broadcast_bytes", "sharded"), [(10**9, 0), (0, 1), (0, 100)])
 def test_a_popular_series_is_fanned_out_evenly(spark, monkeypatch, broadcast_bytes, sharded):
     monkeypatch.setattr(spreading, "BROADCAST_LINKS_BYTES", broadcast_bytes)
@@ -83,19 +83,26 @@ def test_a_popular_series_is_fanned_out_evenly(spark, monkeypatch, broadcast_byt
     assert max(sizes) < 0.2 * sum(sizes)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        comparisons.recent_pair_days,
-        comparisons.basket_returns,
-        macro.pair_overlap,
-        production.annual_supply_panel,
-    ],
-)
-def test_the_plans_for_large_inputs_give_the_same_results(spark, monkeypatch, query):
-    for limit in ("SMALL_INPUT_BYTES", "BROADCAST_LINKS_BYTES"):
-        monkeypatch.setattr(spreading, limit, 0)
-    monkeypatch.setattr(spreading, "LINKS_PER_SHARD", 2)
+@pytest.fixture(scope="module")
+def sharded_comparisons(spark, request):
     session, data_dir = spark.newSession(), sample_folder("sf0.01")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert_same_rows(query(session, data_dir), run_sql(plain_sql(query.__name__), data_dir))
+
+    def compare(name):
+        stated = (SQL_FOLDER / f"{name}.sql").exists()
+        expected = run_sql(plain_sql(name), data_dir) if stated else with_broadcasts[name]
+        assert_same_rows(LINKED[name](session, data_dir), expected)
+
+    unstated = (name for name in LINKED if not (SQL_FOLDER / f"{name}.sql").exists())
+    with_broadcasts = {name: LINKED[name](spark, data_dir).toArrow() for name in unstated}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(spreading, "BROADCAST_LINKS_BYTES", 0)
+        patch.setattr(spreading, "LINKS_PER_SHARD", 2)
+        test = test_sharded_joins_change_no_result
+        with running_ahead(request.session, test, compare) as futures:
+            yield futures
+
+
+@pytest.mark.parametrize("name", LINKED)
+def test_sharded_joins_change_no_result(sharded_comparisons, name):
+    sharded_comparisons[name].result()

@@ -3,6 +3,7 @@
 import os
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,13 +13,21 @@ from quotemill.operators.cleaning import stage_bars, valid_bars
 from quotemill.operators.indicators import daily_fact
 from quotemill.operators.merging import KEPT_ON_UPDATE
 from quotemill.operators.quality import RECHECKS, quality_findings
-from quotemill.plans import loading, quality_log, tables
+from quotemill.plans import loading, quality_log, staging, tables
 from quotemill.plans.quality_log import current_findings
 from quotemill.schemas import BAR_COLUMNS, BAR_KEY, COMPANIONS
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming import bars, triggers
 from quotemill.streaming.files import start_file_load
-from tests.support import LOAD_TIME, assert_same_rows, day, raw_bar, raw_bars, tuples
+from tests.support import (
+    LOAD_TIME,
+    assert_same_rows,
+    day,
+    raw_bar,
+    raw_bars,
+    stop_once_after,
+    tuples,
+)
 
 
 class Arrivals:
@@ -60,18 +69,6 @@ def arrivals(spark, tmp_path):
     return Arrivals(spark, tmp_path / "raw")
 
 
-def stop_once_after(monkeypatch, module, name):
-    """Let the next call of a function do its work and then fail, like a crash at that point."""
-    original = getattr(module, name)
-
-    def crashing(*arguments):
-        monkeypatch.setattr(module, name, original)
-        original(*arguments)
-        raise RuntimeError("stopped")
-
-    monkeypatch.setattr(module, name, crashing)
-
-
 def test_every_valid_version_is_appended_once(arrivals, warehouse):
     for _ in range(2):
         arrivals.deliver()
@@ -140,7 +137,7 @@ def test_files_are_loaded_once_across_stops(warehouse, landing, monkeypatch):
     body = "header\n2015-01-05,1,2,1,2,3\nshort\n"
     (landing / "plain~GOLD~a.csv").write_text(body)
     (landing / "macro~CPI~header.csv").write_text("header\n")
-    (landing / "vendor~GOLD~ignored.csv").write_text(body)
+    (landing / "unknown~GOLD~ignored.csv").write_text(body)
     stop_once_after(monkeypatch, loading, "quarantine")
     with pytest.raises(StreamingQueryException, match="stopped"):
         start_file_load(str(landing), warehouse).awaitTermination()
@@ -158,5 +155,54 @@ def test_files_are_loaded_once_across_stops(warehouse, landing, monkeypatch):
         ("empty.csv", 0, 0),
         ("header.csv", 0, 0),
     ]
-    for table in (tables.LOADED_BARS, tables.QUARANTINE):
+    for table in (tables.RAW_BARS, tables.QUARANTINE):
         assert tuples(warehouse.read(table), "file_name") == [("a.csv",), ("copy.csv",)]
+
+
+def test_an_unfinished_raw_write_is_not_refreshed_from(spark, warehouse):
+    rows = raw_bars(spark, [raw_bar(day(offset), 10) for offset in range(3)])
+    unfinished = Path(warehouse.folder(tables.RAW_BARS), "00000001-part-load")
+    rows.write.parquet(str(unfinished))
+    (unfinished / "_SUCCESS").unlink()
+    bars.follow_raw_table(warehouse).awaitTermination()
+    assert not warehouse.exists(tables.STAGED_BARS)
+
+    warehouse.append(tables.RAW_BARS, rows, "load")
+    for _ in range(2):
+        bars.follow_raw_table(warehouse).awaitTermination()
+    assert tuples(warehouse.read(tables.QUALITY_LOG), "total_rows") == [(3,), (3,)]
+
+
+@pytest.fixture
+def months_read(warehouse, monkeypatch):
+    """The months of staging whose files are handed to Spark."""
+    months, scan = set(), warehouse._scan
+
+    def spy(table, paths):
+        if table == tables.STAGED_BARS:
+            months.update(int(path[-6:]) for path in paths if "month_no=" in path)
+        return scan(table, paths)
+
+    monkeypatch.setattr(warehouse, "_scan", spy)
+    return months
+
+
+def test_a_late_bar_reads_only_the_months_that_its_windows_reach(spark, warehouse, months_read):
+    dense = [raw_bar(day(offset), 10 + offset % 7) for offset in range(700)]
+    sparse = [raw_bar(day(9 * step), 20 + step % 5, symbol="THIN") for step in range(-100, 140)]
+    dimension = date_dimension(spark)
+    staging.rebuild_staging(warehouse, raw_bars(spark, dense + sparse))
+    staging.rebuild_fact(warehouse, dimension)
+
+    correction = raw_bar("2016-01-15", 99, loaded_at=LOAD_TIME + timedelta(days=1))
+    months_read.clear()
+    changed = staging.merge_into_staging(warehouse, raw_bars(spark, [correction]))
+    assert months_read == {201601}
+    assert staging.refresh_fact(warehouse, changed, dimension).count() == 90
+    assert months_read == {201510, 201511, 201512, 201601, 201602, 201603, 201604}
+
+    late = [raw_bar(day(4), 77, symbol="THIN"), raw_bar(day(-1), 5), raw_bar(day(700), 6)]
+    changed = staging.merge_into_staging(warehouse, raw_bars(spark, late))
+    assert staging.refresh_fact(warehouse, changed, dimension).count() == 90 + 90 + 1
+    everything = stage_bars(raw_bars(spark, [*dense, *sparse, correction, *late]))
+    assert_same_rows(warehouse.read(tables.DAILY_FACT), daily_fact(everything, dimension))

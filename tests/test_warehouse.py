@@ -1,5 +1,6 @@
 """Keeping tables safely, and choosing a folder for them."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -50,7 +51,7 @@ def test_a_tagged_write_happens_once(warehouse, rows):
 
 
 def test_upserts_replace_by_key_and_are_folded_in(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(storage, "UPSERTS_BEFORE_REWRITE", 2)
+    monkeypatch.setattr(storage, "PARTS_BEFORE_FOLDING", 2)
     for changes in (rows(a=1, b=1, c=1), rows(b=9, d=2), rows(b=None)):
         warehouse.upsert(PRICES, changes)
     assert tuples(warehouse.read(PRICES)) == [("a", 1), ("b", None), ("c", 1), ("d", 2)]
@@ -64,11 +65,37 @@ def test_upserts_replace_by_key_and_are_folded_in(warehouse, rows, monkeypatch):
         warehouse.upsert(LOG, rows(a=1))
 
 
+def test_folding_a_crowded_month_leaves_the_others_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "PARTS_BEFORE_FOLDING", 2)
+    schema, (january, march) = "day DATE, value INT", (date(2015, 1, 9), date(2015, 3, 9))
+    table = Table("test", "days", ("day",), schema, by_month_of="day")
+    warehouse.replace(table, frame(spark, schema, [(january, 0), (march, 0)]))
+    for value in (1, 2, 3):
+        changes = [(march, value), (date(2015, 3, value), value)]
+        warehouse.upsert(table, frame(spark, schema, changes))
+
+    stored = warehouse.read(table)
+    assert [value for _, value in tuples(stored)] == [0, 1, 2, 3, 3]
+    in_use = {(f.parts[-3][7:13], f.parts[-2][-2:]) for f in map(Path, stored.inputFiles())}
+    assert in_use == {("1-full", "01"), ("4-fold", "03"), ("5-part", "03")}
+    expirable = [Path(folder).name[:13] for folder in warehouse.superseded(table)]
+    assert expirable == ["month_no=2015", "00000002-part", "00000003-part"]
+
+
+def test_logs_are_folded_without_losing_a_row(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(storage, "PARTS_BEFORE_FOLDING", 2)
+    for _ in range(4):
+        warehouse.append(LOG, rows(a=1))
+    assert tuples(warehouse.read(LOG)) == [("a", 1)] * 4
+    assert len(warehouse.read(LOG).inputFiles()) == 2
+
+
 def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
-    first, second = new_work_folder(spark), new_work_folder(spark)
-    assert first != second
-    named = spark.conf.get("spark.checkpoint.dir", None)
-    assert first.startswith(named or spark.sparkContext.getCheckpointDir())
+    before = spark.sparkContext.getCheckpointDir()
+    assert new_work_folder(spark) != new_work_folder(spark)
+    assert spark.sparkContext.getCheckpointDir() == before
+    cluster = SimpleNamespace(sparkContext=None, conf={"spark.checkpoint.dir": "hdfs:///work/"})
+    assert new_work_folder(cluster).startswith("hdfs:///work/quotemill-")
 
 
 def test_a_cluster_must_name_a_shared_folder():
