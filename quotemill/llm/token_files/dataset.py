@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from quotemill.llm.support.arrays import as_lists
 from quotemill.llm.support.blocks import Columns, map_partitions, text_blocks
 from quotemill.llm.support.documents import texts_of
-from quotemill.llm.support.files import create_file, open_file, require_unused
 from quotemill.llm.token_files.encoder import Encoder
 from quotemill.llm.token_files.layout import TokenFileReader, TokenFileWriter
 from quotemill.llm.token_files.packing import bits_for
 from quotemill.sources.inputs import literal_rows
+from quotemill.sources.streams import create_file, open_file, require_unused
 
 MANIFEST = "part int, first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
 ENCODE_BLOCK_BYTES = 6 << 20

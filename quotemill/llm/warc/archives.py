@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.llm.support.blocks import BLOCK_BYTES, Columns, map_partitions, text_blocks
 from quotemill.llm.support.documents import columns_of
-from quotemill.llm.support.files import BUFFER_BYTES, create_file, open_file, require_unused
 from quotemill.llm.warc.records import Record, digest, parse_records
+from quotemill.sources.streams import BUFFER_BYTES, create_file, open_file, require_unused
 
 ARCHIVE_NAMES = "*.{warc,warc.gz}"
 RECORDS = (

@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill import __version__
 from quotemill.functions.expressions import named
 from quotemill.llm.support.blocks import Columns, map_partitions
-from quotemill.llm.support.files import create_file, require_unused
 from quotemill.llm.support.scratch import write_table
 from quotemill.llm.warc.archives import DAMAGE, list_archives, paths_in, read_records, records_of
 from quotemill.llm.warc.pages import Page, parse_page
 from quotemill.llm.warc.records import HttpResponse, Record
+from quotemill.sources.streams import create_file, require_unused
 
 HTML_TYPES = ("text/html", "application/xhtml+xml")
 _TALLIES = ("records", "responses", "conversions", "digest_mismatches")

@@ -12,11 +12,11 @@ from tokenizers import Tokenizer
 
 from quotemill.llm import queries
 from quotemill.llm.support.arrays import bounds_of
-from quotemill.llm.support.files import open_file
 from quotemill.llm.token_files import dataset
 from quotemill.llm.token_files.encoder import Encoder
 from quotemill.llm.token_files.layout import TokenFileReader, TokenFileWriter
 from quotemill.llm.token_files.packing import bits_for, pack, unpack
+from quotemill.sources.streams import open_file
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, prose, rows_table, sample_rows
 from tests.support import sample_folder
 
