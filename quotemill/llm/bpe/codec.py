@@ -23,7 +23,7 @@ from quotemill.llm.bpe.merge_tree import (
     pair_key,
 )
 from quotemill.llm.support.arrays import Lookup, as_lists, bounds_of, portions, ranges
-from quotemill.llm.support.blocks import ship_library
+from quotemill.llm.support.blocks import prepare_session
 from quotemill.llm.support.documents import columns_of, describe_texts
 
 # The published split pattern of the 50k byte-level vocabularies.
@@ -146,7 +146,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null ids give no bytes, and an id that is not in the vocabulary fails the job.
     """
-    ship_library(encoded.sparkSession)
+    prepare_session(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("binary")

@@ -18,7 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from quotemill.functions.expressions import derived, named
+from quotemill.functions.expressions import derived, named, trailing, whole
 from quotemill.llm.support.arrays import Lookup, as_lists, bounds_of, owners_of, ranges
 from quotemill.llm.support.blocks import Columns, gathered, map_blocks, map_partitions, text_blocks
 from quotemill.llm.support.documents import ROW_KEY
@@ -100,21 +100,41 @@ def find_neighbourhoods(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """``anchor``, ``node`` and ``skipped`` for distinct sets; every similar pair shares an anchor.
 
     A front shingle's anchor is the first, by hash, of the sets that have it. Near copies share many
-    shingles but few anchors, so each travels only a few times. ``skipped`` counts the shingles that
-    come before a set's first one in the neighbourhood; no pair that needs to be found there has any
-    of those in common.
+    shingles but few anchors, so each travels only a few times. ``skipped`` counts the shingles at
+    the very front of a set that no similar set can have.
     """
     fronts = sets.selectExpr("node", "quota", "posexplode(front) AS (place, shingle)")
     repeated = fronts.groupBy("shingle").count().where("count > 1").hint("shuffle_hash")
     enough_shared = (
         fronts.join(repeated, "shingle", "left_semi")
-        .withColumns(derived(shared="count(*) OVER (PARTITION BY node)"))
+        .withColumns(derived(shared=f"count(*) {whole('node')}"))
         .where("shared >= quota")
     )
-    live = scratch.keep(enough_shared.select("shingle", "node", "place"), "shared-fronts")
+    live = scratch.keep(enough_shared.drop("shared"), "shared-fronts")
     anchors = (
         live.groupBy("shingle")
         .agg(*named(anchor="min_by(node, xxhash64(node))", holders="count(*)"))
         .where("holders > 1")
     )
-    return live.join(anchors, "shingle").groupBy("anchor", "node").agg(*named(skipped="min(place)"))
+    ties = (
+        live.join(anchors, "shingle")
+        .groupBy("node", "quota", "anchor")
+        .agg(*named(shingles="count(*)", place="min(place)"))
+    )
+    return _without_weakest(ties)
+
+
+def _without_weakest(ties: DataFrame) -> DataFrame:
+    """Let each set pass over the anchors with which it shares least, mostly by chance.
+
+    Similar sets share at least the larger of their quotas. Each passes over less than half of its
+    own, so a common shingle is left whose anchor they both go to.
+    """
+    weakest_first = "node", "shingles, anchor"
+    figures = derived(
+        passed=f"sum(shingles) {trailing(*weakest_first)}",
+        shared=f"sum(shingles) {whole(*weakest_first)}",
+        skipped=f"min(place) {whole(*weakest_first)}",
+    )
+    needed = ties.withColumns(figures).where("shared >= quota AND 2 * passed >= quota")
+    return needed.select("anchor", "node", "skipped")

@@ -1,51 +1,38 @@
-"""Run array code in Spark tasks on blocks of bounded size, however large Arrow's batches are."""
+"""Run array code in Spark tasks on blocks of bounded size."""
 
 from __future__ import annotations
 
-import threading
-import uuid
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import quotemill
 from quotemill.llm.support.arrays import portions, run_starts
+from quotemill.session import ship_library
 
 BLOCK_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[Any]
 TextWork = Callable[[list[str]], Columns]
 
-_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-_supplying = threading.Lock()
 
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the library, and make Arrow's batches small unless the session has chosen their size.
 
-def ship_library(spark: SparkSession) -> None:
-    """Hand the executors a copy of this package, once, so that they need not have it installed."""
-    context, package = spark.sparkContext, Path(quotemill.__file__).parent
-    with _supplying:
-        # A package that is not a folder came as an archive, which Spark distributes by itself.
-        if context in _supplied or not package.is_dir():
-            return
-        archive = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex, "quotemill-tasks.zip")
-        archive.parent.mkdir()
-        with zipfile.ZipFile(archive, "w") as modules:
-            for module in sorted(package.rglob("*.py")):
-                modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        context.addPyFile(str(archive))
-        _supplied.add(context)
+    A batch is held several times over, outside the Java heap and in Python, by every running task.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -77,13 +64,14 @@ def text_function(
     spark: SparkSession, work: TextWork, schema: str, block_bytes: int = BLOCK_BYTES
 ) -> Callable[[Column], Column]:
     """A column function from text to a struct, whose fields ``work`` computes block by block."""
-    ship_library(spark)
+    prepare_session(spark)
     fields = arrow_schema(schema)
 
     def per_block(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             for _, texts in text_blocks(column, block_bytes):
                 yield as_batch(work(texts), fields).to_struct_array()
+            pa.default_memory_pool().release_unused()
 
     function = F.arrow_udf(per_block, StructType.fromDDL(schema))
     return lambda text: function(text.cast("string"))
@@ -98,11 +86,12 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (as_batch(columns, fields) for columns in work(batches))
+        yield from (as_batch(columns, fields) for columns in work(batches))
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(per_partition, schema)
 
