@@ -11,7 +11,7 @@ import re
 import string
 from collections.abc import Iterator
 
-from quotemill.llm.pii.patterns import Span
+from quotemill.llm.pii.patterns import Span, is_card_number
 
 # Phrases that introduce each kind, in English, German, French and Spanish.
 INTRODUCTIONS = {
@@ -28,20 +28,26 @@ INTRODUCTIONS = {
         "card {}|Card: {}|card number {}|Visa {}|Mastercard {}|Kreditkarte {}"
         "|carte bancaire {}|tarjeta {}"
     ),
-    "email": "{}",
 }
 # Phrases with capitals or numbers that are not personal.
 DECOYS = (
     "in {}|from {}|by {}|is {}|the city of {}|at {}|on {}|order {}|order number {}|invoice {}"
     "|version {}|page {}|serial number is {}|ISBN {}|token = \"{}\"|Title: {}|({})"
 )
-# In these forms 9 stands for a digit, N for any number of them, f for a hex digit, x for a word, X for
-# a capitalised one and U for one in capitals.
+# In these forms 9 stands for a digit, N for any number of them, f for a hex digit, x for a word,
+# X for a capitalised one and U for one in capitals.
 FORMS = {
     "name": "X|X|X X|X X|X X-X|X X X",
-    "phone": "999-9999|999-999-9999|999.999.9999|999 999 9999|9999999999|0999 9999999|99 99 99 99 99",
+    "phone": (
+        "999-9999|999-999-9999|999.999.9999|999 999 9999|9999999999|0999 9999999|99 99 99 99 99"
+    ),
     "card": "9999 9999 9999 9999|9999-9999-9999-9999|9999999999999999|9999 999999 99999",
+}
+# These need no introduction. A card number of this kind is given its check digit.
+EVIDENT_FORMS = {
     "email": "x@x.x|x.x@x.x|x99@x-x.x|X.X@x.x|x.99@x9.x.x",
+    "phone": "+9 (999) 999-9999|+99 999 9999999|+99999999999|+9-999-999-9999",
+    "card": "999999999999999|99999999999999|9999-9999-9999-999",
 }
 DECOY_FORMS = "X|X X|X X X|U|U U|U X|UNU|N|N|N|N N|9|9999|9.9|9.9.99|9999-99-99|N.N.N.N|" + "f" * 24
 _SLOTS = {
@@ -58,7 +64,7 @@ def made_up_examples(count: int = 1_200, seed: int = 0) -> Iterator[tuple[str, l
     """Texts with their spans. Each introduces a few values and mentions them again unannounced."""
     rng = random.Random(seed)
     for _ in range(count):
-        phrases = [phrase for _ in range(4) for phrase in _mentions(rng)]
+        phrases = [_evident(rng), *(phrase for _ in range(3) for phrase in _mentions(rng))]
         rng.shuffle(phrases)
         text, spans = "", []
         for kind, phrase, value in phrases:
@@ -70,11 +76,19 @@ def made_up_examples(count: int = 1_200, seed: int = 0) -> Iterator[tuple[str, l
         yield text, spans
 
 
+def _evident(rng: random.Random) -> tuple[str, str, str]:
+    kind = rng.choice([*EVIDENT_FORMS])
+    value = _fill(rng.choice(EVIDENT_FORMS[kind].split("|")), rng)
+    if kind == "card":
+        value = next(filter(is_card_number, (value + digit for digit in string.digits)))
+    return kind, "{}", value
+
+
 def _mentions(rng: random.Random) -> Iterator[tuple[str | None, str, str]]:
     kind = rng.choice(["name", "name", *INTRODUCTIONS])
     value = _fill(rng.choice(FORMS[kind].split("|")), rng)
     phrase = rng.choice(INTRODUCTIONS[kind].split("|"))
-    if kind != "email" and rng.random() < 0.5:
+    if rng.random() < 0.5:
         kind, phrase = None, rng.choice(["{}", rng.choice(DECOYS.split("|"))])
         value = rng.choice([value, _fill(rng.choice(DECOY_FORMS.split("|")), rng)])
     yield kind, rng.choice([phrase, phrase[0].upper() + phrase[1:]]), value
@@ -85,8 +99,8 @@ def _mentions(rng: random.Random) -> Iterator[tuple[str | None, str, str]]:
 
 def _prose(rng: random.Random) -> str:
     words = _fill("x x", rng)
-    opening = rng.choice([f" {words}", f", {words}", f". {words.capitalize()}", f"! {words.upper()}"])
-    return opening + rng.choice([" ", " ", ", ", ". ", ".\n"])
+    openings = f" {words}", f", {words}", f". {words.capitalize()}", f"! {words.upper()}"
+    return rng.choice(openings) + rng.choice([" ", " ", ", ", ". ", ".\n"])
 
 
 def _fill(form: str, rng: random.Random) -> str:

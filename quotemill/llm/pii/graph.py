@@ -5,8 +5,8 @@ to "not personal", and reaches the graph through its neighbours' features. Chain
 variables. Skip edges join each mention, however distant, to the first similar one in its text.
 
 A text may repeat a name hundreds of times, which is no more evidence about it than one mention.
-So a token's shape counts only at its first mention, and a pair of tokens has a chain edge only where
-it first occurs. A word that the text also has in lower case, like "The", has no edges at all.
+So a token's shape counts only at its first mention, and a pair of tokens has a chain edge only
+where it first occurs. A word that the text also has in lower case, like "The", has no edges.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
+from quotemill.llm.pii.patterns import CARD_DIGITS, is_card_number
 from quotemill.llm.support.arrays import bounds_of, ranges, scramble
 from quotemill.llm.support.text import Characters, Kind, Words, hash_sequences
 
@@ -52,7 +53,7 @@ def build_graph(texts: Sequence[str]) -> Graph:
     is_open |= _count_within(np.flatnonzero(marked), tokens.starts, tokens.ends) > 0
 
     variables = np.flatnonzero(is_open)
-    owners, starts, ends = tokens.owners[variables], tokens.starts[variables], tokens.ends[variables]
+    owners, starts, ends = (each[variables] for each in (tokens.owners, tokens.starts, tokens.ends))
     shapes, sizes, identities = _spelling(characters, starts, ends, tokens.hashes[variables])
 
     similar, distinct = pd.factorize(identities + owners.astype(np.uint64))
@@ -79,6 +80,7 @@ def build_graph(texts: Sequence[str]) -> Graph:
         (once, shapes),
         (once, shapes, sizes),
         (once, shapes, tokens.hashes[variables]),
+        (once & _check_digit_holds(characters, starts, ends, sizes), shapes),
         (once, shapes, sizes, gaps, shape_before),
         (once, shapes, sizes, gap_after, shape_after),
         (True, sizes > 0, gaps, neighbour(-1)),
@@ -132,6 +134,16 @@ def _spelling(
     return shapes, np.minimum(n_digits, 31), identities
 
 
+def _check_digit_holds(
+    characters: Characters, starts: np.ndarray, ends: np.ndarray, n_digits: np.ndarray
+) -> np.ndarray:
+    """Which tokens are valid card numbers. A pattern misses one that follows another number."""
+    holds = np.isin(n_digits, CARD_DIGITS)
+    for token in np.flatnonzero(holds):
+        holds[token] = is_card_number(characters.spelled(starts[token], ends[token]))
+    return holds
+
+
 def _gap_code(gap: str) -> int:
     before_last, last = map(ord, gap.rjust(2, "\0"))
     return before_last << 21 | last

@@ -6,6 +6,7 @@ import re
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone", "name")
+CARD_DIGITS, PHONE_DIGITS = range(14, 20), range(10, 16)
 
 
 class Span(NamedTuple):
@@ -27,30 +28,31 @@ def passes_luhn(digits: str) -> bool:
     return (sum(plain) + sum(2 * digit - 9 * (digit > 4) for digit in doubled)) % 10 == 0
 
 
-def _digits(match: re.Match[str]) -> str:
-    return "".join(filter(str.isdigit, match[0]))
+def _digits(text: str) -> str:
+    return re.sub("[^0-9]+", "", text)
 
 
-def _is_address(match: re.Match[str]) -> bool:
-    parts = (part.lstrip("0") for part in match[0].split("."))
-    return bool(match[1]) and all(len(part) < 3 or (len(part), part) <= (3, "255") for part in parts)
+def is_card_number(text: str) -> bool:
+    """Whether the digits in a text are as many as a card has, and end in their check digit."""
+    return len(digits := _digits(text)) in CARD_DIGITS and passes_luhn(digits)
+
+
+def _is_address(text: str) -> bool:
+    parts = [part.lstrip("0") for part in text.split(".")]
+    return len(parts) == 4 and all((len(part), part) <= (3, "255") for part in parts)
 
 
 # Kind, pattern and test. The first two patterns also match the runs that lead nowhere, which their
 # tests drop; retrying from every character of such a run would take quadratic time.
 _EMAIL = (
     "email",
-    re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?"),
-    lambda match: match[1],
+    re.compile(r"[A-Za-z0-9._%+-]++(?:@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?"),
+    lambda text: "@" in text,
 )
 _NUMBERS = (
-    ("ip", re.compile(r"[0-9]++(\.[0-9]++\.[0-9]++\.[0-9]++)?"), _is_address),
-    (
-        "card",
-        re.compile(r"[0-9](?:[ -]?[0-9])++"),
-        lambda match: 14 <= len(digits := _digits(match)) <= 19 and passes_luhn(digits),
-    ),
-    ("phone", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda match: 10 <= len(_digits(match)) <= 15),
+    ("ip", re.compile(r"[0-9]++(?:\.[0-9]++\.[0-9]++\.[0-9]++)?"), _is_address),
+    ("card", re.compile(r"[0-9](?:[ -]?[0-9])++"), is_card_number),
+    ("phone", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda t: len(_digits(t)) in PHONE_DIGITS),
 )
 
 
@@ -60,6 +62,7 @@ def pattern_spans(text: str) -> list[Span]:
     spans = (
         Span(kind, *match.span())
         for kind, pattern, is_valid in rules
-        for match in filter(is_valid, pattern.finditer(text))
+        for match in pattern.finditer(text)
+        if is_valid(match[0])
     )
     return sorted(spans, key=reading_order)

@@ -97,6 +97,13 @@ def test_similar_numbers_share_a_label():
     assert found == [("phone", "+1 (555) 010-9876"), ("phone", "0109876")]
 
 
+def test_numbers_that_run_together_defeat_the_patterns_but_not_the_model():
+    text = "see +1 (555) 010-9876 4111111111111111 and 10.0.0.17 4012888888881881 now"
+    (spans,) = detection.find_spans([text], detection.starter_model())[1]
+    assert [span.kind for span in pattern_spans(text)] == ["ip"]
+    assert not re.search("[0-9]", detection.redacted(text, spans))
+
+
 def test_context_tells_a_number_from_an_order():
     found = found_in("you can call me at 555-010-2233 now", "your order number 555-010-2233 left")
     assert found == [[("phone", "555-010-2233")], []]
