@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from itertools import count
 from typing import Self
 
@@ -16,15 +17,14 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and read it back.
 
     Nothing can need the shuffle files behind it afterwards, so they are released at once and not
-    whenever the garbage collector gets to them.
+    whenever the garbage collector gets to them, unless the session has a setting of its own.
     """
     spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with ExitStack() as afterwards:
+        if spark.conf.get(_RELEASE_SHUFFLES, None) is None:
+            spark.conf.set(_RELEASE_SHUFFLES, True)
+            afterwards.callback(spark.conf.unset, _RELEASE_SHUFFLES)
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
