@@ -13,7 +13,15 @@ from quotemill.plans.tables import DAILY_FACT
 from quotemill.queries.catalog import available_queries
 from quotemill.queries.statements import SQL_FOLDER, plain_sql
 from quotemill.sources.inputs import read_input
-from tests.support import assert_same_rows, physical_plan, raw_bar, raw_bars, run_sql, sample_folder
+from tests.support import (
+    assert_same_rows,
+    physical_plan,
+    raw_bar,
+    raw_bars,
+    run_sql,
+    running_ahead,
+    sample_folder,
+)
 
 # Every query that joins series to pairs or baskets.
 LINKED = {
