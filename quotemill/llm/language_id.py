@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import zstandard
@@ -90,15 +90,10 @@ def fit_dictionaries(
         columns_of(docs, "text", "lang")
         .selectExpr("CAST(text AS STRING)", "CAST(lang AS STRING) AS label")
         .where(r"text RLIKE '\\p{L}'")
-        .selectExpr("label", f"substring(make_valid_utf8(text), {place}, {EXCERPT_CHARS}) AS text")
-    )
-    sample = sorted(sample_per_label(candidates, excerpts, max_languages).collect())
-    return LanguageDictionaries(
-        {
-            language: b"".join(letters_only([row.text for row in rows]))
-            for language, rows in groupby(sample, key=lambda row: row.label)
-        }
+        .selectExpr("label", f"substring(make_valid_utf8(text), {place}, {EXCERPT_CHARS}) AS item")
     )
+    sample = sample_per_label(candidates, excerpts, max_languages)
+    return LanguageDictionaries({lang: b"".join(letters_only(own)) for lang, own in sample.items()})
 
 
 def identify_languages(

@@ -3,38 +3,32 @@
 from __future__ import annotations
 
 import math
+from itertools import groupby, islice
+from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import named
 
+def sample_per_label(rows: DataFrame, size: int, max_labels: int) -> dict[Any, list]:
+    """At most ``size`` distinct values of ``item`` for each non-null ``label``, chosen by hash.
 
-def sample_per_label(rows: DataFrame, size: int, max_labels: int) -> DataFrame:
-    """At most ``size`` distinct ``text`` values for each non-null ``label``, chosen by hash.
-
-    A first pass counts each label's texts, so that only about twice the sample is ever shuffled.
+    A first pass counts each label's items, so that only about twice the sample leaves the tasks.
     More than ``max_labels`` labels raise a ``ValueError``.
     """
-    drawn = rows.where("label IS NOT NULL").selectExpr("label", "text", "xxhash64(text) AS draw")
-    counts = drawn.groupBy("label").agg(*named(texts="approx_count_distinct(draw)"))
-    texts_by_label = counts.take(max_labels + 1)
-    if len(texts_by_label) > max_labels:
+    drawn = rows.dropna().selectExpr("label", "xxhash64(item) AS draw", "item")
+    counts = drawn.groupBy("label").agg(F.approx_count_distinct("draw")).take(max_labels + 1)
+    if len(counts) > max_labels:
         raise ValueError(f"the training rows have more than {max_labels} different labels")
-    if not texts_by_label:
-        return drawn.drop("draw").limit(0)
-
-    expected = 2 * size + 32
-    labels = F.lit([label for label, _ in texts_by_label])
-    shares = F.map_from_arrays(labels, F.lit([expected / texts for _, texts in texts_by_label]))
-    return (
-        drawn.where(F.expr("draw / pow(2, 64) + 0.5") <= shares[F.col("label")])
-        .distinct()
-        .withColumn("place", F.expr("row_number() OVER (PARTITION BY label ORDER BY draw, text)"))
-        .where(f"place <= {size}")
-        .select("label", "text")
-    )
+    if not counts:
+        return {}
+
+    shares = {label: (2 * size + 32) / items for label, items in counts}
+    share = F.map_from_arrays(F.lit([*shares]), F.lit([*shares.values()]))[F.col("label")]
+    lucky = sorted(drawn.where(F.expr("draw / pow(2, 64) + 0.5") <= share).distinct().collect())
+    by_label = groupby(lucky, key=lambda row: row.label)
+    return {label: [row.item for row in islice(own, size)] for label, own in by_label}
 
 
 def most_frequent(counts: DataFrame, limit: int) -> np.ndarray:

@@ -20,6 +20,7 @@ from quotemill.llm.support.sampling import most_frequent, sample_per_label
 from quotemill.llm.support.scratch import Scratch
 from quotemill.llm.support.text import Characters, Kind, shingle_sets
 from quotemill.llm.toxicity.lexicon import Lexicon, lowered
+from quotemill.sources.inputs import literal_rows
 
 # Before the labels are seen, one word in a thousand is taken to be abusive. Such a word multiplies
 # by a hundred the odds that a text which has it is toxic; any other word leaves them as they are.
@@ -73,10 +74,8 @@ def fit_toxicity(
     and most near copies count once, or all words of a much-copied text would look abusive. Without
     labels the lexicon is empty and every text gets the same low score.
     """
-    marks = columns_of(labels, "doc_id", "toxic").groupBy("doc_id")
-    labelled = texts_of(docs).join(marks.agg(*named(label="max(int(toxic) <> 0)")), "doc_id")
     with Scratch(docs.sparkSession) as scratch:
-        drawn = sample_per_label(labelled, sample_size, max_labels=2)
+        drawn = _labelled_sample(docs, labels, sample_size)
         sample = scratch.keep(_without_near_copies(drawn, scratch), "sample")
         uses = scratch.keep(_texts_by_word(sample), "words")
         totals = uses.selectExpr("nvl(sum(toxic), 0)", "nvl(sum(clean), 0)").first()
@@ -97,6 +96,16 @@ def fit_toxicity(
     return ToxicityModel(lexicon, _fit_logistic(features, examples["label"].to_numpy()))
 
 
+def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """Draw ids from the labels and broadcast them, so that only their own texts are moved."""
+    marks = columns_of(labels, "doc_id", "toxic").groupBy(*named(item="CAST(doc_id AS LONG)"))
+    ids = sample_per_label(marks.agg(*named(label="max(int(toxic) <> 0)")), size, max_labels=2)
+    rows = [{"doc_id": doc_id, "label": label} for label in ids for doc_id in ids[label]]
+    chosen = literal_rows(docs.sparkSession, rows, "doc_id long, label boolean").hint("broadcast")
+    texts = texts_of(docs).join(chosen, "doc_id")
+    return texts.groupBy("doc_id", "label").agg(*named(text="min(text)"))
+
+
 def _without_near_copies(sample: DataFrame, scratch: Scratch) -> DataFrame:
     """Keep a text if it comes first, by hash, among all that share any of its smallest shingles."""
 
@@ -111,7 +120,8 @@ def _without_near_copies(sample: DataFrame, scratch: Scratch) -> DataFrame:
     claims = marked.selectExpr("label", "rank", "explode(marks) AS mark")
     firsts = claims.groupBy("label", "mark").agg(*named(rank="min(rank)"))
     wins = firsts.groupBy("label", "rank").count()
-    return marked.join(wins, ["label", "rank"]).where("count = size(marks)").select("label", "text")
+    distinct = marked.dropDuplicates(["label", "rank"]).join(wins, ["label", "rank"])
+    return distinct.where("count = size(marks)").select("label", "text")
 
 
 def _texts_by_word(sample: DataFrame) -> DataFrame:
