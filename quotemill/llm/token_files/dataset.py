@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm.support.arrays import as_lists
-from quotemill.llm.support.blocks import Columns, map_partitions, text_blocks
+from quotemill.llm.support.blocks import BATCH_BYTES, Columns, map_partitions, text_blocks
 from quotemill.llm.support.documents import texts_of
 from quotemill.llm.token_files.encoder import Encoder
 from quotemill.llm.token_files.layout import TokenFileReader, TokenFileWriter
@@ -25,7 +25,6 @@ from quotemill.sources.inputs import literal_rows
 from quotemill.sources.streams import create_file, open_file, require_unused
 
 MANIFEST = "part int, first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
-ENCODE_BLOCK_BYTES = 6 << 20
 
 
 def part_path(folder: str, part: int) -> str:
@@ -51,10 +50,11 @@ def write_token_files(docs: DataFrame, folder: str, encoder: Encoder, end_id: in
         with create_file(part_path(folder, part)) as stream:
             writer = TokenFileWriter(stream, bits)
             for batch in chain([first], batches):
-                for rows, texts in text_blocks(batch["text"], ENCODE_BLOCK_BYTES):
+                for rows, texts in text_blocks(batch["text"], BATCH_BYTES):
                     ids, bounds = shared.value.encode(texts)
                     ended = np.insert(ids, bounds[1:], end_id)
                     writer.add(batch["doc_id"][rows], ended, bounds + np.arange(len(bounds)))
+                pa.default_memory_pool().release_unused()
             doc_ids, n_tokens = writer.finish()
         yield [part], doc_ids[:1], doc_ids[-1:], [len(doc_ids)], [n_tokens]
 

@@ -4,20 +4,19 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
+from collections.abc import Iterator
 from functools import cached_property
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from quotemill.llm.support.arrays import as_lists, bounds_of
 
-REMEMBERED_WORDS = 600_000
-REMEMBERED_WORD_BYTES = 48
-WORDS_PER_CALL = 512
+REMEMBERED_BYTES = 48 << 20
+WORDS_PER_CALL = 256
 
 
 class Encoder:
@@ -26,16 +25,23 @@ class Encoder:
     def __init__(self, definition: str):
         settings = json.loads(definition)
         splitter = settings["pre_tokenizer"] or {}
-        self._definition = definition
-        self._remembered: dict[str, bytes] = {}
+        added = [token for token in settings["added_tokens"] if not token["special"]]
+        plain = {"added_tokens": added, "truncation": None, "padding": None}
+        self._definition = json.dumps(settings | plain)
         self._word_by_word = (
             settings["normalizer"] is None
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
-            and all(token["special"] for token in settings["added_tokens"])
+            and not added
         )
-        self.vocabulary_size = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+        vocabulary = Tokenizer.from_str(definition).get_vocab()
+        self.vocabulary_size = max(vocabulary.values()) + 1
+        # A byte-level token is spelled with one character for each of its bytes.
+        self._token_bytes = np.zeros(self.vocabulary_size, np.int32)
+        self._token_bytes[[*vocabulary.values()]] = [*map(len, vocabulary)]
 
     @classmethod
     def from_file(cls, path: str | Path) -> Encoder:
@@ -46,50 +52,72 @@ class Encoder:
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        return Tokenizer.from_str(self._definition)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, flat, and the bounds between texts."""
-        parts, firsts = pa.array(texts, pa.string()), np.arange(len(texts) + 1)
-        if self._word_by_word:
-            parts, firsts = _cut_before_spaces(parts)
-        coded = parts.dictionary_encode()
+        if not self._word_by_word:
+            ids = [*self._ask_library(texts)]
+            return np.concatenate(ids), bounds_of([*map(len, ids)])
+
+        data, bounds = _bytes_of(pa.array(texts, pa.string()))
+        cut = _piece_ends(data)
+        cut[bounds] = True
+        cuts = np.flatnonzero(cut)
+        coded = _strings_of(data, cuts).dictionary_encode()
         ids = self._encode_distinct(coded.dictionary).take(coded.indices)
+        firsts = np.searchsorted(cuts, bounds)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[firsts].astype(np.int64)
 
-    def _encode_distinct(self, distinct: pa.StringArray) -> pa.ListArray:
-        parts = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = [*map(self._remembered.get, parts)]
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for places in batched(new, WORDS_PER_CALL):
-            asked = [parts[place] for place in places]
-            encodings = self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)
-            for place, encoding in zip(places, encodings, strict=True):
-                found[place] = array("I", encoding.ids).tobytes()
-        for place in new[: REMEMBERED_WORDS - len(self._remembered)]:
-            if len(found[place]) <= REMEMBERED_WORD_BYTES:
-                self._remembered[parts[place]] = found[place]
-        ids = np.frombuffer(b"".join(found), np.uint32)
-        return as_lists(ids, bounds_of([*map(len, found)]) // ids.itemsize)
-
-
-def _cut_before_spaces(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut where a space or line feed follows a visible ASCII character; also the texts' bounds.
-
-    A match of the byte-level split pattern always ends there and never looks back, so the parts
-    have the same ids on their own as they have in the text.
+    def _ask_library(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for text in texts:
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            yield np.array(encoding.ids, np.uint32)
+
+    def _encode_distinct(self, words: pa.StringArray) -> pa.ListArray:
+        """Take remembered words from memory, which grows until it is full, and encode the rest."""
+        place_in_block = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
+        sources = np.full(len(words) + 1, -1)
+        sources[place_in_block] = np.arange(len(self._words))
+        new = np.flatnonzero(sources[:-1] < 0)
+        sources[new] = len(self._words) + np.arange(len(new))
+
+        new_words = words.take(new)
+        ids = pa.concat_arrays([self._ids, self._encode_new(new_words)]) if len(new) else self._ids
+        if self._words.nbytes + self._ids.nbytes < REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+        return ids.take(sources[:-1])
+
+    def _encode_new(self, words: pa.StringArray) -> pa.ListArray:
+        """A call costs as much as a word, so words that stay apart when joined share a call."""
+        data, bounds = _bytes_of(words)
+        starts_call = ~_piece_ends(data)[bounds]
+        starts_call[::WORDS_PER_CALL] = True
+        calls = _strings_of(data, bounds[starts_call]).to_pylist()
+        ids = np.concatenate([*self._ask_library(calls)])
+        return as_lists(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+
+def _bytes_of(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    _, offsets, content = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(strings) + 1)
+    return np.frombuffer(content, np.uint8, bounds[-1]), bounds
+
+
+def _strings_of(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
+    offsets = pa.py_buffer(bounds.astype(np.int32))
+    return pa.StringArray.from_buffers(len(bounds) - 1, offsets, pa.py_buffer(data))
+
+
+def _piece_ends(data: np.ndarray) -> np.ndarray:
+    """Flag inner places of UTF-8 text where a match of the byte-level split pattern always ends.
+
+    The pattern never looks back, so the parts between them have the same ids on their own as they
+    have in the text. It does no harm that other such places are missed.
     """
-    _, offsets, content = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1)
-    data = np.frombuffer(content, np.uint8, bounds[-1])
-    visible = (data > ord(" ")) & (data <= ord("~"))
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
-    cut[bounds] = True
-    cuts = np.flatnonzero(cut).astype(np.int32)
-    parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-    return parts, np.searchsorted(cuts, bounds)
+    visible, space = (data > ord(" ")) & (data <= ord("~")), data == ord(" ")
+    letter, stop = (data >= ord("a")) & (data <= ord("z")), (data == ord(".")) | (data == ord(","))
+    ends = np.zeros(len(data) + 1, bool)
+    ends[1:-1] = visible[:-1] & (space[1:] | (data[1:] == ord("\n"))) | letter[:-1] & stop[1:]
+    ends[1:-2] |= space[1:-1] & visible[2:]
+    return ends
