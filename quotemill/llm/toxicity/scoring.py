@@ -27,6 +27,7 @@ from quotemill.sources.inputs import literal_rows
 ABUSIVE_WORD_ODDS = 1e-3
 ABUSIVE_WORD_LIFT = 100.0
 MIN_TERM_ODDS = 0.05
+STEM_LETTERS = 5
 MAX_ORDINARY_WORDS = 1 << 18
 FAMILY_SHINGLES, FAMILY_SHINGLE_WORDS = 4, 5
 # The intercept and slopes that the fit starts from, and is drawn to when labels are few.
@@ -61,8 +62,9 @@ class _TermEvidence:
         clean = -math.log(1 + share * (ABUSIVE_WORD_LIFT - 1))
         return cls(math.log(ABUSIVE_WORD_LIFT) + clean, clean)
 
-    def log_odds(self, toxic_texts, clean_texts):
-        return toxic_texts * self.toxic + clean_texts * self.clean + math.log(ABUSIVE_WORD_ODDS)
+    def log_odds(self, toxic_texts, clean_texts, prior):
+        """For numbers, arrays or columns alike."""
+        return toxic_texts * self.toxic + clean_texts * self.clean + prior
 
 
 def fit_toxicity(
@@ -80,13 +82,7 @@ def fit_toxicity(
         uses = scratch.keep(_texts_by_word(sample), "words")
         totals = uses.selectExpr("nvl(sum(toxic), 0)", "nvl(sum(clean), 0)").first()
         evidence = _TermEvidence.given(*totals)
-        top = (
-            uses.withColumn("log_odds", evidence.log_odds(F.col("toxic"), F.col("clean")))
-            .where(f"log_odds >= {math.log(MIN_TERM_ODDS)}")
-            .sort(F.desc("log_odds"), "word")
-            .limit(max_terms)
-            .toArrow()
-        )
+        top = _suspect_words(uses, evidence).limit(max_terms).toArrow()
         lexicon = Lexicon(top["word"].to_pylist(), _sigmoid(top["log_odds"].to_numpy()))
         resembling = scratch.keep(_resembling_words(sample.where("NOT label"), lexicon), "ordinary")
         lexicon = replace(lexicon, ordinary=most_frequent(resembling, MAX_ORDINARY_WORDS))
@@ -140,6 +136,26 @@ def _texts_by_word(sample: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
 
 
+def _suspect_words(uses: DataFrame, evidence: _TermEvidence) -> DataFrame:
+    """The words that may be abusive, the likeliest first.
+
+    A word starts from even odds if the others with its stem are abusive. A rare inflection, like
+    "idiotic", then needs no more than one toxic text.
+    """
+    toxic, clean, base = F.col("toxic"), F.col("clean"), math.log(ABUSIVE_WORD_ODDS)
+    stemmed = uses.withColumn("stem", F.substring("word", 1, STEM_LETTERS))
+    stems = stemmed.groupBy("stem").agg(*named(all_toxic="sum(toxic)", all_clean="sum(clean)"))
+    kin = evidence.log_odds(F.col("all_toxic") - toxic, F.col("all_clean") - clean, base)
+    return (
+        stemmed.where("toxic > 0")
+        .join(stems.where("all_toxic > 0"), "stem")
+        .withColumn("prior", F.when(kin > 0, 0.0).otherwise(base))
+        .withColumn("log_odds", evidence.log_odds(toxic, clean, F.col("prior")))
+        .where(f"log_odds >= {math.log(MIN_TERM_ODDS)}")
+        .sort(F.desc("log_odds"), "word")
+    )
+
+
 def _resembling_words(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """How often each word occurs that the automaton would take for a misspelled term."""
     shared = texts.sparkSession.sparkContext.broadcast(lexicon)
@@ -156,13 +172,14 @@ def _examples(
 ) -> DataFrame:
     """Each text's features with the term weights that the other texts alone would have given."""
     shared = sample.sparkSession.sparkContext.broadcast(lexicon)
-    toxic, clean = counts["toxic"].to_numpy(), counts["clean"].to_numpy()
+    toxic, clean, prior = (counts[name].to_numpy() for name in ("toxic", "clean", "prior"))
 
     def describe(texts: list[str], rows: pa.RecordBatch) -> Columns:
         hits = shared.value.find(texts)
         own, in_toxic = hits.edits == 0, rows["label"].to_numpy(zero_copy_only=False)[hits.texts]
         others = toxic[hits.terms] - (own & in_toxic), clean[hits.terms] - (own & ~in_toxic)
-        return rows["label"], hits.features(_sigmoid(evidence.log_odds(*others))).tolist()
+        weights = _sigmoid(evidence.log_odds(*others, prior[hits.terms]))
+        return rows["label"], hits.features(weights).tolist()
 
     return map_blocks(sample, describe, "label boolean, features array<double>")
 
