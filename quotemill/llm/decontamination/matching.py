@@ -72,7 +72,7 @@ class _Shingled:
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """Benchmark texts, indexed where they are first used. Those shorter than a shingle never match."""
+    """Benchmark texts, indexed where they are first used. One shorter than a shingle is ignored."""
 
     texts: Sequence[str]
     resemblance: Resemblance
@@ -103,7 +103,7 @@ class ItemIndex:
         return Lookup(shingles, np.ones(len(shingles), bool), False)
 
     def matches(self, texts: Sequence[str]) -> list[Match]:
-        """Each text's most similar window for every item that it holds, the first if several tie."""
+        """Each text's most similar window for every item that it holds; the first wins a tie."""
         block, best = _Shingled(texts, self.resemblance.shingle_words), {}
         for starts, sizes in self._windows(block):
             near = self._fingerprints.search(block.fingerprints(starts, sizes), sizes)

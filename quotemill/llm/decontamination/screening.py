@@ -26,7 +26,7 @@ _MATCHES = f"{ROW_KEY}, item_id long, first_word long, n_words int, distance int
 
 
 def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[list[Row]]:
-    """The items in lists that take ``shard_bytes`` and at most one item more. There is always one."""
+    """The items in one or more lists, each of at most ``shard_bytes`` and one item more."""
     items = columns_of(benchmark, "item_id", "text").selectExpr("item_id", "string(text)")
     shard, size = [], 0
     for item in items.where("text IS NOT NULL").distinct().toLocalIterator():
@@ -66,7 +66,7 @@ def find_benchmark_passages(
     resemblance: Resemblance = NEAR_COPY,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """A row for each document and item that it holds, with the place of the best window in words."""
+    """A row for each document and item that it holds, with the best window's place in words."""
     matches = _matches(docs, benchmark, resemblance, shard_bytes)
     return matches.select("row_key.doc_id", *matches.drop("row_key").columns)
 

@@ -53,7 +53,7 @@ class HammingIndex:
         return (sizes[:, None] * BLOCKS + np.arange(BLOCKS)) * BLOCK_VALUES + _blocks(fingerprints)
 
     def search(self, fingerprints: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Rows of query, entry and distance, for all entries of a query's size within the radius."""
+        """Query, entry and distance for all entries of a query's size within the radius."""
         keys = self._keys(fingerprints, sizes).ravel()
         firsts = np.searchsorted(self._filed_under, keys)
         counts = np.searchsorted(self._filed_under, keys, side="right") - firsts

@@ -1,4 +1,4 @@
-"""Group, pair and remove near-duplicate documents by the exact Jaccard similarity of their shingles.
+"""Group, pair and remove near duplicates by the exact Jaccard similarity of their shingles.
 
 Equal sets are merged first. The distinct ones are sent to neighbourhoods, where R-trees of count
 vectors propose pairs and the sets themselves decide. No step caps or samples anything.

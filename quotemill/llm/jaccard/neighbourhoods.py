@@ -35,7 +35,7 @@ FRONT_SURPLUS = 25
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts are linked if their sets of ``shingle_words`` words share ``percent`` of their union."""
+    """Texts are linked if their sets of shingles share ``percent`` of their union."""
 
     shingle_words: int = 5
     percent: int = 80
@@ -77,7 +77,7 @@ def _frequent_shingles(texts: DataFrame, similarity: Similarity, scratch: Scratc
 
 
 def sketch_sets(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """For each row: its set's ``size`` and ``digest``, its ``front`` and how much of it to share."""
+    """Each row's set as its ``size``, ``digest`` and ``front``, and the ``quota`` to share."""
     order = _ShingleOrder(_frequent_shingles(texts, similarity, scratch))
     shared = texts.sparkSession.sparkContext.broadcast(order)
 

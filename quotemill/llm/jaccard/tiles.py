@@ -23,7 +23,7 @@ LINKS_PER_BATCH = 65_536
 
 @dataclass(frozen=True)
 class Tiling:
-    """Deals ``members`` (anchor, node, size, skipped) to tiles and joins their ``shingles`` there."""
+    """Deals ``members`` (anchor, node, size, skipped) to tiles and joins their ``shingles``."""
 
     members: DataFrame
     shingles: DataFrame
@@ -35,7 +35,8 @@ class Tiling:
 
     def crowded(self) -> DataFrame:
         """The anchors whose sets do not fit in one tile, and how many tiles they fill."""
-        return self.members.groupBy("anchor").agg(*named(tiles=self._tiles_for())).where("tiles > 1")
+        filled = self.members.groupBy("anchor").agg(*named(tiles=self._tiles_for()))
+        return filled.where("tiles > 1")
 
     def first_links(self) -> DataFrame:
         """Links that span whatever is connected within a tile, in time linear in the sets.
@@ -94,7 +95,8 @@ class Tiling:
             return ([*zip(*some, strict=True)] for some in batched(links, LINKS_PER_BATCH))
 
         tiles = dealt.select(*keys, "node", "label", "skipped").join(self.shingles, "node")
-        return map_partitions(tiles.repartition(*keys).sortWithinPartitions(keys), join_tiles, LINKS)
+        in_order = tiles.repartition(*keys).sortWithinPartitions(keys)
+        return map_partitions(in_order, join_tiles, LINKS)
 
 
 def links_in_tile(

@@ -81,7 +81,7 @@ def find_personal_data(docs: DataFrame, model: SkipChainModel) -> DataFrame:
 
 
 def redacted(text: str, spans: Iterable[Span]) -> str:
-    """The text with a tag such as ``[EMAIL]`` for each span; spans that overlap share the first's."""
+    """The text with a tag such as ``[EMAIL]`` for each span; overlapping spans share one."""
     parts, done = [], 0
     for kind, start, end in spans:
         if start >= done:

@@ -86,7 +86,7 @@ class SkipChainModel:
         return Lookup(self.features, np.arange(len(self.features)), 0)
 
     def marginals(self, graph: Graph, observed: np.ndarray) -> np.ndarray:
-        """A row of probabilities for each of ``LABELS``, given the ``observed`` ones that are not 0."""
+        """A row of probabilities for each of ``LABELS``, given the ``observed`` labels above 0."""
         unary = sum(self.weights.take(self._column_of(row), axis=1) for row in graph.features)
         known = np.flatnonzero(observed)
         unary[observed[known], known] += CERTAINTY
@@ -108,7 +108,8 @@ def fit_skip_chain(graph: Graph, labels: np.ndarray) -> SkipChainModel:
     point, mean, spread = np.zeros((3, len(LABELS) * len(features) + 2), np.float32)
     weights = point[:-2].reshape(len(LABELS), -1)
     for step in range(TRAINING_STEPS):
-        marginals, pairs = propagate(weights[:, columns].sum(axis=1), _edge_sets(graph, *point[-2:]))
+        unary = weights[:, columns].sum(axis=1)
+        marginals, pairs = propagate(unary, _edge_sets(graph, *point[-2:]))
         misses = np.tile(truth - marginals, len(columns)) * (columns.ravel() > 0)
         by_feature = [np.bincount(columns.ravel(), row, len(features)) for row in misses]
         slope = np.append(by_feature, agreeing - np.einsum("ijj->i", pairs)) - WEIGHT_DECAY * point

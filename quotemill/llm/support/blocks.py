@@ -102,7 +102,7 @@ def map_blocks(
     schema: str,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Any number of rows for each block of ``text``; ``work`` also gets the block's other columns."""
+    """Any number of rows for each block of ``text``; ``work`` also gets the block's rows."""
 
     def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:

@@ -33,7 +33,7 @@ def part_path(folder: str, part: int) -> str:
 
 
 def write_token_files(docs: DataFrame, folder: str, encoder: Encoder, end_id: int) -> None:
-    """Encode every row, append ``end_id`` and store each id in the fewest bits the vocabulary needs.
+    """Encode every row, append ``end_id`` and store the ids in the fewest bits that hold them all.
 
     The texts are shuffled once, into ranges of ``doc_id``, and each task streams its range to one
     file. A null or empty text is just the end id. Null ids come first; rows that share an id are

@@ -104,7 +104,7 @@ class TokenFileReader:
         return self.tokens(*self._doc_starts[place : place + 2])
 
     def blocks(self) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """Each block, once checked: its documents' ids, their bounds in the file, and the tokens."""
+        """Each block, once checked: its documents' ids, their bounds in the file and its tokens."""
         firsts = np.searchsorted(self._doc_starts, self._block_starts)
         for block, checksum in enumerate(self._checksums):
             offset, next_offset = self._block_offsets[block : block + 2]

@@ -1,4 +1,4 @@
-"""Learn a lexicon and a logistic score from labelled documents, and score any documents with them."""
+"""Learn a lexicon and a logistic score from labelled documents, and score others with them."""
 
 from __future__ import annotations
 
@@ -196,7 +196,8 @@ def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]
     while True:
         fitted = _sigmoid(design @ coefficients)
         slope = design.T @ (fitted - labels) + PRIOR_STRENGTH * (coefficients - prior)
-        curvature = (design.T * fitted * (1 - fitted)) @ design + PRIOR_STRENGTH * np.eye(len(prior))
+        curvature = (design.T * fitted * (1 - fitted)) @ design
+        curvature += PRIOR_STRENGTH * np.eye(len(prior))
         step = np.linalg.solve(curvature, slope)
         if slope @ step < 1e-8:
             return tuple(coefficients.round(4).tolist())

@@ -50,7 +50,7 @@ def test_a_window_has_the_fingerprint_of_its_features_alone():
 def test_matches_equal_brute_force():
     planted = [edited(item, changes, changes) for item in ITEMS for changes in (0, 1, 2)]
     planted += [item[: len(item) * percent // 100] for item in ITEMS for percent in (60, 95)]
-    texts = [f"{prose(at + 50, 10)} {part} {prose(at + 150, 10)}" for at, part in enumerate(planted)]
+    texts = [f"{prose(at + 50, 10)} {own} {prose(at + 150, 10)}" for at, own in enumerate(planted)]
     similarities = {
         (text, item): best_similarity(texts[text], ITEMS[item])
         for text in range(len(texts))
@@ -76,7 +76,8 @@ def test_leaks_are_found_reported_and_dropped_row_by_row(spark, shard_bytes):
         (4, None, "en"),
     ]
     arguments = rows_table(spark, rows), benchmark, screening.NEAR_COPY, shard_bytes
-    passages = tuples(screening.find_benchmark_passages(*arguments), "doc_id", "item_id", "first_word")
+    found = screening.find_benchmark_passages(*arguments)
+    passages = tuples(found, "doc_id", "item_id", "first_word")
     assert passages == [(None, 1, 0), (1, 3, 30_000), (1, 30, 30_000)]
     flags = tuples(screening.flag_contaminated(*arguments))
     assert len(flags) == len(rows)

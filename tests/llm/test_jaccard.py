@@ -93,7 +93,8 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
 
 
 @pytest.mark.parametrize(
-    ("similarity", "tile_weight"), [(Similarity(3, 90), 4_000), (Similarity(5, 80), join.TILE_WEIGHT)]
+    ("similarity", "tile_weight"),
+    [(Similarity(3, 90), 4_000), (Similarity(5, 80), join.TILE_WEIGHT)],
 )
 def test_components_equal_brute_force_whatever_the_tile_size(spark, similarity, tile_weight):
     texts = crowd()

@@ -41,7 +41,7 @@ def test_whole_texts_decide_and_narrow_margins_are_rejected(spark, dictionaries)
 
 @pytest.mark.parametrize(("contents", "nearest"), [({}, "und"), ({"en": b"a "}, "en")])
 def test_without_a_runner_up_nothing_is_accepted(spark, contents, nearest):
-    (row,) = identify_languages(documents(spark, ["text"]), LanguageDictionaries(contents)).collect()
+    row = identify_languages(documents(spark, ["text"]), LanguageDictionaries(contents)).first()
     assert (row.language, row.nearest) == ("und", nearest)
 
 

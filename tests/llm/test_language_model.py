@@ -56,11 +56,15 @@ def textbook_katz(texts, order):
 
 def babble(seed, count, words):
     rng = random.Random(seed)
-    draws = (rng.choices(words, [1 / (1 + at) for at in range(len(words))], k=12) for _ in range(count))
+    weights = [1 / rank for rank in range(1, len(words) + 1)]
+    draws = (rng.choices(words, weights, k=12) for _ in range(count))
     return [" ".join(draw) for draw in draws]
 
 
-@given(st.lists(st.tuples(*[st.sampled_from(EDGES) | st.integers(0, 2**22)] * 2), min_size=1), st.booleans())
+@given(
+    st.lists(st.tuples(*[st.sampled_from(EDGES) | st.integers(0, 2**22)] * 2), min_size=1),
+    st.booleans(),
+)
 def test_cells_hold_any_integers(rows, ascending):
     columns = np.array(rows, np.uint64).T
     assert unpack(pack(columns, ascending)).tolist() == columns.tolist()
@@ -75,7 +79,7 @@ def test_a_hot_gram_is_sent_once_with_its_count():
 
 
 def test_good_turing_discounts_by_hand():
-    # With n1 to n3 of 100, 30 and 10, counts of 1 keep (0.6 - 0.3) / 0.7 and counts of 2 keep 2 / 7.
+    # With n1 to n3 of 100, 30 and 10, a count of 1 keeps (0.6 - 0.3) / 0.7 and one of 2 keeps 2/7.
     assert good_turing_losses([0, 100, 30, 10, 5]) == [0, 585, 1463, 1, 1]
     assert good_turing_losses([0, 0, 30, 10, 5]) == [0, 512, 512, 1, 1]
 

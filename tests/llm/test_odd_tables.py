@@ -1,4 +1,4 @@
-"""Every report and every pipeline stage on empty tables, null and repeated rows and clashing columns."""
+"""Every report and pipeline stage on empty tables, null and repeated rows and clashing columns."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,7 +39,8 @@ def token_files(docs):
 
 
 def byte_pairs(docs):
-    return encode_documents(docs, Vocabulary.from_rank_file(queries.tokenizer_path(queries.RANK_FILE)))
+    vocabulary = Vocabulary.from_rank_file(queries.tokenizer_path(queries.RANK_FILE))
+    return encode_documents(docs, vocabulary)
 
 
 def toxicity(docs):
@@ -71,7 +72,8 @@ ROWS_KEPT_BY_STAGE = {"quality_rules": 5, "near_duplicates": len(ROWS) - 1}
 
 def odd_table(spark, rows):
     """The rows with extra columns, and one text that is not valid UTF-8."""
-    docs = rows_table(spark, rows).withColumn("text", F.expr("if(text = 'one', string(X'61FF'), text)"))
+    spoiled = F.expr("if(text = 'one', string(X'61FF'), text)")
+    docs = rows_table(spark, rows).withColumn("text", spoiled)
     return docs.select("*", *(F.lit("other").alias(name) for name in CLASHING.split()))
 
 

@@ -54,7 +54,8 @@ def test_patterns_equal_their_plain_forms(text):
 
 
 def test_the_check_digit():
-    assert [*map(passes_luhn, ["79927398713", "79927398710", "4" + "1" * 15])] == [True, False, True]
+    numbers = ["79927398713", "79927398710", "4111111111111111"]
+    assert [*map(passes_luhn, numbers)] == [True, False, True]
 
 
 def test_long_runs_take_linear_time():
@@ -79,7 +80,8 @@ def test_marginals_are_exact_on_a_tree_and_close_on_a_loop(skips, error):
 
 
 def test_a_label_reaches_distant_mentions_only_through_skip_edges():
-    text = f"Quillby came early. {prose(1, 3_000)} We met Dr. Orna Quillby there. {prose(2)} QUILLBY!"
+    text = f"Quillby came early. {prose(1, 3_000)} We met Dr. Orna Quillby there."
+    text += f" {prose(2)} QUILLBY!"
     model = detection.starter_model()
     assert found_in(text) == [[("name", "Quillby"), ("name", "Orna Quillby"), ("name", "QUILLBY")]]
     unlinked = replace(model, skip_weight=0.0)

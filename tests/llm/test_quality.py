@@ -35,7 +35,7 @@ def profiles(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "a ", "A\n", "é#", "\r\n", "\xa0"])), min_size=1))
+@given(st.lists(st.lists(st.sampled_from([*["a "] * 3, "A\n", "é#", "\r\n", "\xa0"])), min_size=1))
 def test_counts_equal_brute_force(parts):
     texts = ["".join(own * 3) for own in parts]
     found = zip(*count_texts(texts, Characters.of(texts)), strict=True)

@@ -25,7 +25,11 @@ def load(name):
     path = queries.tokenizer_path(name)
     tokenizer = Tokenizer.from_file(str(path))
     tokenizer.encode_special_tokens = True
-    return Encoder.from_file(path), lambda t: tokenizer.encode(t or "", add_special_tokens=False).ids
+
+    def ids_of(text):
+        return tokenizer.encode(text or "", add_special_tokens=False).ids
+
+    return Encoder.from_file(path), ids_of
 
 
 ENCODER, library_ids = load(queries.TOKENIZER_FILE)

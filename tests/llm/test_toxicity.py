@@ -33,7 +33,8 @@ def test_the_automaton_equals_comparing_every_word_with_every_term(allowances, w
         near = [(edits, at) for edits, at, term in distances if edits <= allowances[term]]
         expected.append(min(near, default=(0, NO_TERM)))
     characters, found = lowered([" ".join(words)])
-    terms, edits = LexiconAutomaton([*allowances], [*allowances.values()]).match(characters.points, found)
+    automaton = LexiconAutomaton([*allowances], [*allowances.values()])
+    terms, edits = automaton.match(characters.points, found)
     assert [*zip(edits, terms, strict=True)] == expected
 
 
@@ -63,13 +64,14 @@ def test_the_lexicon_is_learned_without_the_words_of_copies_or_of_clean_texts(sp
     lexicon = model.lexicon
     assert {*np.array(lexicon.terms)[lexicon.weights > 0.9]} == {"trash", "nitwit"}
 
-    texts = [f"{prose(500, 60)} {end}" for end in ("nitwit trash", "nittwit tr4sh traash", "crash " * 5)]
-    assert [row.predicted for row in by_id(score_toxicity(documents(spark, texts), model))] == [1, 1, 0]
+    endings = "nitwit trash", "nittwit tr4sh traash", "crash " * 5
+    docs = documents(spark, [f"{prose(500, 60)} {ending}" for ending in endings])
+    assert [row.predicted for row in by_id(score_toxicity(docs, model))] == [1, 1, 0]
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark):
     rows = by_id(queries.toxicity_scores(spark, sample_folder("sf0.1")))
-    labels = [label for label in sample_rows(spark, "sf0.1", "labels") if rows[label.doc_id].held_out]
+    labels = [row for row in sample_rows(spark, "sf0.1", "labels") if rows[row.doc_id].held_out]
     caught = sum(label.toxic and rows[label.doc_id].predicted for label in labels)
     assert caught / sum(label.toxic for label in labels) > 0.9
-    assert caught / sum(rows[label.doc_id].predicted for label in labels) == pytest.approx(1, abs=0.1)
+    assert caught / sum(rows[label.doc_id].predicted for label in labels) > 0.9
