@@ -1,7 +1,6 @@
 """Toxicity. The rude sentences are made up for the test."""
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
