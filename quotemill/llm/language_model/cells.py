@@ -8,23 +8,37 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
 import zstandard
 
-from quotemill.llm.support.arrays import run_starts, scramble
+from quotemill.llm.support.arrays import GOLDEN, run_starts, scramble
 
 # An integer is a lead byte and 0, 1, 2 or 8 more. Only lead bytes are skewed enough to compress.
-_FIRST_LEADS = np.array([0, 128, 224, 255], np.uint8)
-_TAIL_BITS = np.array([0, 8, 16, 64], np.uint64)
-_LIMITS = np.diff(_FIRST_LEADS).astype(np.uint64) << _TAIL_BITS[:-1]
-_TIER_OF_LEAD = (np.searchsorted(_FIRST_LEADS, np.arange(256), "right") - 1).astype(np.uint8)
-_HIGH_BITS = (np.arange(256, dtype="u8") - _FIRST_LEADS[_TIER_OF_LEAD]) << _TAIL_BITS[_TIER_OF_LEAD]
-_TAIL_TYPES = {1: "<u1", 2: "<u2", 3: "<u8"}
+_ONE_MORE, _TWO_MORE, _EIGHT_MORE = 128, 224, 255
+_HIGH_BITS = np.r_[0:128, np.arange(96) << 8, np.arange(31) << 16, 0].astype(np.uint64)
 _HEADER = struct.Struct("<?BI")
 
 _SORTED_ID_BITS = 21
+# So many rows stay in the processor's cache through all the steps of making their keys.
+_CACHED_ROWS = 1 << 14
+
+
+@cache
+def _lead_table() -> np.ndarray:
+    """The lead byte of every integer up to the first that needs eight more."""
+    table = np.append(np.arange(_TWO_MORE, _EIGHT_MORE).repeat(1 << 16), _EIGHT_MORE).astype("u1")
+    for shorter in (np.arange(_ONE_MORE, _TWO_MORE).repeat(1 << 8), np.arange(_ONE_MORE)):
+        table[: len(shorter)] = shorter
+    return table
+
+
+def _places_with_tails(leads: np.ndarray) -> Iterator[np.ndarray]:
+    """Where the integers with one, two and eight more bytes are."""
+    one, two, eight = leads >= _ONE_MORE, leads >= _TWO_MORE, leads == _EIGHT_MORE
+    return map(np.flatnonzero, (one ^ two, two ^ eight, eight))
 
 
 def pack(columns: np.ndarray, ascending: bool = False) -> bytes:
@@ -32,15 +46,15 @@ def pack(columns: np.ndarray, ascending: bool = False) -> bytes:
     values = columns.astype(np.uint64, order="C")
     if ascending:
         values[0, 1:] = np.diff(values[0])
-    tiers = sum((values >= limit).view(np.uint8) for limit in _LIMITS)
-    leads = (values >> _TAIL_BITS.take(tiers)).astype(np.uint8) + _FIRST_LEADS.take(tiers)
+    leads = _lead_table().take(np.minimum(values, len(_lead_table()) - 1).view(np.int64))
 
     # Chance repeats would cost more as matches than they do under each column's own Huffman code.
     settings = zstandard.ZstdCompressionParameters(min_match=7, hash_log=8, strategy=1)
     stream = zstandard.ZstdCompressor(compression_params=settings).compressobj(leads.size)
     coded = [stream.compress(c) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for c in leads]
     frame = b"".join([*coded, stream.flush()])
-    tails = [values.compress((tiers == t).ravel()).astype(kind) for t, kind in _TAIL_TYPES.items()]
+    one, two, eight = map(values.take, _places_with_tails(leads))
+    tails = one.astype("<u1"), two.astype("<u2"), eight.astype("<u8")
     return b"".join([_HEADER.pack(ascending, len(values), len(frame)), frame, *tails])
 
 
@@ -49,12 +63,12 @@ def unpack(cell: bytes) -> np.ndarray:
     ascending, width, frame_size = _HEADER.unpack_from(cell)
     offset = _HEADER.size + frame_size
     leads = np.frombuffer(zstandard.decompress(cell[_HEADER.size : offset]), np.uint8)
-    values, tiers = _HIGH_BITS.take(leads), _TIER_OF_LEAD.take(leads)
-    for tier, kind in _TAIL_TYPES.items():
-        places = np.flatnonzero(tiers == tier)
+    values = np.zeros(len(leads), np.uint64)
+    for places, kind in zip(_places_with_tails(leads), ("<u1", "<u2", "<u8"), strict=True):
         tails = np.frombuffer(cell, kind, len(places), offset)
-        values[places] |= tails
+        values[places] = tails.astype(np.uint64)
         offset += tails.nbytes
+    values |= _HIGH_BITS.take(leads)
     columns = values.reshape(width, -1)
     if ascending:
         np.cumsum(columns[0], out=columns[0])
@@ -62,13 +76,33 @@ def unpack(cell: bytes) -> np.ndarray:
 
 
 def gram_hashes(grams: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each n-gram."""
-    hashes = scramble(grams[0])
-    for tokens in grams[1:]:
-        hashes = scramble(hashes + tokens)
+    """A 64-bit hash of each n-gram: the sum of its tokens, each times a random odd number."""
+    first, *others = scramble(np.arange(len(grams))) | 1
+    hashes = grams[0] * first
+    for tokens, multiplier in zip(grams[1:], others, strict=True):
+        hashes += tokens * multiplier
     return hashes
 
 
+def _order_by_top_bits(keys: np.ndarray) -> np.ndarray:
+    """Sort keys in place, with their places as the low bits, which is quicker than ``argsort``."""
+    place_mask = np.uint64((1 << len(keys).bit_length()) - 1)
+    keys &= ~place_mask
+    keys |= np.arange(len(keys), dtype=np.uint64)
+    keys.sort()
+    keys &= place_mask
+    return keys.view(np.int64)
+
+
+def _short_codes(tokens: np.ndarray) -> np.ndarray:
+    return np.minimum(tokens, (1 << _SORTED_ID_BITS) - 1)
+
+
+def order_by_token(tokens: np.ndarray) -> np.ndarray:
+    """An order in which the tokens that have short codes ascend."""
+    return _order_by_top_bits(_short_codes(tokens) << 64 - _SORTED_ID_BITS)
+
+
 class Routing:
     """The n-grams of one block, each taken once, grouped by the partition that holds it.
 
@@ -78,35 +112,30 @@ class Routing:
     """
 
     def __init__(self, grams: np.ndarray, partitions: int):
-        count = grams.shape[1]
         free_bits = 64 - partitions.bit_length()
-        hash_bits, place_mask = free_bits - _SORTED_ID_BITS, (1 << count.bit_length()) - 1
-
-        keys = gram_hashes(grams)
-        homes = (keys >> 32) * partitions >> 32
-        keys &= (1 << hash_bits) - 1
-        keys |= homes << free_bits | np.minimum(grams[0], (1 << _SORTED_ID_BITS) - 1) << hash_bits
-        keys &= ~np.uint64(place_mask)
-        keys |= np.arange(count, dtype=np.uint64)
-        keys.sort()
-
-        self._order = (keys & place_mask).view(np.int64)
-        fresh = run_starts(*(tokens.take(self._order) for tokens in grams))
-        self._firsts = np.flatnonzero(fresh)
-        self._homes = (keys[self._firsts] >> free_bits).astype(np.int32)
-        self.distinct = grams.take(self._order[self._firsts], axis=1)
+        hash_bits = free_bits - _SORTED_ID_BITS
+        hashes, keys = np.empty((2, grams.shape[1]), np.uint64)
+        self._grams, self._homes = grams, np.empty(len(keys), np.min_scalar_type(partitions))
+        for start in range(0, len(keys), _CACHED_ROWS):
+            rows = slice(start, start + _CACHED_ROWS)
+            hashes[rows] = own = gram_hashes(grams[:, rows])
+            self._homes[rows] = homes = (own >> 32) * partitions >> 32
+            ties = own * GOLDEN >> 64 - hash_bits
+            keys[rows] = homes << free_bits | _short_codes(grams[0, rows]) << hash_bits | ties
+        self._order = _order_by_top_bits(keys)
+        self._is_first = run_starts(hashes.take(self._order))
 
     def cells(self, *values: np.ndarray) -> Iterator[tuple[int, bytes]]:
         """Each partition's n-grams, with the sums of any values given for every occurrence."""
-        sums = [np.add.reduceat(column.take(self._order), self._firsts) for column in values]
-        cuts = np.flatnonzero(run_starts(self._homes)).tolist()
-        for start, end in pairwise([*cuts, len(self._homes)]):
-            columns = np.stack([column[start:end] for column in (*self.distinct, *sums)])
-            yield int(self._homes[start]), pack(columns, ascending=True)
+        homes = self._homes.take(self._order)
+        for start, end in pairwise([*np.flatnonzero(run_starts(homes)).tolist(), len(homes)]):
+            rows, firsts = self._order[start:end], np.flatnonzero(self._is_first[start:end])
+            sums = [np.add.reduceat(column.take(rows), firsts) for column in values]
+            columns = np.vstack([self._grams.take(rows[firsts], axis=1), *sums])
+            yield int(homes[start]), pack(columns, ascending=True)
 
     def spread(self, answers: np.ndarray) -> np.ndarray:
-        """Give every occurrence the answer for its n-gram; answers come in the order of ``cells``."""
-        numbers = np.empty(len(self._order), np.int64)
-        repeats = np.diff(self._firsts, append=len(self._order))
-        numbers[self._order] = np.repeat(np.arange(len(self._firsts)), repeats)
+        """Give every occurrence its n-gram's answer; answers come in the order of ``cells``."""
+        numbers = np.empty(len(self._order), np.int32)
+        numbers[self._order] = self._is_first.cumsum(dtype=np.int32) - 1
         return answers.take(numbers, axis=1)

@@ -106,10 +106,13 @@ def fit_katz(
     for lower in range(order - 1, 0, -1):
         with Scratch(spark) as scratch:
             shape = Shape(lower, 1, partitions)
-            shorter = scratch.keep(_suffix_counts(counts, shape), "counts")
+            longer = counts.selectExpr("CAST(part AS LONG) AS block", "cell")
+            suffixes = partial(_counted_suffixes, lower)
+            shorter, answers = tables.sum_and_answer(longer, suffixes, shape, scratch)
             count_of_counts = _count_of_counts(shorter, lower, discount_up_to)
             losses.insert(0, good_turing_losses(count_of_counts))
-            sums = _context_sums(counts, shorter, shape, losses[1], losses[0], scratch)
+            add_up = partial(_context_sums, shape, *losses[:2])
+            sums = tables.with_answers(longer, answers, add_up, CELLS)
             weighted = sum_by_gram(shorter.unionByName(sums), Shape(lower, 3, partitions))
             counts = write_table(weighted, _table_path(folder, lower))
 
@@ -153,43 +156,22 @@ def _count_tokens(unigrams: DataFrame) -> int:
     return map_partitions(unigrams, tally, "n long").agg(F.sum("n")).first()[0] or 0
 
 
-def _suffix_counts(longer: DataFrame, shape: Shape) -> DataFrame:
-    """The counts of one order from those of the next: each occurrence ends one longer n-gram."""
-
-    def shorten(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for columns in _partitions_of(batches):
-            suffixes, counts = columns[1 : shape.order + 1], columns[shape.order + 1]
-            yield scatter(suffixes, [counts], shape.partitions)
-
-    return sum_by_gram(map_partitions(longer, shorten, CELLS), shape)
+def _counted_suffixes(order: int, longer: np.ndarray) -> np.ndarray:
+    """These add up to the counts of an order, since each occurrence ends one longer n-gram."""
+    return longer[1 : order + 2]
 
 
 def _context_sums(
-    longer: DataFrame,
-    shorter: DataFrame,
-    shape: Shape,
-    longer_losses: list[int],
-    shorter_losses: list[int],
-    scratch: Scratch,
-) -> DataFrame:
-    """Each partition's part of the two sums behind the backoff weights of its n-grams' contexts."""
-    order = shape.order + 1
-
-    def suffixes(columns: np.ndarray) -> np.ndarray:
-        return columns[1:order]
-
-    def add_up(block: pa.Table, answers: pa.Table) -> Columns:
-        (columns,) = cells_of(block)
-        counts = _predicted_counts(columns, order)
-        (suffix_counts,) = tables.values_for(suffixes(columns), answers, shape.partitions)
-        freed = given_up(counts, longer_losses)
-        covered = np.where(counts > 0, discounted(suffix_counts, shorter_losses), 0)
-        values = np.stack([np.zeros_like(freed), freed, covered]).view(np.uint64)
-        return scatter(columns[: order - 1], values, shape.partitions)
-
-    blocks = longer.selectExpr("CAST(part AS LONG) AS block", "cell")
-    answers = scratch.keep(tables.look_up(blocks, suffixes, shorter, shape), "suffixes")
-    return tables.with_answers(blocks, answers, add_up, CELLS)
+    shorter: Shape, shorter_losses: list[int], losses: list[int], block: pa.Table, answers: pa.Table
+) -> Columns:
+    """One partition's part of the two sums behind the backoff weights of its n-grams' contexts."""
+    (columns,), order = cells_of(block), shorter.order + 1
+    counts = _predicted_counts(columns, order)
+    (suffix_counts,) = tables.values_for(columns[1:order], answers, shorter.partitions)
+    freed = given_up(counts, losses)
+    covered = np.where(counts > 0, discounted(suffix_counts, shorter_losses), 0)
+    values = np.stack([np.zeros_like(freed), freed, covered]).view(np.uint64)
+    return scatter(columns[: order - 1], values, shorter.partitions)
 
 
 def score_documents(
@@ -233,8 +215,9 @@ def _score_block(
     def per_text(values: np.ndarray | int) -> np.ndarray:
         return np.add.reduceat(np.where(predicted, values, 0), firsts)
 
-    score = per_text(np.log10(smoothing.probabilities(values_at)))
-    counts = values_at(1)[0]
+    unigrams = values_at(1)
+    probabilities = smoothing.probabilities(lambda n: unigrams if n == 1 else values_at(n))
+    counts, score = unigrams[0], per_text(np.log10(probabilities))
     smoothed_total = smoothing.train_tokens + 0.5 * (smoothing.vocabulary_size + 1)
     unigram_score = per_text(np.log10((counts + 0.5) / smoothed_total))
     return block["doc_ids"][0].values, per_text(1), per_text(counts > 0), unigram_score, score

@@ -13,12 +13,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quotemill.llm.language_model.cells import Routing, gram_hashes, pack, unpack
+from quotemill.llm.language_model.cells import Routing, gram_hashes, order_by_token, pack, unpack
 from quotemill.llm.support.blocks import Columns, arrow_schema, as_batch, map_partitions
+from quotemill.llm.support.scratch import Scratch
 
 CELLS = "part int, cell binary"
 _MESSAGES = "block long, part int, cell binary"
 
+Selection = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -39,48 +42,82 @@ def scatter(grams: np.ndarray, values: Iterable[np.ndarray], partitions: int) ->
     return [*zip(*Routing(grams, partitions).cells(*values), strict=True)]
 
 
+def _send(blocks: DataFrame, wanted: Selection, shape: Shape) -> DataFrame:
+    """Scatter the n-grams, and any values, that ``wanted`` takes from each block's cell."""
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterable[Columns]:
+        for batch in batches:
+            for block, cell in zip(batch["block"].to_pylist(), cells_of(batch), strict=True):
+                parts, cells = scatter(*np.split(wanted(cell), [shape.order]), shape.partitions)
+                yield [block] * len(parts), parts, cells
+
+    return map_partitions(blocks.select("block", "cell"), send, _MESSAGES)
+
+
+def _add_up(rows: pa.Table, shape: Shape) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sums of some cells by n-gram, and where in them each cell's n-grams are."""
+    parts = [*cells_of(rows)]
+    numbers, distinct = pd.factorize(np.hstack([gram_hashes(p[: shape.order]) for p in parts]))
+    places = np.split(numbers, np.cumsum([part.shape[1] for part in parts])[:-1])
+    table = np.zeros((shape.order + shape.values, len(distinct)), np.uint64)
+    for part, own in zip(parts, places, strict=True):
+        for tokens, given in zip(table[: shape.order], part, strict=False):
+            tokens[own] = given
+        for sums, given in zip(table[shape.order :], part[shape.order :], strict=False):
+            np.add.at(sums, own, given)
+    return table, places
+
+
+def _as_partition(table: np.ndarray) -> bytes:
+    return pack(table.take(order_by_token(table[0]), axis=1), ascending=True)
+
+
 def sum_by_gram(cells: DataFrame, shape: Shape) -> DataFrame:
     """The table that sums scattered cells. Values that a cell leaves out at its end count as 0."""
     fields = arrow_schema(CELLS)
 
     def add_up(rows: pa.Table) -> pa.Table:
-        width = shape.order + shape.values
-        columns = np.hstack([np.pad(c, ((0, width - len(c)), (0, 0))) for c in cells_of(rows)])
-        numbers, distinct = pd.factorize(gram_hashes(columns[: shape.order]))
-        table = np.zeros((width, len(distinct)), np.uint64)
-        table[: shape.order, numbers] = columns[: shape.order]
-        for sums, values in zip(table[shape.order :], columns[shape.order :], strict=True):
-            np.add.at(sums, numbers, values)
-        cell = pack(table.take(table[0].argsort(), axis=1), ascending=True)
-        return pa.table(as_batch([[rows["part"][0].as_py()], [cell]], fields))
+        table, _ = _add_up(rows, shape)
+        return pa.table(as_batch([[rows["part"][0].as_py()], [_as_partition(table)]], fields))
 
     return cells.groupBy("part").applyInArrow(add_up, CELLS)
 
 
-def look_up(
-    blocks: DataFrame, wanted: Callable[[np.ndarray], np.ndarray], table: DataFrame, shape: Shape
-) -> DataFrame:
+def sum_and_answer(
+    blocks: DataFrame, wanted: Selection, shape: Shape, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The table that sums what ``wanted`` takes from all blocks, and their ``look_up`` in it."""
+    fields = arrow_schema(_MESSAGES)
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        table, places = _add_up(rows, shape)
+        answers = (pack(table[shape.order :].take(own, axis=1)) for own in places)
+        cells = [_as_partition(table), *answers]
+        senders, parts = [None, *rows["block"].to_pylist()], [rows["part"][0].as_py()] * len(cells)
+        return pa.table(as_batch([senders, parts, cells], fields))
+
+    summed = _send(blocks, wanted, shape).groupBy("part").applyInArrow(add_up, _MESSAGES)
+    both = scratch.keep(summed, "sums")
+    return both.where("block IS NULL").drop("block"), both.where("block IS NOT NULL")
+
+
+def look_up(blocks: DataFrame, wanted: Selection, table: DataFrame, shape: Shape) -> DataFrame:
     """The table's values, or zeros, for the n-grams that ``wanted`` takes from each block's cell.
 
     Only the distinct n-grams of a block travel to the table, and only values travel back.
     """
     fields = arrow_schema(_MESSAGES)
 
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterable[Columns]:
-        for batch in batches:
-            for block, columns in zip(batch["block"].to_pylist(), cells_of(batch), strict=True):
-                parts, cells = scatter(wanted(columns), [], shape.partitions)
-                yield [block] * len(parts), parts, cells
-
     def answer(requests: pa.Table, partition: pa.Table) -> pa.Table:
         held = next(cells_of(partition), np.zeros((shape.order + shape.values, 0), np.uint64))
         index = pd.Index(gram_hashes(held[: shape.order]))
         values = np.pad(held[shape.order :], ((0, 0), (0, 1)))
-        cells = [pack(values[:, index.get_indexer(gram_hashes(g))]) for g in cells_of(requests)]
+        places = (index.get_indexer(gram_hashes(grams)) for grams in cells_of(requests))
+        cells = [pack(values.take(found, axis=1)) for found in places]
         senders = [requests[name].combine_chunks() for name in ("block", "part")]
         return pa.table(as_batch([*senders, cells], fields))
 
-    requests = map_partitions(blocks.select("block", "cell"), ask, _MESSAGES)
+    requests = _send(blocks, wanted, shape)
     return requests.groupBy("part").cogroup(table.groupBy("part")).applyInArrow(answer, _MESSAGES)
 
 
