@@ -12,6 +12,7 @@ from quotemill.plans import tables
 from quotemill.plans.loading import LOADED_FEEDS, import_history, load_files, load_landing
 from quotemill.plans.run import OK, WARN, Run, Stored
 from quotemill.sources.feeds import EXPORT_FEED, MACRO_FEEDS
+from quotemill.sources.filesystem import qualified
 from quotemill.sources.inputs import literal_rows
 from quotemill.sources.landing import (
     SOURCES,
@@ -28,8 +29,9 @@ _SOURCE = ["feed", "source_key"]
 
 def ingest_source(run: Run, path: str, feed: str, source_key: str) -> DataFrame:
     """``ingest_sources`` for one file or folder."""
-    source = {"feed": feed, "source_key": source_key, "root": path}
-    return ingest_sources(run, literal_rows(run.warehouse.spark, [source], SOURCES))
+    spark = run.warehouse.spark
+    source = {"feed": feed, "source_key": source_key, "root": qualified(spark, path)}
+    return ingest_sources(run, literal_rows(spark, [source], SOURCES))
 
 
 def ingest_sources(run: Run, sources: DataFrame, feeds: Iterable[str] = LOADED_FEEDS) -> DataFrame:

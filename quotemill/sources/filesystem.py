@@ -6,6 +6,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host that Spark takes it to have, so that tasks agree on them."""
+    given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return given.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(given).toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order. They leave the JVM as one text."""
     jvm = spark._jvm

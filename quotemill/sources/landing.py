@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from quotemill.functions.expressions import derived, is_one_of, literal, named
 from quotemill.schemas import FILE_PIECES
 from quotemill.session import ship_library
+from quotemill.sources.filesystem import qualified
 from quotemill.sources.inputs import literal_rows
 from quotemill.sources.streams import entries_at, open_file
 
@@ -114,15 +115,18 @@ def list_landing(spark: SparkSession, folder: str, feeds: Iterable[str] | None =
         landed_at=f"coalesce(try_cast({spelled_out} AS TIMESTAMP_NTZ), modified_at)",
         stamp=stamp,
     )
-    files = _files_under(literal_rows(spark, [{"root": folder}], "root STRING"))
+    files = _files_under(literal_rows(spark, [{"root": qualified(spark, folder)}], "root STRING"))
     listed = files.withColumns(identity).select(*_LISTED)
     return listed if feeds is None else listed.where(is_one_of("feed", feeds))
 
 
 def list_sources(sources: DataFrame) -> DataFrame:
     """Every file at or under each ``root``, with that row's ``feed`` and ``source_key``."""
+    default_store = literal(qualified(sources.sparkSession, "/"))
+    root = f"if(root LIKE '/%', concat({default_store}, substring(root, 2)), root)"
+    roots = _dealt(sources.withColumns(derived(root=root)).distinct(), "root")
     identity = derived(file_name=base_name("path"), landed_at="modified_at", stamp="''")
-    return _files_under(_dealt(sources.distinct(), "root")).withColumns(identity).select(*_LISTED)
+    return _files_under(roots).withColumns(identity).select(*_LISTED)
 
 
 def inspect_files(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:

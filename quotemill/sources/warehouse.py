@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from quotemill.functions.expressions import derived
 from quotemill.operators.ranking import latest_rows
 from quotemill.session import new_work_folder
-from quotemill.sources.filesystem import glob
+from quotemill.sources.filesystem import glob, qualified
 from quotemill.sources.streams import create_file, create_folder
 
 # A month, or a table without months, is rewritten in one piece once it has more parts than this.
@@ -145,7 +145,7 @@ class Warehouse:
 
         A stream watches this folder, because the table's own also shows unfinished writes.
         """
-        folder = f"{self.root}/announcements/{table.layer}/{table.name}"
+        folder = qualified(self.spark, f"{self.root}/announcements/{table.layer}/{table.name}")
         create_folder(folder)
         known = {path.rpartition("/")[2] for path in glob(self.spark, f"{folder}/*")}
         for tag in self.tags(table):
