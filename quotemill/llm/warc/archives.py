@@ -8,6 +8,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.llm.support.blocks import BLOCK_BYTES, Columns, map_partitions, text_blocks
 from quotemill.llm.support.documents import columns_of
 from quotemill.llm.warc.records import Record, digest, parse_records
+from quotemill.sources.filesystem import qualified
 from quotemill.sources.streams import BUFFER_BYTES, create_file, open_file, require_unused
 
 ARCHIVE_NAMES = "*.{warc,warc.gz}"
@@ -29,6 +31,7 @@ DAMAGE = (ValueError, EOFError, gzip.BadGzipFile, zlib.error)
 
 _NAMED_HEADERS = ("WARC-Type", "WARC-Record-ID", "WARC-Refers-To", "WARC-Target-URI")
 _GZIP_MAGIC = b"\x1f\x8b"
+_ROW_BYTES = 512
 
 
 def list_archives(spark: SparkSession, folder: str, names: str = ARCHIVE_NAMES) -> DataFrame:
@@ -42,12 +45,39 @@ def paths_in(batches: Iterable[pa.RecordBatch]) -> Iterator[str]:
     return chain.from_iterable(batch["path"].to_pylist() for batch in batches)
 
 
+class _Inflating(io.RawIOBase):
+    """The content of a gzip stream, handed over as far as it has been inflated."""
+
+    def __init__(self, compressed: BinaryIO):
+        self._members = gzip.GzipFile(fileobj=compressed)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        return self._members.readinto1(buffer)
+
+
 def records_of(path: str) -> Iterator[Record]:
     """The records of one file, whether it is plain or compressed with gzip."""
     with open_file(path) as file:
         stream = io.BufferedReader(file, BUFFER_BYTES)
-        is_compressed = stream.peek().startswith(_GZIP_MAGIC)
-        yield from parse_records(gzip.GzipFile(fileobj=stream) if is_compressed else stream)
+        if stream.peek().startswith(_GZIP_MAGIC):
+            stream = io.BufferedReader(_Inflating(stream))
+        yield from parse_records(stream)
+
+
+def in_blocks(rows: Iterable[tuple[tuple, int]]) -> Iterator[Columns]:
+    """Rows, each given with its size in bytes, as the columns of blocks of bounded size."""
+    waiting, held = [], 0
+    for row, size in rows:
+        waiting.append(row)
+        held += size + _ROW_BYTES
+        if held >= BLOCK_BYTES:
+            yield [*zip(*waiting, strict=True)]
+            waiting, held = [], 0
+    if waiting:
+        yield [*zip(*waiting, strict=True)]
 
 
 def read_records(spark: SparkSession, folder: str, names: str = ARCHIVE_NAMES) -> DataFrame:
@@ -56,26 +86,21 @@ def read_records(spark: SparkSession, folder: str, names: str = ARCHIVE_NAMES) -
     A file whose framing is damaged fails the job.
     """
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        rows, held = [], 0
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, int]]:
         for path in paths_in(batches):
             for place, record in enumerate(records_of(path)):
                 named = map(record.get, _NAMED_HEADERS)
-                rows.append((path, place, *named, *record, record.is_intact()))
-                held += len(record.block) + 64 * len(record.headers)
-                if held >= BLOCK_BYTES:
-                    yield [*zip(*rows, strict=True)]
-                    rows, held = [], 0
-        if rows:
-            yield [*zip(*rows, strict=True)]
+                yield (path, place, *named, *record, record.is_intact()), len(record.block)
 
-    return map_partitions(list_archives(spark, folder, names), read, RECORDS)
+    archives = list_archives(spark, folder, names)
+    return map_partitions(archives, lambda batches: in_blocks(rows(batches)), RECORDS)
 
 
 def response_record(url: str | None, html: str, fields: dict[str, str | None]) -> Record:
     """A page as the record of a successful HTTP response, with further WARC ``fields``."""
     body = html.encode()
-    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(body)}"
+    head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+    head += f"Content-Length: {len(body)}"
     own = {
         "WARC-Target-URI": url or "about:blank",
         "WARC-Payload-Digest": digest(body),
@@ -88,8 +113,9 @@ def archive_pages(pages: DataFrame, folder: str, fetched_at: datetime) -> None:
     """Write rows of ``page_id``, ``url`` and ``html`` as response records, a file per partition.
 
     The id goes to a ``Page-ID`` header unless it is null. A null address becomes ``about:blank``
-    and a null page an empty one. Repeated rows give equal records. ``folder`` must hold nothing yet.
+    and a null page an empty one. Repeated rows give equal records. ``folder`` must be unused.
     """
+    folder = qualified(pages.sparkSession, folder)
     require_unused(folder)
     date = fetched_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 

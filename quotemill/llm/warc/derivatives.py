@@ -12,26 +12,28 @@ import json
 import posixpath
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import __version__
-from quotemill.functions.expressions import named
 from quotemill.llm.support.blocks import Columns, map_partitions
 from quotemill.llm.support.scratch import write_table
-from quotemill.llm.warc.archives import DAMAGE, list_archives, paths_in, read_records, records_of
+from quotemill.llm.warc.archives import DAMAGE, in_blocks, list_archives, paths_in, records_of
 from quotemill.llm.warc.pages import Page, parse_page
 from quotemill.llm.warc.records import HttpResponse, Record
+from quotemill.sources.filesystem import qualified
 from quotemill.sources.streams import create_file, require_unused
 
 HTML_TYPES = ("text/html", "application/xhtml+xml")
 _TALLIES = ("records", "responses", "conversions", "digest_mismatches")
 MANIFEST = f"source string, name string, {', '.join(f'{n} long' for n in _TALLIES)}, damage string"
 
-_METADATA = (
-    "source struct<headers: array<array<string>>, intact: boolean>, http struct<status: int>, "
-    "page struct<title: string, language: string, links: array<struct<url: string>>>"
+RESPONSES = (
+    "response_id string, metadata_id string, conversion_id string, url string, "
+    "source_headers array<array<string>>, status int, title string, language string, "
+    "links array<string>, text string, intact boolean"
 )
 
 
@@ -73,7 +75,8 @@ def derive(response: Record, source_file: str, place: int) -> tuple[Record, Reco
         conversion = Record.create("conversion", links | plain, text)
         links["WARC-Concurrent-To"] = conversion.get("WARC-Record-ID")
     block = json.dumps(facts, separators=(",", ":")).encode()
-    return Record.create("metadata", links | {"Content-Type": "application/json"}, block), conversion
+    metadata = Record.create("metadata", links | {"Content-Type": "application/json"}, block)
+    return metadata, conversion
 
 
 def _file_description(name: str, source_file: str, date: str | None) -> Record:
@@ -120,6 +123,7 @@ def build_derivatives(spark: SparkSession, source: str, target: str) -> DataFram
     Returns the manifest, which is stored last and has a row of counts for each archive. One that is
     cut short or garbled is derived up to that point, and its row names the ``damage``.
     """
+    target = qualified(spark, target)
     require_unused(target)
 
     def derive_files(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
@@ -129,41 +133,35 @@ def build_derivatives(spark: SparkSession, source: str, target: str) -> DataFram
     return write_table(manifest, f"{target}/manifest")
 
 
+def _linked_records(metadata_file: str) -> Iterator[tuple[tuple, int]]:
+    """Walk an archive's two derived files in step, following each metadata record's link."""
+    conversions = islice(records_of(f"{metadata_file.removesuffix('.wat.gz')}.wet.gz"), 1, None)
+    for metadata in islice(records_of(metadata_file), 1, None):
+        ids = [metadata.get(f"WARC-{name}") for name in ("Refers-To", "Record-ID", "Concurrent-To")]
+        facts, text = json.loads(metadata.block), None
+        checks = [metadata.is_intact(), facts["source"]["intact"]]
+        if ids[2]:
+            conversion = next(conversions, Record([], b""))
+            if [conversion.get("WARC-Refers-To"), conversion.get("WARC-Record-ID")] != ids[::2]:
+                raise ValueError(f"the conversion record of {ids[1]} is missing")
+            text = conversion.block
+            checks.append(conversion.is_intact())
+        page = facts.get("page", {})
+        url = metadata.get("WARC-Target-URI")
+        source = url, facts["source"]["headers"], facts["http"]["status"]
+        about = page.get("title"), page.get("language"), [to["url"] for to in page.get("links", [])]
+        size = len(metadata.block) + len(text or b"")
+        yield (*ids, *source, *about, text, False not in checks), size
+
+
 def read_derivatives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each response, from its metadata and conversion records; equal ones count once.
+    """One row for each response, from its metadata and conversion records, without a shuffle.
 
-    ``text`` and ``conversion_id`` are null for a response that is not a page of text.
+    ``text`` and ``conversion_id`` are null for a response that is not a page of text. ``intact`` is
+    false if the response or either record lacked the digest that it stated.
     """
-    derived = read_records(spark, folder, "*.{wat,wet}.gz").where("warc_type <> 'warcinfo'")
-    is_text = "warc_type = 'conversion'"
-    concurrent = "get(filter(headers, h -> h.name = 'WARC-Concurrent-To'), 0).value"
-    halves = derived.select(
-        *named(
-            response_id="refers_to",
-            url="target_uri",
-            pair=f"coalesce({concurrent}, record_id)",
-            metadata_id=f"if({is_text}, NULL, record_id)",
-            conversion_id=f"if({is_text}, record_id, NULL)",
-            facts=f"if({is_text}, NULL, from_json(string(block), '{_METADATA}'))",
-            text=f"if({is_text}, string(block), NULL)",
-        ),
-        "intact",
-    )
-    either = {n: f"any_value({n}, true)" for n in ("metadata_id", "conversion_id", "facts", "text")}
-    return (
-        halves.groupBy("response_id", "url", "pair")
-        .agg(*named(**either, intact="every(intact)"))
-        .selectExpr(
-            "response_id",
-            "metadata_id",
-            "conversion_id",
-            "url",
-            "facts.source.headers AS source_headers",
-            "facts.http.status",
-            "facts.page.title",
-            "facts.page.language",
-            "facts.page.links.url AS links",
-            "text",
-            "intact AND facts.source.intact AS intact",
-        )
-    )
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        return in_blocks(row for path in paths_in(batches) for row in _linked_records(path))
+
+    return map_partitions(list_archives(spark, folder, "*.wat.gz"), read, RESPONSES)

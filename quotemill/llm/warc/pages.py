@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import batched
 
 # Elements that start a new line, and the attribute that holds each linking element's address.
 BLOCK_ELEMENTS = frozenset(
@@ -54,13 +55,11 @@ def _attributes(markup: str) -> dict[str, str]:
 
 def parse_page(html: str) -> Page:
     """Read a page in one pass. Its text has a line for each block, with white space collapsed."""
-    html = html.replace("\0", "�")
-    page, pieces, done, anchor_start = Page(), [], 0, None
-    for tag in _MARKUP.finditer(html):
-        pieces.append(html[done : tag.start()])
-        done = tag.end()
-        raw, content, closing, name, markup = tag.groups("")
-        name = (name or raw).lower()
+    *parts, rest = _MARKUP.split(html.replace("\0", "\N{REPLACEMENT CHARACTER}"))
+    page, pieces, anchor_start = Page(), [], None
+    for before, raw, content, closing, name, markup in batched(parts, 1 + _MARKUP.groups):
+        pieces.append(before)
+        name = (name or raw or "").lower()
         if name in BLOCK_ELEMENTS:
             pieces.append("\0")
         elif closing:
@@ -81,6 +80,6 @@ def parse_page(html: str) -> Page:
         elif name == "html":
             page.language = page.language or _attributes(markup).get("lang")
 
-    lines = map(_collapsed, "".join([*pieces, html[done:]]).split("\0"))
-    page.text = "\n".join(filter(None, lines))
+    lines = _collapsed("".join([*pieces, rest])).split("\0")
+    page.text = "\n".join(filter(None, map(str.strip, lines)))
     return page

@@ -9,12 +9,14 @@ import hashlib
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import takewhile
 from typing import BinaryIO, NamedTuple
 
 Headers = list[tuple[str, str]]
 
-GZIP_LEVEL = 4
+# Records are short and compressed one by one, so a higher level gains only a few percent.
+GZIP_LEVEL = 1
 # A body that would inflate beyond this is taken for a decompression bomb.
 MAX_INFLATED_BYTES = 256 << 20
 CHARSET_SNIFF_BYTES = 1024
@@ -23,7 +25,10 @@ _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _STATUS_LINE = re.compile(rb"HTTP/[0-9.]+ +([0-9]{3})[^\n]*")
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]+)[^\r\n]*\r?\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
-_LINE_BREAKS = str.maketrans({"\r": "%0D", "\n": "%0A"})
+_FOLD = re.compile(r"\n[ \t]+")
+_BASE32_DIGITS = bytes.maketrans(
+    b"abcdefghijklmnopqrstuvwxyz234567", b"0123456789abcdefghijklmnopqrstuv"
+)
 
 
 def digest(content: bytes, algorithm: str = "sha1") -> str:
@@ -33,19 +38,20 @@ def digest(content: bytes, algorithm: str = "sha1") -> str:
 
 def header(headers: Headers, name: str) -> str | None:
     """The first value of a header, whatever the case of its name."""
-    wanted = name.lower()
-    return next((value for key, value in headers if key.lower() == wanted), None)
+    for key, value in headers:
+        if len(key) == len(name) and key.lower() == name.lower():
+            return value
+    return None
 
 
-def _parse_headers(lines: Iterable[bytes]) -> Headers:
-    headers: Headers = []
-    for line in (raw.decode(errors="replace") for raw in lines):
-        if line[:1] in (" ", "\t") and headers:
-            headers[-1] = headers[-1][0], f"{headers[-1][1]} {line.strip()}"
-        elif ":" in line:
-            name, _, value = line.partition(":")
-            headers.append((name.strip(), value.strip()))
-    return headers
+def _parse_headers(head: bytes) -> Headers:
+    lines = _FOLD.sub(" ", head.decode(errors="replace").replace("\r\n", "\n")).split("\n")
+    fields = [line.partition(":") for line in lines]
+    return [(name.strip(), value.strip()) for name, colon, value in fields if colon]
+
+
+def _on_one_line(value: str) -> str:
+    return value.replace("\r", "%0D").replace("\n", "%0A")
 
 
 class Record(NamedTuple):
@@ -60,7 +66,7 @@ class Record(NamedTuple):
 
         Its id is a function of all else in it, so a task that is run again writes the same bytes.
         """
-        given = [(k, value.translate(_LINE_BREAKS)) for k, value in fields.items() if value]
+        given = [(name, _on_one_line(value)) for name, value in fields.items() if value]
         given += [("WARC-Block-Digest", digest(block)), ("Content-Length", str(len(block)))]
         record_id = uuid.uuid5(uuid.NAMESPACE_URL, repr([kind, given]))
         return cls([("WARC-Type", kind), ("WARC-Record-ID", f"<{record_id.urn}>"), *given], block)
@@ -70,13 +76,15 @@ class Record(NamedTuple):
         return header(self.headers, name)
 
     def is_intact(self) -> bool | None:
-        """Whether the block has its stated digest, in base 32 or 16; null if that cannot be told."""
+        """Whether the block has its stated digest, in base 32 or 16; null if that is unknown."""
         algorithm, _, stated = (self.get("WARC-Block-Digest") or "").lower().partition(":")
         if algorithm not in ("md5", "sha1", "sha256", "sha512"):
             return None
-        actual = hashlib.new(algorithm, self.block).digest()
-        spellings = actual.hex(), base64.b32encode(actual).decode().lower().rstrip("=")
-        return stated.rstrip("=") in spellings
+        actual, digits = hashlib.new(algorithm, self.block).digest(), stated.rstrip("=").encode()
+        if len(digits) != -(-8 * len(actual) // 5):
+            return stated == actual.hex()
+        padded = int.from_bytes(actual) << 5 * len(digits) % 8
+        return digits.isalnum() and int(digits.translate(_BASE32_DIGITS), 32) == padded
 
     def compressed(self) -> bytes:
         """The record as a gzip member of its own, so that readers can seek to it."""
@@ -90,7 +98,7 @@ def parse_records(stream: BinaryIO) -> Iterator[Record]:
     for line in filter(bytes.strip, stream):
         if not line.startswith(b"WARC/"):
             raise ValueError(f"expected the start of a record, found {line[:40]!r}")
-        headers = _parse_headers(iter(lambda: stream.readline().rstrip(b"\r\n"), b""))
+        headers = _parse_headers(b"".join(takewhile(bytes.strip, stream)))
         length = header(headers, "Content-Length") or ""
         if not length.isdigit() or len(block := stream.read(int(length))) < int(length):
             raise ValueError("a record is cut short or has no length")
@@ -110,7 +118,7 @@ class HttpResponse(NamedTuple):
         if not (status := _STATUS_LINE.match(block)):
             return cls(None, [], block)
         head, *body = _END_OF_HEAD.split(block, maxsplit=1)
-        return cls(int(status[1]), _parse_headers(head.splitlines()[1:]), b"".join(body))
+        return cls(int(status[1]), _parse_headers(head[status.end() :]), b"".join(body))
 
     @property
     def media_type(self) -> str:

@@ -1,6 +1,7 @@
 """Web archives and their derivatives. The pages and the damage are made up for the test."""
 
 import gzip
+import hashlib
 import io
 import json
 from datetime import UTC, datetime
@@ -16,6 +17,7 @@ from quotemill.llm.warc.records import Record, digest, parse_records
 from tests.support import frame, tuples
 
 FIELDS = {"WARC-Date": "2020-01-01T00:00:00Z", "WARC-IP-Address": "192.0.2.1"}
+HTML = "Content-Type: text/html"
 FETCHED_AT = datetime(2020, 1, 1, tzinfo=UTC)
 PAGE = """<!DOCTYPE html><HTML lang=de><head><title>A &amp; B</title><base href="/root/">
 <meta name="robots" content='none'><style>p {}</style><script>var p = "</p><b>";</script></head>
@@ -52,6 +54,14 @@ def test_any_blocks_survive_the_round_trip(blocks):
     assert all(record.is_intact() for record in records)
 
 
+@pytest.mark.parametrize("algorithm", ["md5", "sha1", "sha256", "sha512"])
+def test_digests_are_checked_in_either_base(algorithm):
+    in_hex = f"{algorithm}:{hashlib.new(algorithm, b'a').hexdigest()}"
+    for stated in (digest(b"a", algorithm), in_hex):
+        headers = [("warc-block-digest", stated)]
+        assert [Record(headers, block).is_intact() for block in (b"a", b"b")] == [True, False]
+
+
 def test_derived_records_keep_the_identity_headers_and_digests_of_their_source():
     source = response_record("http://a.example/", PAGE, FIELDS)
     metadata, conversion = derive(source, "crawl.warc.gz", 4)
@@ -72,8 +82,8 @@ def test_derived_records_keep_the_identity_headers_and_digests_of_their_source()
     [
         ("Content-Type: text/plain; charset=latin-1", b"caf\xe9 <b>", "café <b>"),
         ("Content-Type: text/html; charset=nonsense", b"<meta charset=cp1251>\xe4\xe0", "да"),
-        ("Transfer-Encoding: chunked\r\ncontent-type: text/html", b"2\r\n<p\r\n3\r\n>hi\r\n0\r\n", "hi"),
-        ("Content-Encoding: gzip\r\nContent-Type:\r\n text/html", gzip.compress(b"<p>hi", mtime=0), "hi"),
+        (f"Transfer-Encoding: chunked\r\n{HTML.lower()}", b"2\r\n<p\r\n3\r\n>hi\r\n0\r\n", "hi"),
+        (f"Content-Encoding:\r\n gzip\r\n{HTML}", gzip.compress(b"<p>hi", mtime=0), "hi"),
         ("Server: any", b" <p>no type", "no type"),
         ("Content-Encoding: gzip\r\nContent-Type: text/html", b"\xff not gzip", None),
         ("Content-Type: image/png", b"\x89PNG", None),
@@ -87,7 +97,8 @@ def test_bodies_are_decoded_or_left_unconverted_with_a_reason(head, body, text):
 
 
 def test_pages_of_any_kind_come_back_from_the_derived_files(spark, tmp_path):
-    rows = [(1, "http://a.example/", PAGE)] * 2 + [(2, None, None), (None, "x\ny", "<p>w" * 100_000)]
+    rows = [(1, "http://a.example/", PAGE)] * 2
+    rows += [(2, None, None), (None, "x\ny", "<p>w" * 100_000)]
     pages = frame(spark, "page_id LONG, url STRING, html STRING", rows).selectExpr("*", "1 AS URL")
     crawl, target = str(tmp_path / "a crawl"), str(tmp_path / "derived")
     archive_pages(pages, crawl, FETCHED_AT)
@@ -97,7 +108,7 @@ def test_pages_of_any_kind_come_back_from_the_derived_files(spark, tmp_path):
     derived = read_derivatives(spark, target)
     assert tuples(derived, "url", "title", "text", "intact") == [
         ("about:blank", None, "", True),
-        ("http://a.example/", "A & B", parse_page(PAGE).text, True),
+        *[("http://a.example/", "A & B", parse_page(PAGE).text, True)] * 2,
         ("x%0Ay", None, "\n".join("w" * 100_000), True),
     ]
     assert {*tuples(derived, "response_id")} == {*tuples(read_records(spark, crawl), "record_id")}
