@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import zlib
-from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
 
@@ -45,15 +43,11 @@ def _in_fold(fold: int, folds: int) -> Column:
     return F.expr(f"crc32(CAST(doc_id AS STRING)) % {folds} <=> {fold}").alias("held_out")
 
 
-def _digest_of_ids(digest: Callable[[memoryview], object], kind: str) -> Column:
-    """A digest of each row's ``token_ids`` as little-endian unsigned 32-bit integers."""
-
-    def per_row(token_ids: pa.Array) -> pa.Array:
-        ids, bounds = from_lists(token_ids)
-        rows = (ids[start:end].astype("<u4").data for start, end in pairwise(bounds.tolist()))
-        return pa.array(map(digest, rows))
-
-    return F.arrow_udf(per_row, kind)("token_ids")
+def _sha256_of_ids(token_ids: pa.Array) -> pa.Array:
+    """The digest of each list of ids as little-endian unsigned 32-bit integers."""
+    ids, bounds = from_lists(token_ids)
+    rows = (ids[start:end].astype("<u4") for start, end in pairwise(bounds.tolist()))
+    return pa.array([hashlib.sha256(row).hexdigest() for row in rows], pa.string())
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +70,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again and give digests of the ids and of the bytes."""
     vocabulary = Vocabulary.from_rank_file(tokenizer_path(RANK_FILE))
     encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    ids_sha256 = _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string")
+    ids_sha256 = F.arrow_udf(_sha256_of_ids, "string")("token_ids")
     return decode_documents(encoded, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -127,8 +121,8 @@ def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, encoder = new_work_folder(spark), Encoder.from_file(tokenizer_path(TOKENIZER_FILE))
     docs = read_corpus_table(spark, data_dir, "documents")
     write_token_files(docs, folder, encoder, END_OF_DOCUMENT_ID)
-    ids_crc32 = _digest_of_ids(zlib.crc32, "long").alias("ids_crc32")
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", ids_crc32)
+    read_back = read_token_files(spark, folder, as_bytes=True)
+    return read_back.selectExpr("doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,17 +71,25 @@ def list_token_files(spark: SparkSession, folder: str) -> list[dict]:
     return [{**file, "start": start} for file, start in zip(files, starts, strict=False)]
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id``, ``start`` in the stream, ``n_tokens`` and ``token_ids``, with a task per file."""
+def _as_bytes(ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    return [own.tobytes() for own in np.split(ids.astype("<u4"), bounds[1:-1])]
+
+
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
+    """``doc_id``, ``start`` in the stream, ``n_tokens`` and ``token_ids``, with a task per file.
+
+    The ids are an array or, with ``as_bytes``, little-endian unsigned 32-bit integers.
+    """
+    per_document, kind = (_as_bytes, "binary") if as_bytes else (as_lists, "array<int>")
 
     def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
             with open_file(part_path(folder, listed["part"])) as file:
                 for doc_ids, bounds, ids in TokenFileReader(file).blocks():
-                    token_ids = as_lists(ids, bounds - bounds[0])
+                    token_ids = per_document(ids, bounds - bounds[0])
                     yield doc_ids, listed["start"] + bounds[:-1], np.diff(bounds), token_ids
 
     files = list_token_files(spark, folder)
     tasks = literal_rows(spark, files, f"{MANIFEST}, start long").repartition(max(len(files), 1))
-    schema = "doc_id long, start long, n_tokens long, token_ids array<int>"
+    schema = f"doc_id long, start long, n_tokens long, token_ids {kind}"
     return map_partitions(tasks, read_parts, schema)
