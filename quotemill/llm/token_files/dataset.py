@@ -21,6 +21,7 @@ from quotemill.llm.support.documents import texts_of
 from quotemill.llm.token_files.encoder import Encoder
 from quotemill.llm.token_files.layout import TokenFileReader, TokenFileWriter
 from quotemill.llm.token_files.packing import bits_for
+from quotemill.sources.filesystem import qualified
 from quotemill.sources.inputs import literal_rows
 from quotemill.sources.streams import create_file, open_file, require_unused
 
@@ -39,6 +40,7 @@ def write_token_files(docs: DataFrame, folder: str, encoder: Encoder, end_id: in
     file. A null or empty text is just the end id. Null ids come first; rows that share an id are
     all written, in the order of their texts' hashes. ``folder`` must not hold anything yet.
     """
+    folder = qualified(docs.sparkSession, folder)
     require_unused(folder)
     bits = bits_for(max(encoder.vocabulary_size, end_id + 1))
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
@@ -80,6 +82,7 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
 
     The ids are an array or, with ``as_bytes``, little-endian unsigned 32-bit integers.
     """
+    folder = qualified(spark, folder)
     per_document, kind = (_as_bytes, "binary") if as_bytes else (as_lists, "array<int>")
 
     def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
