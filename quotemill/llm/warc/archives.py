@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gzip
 import io
 import zlib
 from collections.abc import Iterable, Iterator
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.llm.support.blocks import BLOCK_BYTES, Columns, map_partitions, text_blocks
 from quotemill.llm.support.documents import columns_of
-from quotemill.llm.warc.records import Record, digest, parse_records
+from quotemill.llm.warc.records import GZIP_WINDOW_BITS, Record, digest, parse_records
 from quotemill.sources.filesystem import qualified
 from quotemill.sources.streams import BUFFER_BYTES, create_file, open_file, require_unused
 
@@ -27,10 +26,11 @@ RECORDS = (
     "intact boolean"
 )
 # What reading a file that is cut short or garbled can raise.
-DAMAGE = (ValueError, EOFError, gzip.BadGzipFile, zlib.error)
+DAMAGE = (ValueError, EOFError, zlib.error)
 
 _NAMED_HEADERS = ("WARC-Type", "WARC-Record-ID", "WARC-Refers-To", "WARC-Target-URI")
 _GZIP_MAGIC = b"\x1f\x8b"
+_INFLATE_CHUNK_BYTES = 16 << 10
 _ROW_BYTES = 512
 
 
@@ -46,16 +46,28 @@ def paths_in(batches: Iterable[pa.RecordBatch]) -> Iterator[str]:
 
 
 class _Inflating(io.RawIOBase):
-    """The content of a gzip stream, handed over as far as it has been inflated."""
+    """The content of a row of gzip members. The gzip module is slow when they are this short."""
 
     def __init__(self, compressed: BinaryIO):
-        self._members = gzip.GzipFile(fileobj=compressed)
+        self._compressed, self._member, self._unread = compressed, None, b""
 
     def readable(self) -> bool:
         return True
 
     def readinto(self, buffer: memoryview) -> int:
-        return self._members.readinto1(buffer)
+        content = b""
+        while not content:
+            chunk = self._unread or self._compressed.read(_INFLATE_CHUNK_BYTES)
+            if not chunk and not self._member:
+                break
+            member = self._member or zlib.decompressobj(GZIP_WINDOW_BITS)
+            content = member.decompress(chunk, len(buffer))
+            if not (chunk or content or member.eof):
+                raise EOFError("the file ends inside a gzip member")
+            self._unread = member.unused_data if member.eof else member.unconsumed_tail
+            self._member = None if member.eof else member
+        buffer[: len(content)] = content
+        return len(content)
 
 
 def records_of(path: str) -> Iterator[Record]:
@@ -63,7 +75,7 @@ def records_of(path: str) -> Iterator[Record]:
     with open_file(path) as file:
         stream = io.BufferedReader(file, BUFFER_BYTES)
         if stream.peek().startswith(_GZIP_MAGIC):
-            stream = io.BufferedReader(_Inflating(stream))
+            stream = io.BufferedReader(_Inflating(stream), BUFFER_BYTES)
         yield from parse_records(stream)
 
 

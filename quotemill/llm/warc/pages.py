@@ -50,7 +50,7 @@ def _collapsed(text: str) -> str:
 
 def _attributes(markup: str) -> dict[str, str]:
     found = reversed(_ATTRIBUTE.findall(markup))
-    return {name.lower(): unescape("".join(spellings)) for name, *spellings in found}
+    return {key.lower(): unescape(double or single or bare) for key, double, single, bare in found}
 
 
 def parse_page(html: str) -> Page:

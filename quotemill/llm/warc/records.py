@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import base64
 import codecs
-import gzip
 import hashlib
 import re
 import uuid
@@ -15,8 +13,8 @@ from typing import BinaryIO, NamedTuple
 
 Headers = list[tuple[str, str]]
 
-# Records are short and compressed one by one, so a higher level gains only a few percent.
-GZIP_LEVEL = 1
+# Records are short and compressed one by one, so more effort or memory gains only a few percent.
+GZIP_LEVEL, GZIP_MEMORY_LEVEL, GZIP_WINDOW_BITS = 1, 6, 16 + zlib.MAX_WBITS
 # A body that would inflate beyond this is taken for a decompression bomb.
 MAX_INFLATED_BYTES = 256 << 20
 CHARSET_SNIFF_BYTES = 1024
@@ -26,14 +24,15 @@ _STATUS_LINE = re.compile(rb"HTTP/[0-9.]+ +([0-9]{3})[^\n]*")
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]+)[^\r\n]*\r?\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _FOLD = re.compile(r"\n[ \t]+")
-_BASE32_DIGITS = bytes.maketrans(
-    b"abcdefghijklmnopqrstuvwxyz234567", b"0123456789abcdefghijklmnopqrstuv"
-)
+_BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+_BASE32_PAIRS = [first + second for first in _BASE32 for second in _BASE32]
+_BASE32_DIGITS = bytes.maketrans(_BASE32.lower().encode(), b"0123456789abcdefghijklmnopqrstuv")
 
 
-def digest(content: bytes, algorithm: str = "sha1") -> str:
-    """A labelled digest in base 32, as archives usually carry it."""
-    return f"{algorithm}:{base64.b32encode(hashlib.new(algorithm, content).digest()).decode()}"
+def digest(content: bytes) -> str:
+    """The labelled SHA-1 digest in base 32, as archives usually carry it."""
+    number = int.from_bytes(hashlib.sha1(content).digest())
+    return "sha1:" + "".join([_BASE32_PAIRS[number >> bit & 1023] for bit in range(150, -1, -10)])
 
 
 def header(headers: Headers, name: str) -> str | None:
@@ -50,6 +49,10 @@ def _parse_headers(head: bytes) -> Headers:
     return [(name.strip(), value.strip()) for name, colon, value in fields if colon]
 
 
+def _spelled(headers: Headers) -> bytes:
+    return "\r\n".join(map(": ".join, headers)).encode()
+
+
 def _on_one_line(value: str) -> str:
     return value.replace("\r", "%0D").replace("\n", "%0A")
 
@@ -68,7 +71,7 @@ class Record(NamedTuple):
         """
         given = [(name, _on_one_line(value)) for name, value in fields.items() if value]
         given += [("WARC-Block-Digest", digest(block)), ("Content-Length", str(len(block)))]
-        record_id = uuid.uuid5(uuid.NAMESPACE_URL, repr([kind, given]))
+        record_id = uuid.uuid5(uuid.NAMESPACE_URL, kind.encode() + _spelled(given))
         return cls([("WARC-Type", kind), ("WARC-Record-ID", f"<{record_id.urn}>"), *given], block)
 
     def get(self, name: str) -> str | None:
@@ -88,9 +91,9 @@ class Record(NamedTuple):
 
     def compressed(self) -> bytes:
         """The record as a gzip member of its own, so that readers can seek to it."""
-        head = "".join(f"{name}: {value}\r\n" for name, value in self.headers)
-        whole = b"".join([f"WARC/1.1\r\n{head}\r\n".encode(), self.block, b"\r\n\r\n"])
-        return gzip.compress(whole, GZIP_LEVEL, mtime=0)
+        whole = b"WARC/1.1\r\n%b\r\n\r\n%b\r\n\r\n" % (_spelled(self.headers), self.block)
+        member = zlib.compressobj(GZIP_LEVEL, zlib.DEFLATED, GZIP_WINDOW_BITS, GZIP_MEMORY_LEVEL)
+        return member.compress(whole) + member.flush()
 
 
 def parse_records(stream: BinaryIO) -> Iterator[Record]:

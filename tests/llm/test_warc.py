@@ -1,5 +1,6 @@
 """Web archives and their derivatives. The pages and the damage are made up for the test."""
 
+import base64
 import gzip
 import hashlib
 import io
@@ -56,9 +57,9 @@ def test_any_blocks_survive_the_round_trip(blocks):
 
 @pytest.mark.parametrize("algorithm", ["md5", "sha1", "sha256", "sha512"])
 def test_digests_are_checked_in_either_base(algorithm):
-    in_hex = f"{algorithm}:{hashlib.new(algorithm, b'a').hexdigest()}"
-    for stated in (digest(b"a", algorithm), in_hex):
-        headers = [("warc-block-digest", stated)]
+    value = hashlib.new(algorithm, b"a").digest()
+    for stated in (base64.b32encode(value).decode(), value.hex()):
+        headers = [("warc-block-digest", f"{algorithm}:{stated}")]
         assert [Record(headers, block).is_intact() for block in (b"a", b"b")] == [True, False]
 
 
