@@ -16,7 +16,8 @@ CORPUS_TABLES = {
     "pages": "page_id long, url string, html string",
 }
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-ROW_KEY = "row_key struct<doc_id: long, text_hash: long>"
+_ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+ROW_KEY = f"row_key {_ROW_KEY_TYPE}"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,10 +47,12 @@ def texts_of(docs: DataFrame, *others: str) -> DataFrame:
 
 
 def row_key() -> Column:
-    """A join key that tells rows apart even where ``doc_id`` is null or used for two texts."""
-    return F.expr(
-        "struct(CAST(doc_id AS LONG) AS doc_id, xxhash64(CAST(text AS STRING)) AS text_hash)"
-    ).alias("row_key")
+    """A join key that tells rows apart even where ``doc_id`` is null or used for two texts.
+
+    It has the very type that it has once stored; a join would otherwise cast it and shuffle again.
+    """
+    key = "struct(doc_id, xxhash64(CAST(text AS STRING)))"
+    return F.expr(f"CAST({key} AS {_ROW_KEY_TYPE}) AS row_key")
 
 
 def describe_texts(
