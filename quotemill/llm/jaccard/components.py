@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from quotemill.functions.expressions import named, rows_of, struct
 from quotemill.llm.support.blocks import Columns, map_partitions
 from quotemill.llm.support.scratch import Scratch
+from quotemill.llm.support.skew import join_totals
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -54,11 +55,12 @@ def _is_settled(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to its smallest neighbour, or leave them with it."""
     smallest = edges.groupBy("high").agg(*named(smallest="min(low)")).toDF("low", "smallest")
-    return edges.join(smallest, "low", "left").selectExpr("high", "coalesce(smallest, low) AS low")
+    moved = join_totals(edges, smallest, "low", "left")
+    return moved.selectExpr("high", "coalesce(smallest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("high").agg(*named(smallest="min(low)"))
-    moved = edges.join(smallest, "high")
+    moved = join_totals(edges, smallest, "high")
     return moved.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()

@@ -20,6 +20,7 @@ from quotemill.llm.support.arrays import as_lists
 from quotemill.llm.support.blocks import map_blocks
 from quotemill.llm.support.documents import row_key, shielded, texts_of
 from quotemill.llm.support.scratch import Scratch
+from quotemill.llm.support.skew import join_totals
 
 NEAR_DUPLICATES = Similarity(shingle_words=5, percent=80)
 TILE_WEIGHT = 1 << 20
@@ -74,7 +75,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_weight: int) ->
         leaders = placed.groupBy("component").agg(
             *named(leader=_first("row_key"), members="sum(copies)")
         )
-        by_digest = placed.join(leaders, "component").select("digest", "leader", "members")
+        by_digest = join_totals(placed, leaders, "component").select("digest", "leader", "members")
         rows = join.rows.join(by_digest, "digest", "left").select(
             "row_key", "size", *named(leader="nvl(leader, row_key)", members="nvl(members, 1)")
         )

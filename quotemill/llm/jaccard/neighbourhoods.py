@@ -24,6 +24,7 @@ from quotemill.llm.support.blocks import Columns, gathered, map_blocks, map_part
 from quotemill.llm.support.documents import ROW_KEY
 from quotemill.llm.support.sampling import most_frequent
 from quotemill.llm.support.scratch import Scratch
+from quotemill.llm.support.skew import join_totals
 from quotemill.llm.support.text import Characters, shingle_sets
 
 FREQUENT_SHINGLES = 1 << 20
@@ -104,9 +105,9 @@ def find_neighbourhoods(sets: DataFrame, scratch: Scratch) -> DataFrame:
     the very front of a set that no similar set can have.
     """
     fronts = sets.selectExpr("node", "quota", "posexplode(front) AS (place, shingle)")
-    repeated = fronts.groupBy("shingle").count().where("count > 1").hint("shuffle_hash")
+    repeated = fronts.groupBy("shingle").count().where("count > 1").select("shingle")
     enough_shared = (
-        fronts.join(repeated, "shingle", "left_semi")
+        join_totals(fronts, repeated, "shingle", "left_semi")
         .withColumns(derived(shared=f"count(*) {whole('node')}"))
         .where("shared >= quota")
     )
@@ -117,7 +118,7 @@ def find_neighbourhoods(sets: DataFrame, scratch: Scratch) -> DataFrame:
         .where("holders > 1")
     )
     ties = (
-        live.join(anchors, "shingle")
+        join_totals(live, anchors, "shingle")
         .groupBy("node", "quota", "anchor")
         .agg(*named(shingles="count(*)", place="min(place)"))
     )

@@ -14,6 +14,7 @@ from quotemill.functions.expressions import derived, named
 from quotemill.llm.jaccard.rtree import CountTree, count_vectors, overlap_suffices
 from quotemill.llm.support.arrays import from_lists
 from quotemill.llm.support.blocks import Columns, groups_in, map_partitions
+from quotemill.llm.support.skew import join_totals
 
 LINKS = "a long, b long, similarity double"
 # What a set weighs besides its shingles. It bounds the number of sets in a tile.
@@ -45,7 +46,7 @@ class Tiling:
         so tiles overlap and a large group of near copies comes out as one component.
         """
         choices = ", ".join(f"pmod(hash(node, anchor, {draw}), 2 * tiles)" for draw in (1, 2))
-        dealt = self.members.join(self.crowded(), "anchor", "left").selectExpr(
+        dealt = join_totals(self.members, self.crowded(), "anchor", "left").selectExpr(
             "*", f"explode(nvl2(tiles, array_distinct(array({choices})), array(0))) AS tile"
         )
         return self._join(dealt.withColumns(derived(label="node")), spanning=True)
@@ -57,13 +58,13 @@ class Tiling:
         all sets, so no link is lost.
         """
         labelled = (
-            self.members.join(self.crowded(), "anchor", "left_semi")
+            join_totals(self.members, self.crowded(), "anchor", "left_semi")
             .join(components, "node", "left")
             .withColumns(derived(label="coalesce(component, node)"))
         )
         sizes = labelled.groupBy("anchor", "label").count()
         largest = sizes.groupBy("anchor").agg(*named(main="max_by(label, struct(count, label))"))
-        marked = labelled.join(largest, "anchor").withColumns(derived(stray="label <> main"))
+        marked = join_totals(labelled, largest, "anchor").selectExpr("*", "label <> main AS stray")
         return self._join(self._strays_against_all(marked), spanning=True)
 
     def all_links(self) -> DataFrame:
@@ -81,7 +82,7 @@ class Tiling:
         own = "if(stray, pmod(hash(node), strays), strays + pmod(hash(node), others))"
         partner = "explode(sequence(0, strays + if(stray, others, 0) - 1))"
         return (
-            marked.join(halves.where("strays > 0"), "anchor")
+            join_totals(marked, halves.where("strays > 0"), "anchor")
             .selectExpr("*", f"{own} AS own", f"{partner} AS partner")
             .withColumns(derived(tile="shiftleft(bigint(least(own, partner)), 32) + own + partner"))
         )
