@@ -16,6 +16,7 @@ from quotemill.llm import queries
 from quotemill.llm.language_model.cells import Routing, pack, unpack
 from quotemill.llm.language_model.katz import KatzModel, fit_katz, score_documents
 from quotemill.llm.language_model.smoothing import UNIT, good_turing_losses
+from quotemill.llm.language_model.tokens import grams_of
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, sample_rows, spaced_words
 from tests.support import sample_folder
 
@@ -100,12 +101,26 @@ def test_scores_equal_the_textbook_model(spark, tmp_path, order):
     assert [row.score for row in rows] == pytest.approx(expected, rel=1e-11)
 
 
-def test_probabilities_after_any_context_add_up_to_one():
+def test_the_stored_weights_make_probabilities_add_up_to_one(spark, tmp_path):
     words = [f"w{at}" for at in range(12)]
-    probability = textbook_katz(babble(2, 40, words), 3)
-    for context in [(START, START), ("w0", "w0"), ("w11", "w10"), ("new", "w1"), ("w1", "new")]:
-        known = sum(probability((*context, word)) for word in [*words, END])
-        assert known + 13 * probability((*context, "new")) == 1
+    model = fit_katz(documents(spark, babble(2, 40, words)), str(tmp_path / "model"))
+    stored = {}
+    for order in (1, 2, 3):
+        for row in unpack(model.table(spark, order)[0].first().cell).T.tolist():
+            stored[tuple(row[:order])] = row[order:]
+
+    def probabilities(text):
+        def values_at(order):
+            grams = grams_of(order, model.codebook.stream([text])).T.tolist()
+            missing = [0] * (1 if order == 3 else 3)
+            return np.array([stored.get(tuple(gram), missing) for gram in grams]).T
+
+        return model.smoothing.probabilities(values_at)
+
+    for context in ("", "w0", "w0 w0", "w11 w10", "new w1", "w1 new"):
+        *known, unseen = (probabilities(f"{context} {word}")[-2] for word in [*words, "new"])
+        total = sum(known) + unseen * model.smoothing.unseen_words + probabilities(context)[-1]
+        assert total == pytest.approx(1, abs=1e-12)
 
 
 def test_a_model_of_nothing_scores_zero(spark, tmp_path):
