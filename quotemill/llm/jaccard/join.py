@@ -62,7 +62,8 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_weight: int) ->
     """Each row's key and set size, the key of its component's first row, and that one's size."""
     with Scratch(docs.sparkSession) as scratch:
         join = _SelfJoin(docs, similarity, tile_weight, scratch)
-        components = connected_components(join.tiling.first_links(), scratch)
+        links = scratch.keep(join.tiling.first_links(), "links")
+        components = connected_components(links, scratch)
         if not join.tiling.crowded().isEmpty():
             missed = scratch.keep(join.tiling.remaining_links(components), "missed-links")
             if not missed.isEmpty():
