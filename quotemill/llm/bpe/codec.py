@@ -22,7 +22,7 @@ from quotemill.llm.bpe.merge_tree import (
     merge_piece,
     pair_key,
 )
-from quotemill.llm.support.arrays import Lookup, as_lists, bounds_of, portions, ranges
+from quotemill.llm.support.arrays import Lookup, as_lists, bounds_of, from_lists, portions, ranges
 from quotemill.llm.support.blocks import prepare_session
 from quotemill.llm.support.documents import columns_of, describe_texts
 
@@ -141,6 +141,24 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return describe_texts(docs, encode, "n_tokens long, token_ids array<int>", ENCODE_BLOCK_BYTES)
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Encode and decode every row in one Python worker, to show that nothing is lost.
+
+    Gives ``doc_id``, ``n_tokens``, ``id_bytes`` (little-endian unsigned 32-bit integers) and the
+    ``decoded`` bytes. Both are empty for a null or empty text.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: list[str]) -> list:
+        ids = shared.value.encode(texts)
+        flat, bounds = from_lists(ids)
+        id_bytes = [own.tobytes() for own in np.split(flat.astype("<u4"), bounds[1:-1])]
+        return [ids.value_lengths(), id_bytes, shared.value.decode(ids)]
+
+    columns = "n_tokens long, id_bytes binary, decoded binary"
+    return describe_texts(docs, there_and_back, columns, ENCODE_BLOCK_BYTES)
+
+
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``token_ids`` and their ``decoded`` bytes, which need not be whole characters.
 

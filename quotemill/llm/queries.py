@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
-from itertools import pairwise
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm import language_id
-from quotemill.llm.bpe.codec import Vocabulary, decode_documents, encode_documents
+from quotemill.llm.bpe.codec import Vocabulary, round_trip
 from quotemill.llm.decontamination.screening import flag_contaminated
 from quotemill.llm.jaccard.join import group_near_duplicates
 from quotemill.llm.jaccard.neighbourhoods import Similarity
@@ -20,7 +17,6 @@ from quotemill.llm.language_model.katz import fit_katz, score_documents
 from quotemill.llm.pii.detection import find_personal_data, starter_model
 from quotemill.llm.quality.profiles import fit_profiles
 from quotemill.llm.quality.rules import judge_quality
-from quotemill.llm.support.arrays import from_lists
 from quotemill.llm.support.documents import read_corpus_table
 from quotemill.llm.support.scratch import Scratch
 from quotemill.llm.token_files.dataset import read_token_files, write_token_files
@@ -43,13 +39,6 @@ def _in_fold(fold: int, folds: int) -> Column:
     return F.expr(f"crc32(CAST(doc_id AS STRING)) % {folds} <=> {fold}").alias("held_out")
 
 
-def _sha256_of_ids(token_ids: pa.Array) -> pa.Array:
-    """The digest of each list of ids as little-endian unsigned 32-bit integers."""
-    ids, bounds = from_lists(token_ids)
-    rows = (ids[start:end].astype("<u4") for start, end in pairwise(bounds.tolist()))
-    return pa.array([hashlib.sha256(row).hexdigest() for row in rows], pa.string())
-
-
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's spans of personal data; counts and a digest cover those of fixed form."""
 
@@ -69,12 +58,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again and give digests of the ids and of the bytes."""
     vocabulary = Vocabulary.from_rank_file(tokenizer_path(RANK_FILE))
-    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    ids_sha256 = F.arrow_udf(_sha256_of_ids, "string")("token_ids")
-    return decode_documents(encoded, vocabulary).select(
+    return round_trip(read_corpus_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_sha256.alias("ids_sha256"),
+        "n_tokens",
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
