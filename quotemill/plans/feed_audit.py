@@ -61,7 +61,7 @@ def run_feed_audit(
     bars, days = replace_all(
         warehouse,
         {
-            tables.AUDITED_BARS: stage_bars(raw_bars, (*PRICES, "trade_volume")),
+            tables.AUDITED_BARS: stage_bars(raw_bars, (*PRICES, "trade_volume"), by_month=True),
             tables.SHEET_DAYS: sheet_checks.sheet_days(sheets),
         },
     )

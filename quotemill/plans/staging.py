@@ -31,7 +31,7 @@ def _bars_per_month(bars: DataFrame) -> DataFrame:
 
 def rebuild_staging(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Create or replace the staging table from all of ``raw``."""
-    return warehouse.replace(tables.STAGED_BARS, stage_bars(raw))
+    return warehouse.replace(tables.STAGED_BARS, stage_bars(raw, by_month=True), regroup=False)
 
 
 def rebuild_fact(warehouse: Warehouse, dimension: DataFrame) -> DataFrame:
