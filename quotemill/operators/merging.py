@@ -4,24 +4,48 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quotemill.functions.expressions import named, struct
+from quotemill.functions.expressions import derived, named, ordered, struct
 from quotemill.operators.cleaning import BAR_RANKING
-from quotemill.schemas import BAR_KEY, BAR_VALUES, COMPANIONS, LINEAGE
+from quotemill.operators.spreading import SLICE, spread_by_month
+from quotemill.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES, COMPANIONS, LINEAGE
 
 # A correction leaves these columns as the bar's first delivery set them.
 KEPT_ON_UPDATE = (*COMPANIONS, "file_name")
 
+_UNMERGED = dict.fromkeys(("revised_by", "merge_action"), "CAST(NULL AS STRING)")
+
 
 def _rank(side: str, file_name: str) -> str:
     fields = {name: f"{side}.{name}" for name in BAR_RANKING if name not in COMPANIONS}
     return struct(**{**fields, "file_name": file_name})
 
 
-def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows that a merge has to write: new bars whole, and stored bars with new prices.
+def _side_by_side(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per key of either side, with its ``stored`` bar and its best ``incoming`` version.
+
+    One window does the ranking and the matching, and leaves the rows grouped by month.
+    """
+    sides = stored.withColumns(derived(_is_stored="true")).unionByName(
+        changes.select(*BAR_COLUMNS, *named(_is_stored="false", **_UNMERGED)),
+        allowMissingColumns=True,
+    )
+    ranking = ", ".join(f"{name} DESC NULLS LAST" for name in ("_is_stored", *BAR_RANKING))
+    in_turn = ordered(", ".join((*BAR_KEY, SLICE)), ranking)
+    version = ", ".join((*BAR_VALUES, *LINEAGE))
+    places = derived(_place=f"row_number() {in_turn}", _next=f"lead(struct({version})) {in_turn}")
+    both = named(
+        stored=f"if(_is_stored, struct({version}, {', '.join(_UNMERGED)}), NULL)",
+        incoming=f"if(_is_stored, _next, struct({version}))",
+    )
+    firsts = spread_by_month(sides, *BAR_KEY).withColumns(places).where("_place = 1")
+    return firsts.select(*BAR_KEY, *both)
+
 
-    ``changes`` has one bar per key. It updates a stored bar only if it outranks the version the
-    stored prices came from, so merges can be repeated and run in any order. As ``file_name``
+def merged_bars(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every bar as a merge leaves it, with ``is_changed`` for those inserted or updated.
+
+    The best version of a key in ``changes`` updates a stored bar only if it outranks the version
+    the stored prices came from, so merges can be repeated and run in any order. As ``file_name``
     survives an update, the file of that version is kept in ``revised_by``.
     """
     is_new = "stored.loaded_at IS NULL"
@@ -32,14 +56,25 @@ def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
         values[name] = f"if({is_new}, incoming.{name}, stored.{name})"
     values["revised_by"] = f"if({is_new}, NULL, incoming.file_name)"
     values["merge_action"] = f"if({is_new}, 'INSERTED', 'UPDATED')"
+    is_changed = f"incoming IS NOT NULL AND ({is_new} OR {incoming} > {standing})"
+    outcome = {name: f"if(is_changed, {value}, stored.{name})" for name, value in values.items()}
     return (
-        changes.alias("incoming")
-        .join(stored.alias("stored"), list(BAR_KEY), "left")
-        .where(f"{is_new} OR {incoming} > {standing}")
-        .select(*BAR_KEY, *named(**values))
+        _side_by_side(stored, changes)
+        .withColumns(derived(is_changed=is_changed))
+        .select(*BAR_KEY, *named(**outcome), "is_changed")
     )
 
 
+def changed_bars(merged: DataFrame) -> DataFrame:
+    """Those of the ``merged_bars`` that were inserted or updated."""
+    return merged.where("is_changed").drop("is_changed")
+
+
+def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows that a merge has to write: new bars whole, and stored bars with new prices."""
+    return changed_bars(merged_bars(stored, changes))
+
+
 def snapshot_drift(current: DataFrame, copy: DataFrame) -> DataFrame:
     """Per symbol of ``current``: how many bars were added or changed since ``copy`` was taken."""
     copied = copy.select(*BAR_KEY, *named(copied_close="close_price"))

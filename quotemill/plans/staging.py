@@ -1,25 +1,42 @@
 """Maintain the staging and fact tables: rebuild them, or apply a batch of new raw rows.
 
 Both are partitioned by trade month, so a batch opens only the months in and around its bars.
+A small batch is stored as changes, which readers merge in. A bulk load rewrites what it touches.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from quotemill.functions.expressions import derived, named, trailing
-from quotemill.operators.cleaning import stage_bars
+from quotemill.operators.cleaning import BAR_RULES, stage_bars, valid_bars
 from quotemill.operators.indicators import AVERAGE_SIZES, changed_facts, daily_fact
-from quotemill.operators.merging import merge_changes
+from quotemill.operators.merging import changed_bars, merge_changes, merged_bars
 from quotemill.operators.profiling import row_counts
+from quotemill.operators.spreading import scanned_bytes
 from quotemill.plans import tables
 from quotemill.plans.run import replace_all
 from quotemill.schemas import BAR_KEY
 from quotemill.session import cached
 from quotemill.sources.warehouse import MONTH, Table, Warehouse, month_number
 
+# A bulk load has at least this size, and what it rewrites is at most this many times as large.
+BULK_BYTES = 512 * 1024
+REWRITE_FACTOR = 8
+
 _SYMBOL_MONTH = ["symbol", MONTH]
 
+# The marks are stored with the bars, so that a replayed batch learns what it changed.
+_MARKED_BARS = replace(
+    tables.STAGED_BARS, schema=f"{tables.STAGED_BARS.schema}, is_changed BOOLEAN"
+)
+
+
+def _is_bulk(batch: DataFrame, stored: DataFrame) -> bool:
+    return scanned_bytes(batch) * REWRITE_FACTOR >= scanned_bytes(stored)
+
 
 def _with_month(bars: DataFrame) -> DataFrame:
     return bars.withColumns(derived(**{MONTH: month_number("trade_date")}))
@@ -58,8 +75,17 @@ def copy_staging(warehouse: Warehouse, copy: Table = tables.STAGED_BARS_COPY) ->
 def merge_into_staging(warehouse: Warehouse, raw: DataFrame, tag: str | None = None) -> DataFrame:
     """Merge new raw rows, however late, into staging; returns the bars inserted or updated.
 
-    The rows are parsed once. Only their months are read, and only changed bars are written.
+    Only their months are read. A bulk load replaces these; otherwise only changed bars are written.
     """
+    if (replayed := warehouse.replaced_months(_MARKED_BARS, tag)) is not None:
+        return changed_bars(replayed)
+    if scanned_bytes(raw) >= BULK_BYTES and tag not in warehouse.tags(tables.STAGED_BARS):
+        days = raw.select("trade_date").distinct().select(*named(**BAR_RULES.typed(["trade_date"])))
+        stored = warehouse.read_months(tables.STAGED_BARS, _with_month(days))
+        if _is_bulk(raw, stored):
+            merged = merged_bars(stored, valid_bars(raw))
+            return changed_bars(warehouse.replace_months(_MARKED_BARS, merged, tag))
+
     with cached(stage_bars(raw)) as bars:
         named_bars = _with_month(bars).select(*BAR_KEY, MONTH)
         stored = warehouse.read(tables.STAGED_BARS, matching=named_bars)
@@ -73,7 +99,12 @@ def refresh_fact(
 
     A changed close moves the averages of the 89 bars after it, and these need the 89 before it.
     A table of each symbol's bars per month tells which months hold them, however sparse it is.
+    After a bulk load that is most of the table, which then costs less to rebuild than to amend.
     """
+    is_large = scanned_bytes(changed) >= BULK_BYTES
+    if is_large and _is_bulk(changed, warehouse.read(tables.STAGED_BARS)):
+        return rebuild_fact(warehouse, dimension)
+
     touched = _with_month(changed).select(*_SYMBOL_MONTH).distinct()
     is_counted = warehouse.exists(tables.MONTHLY_BAR_COUNTS)
     recounted = warehouse.read(tables.STAGED_BARS, matching=touched if is_counted else None)

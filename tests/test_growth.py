@@ -1,14 +1,18 @@
 """A larger table must get more tasks, not larger ones, and no row may travel needlessly."""
 
 import re
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from quotemill.operators import cleaning, spreading
-from quotemill.plans import staging
+from quotemill.operators.calendar import date_dimension
+from quotemill.operators.indicators import daily_fact
+from quotemill.plans import staging, tables
+from quotemill.sources.warehouse import Warehouse
 from tests import support
-from tests.support import assert_same_rows, day, physical_plan, raw_bar, raw_bars
+from tests.support import LOAD_TIME, assert_same_rows, day, physical_plan, raw_bar, raw_bars, tuples
 
 
 def shuffles(rows):
@@ -60,3 +64,48 @@ def test_staging_is_stored_compactly_after_one_shuffle(warehouse, raw, written):
     footers = [pq.read_metadata(path.removeprefix("file://")) for path in staged.inputFiles()]
     assert [footer.row_group(0).column(0).compression for footer in footers] == ["ZSTD"] * 3
     assert_same_rows(staged.drop("revised_by", "merge_action"), cleaning.stage_bars(raw))
+
+
+@pytest.fixture
+def late(spark):
+    later, earlier = (LOAD_TIME + timedelta(days=days) for days in (1, -1))
+    rows = [
+        raw_bar(day(30), 50, loaded_at=later, file_name="b.csv", usd_index=7, trade_volume=None),
+        raw_bar(day(30), 40, loaded_at=later, file_name="b.csv"),
+        raw_bar(day(31), 60, loaded_at=earlier),
+        raw_bar(day(32), -1, loaded_at=later),
+        raw_bar(day(100), 70, usd_index=8),
+        raw_bar(None, 80),
+    ]
+    return raw_bars(spark, rows)
+
+
+def test_a_bulk_refresh_leaves_readers_nothing_to_merge(spark, warehouse, raw, late, monkeypatch):
+    monkeypatch.setattr(staging, "BULK_BYTES", 0)
+    monkeypatch.setattr(staging, "REWRITE_FACTOR", 10**6)
+    dimension = date_dimension(spark)
+    for tag, batch in {"first": raw, "second": late}.items():
+        changed = staging.merge_into_staging(warehouse, batch, tag)
+        staging.refresh_fact(warehouse, changed, dimension, tag)
+
+    fact = warehouse.read(tables.DAILY_FACT)
+    assert "Join" not in physical_plan(fact) + physical_plan(warehouse.read(tables.STAGED_BARS))
+    rebuilt = daily_fact(cleaning.stage_bars(raw.union(late)), dimension)
+    assert_same_rows(fact.drop("usd_index"), rebuilt.drop("usd_index"))
+
+
+def test_bulk_and_small_merges_agree_also_on_replay(spark, tmp_path, raw, late, monkeypatch):
+    monkeypatch.setattr(staging, "REWRITE_FACTOR", 10**6)
+    results = []
+    for sizes in ((0, 10**9), (10**9, 0)):
+        root = str(tmp_path / str(sizes[0]))
+        staging.rebuild_staging(Warehouse(spark, root), raw)
+        for size in sizes:
+            monkeypatch.setattr(staging, "BULK_BYTES", size)
+            changed = staging.merge_into_staging(Warehouse(spark, root), late, "late")
+            assert tuples(changed, "close_price", "usd_index", "revised_by", "merge_action") == [
+                (50.0, None, "b.csv", "UPDATED"),
+                (70.0, 8.0, None, "INSERTED"),
+            ]
+        results.append(Warehouse(spark, root).read(tables.STAGED_BARS))
+    assert_same_rows(*results)
