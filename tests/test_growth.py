@@ -6,7 +6,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from quotemill.operators import cleaning, spreading
+from quotemill.operators import cleaning, profiling, spreading
 from quotemill.operators.calendar import date_dimension
 from quotemill.operators.indicators import daily_fact
 from quotemill.plans import staging, tables
@@ -109,3 +109,22 @@ def test_bulk_and_small_merges_agree_also_on_replay(spark, tmp_path, raw, late,
             ]
         results.append(Warehouse(spark, root).read(tables.STAGED_BARS))
     assert_same_rows(*results)
+
+
+def test_the_cleaning_report_holds_no_entry_per_month(spark, large):
+    closes = support.closes(spark, GOLD=[1, 2, *[None] * 340, 3, *[None] * 22, 4])
+    flagged = cleaning.flag_outliers(closes)
+    series = closes.selectExpr("symbol AS series", "trade_date AS obs_date")
+    files = closes.selectExpr("symbol AS file_name", "trade_date AS month_start")
+    report = profiling.cleaning_report(
+        raw_bars=closes,
+        closes=flagged,
+        raw_macro=series,
+        observations=series,
+        export_files=files,
+        export_lines=files,
+        supply=files,
+    )
+    assert "count(distinct" not in physical_plan(report)
+    assert fixed_tasks(flagged, "symbol") == [large]
+    assert tuples(report, "clean_rows", "clean_months", "last_date") == [(4, 3, day(365))] * 3
