@@ -128,3 +128,15 @@ def test_the_cleaning_report_holds_no_entry_per_month(spark, large):
     assert "count(distinct" not in physical_plan(report)
     assert fixed_tasks(flagged, "symbol") == [large]
     assert tuples(report, "clean_rows", "clean_months", "last_date") == [(4, 3, day(365))] * 3
+
+
+def test_the_audit_sends_each_bar_once_and_compares_nulls(spark):
+    def staged(*volumes):
+        rows = [raw_bar(day(n), 10, trade_volume=volume) for n, volume in enumerate(volumes)]
+        return cleaning.type_bars(raw_bars(spark, rows))
+
+    bars = staged(1, None, None, 4, 5, 6)
+    fact = staged(1, None, 3, None, 9).selectExpr("*", "1D AS ma7_close", "1D AS ma30_close")
+    audit = profiling.audit_layers(bars, bars, fact)
+    assert "SortAggregate" not in physical_plan(audit)
+    assert tuples(audit, "missing_facts", "orphan_facts", "stale_facts") == [(1, 0, 3)]
