@@ -15,11 +15,10 @@ from quotemill.operators.cleaning import BAR_RULES, stage_bars, valid_bars
 from quotemill.operators.indicators import AVERAGE_SIZES, changed_facts, daily_fact
 from quotemill.operators.merging import changed_bars, merge_changes, merged_bars
 from quotemill.operators.profiling import row_counts
-from quotemill.operators.spreading import scanned_bytes
+from quotemill.operators.spreading import scanned_bytes, tasks_for
 from quotemill.plans import tables
-from quotemill.plans.run import replace_all
 from quotemill.schemas import BAR_KEY
-from quotemill.session import cached
+from quotemill.session import cached, run_together
 from quotemill.sources.warehouse import MONTH, Table, Warehouse, month_number
 
 # A bulk load has at least this size, and what it rewrites is at most this many times as large.
@@ -51,14 +50,24 @@ def rebuild_staging(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return warehouse.replace(tables.STAGED_BARS, stage_bars(raw, by_month=True), regroup=False)
 
 
+def store_fact(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
+    """Create or replace the fact table from the rows of ``daily_fact``.
+
+    Facts are twice as large as their bars, so the tasks that computed them write them, a file per
+    month each. Only a table that is too small for that is shuffled again.
+    """
+    return warehouse.replace(tables.DAILY_FACT, fact, regroup=tasks_for(fact) == 1)
+
+
 def rebuild_fact(warehouse: Warehouse, dimension: DataFrame) -> DataFrame:
     """Create or replace the fact table from all of staging, with the counts that refreshes need."""
     staged = warehouse.read(tables.STAGED_BARS)
-    contents = {
-        tables.DAILY_FACT: daily_fact(staged, dimension),
-        tables.MONTHLY_BAR_COUNTS: _bars_per_month(staged),
-    }
-    return replace_all(warehouse, contents)[0]
+    fact, _ = run_together(
+        warehouse.spark,
+        lambda: store_fact(warehouse, daily_fact(staged, dimension)),
+        lambda: warehouse.replace(tables.MONTHLY_BAR_COUNTS, _bars_per_month(staged)),
+    )
+    return fact
 
 
 def report_staging_counts(warehouse: Warehouse) -> DataFrame:

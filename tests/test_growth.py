@@ -140,3 +140,12 @@ def test_the_audit_sends_each_bar_once_and_compares_nulls(spark):
     audit = profiling.audit_layers(bars, bars, fact)
     assert "SortAggregate" not in physical_plan(audit)
     assert tuples(audit, "missing_facts", "orphan_facts", "stale_facts") == [(1, 0, 3)]
+
+
+def test_large_facts_are_written_where_they_are_computed(spark, warehouse, raw, large, written):
+    staging.rebuild_staging(warehouse, raw)
+    fact = staging.rebuild_fact(warehouse, date_dimension(spark))
+    assert (len(shuffles(written[-1])), fixed_tasks(written[-1], "symbol")) == (1, [large])
+    assert_same_rows(fact, daily_fact(cleaning.stage_bars(raw), date_dimension(spark)))
+    february = spark.sql("SELECT 201502 AS month_no")
+    assert warehouse.read(tables.DAILY_FACT, matching=february).count() == 2 * 28
