@@ -6,7 +6,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from quotemill.operators import cleaning, profiling, spreading
+from quotemill.operators import benchmarks, cleaning, profiling, spreading
 from quotemill.operators.calendar import date_dimension
 from quotemill.operators.indicators import daily_fact
 from quotemill.plans import staging, tables
@@ -149,3 +149,15 @@ def test_large_facts_are_written_where_they_are_computed(spark, warehouse, raw,
     assert_same_rows(fact, daily_fact(cleaning.stage_bars(raw), date_dimension(spark)))
     february = spark.sql("SELECT 201502 AS month_no")
     assert warehouse.read(tables.DAILY_FACT, matching=february).count() == 2 * 28
+
+
+def test_a_day_is_split_into_assets_after_its_last_shuffle(spark):
+    bars = support.closes(spark, GOLD=[10, 11], OIL=[20, 10])
+    quotes = bars.selectExpr(
+        "symbol", "trade_date AS quote_date", "5D AS sp500_close", "close_price AS usd_index_price"
+    )
+    links = spark.sql("SELECT 1L AS pair_id, 'GOLD' AS symbol_a, 'OIL' AS symbol_b")
+    days = benchmarks.asset_days(bars, quotes, links)
+    assert not [shuffle for shuffle in shuffles(days) if "asset" in shuffle]
+    returns = [value for _, value in tuples(days.where("position = 0"), "asset", "return_pct")]
+    assert returns == [10.0, -50.0, 0.0, 10.0]
