@@ -58,7 +58,7 @@ def with_calendar(
 ) -> DataFrame:
     """Describe each ``trade_date``. Dates outside the dimension keep their row and get nulls."""
     days = dimension.select(*named(trade_date="calendar_date"), *columns)
-    return rows.join(days, "trade_date", "left")
+    return rows.join(days.hint("broadcast"), "trade_date", "left")
 
 
 def trading_calendar(dimension: DataFrame, bars: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotemill.operators import benchmarks, cleaning, profiling, spreading
-from quotemill.operators.calendar import date_dimension
+from quotemill.operators.calendar import date_dimension, with_calendar
 from quotemill.operators.indicators import daily_fact
 from quotemill.plans import staging, tables
 from quotemill.sources.warehouse import Warehouse
@@ -161,3 +161,10 @@ def test_a_day_is_split_into_assets_after_its_last_shuffle(spark):
     assert not [shuffle for shuffle in shuffles(days) if "asset" in shuffle]
     returns = [value for _, value in tuples(days.where("position = 0"), "asset", "return_pct")]
     assert returns == [10.0, -50.0, 0.0, 10.0]
+
+
+def test_no_row_is_shuffled_to_meet_the_calendar(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    days = session.range(9).selectExpr("date_add(DATE '2015-01-01', int(id)) AS trade_date")
+    assert shuffles(with_calendar(days, date_dimension(session))) == []
