@@ -168,3 +168,10 @@ def test_no_row_is_shuffled_to_meet_the_calendar(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     days = session.range(9).selectExpr("date_add(DATE '2015-01-01', int(id)) AS trade_date")
     assert shuffles(with_calendar(days, date_dimension(session))) == []
+
+
+def test_a_month_of_closes_is_summed_up_in_one_task(raw, large):
+    closes = cleaning.clean_closes(raw)
+    places = closes.selectExpr("symbol", "month(trade_date)", "spark_partition_id()")
+    assert fixed_tasks(closes, spreading.SLICE) == [2 * large]
+    assert len(set(tuples(places))) == 2 * 3
