@@ -175,3 +175,13 @@ def test_a_month_of_closes_is_summed_up_in_one_task(raw, large):
     places = closes.selectExpr("symbol", "month(trade_date)", "spark_partition_id()")
     assert fixed_tasks(closes, spreading.SLICE) == [2 * large]
     assert len(set(tuples(places))) == 2 * 3
+
+
+def test_a_streamed_batch_knows_its_size(spark, tmp_path, raw):
+    folder, sizes = str(tmp_path / "raw"), []
+    raw.write.parquet(folder)
+    writer = spark.readStream.schema(raw.schema).parquet(folder).writeStream
+    writer = writer.foreachBatch(lambda batch, _: sizes.append(spreading.scanned_bytes(batch)))
+    writer = writer.option("checkpointLocation", str(tmp_path / "progress"))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [sum(file.stat().st_size for file in tmp_path.glob("raw/*.parquet"))]
