@@ -10,6 +10,8 @@ from quotemill.operators import benchmarks, cleaning, profiling, spreading
 from quotemill.operators.calendar import date_dimension, with_calendar
 from quotemill.operators.indicators import daily_fact
 from quotemill.plans import staging, tables
+from quotemill.queries import layers
+from quotemill.queries.statements import plain_sql
 from quotemill.sources.warehouse import Warehouse
 from tests import support
 from tests.support import LOAD_TIME, assert_same_rows, day, physical_plan, raw_bar, raw_bars, tuples
@@ -185,3 +187,12 @@ def test_a_streamed_batch_knows_its_size(spark, tmp_path, raw):
     writer = writer.option("checkpointLocation", str(tmp_path / "progress"))
     writer.trigger(availableNow=True).start().awaitTermination()
     assert sizes == [sum(file.stat().st_size for file in tmp_path.glob("raw/*.parquet"))]
+
+
+def test_a_bulk_merge_is_one_shuffle_sized_by_its_input(spark, sample, large, written, monkeypatch):
+    monkeypatch.setattr(staging, "BULK_BYTES", 0)
+    monkeypatch.setattr(staging, "REWRITE_FACTOR", 10**6)
+    merged = layers.merge_late_loads(spark, sample)
+    assert len(shuffles(written[-1])) == 1
+    assert fixed_tasks(written[-1], spreading.SLICE) == [2 * large]
+    assert_same_rows(merged, support.run_sql(plain_sql("merge_late_loads"), sample))
