@@ -10,7 +10,7 @@ from quotemill.operators import benchmarks, cleaning, profiling, spreading
 from quotemill.operators.calendar import date_dimension, with_calendar
 from quotemill.operators.indicators import daily_fact
 from quotemill.plans import staging, tables
-from quotemill.queries import layers
+from quotemill.queries import audits, layers
 from quotemill.queries.statements import plain_sql
 from quotemill.sources.warehouse import Warehouse
 from tests import support
@@ -196,3 +196,10 @@ def test_a_bulk_merge_is_one_shuffle_sized_by_its_input(spark, sample, large, wr
     assert len(shuffles(written[-1])) == 1
     assert fixed_tasks(written[-1], spreading.SLICE) == [2 * large]
     assert_same_rows(merged, support.run_sql(plain_sql("merge_late_loads"), sample))
+
+
+def test_layers_are_validated_after_one_shuffle_each(spark, tmp_path, raw, large, written):
+    raw.write.parquet(str(tmp_path / "raw_bars.parquet"))
+    counts = audits.validate_layers(spark, str(tmp_path))
+    assert [len(shuffles(rows)) for rows in written] == [1, 1]
+    assert tuples(counts, "raw_rows", "staging_rows", "fact_rows") == [(70, 70, 70)] * 2
