@@ -6,7 +6,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from quotemill.operators import benchmarks, cleaning, profiling, spreading
+from quotemill.operators import benchmarks, cleaning, pairs, profiling, spreading
 from quotemill.operators.calendar import date_dimension, with_calendar
 from quotemill.operators.indicators import daily_fact
 from quotemill.plans import staging, tables
@@ -203,3 +203,11 @@ def test_layers_are_validated_after_one_shuffle_each(spark, tmp_path, raw, large
     counts = audits.validate_layers(spark, str(tmp_path))
     assert [len(shuffles(rows)) for rows in written] == [1, 1]
     assert tuples(counts, "raw_rows", "staging_rows", "fact_rows") == [(70, 70, 70)] * 2
+
+
+@pytest.mark.parametrize("tasks", [1000, 6000])
+def test_more_pairs_get_more_tasks(spark, tasks):
+    ids = spark.range(tasks * pairs.PAIRS_PER_TASK)
+    links = ids.selectExpr("id AS pair_id", "'GOLD' AS symbol_a", "'OIL' AS symbol_b")
+    rolled = pairs.rolling_return_correlation(support.closes(spark, GOLD=[1], OIL=[2]), links)
+    assert fixed_tasks(rolled, "pair_id") == [tasks]
