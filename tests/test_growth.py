@@ -211,3 +211,14 @@ def test_more_pairs_get_more_tasks(spark, tasks):
     links = ids.selectExpr("id AS pair_id", "'GOLD' AS symbol_a", "'OIL' AS symbol_b")
     rolled = pairs.rolling_return_correlation(support.closes(spark, GOLD=[1], OIL=[2]), links)
     assert fixed_tasks(rolled, "pair_id") == [tasks]
+
+
+def test_more_bars_get_more_staging_tasks_and_no_scan_sorts(spark, tmp_path, raw, monkeypatch):
+    folder = str(tmp_path / "raw")
+    raw.write.parquet(folder)
+    once = spark.read.parquet(folder)
+    monkeypatch.setattr(spreading, "BYTES_PER_TASK", spreading.scanned_bytes(once) / 256)
+    small, double = (cleaning.stage_bars(r, by_month=True) for r in (once, once.union(once)))
+    (tasks,) = fixed_tasks(small, spreading.SLICE)
+    assert fixed_tasks(double, spreading.SLICE) == [2 * tasks]
+    assert "Sort" not in physical_plan(double).rpartition("Exchange")[2]
