@@ -222,3 +222,11 @@ def test_more_bars_get_more_staging_tasks_and_no_scan_sorts(spark, tmp_path, raw
     (tasks,) = fixed_tasks(small, spreading.SLICE)
     assert fixed_tasks(double, spreading.SLICE) == [2 * tasks]
     assert "Sort" not in physical_plan(double).rpartition("Exchange")[2]
+
+
+def test_both_states_of_staging_are_built_in_sized_tasks(spark, tmp_path, raw, large, written):
+    raw.write.parquet(str(tmp_path / "raw_bars.parquet"))
+    drift = layers.staging_snapshot_drift(spark, str(tmp_path), LOAD_TIME + timedelta(days=1))
+    first, _, refreshed = (fixed_tasks(rows, spreading.SLICE) for rows in written)
+    assert first == refreshed == [2 * large]
+    assert tuples(drift, "copy_rows", "current_rows", "changed_closes") == [(70, 70, 0)] * 2
