@@ -10,7 +10,7 @@ from quotemill.operators import benchmarks, cleaning, pairs, profiling, spreadin
 from quotemill.operators.calendar import date_dimension, with_calendar
 from quotemill.operators.indicators import daily_fact
 from quotemill.plans import staging, tables
-from quotemill.queries import audits, layers
+from quotemill.queries import audits, layers, symbols
 from quotemill.queries.statements import plain_sql
 from quotemill.sources.warehouse import Warehouse
 from tests import support
@@ -230,3 +230,8 @@ def test_both_states_of_staging_are_built_in_sized_tasks(spark, tmp_path, raw, l
     first, _, refreshed = (fixed_tasks(rows, spreading.SLICE) for rows in written)
     assert first == refreshed == [2 * large]
     assert tuples(drift, "copy_rows", "current_rows", "changed_closes") == [(70, 70, 0)] * 2
+
+
+def test_bars_with_a_companion_are_not_sorted_in_the_scan(spark, sample):
+    plan = physical_plan(symbols.dollar_level_correlation(spark, sample))
+    assert "Sort" not in plan.rpartition("Exchange")[2]
