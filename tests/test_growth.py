@@ -10,7 +10,7 @@ from quotemill.operators import benchmarks, cleaning, pairs, profiling, spreadin
 from quotemill.operators.calendar import date_dimension, with_calendar
 from quotemill.operators.indicators import daily_fact
 from quotemill.plans import staging, tables
-from quotemill.queries import audits, comparisons, layers, symbols
+from quotemill.queries import audits, comparisons, layers, macro, symbols
 from quotemill.queries.statements import plain_sql
 from quotemill.sources.warehouse import Warehouse
 from tests import support
@@ -243,3 +243,9 @@ def test_correlations_are_summarised_in_the_tasks_of_their_pairs(spark, sample,
     summary = comparisons.rolling_correlation_summary(spark, sample)
     assert fixed_tasks(summary, "pair_id") == [256 * count]
     assert len([shuffle for shuffle in shuffles(summary) if "pair_id" in shuffle]) == 1
+
+
+def test_shared_days_are_counted_in_tasks_sized_by_the_pairs(spark, sample, monkeypatch):
+    monkeypatch.setattr(pairs, "PAIRS_PER_TASK", 1 / 256)
+    count = spark.read.parquet(f"{sample}/asset_pairs.parquet").count()
+    assert fixed_tasks(macro.pair_overlap(spark, sample), "pair_id") == [256 * count]
