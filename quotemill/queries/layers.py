@@ -60,9 +60,9 @@ def staging_snapshot_drift(
 
 def daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table: bars with calendar columns, changes, averages and volatility."""
-    bars = cleaning.stage_bars(Market(spark, data_dir).raw_bars)
+    bars = cleaning.stage_bars(Market(spark, data_dir).raw_bars, by_month=True)
     fact = indicators.daily_fact(bars, calendar.date_dimension(spark))
-    return Warehouse(spark).replace(tables.DAILY_FACT, fact)
+    return staging.store_fact(Warehouse(spark), fact)
 
 
 def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -249,3 +249,10 @@ def test_shared_days_are_counted_in_tasks_sized_by_the_pairs(spark, sample, monk
     monkeypatch.setattr(pairs, "PAIRS_PER_TASK", 1 / 256)
     count = spark.read.parquet(f"{sample}/asset_pairs.parquet").count()
     assert fixed_tasks(macro.pair_overlap(spark, sample), "pair_id") == [256 * count]
+
+
+def test_raw_bars_become_stored_facts_in_two_shuffles(spark, tmp_path, raw, large, written):
+    raw.write.parquet(str(tmp_path / "raw_bars.parquet"))
+    fact = layers.daily_fact(spark, str(tmp_path))
+    assert [len(shuffles(rows)) for rows in written] == [2]
+    assert_same_rows(fact, daily_fact(cleaning.stage_bars(raw), date_dimension(spark)))
