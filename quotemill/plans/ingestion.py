@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,7 @@ from quotemill.operators.supply import count_cells
 from quotemill.plans import tables
 from quotemill.plans.loading import LOADED_FEEDS, import_history, load_files, load_landing
 from quotemill.plans.run import OK, WARN, Run, Stored
+from quotemill.session import run_together
 from quotemill.sources.feeds import EXPORT_FEED, MACRO_FEEDS
 from quotemill.sources.filesystem import qualified
 from quotemill.sources.inputs import literal_rows
@@ -71,8 +73,8 @@ def ingest_landing(
 ) -> list[Stored]:
     """Bring raw tables up to date and log their row counts, with a warning for an empty one."""
     with run.step(1, "RAW", "ingest") as step:
-        for table, history in histories.items():
-            import_history(run, table, history)
+        imports = (partial(import_history, run, table, rows) for table, rows in histories.items())
+        run_together(run.warehouse.spark, *imports)
         load_landing(run, landing, feeds)
         return [step.count(table) for table in histories]
 

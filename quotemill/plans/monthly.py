@@ -14,6 +14,7 @@ from quotemill.operators import cleaning, hypotheses, panel, profiling, reports,
 from quotemill.operators.events import event_impact
 from quotemill.operators.inference import REJECTED
 from quotemill.operators.runs import latest_run_steps, run_health
+from quotemill.operators.spreading import spread_by
 from quotemill.plans import tables
 from quotemill.plans.ingestion import ingest_exports, ingest_landing
 from quotemill.plans.run import OK, WARN, Run, Stored, replace_all
@@ -120,7 +121,8 @@ def build_panel(
 def build_signals(run: Run, monthly_panel: DataFrame) -> DataFrame:
     """Step 5, continued: derive the signals and publish them."""
     with run.step(5, "ANALYTICS", "signals") as step:
-        signals = step.store(tables.SIGNALS, panel.market_signals(monthly_panel))
+        by_pair = spread_by(monthly_panel, "pair_id")
+        signals = step.store(tables.SIGNALS, panel.market_signals(by_pair))
     return publish("market_signals", signals.rows)
 
 

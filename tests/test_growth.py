@@ -6,7 +6,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from quotemill.operators import benchmarks, cleaning, pairs, profiling, spreading
+from quotemill.operators import benchmarks, cleaning, pairs, panel, profiling, spreading
 from quotemill.operators.calendar import date_dimension, with_calendar
 from quotemill.operators.indicators import daily_fact
 from quotemill.plans import staging, tables
@@ -27,6 +27,24 @@ def fixed_tasks(rows, key):
     return [int(count) for count in re.findall(pattern, physical_plan(rows))]
 
 
+def shuffled_rows(rows):
+    """Run a plan that is not adaptive; returns the number of rows that each shuffle moved."""
+    rows.collect()
+    nodes, counts = [rows._jdf.queryExecution().executedPlan()], []
+    for node in nodes:
+        nodes.extend(node.children().apply(at) for at in range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return counts
+
+
+@pytest.fixture
+def static(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    return session
+
+
 @pytest.fixture
 def raw(spark):
     days = [(symbol, offset) for symbol in ("GOLD", "OIL") for offset in range(70)]
@@ -256,3 +274,38 @@ def test_raw_bars_become_stored_facts_in_two_shuffles(spark, tmp_path, raw, larg
     fact = layers.daily_fact(spark, str(tmp_path))
     assert [len(shuffles(rows)) for rows in written] == [2]
     assert_same_rows(fact, daily_fact(cleaning.stage_bars(raw), date_dimension(spark)))
+
+
+def test_the_profile_shuffles_a_row_per_month(static, tmp_path, raw):
+    raw.union(raw).coalesce(1).write.parquet(str(tmp_path / "raw"))
+    profile = profiling.profile_raw_bars(static.read.parquet(str(tmp_path / "raw")))
+    assert max(shuffled_rows(profile)) == 2 * 3
+    assert tuples(profile, "total_rows", "distinct_dates") == [(140, 70)] * 2
+
+
+def test_the_profile_tells_all_spellings_of_a_date_apart(spark):
+    # Made up for the test, the broken ones included.
+    texts = ["4/3/2015", "04/3/2015", "04/03/2015", " 4/3/2015", "39/3/2015", "40/3/2015"]
+    texts += ["0/3/2015", "00/3/2015", "/3/2015", "3/14/2015", "2015-03-04", "2015-03-4"]
+    texts += ["2015-3-04", "2015-03-04\n", "2015-03", "2015-03-", "2015-03-0", "4", "4/", "/", ""]
+    rows = [raw_bar(text, 1) for text in (*texts, *texts, None)]
+    profile = profiling.profile_raw_bars(raw_bars(spark, [*rows, raw_bar(None, "x", symbol="OIL")]))
+    assert tuples(profile) == [
+        ("GOLD", len(rows), len(texts), 0, 0, day(58), day(68)),
+        ("OIL", 1, 0, 0, 1, None, None),
+    ]
+
+
+def test_raw_prices_are_stored_without_dictionaries(warehouse, raw):
+    (path,) = warehouse.append(tables.RAW_BARS, raw).inputFiles()
+    columns = pq.read_metadata(path.removeprefix("file://")).row_group(0).to_dict()["columns"]
+    has_dictionary = {column["path_in_schema"]: column["has_dictionary_page"] for column in columns}
+    assert (has_dictionary["symbol"], has_dictionary["close_price"]) == (True, False)
+
+
+def test_signals_add_up_each_moment_once_in_sized_tasks(spark, sample, monkeypatch):
+    plan = physical_plan(macro.market_signals(spark, sample))
+    assert len(re.findall(r"var_pop\(", plan)) == 7
+    monkeypatch.setattr(panel, "PANELS_PER_TASK", 1 / 256)
+    count = spark.read.parquet(f"{sample}/asset_pairs.parquet").count()
+    assert fixed_tasks(macro.market_signals(spark, sample), "pair_id") == [256 * count]
