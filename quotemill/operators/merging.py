@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.expressions import derived, named, ordered, struct
 from quotemill.operators.cleaning import BAR_RANKING
-from quotemill.operators.spreading import SLICE, spread_by_month
+from quotemill.operators.spreading import SLICE, spread_by, spread_by_month, tasks_for
 from quotemill.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES, COMPANIONS, LINEAGE
 
 # A correction leaves these columns as the bar's first delivery set them.
@@ -78,8 +78,10 @@ def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
 def snapshot_drift(current: DataFrame, copy: DataFrame) -> DataFrame:
     """Per symbol of ``current``: how many bars were added or changed since ``copy`` was taken."""
     copied = copy.select(*BAR_KEY, *named(copied_close="close_price"))
+    tasks = tasks_for(current) + tasks_for(copy)
     return (
-        current.join(copied, list(BAR_KEY), "full")
+        spread_by(current, *BAR_KEY, tasks=tasks)
+        .join(spread_by(copied, *BAR_KEY, tasks=tasks), list(BAR_KEY), "full")
         .groupBy("symbol")
         .agg(
             *named(

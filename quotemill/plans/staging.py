@@ -15,7 +15,7 @@ from quotemill.operators.cleaning import BAR_RULES, stage_bars, valid_bars
 from quotemill.operators.indicators import AVERAGE_SIZES, changed_facts, daily_fact
 from quotemill.operators.merging import changed_bars, merge_changes, merged_bars
 from quotemill.operators.profiling import row_counts
-from quotemill.operators.spreading import scanned_bytes, tasks_for
+from quotemill.operators.spreading import SLICE, scanned_bytes, spread_by_month, tasks_for
 from quotemill.plans import tables
 from quotemill.schemas import BAR_KEY
 from quotemill.session import cached, run_together
@@ -78,7 +78,8 @@ def report_staging_counts(warehouse: Warehouse) -> DataFrame:
 
 def copy_staging(warehouse: Warehouse, copy: Table = tables.STAGED_BARS_COPY) -> DataFrame:
     """Take a copy of staging for development, which later refreshes leave alone."""
-    return warehouse.replace(copy, warehouse.read(tables.STAGED_BARS))
+    bars = spread_by_month(warehouse.read(tables.STAGED_BARS), *BAR_KEY).drop(SLICE)
+    return warehouse.replace(copy, bars, regroup=False)
 
 
 def merge_into_staging(warehouse: Warehouse, raw: DataFrame, tag: str | None = None) -> DataFrame:

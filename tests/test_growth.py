@@ -309,3 +309,13 @@ def test_signals_add_up_each_moment_once_in_sized_tasks(spark, sample, monkeypat
     monkeypatch.setattr(panel, "PANELS_PER_TASK", 1 / 256)
     count = spark.read.parquet(f"{sample}/asset_pairs.parquet").count()
     assert fixed_tasks(macro.market_signals(spark, sample), "pair_id") == [256 * count]
+
+
+def test_staging_is_copied_and_compared_in_sized_tasks(spark, tmp_path, raw, late, large, written):
+    added = raw_bars(spark, [raw_bar(day(101), 5, loaded_at=LOAD_TIME + timedelta(days=1))])
+    raw.union(late).union(added).write.parquet(str(tmp_path / "raw_bars.parquet"))
+    drift = layers.staging_snapshot_drift(spark, str(tmp_path), LOAD_TIME + timedelta(hours=1))
+    assert (len(shuffles(written[1])), fixed_tasks(written[1], spreading.SLICE)) == (1, [2 * large])
+    by_bar = [shuffle for shuffle in shuffles(drift) if "trade_date" in shuffle]
+    assert [f" {2 * large}), REPARTITION_BY_NUM" in shuffle for shuffle in by_bar] == [True, True]
+    assert tuples(drift) == [("GOLD", 71, 72, 1, 1), ("OIL", 70, 70, 0, 0)]
