@@ -319,3 +319,11 @@ def test_staging_is_copied_and_compared_in_sized_tasks(spark, tmp_path, raw, lat
     by_bar = [shuffle for shuffle in shuffles(drift) if "trade_date" in shuffle]
     assert [f" {2 * large}), REPARTITION_BY_NUM" in shuffle for shuffle in by_bar] == [True, True]
     assert tuples(drift) == [("GOLD", 71, 72, 1, 1), ("OIL", 70, 70, 0, 0)]
+
+
+def test_a_large_table_of_closes_is_not_sorted_in_the_scan(spark, sample, large):
+    summary = comparisons.rolling_correlation_summary(spark, sample)
+    assert fixed_tasks(summary, spreading.SLICE) == [2 * large]
+    scan = physical_plan(summary).partition(f"hashpartitioning({spreading.SLICE}")[2]
+    assert "Sort" not in scan
+    assert_same_rows(summary, support.run_sql(plain_sql("rolling_correlation_summary"), sample))
