@@ -327,3 +327,17 @@ def test_a_large_table_of_closes_is_not_sorted_in_the_scan(spark, sample, large)
     scan = physical_plan(summary).partition(f"hashpartitioning({spreading.SLICE}")[2]
     assert "Sort" not in scan
     assert_same_rows(summary, support.run_sql(plain_sql("rolling_correlation_summary"), sample))
+
+
+def test_shared_days_are_counted_from_a_row_per_month(static):
+    closes = support.closes(static, GOLD=[1] * 90, OIL=[1, None] * 45, TIN=[None, 1] * 45)
+    series = closes.selectExpr("symbol AS series", "trade_date AS obs_date")
+    links = static.range(20).selectExpr(
+        "id AS pair_id",
+        "if(id < 10, 'GOLD', 'TIN') AS symbol_a",
+        "'OIL' AS symbol_b",
+        *(f"'NONE' AS {index}_series" for index in ("dxy", "cpi", "vix")),
+    )
+    overlap = panel.pair_overlap(links, closes, series)
+    assert max(shuffled_rows(overlap)) == 20 * 2 * 4
+    assert tuples(overlap, "shared_days", "price_months") == [(0, 4)] * 10 + [(45, 4)] * 10
